@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.functions.text import literal_map
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
+# The JSON kind of a variant by the start of its Spark type. All other types are numbers.
+_KINDS = {"VOID": "null", "STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
+
 
 def with_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
     """Add a column with ``text`` parsed as ``layout``, null unless it is one whole JSON object.
@@ -19,32 +24,27 @@ def with_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFr
     """
     # from_json alone overlooks trailing text and unwraps arrays; inside a frame both are errors.
     framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame_layout = f"items array<{layout}>, closed boolean, broken string"
+    frame = F.from_json(framed, f"items array<{layout}>, closed boolean, broken string", _STRICT)
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        return F.when(parsed.broken.isNull() & parsed.closed & (F.size(items) == 1), F.get(items, 0))
+
     # Filters cannot be pushed through a generator, so the text is parsed once, not per filter.
-    parsed = F.explode(F.array(F.from_json(framed, frame_layout, _STRICT)))
-    frame = F.col(name)
-    whole = frame.broken.isNull() & frame.closed & (F.size(frame["items"]) == 1)
-    return rows.withColumn(name, parsed).withColumn(name, F.when(whole, F.get(frame["items"], 0)))
+    return rows.withColumn(name, F.explode(F.transform(F.array(frame), only_item)))
 
 
 def json_kind(value: Column) -> Column:
     """The kind of a variant: string, number, boolean, array, object or null."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    spark_type = F.coalesce(F.substring(F.schema_of_variant(value), 1, 4), F.lit("VOID"))
+    return F.coalesce(literal_map(_KINDS)[spark_type], F.lit("number"))
 
 
 def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number. Quoted digits give null."""
-    return F.when(json_kind(value) == "number", value.try_cast("double"))
+    """A variant as a double if it is a JSON number. Quoted digits keep their quotes and give null."""
+    return F.to_json(value).try_cast("double")
 
 
 def json_boolean(value: Column) -> Column:
     """A variant as a boolean if it is ``true`` or ``false`` without quotes."""
-    return F.when(json_kind(value) == "boolean", value.try_cast("boolean"))
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))

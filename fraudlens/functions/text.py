@@ -1,5 +1,7 @@
 """Text helpers for cleaning, identifiers and customer-facing messages."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def utf8(raw: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
+def literal_map(texts: Mapping[str, str]) -> Column:
+    """A small, fixed table of texts as a map column. Looking up any other key gives null."""
+    return F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())))
+
+
 def folded(text: ColumnOrName) -> Column:
     """Upper case without surrounding spaces. Tabs are data and stay."""
     return F.upper(F.trim(text))

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_ZONE = r"Z|[+-]\d{2}(?::?\d{2})?"
-_COMPLETE = rf"^{_DATE}[T ]\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d+)?(?:{_ZONE})\z"
-_PARTS = rf"^({_DATE})(?:[T ](\d{{2}}:\d{{2}})(:\d{{2}}(?:\.\d+)?)? ?({_ZONE})?)?\z"
+_MINUTE = r"[T ]\d{2}:\d{2}"
+_SECOND = r":\d{2}(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
+
+# The accepted forms of an instant: complete, without a zone, and with a zone but no seconds.
+_COMPLETE = rf"^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\z"
+_ZONELESS = rf"^{_DATE}(?:{_MINUTE}(?:{_SECOND})?)?\z"
+_TO_THE_MINUTE = rf"^({_DATE}{_MINUTE})({_ZONE})\z"
 
 
 def micros(span: timedelta) -> int:
@@ -65,9 +70,9 @@ def parse_instant(text: Column) -> Column:
 
     Anything else gives null, including the partial forms that Spark's own cast would guess at.
     """
-
-    def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _PARTS, group), F.lit("")), F.lit(default))
-
-    filled = F.concat(part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return F.when(text.rlike(_COMPLETE), text).otherwise(filled).try_cast("timestamp")
+    spelled_out = (
+        F.when(text.rlike(_COMPLETE), text)
+        .when(text.rlike(_ZONELESS), F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z")))
+        .when(text.rlike(_TO_THE_MINUTE), F.regexp_replace(text, _TO_THE_MINUTE, "$1:00$2"))
+    )
+    return spelled_out.try_cast("timestamp")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,17 @@ _SEEN_TRANSACTIONS = Log(
     pick(TRANSACTION, "transaction_id", "transaction_timestamp"),
     dated_by="transaction_timestamp",
 )
+_MATCHED_BATCHES = Log(
+    "state_matched_batches",
+    "The last batch of each silver table that the match without state has taken",
+    {"source": "string", "source_batch": "bigint"},
+)
+
+
+def _refuse_other_matching(warehouse: Warehouse, other_stream: str) -> None:
+    """Changing the way of matching would raise, and notify, every past card alert again."""
+    if warehouse.has_stream(other_stream):
+        raise ValueError("this warehouse has been matching cards in the other way")
 
 
 def raise_high_value_alerts(warehouse: Warehouse) -> StreamingQuery:
@@ -38,6 +49,7 @@ def raise_high_value_alerts(warehouse: Warehouse) -> StreamingQuery:
 
 def raise_card_alerts(warehouse: Warehouse, matching: Matching = Matching()) -> StreamingQuery:
     """Match new silver transactions and entries with each other and with all earlier ones."""
+    _refuse_other_matching(warehouse, _MATCHED_BATCHES.name)
     matches = matching.match_any_time(
         warehouse.read_new(tables.SILVER_TRANSACTIONS), warehouse.read_new(tables.SILVER_WATCHLIST)
     )
@@ -49,6 +61,44 @@ def raise_card_alerts(warehouse: Warehouse, matching: Matching = Matching()) ->
     )
 
 
+def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
+    """Raise the alerts of ``raise_card_alerts`` with the silver tables in the place of join state.
+
+    New transactions meet all entries, and new entries meet the earlier transactions. Nothing is
+    held and no row is ever too late; the price is one scan of silver in each run that brings new
+    entries. Silver must not be written meanwhile, and a warehouse keeps to one of the two ways.
+    """
+    _refuse_other_matching(warehouse, tables.CARD_ALERTS.name)
+    transactions, entries = tables.SILVER_TRANSACTIONS, tables.SILVER_WATCHLIST
+
+    def newest(batches: DataFrame) -> dict[str, int]:
+        return dict(batches.groupBy("source").agg(F.max("source_batch")).collect())
+
+    def match(news: DataFrame, batch_id: int) -> None:
+        before = newest(warehouse.read(_MATCHED_BATCHES, F.col(BATCH_ID) < batch_id))
+        now = before | newest(news)
+
+        def upto(table: Log, progress: dict[str, int]) -> Column:
+            return F.col(BATCH_ID) <= progress.get(table.name, -1)
+
+        def fresh(table: Log) -> DataFrame:
+            return warehouse.read(table, upto(table, now) & ~upto(table, before))
+
+        matches = alerts.match_cards(fresh(transactions), warehouse.read(entries, upto(entries, now)))
+        if now.get(entries.name) != before.get(entries.name):
+            earlier = warehouse.read(transactions, upto(transactions, before))
+            matches = matches.union(alerts.match_cards(earlier, fresh(entries)))
+        raised = alerts.describe_card_matches(matches, warehouse.read(tables.SILVER_CUSTOMERS))
+        progress = warehouse.rows_for(_MATCHED_BATCHES, list(now.items()))
+        warehouse.append_all({tables.CARD_ALERTS: raised, _MATCHED_BATCHES: progress}, batch_id)
+
+    news = [
+        warehouse.read_new(table, BATCH_ID).selectExpr(f"'{table.name}' source", f"{BATCH_ID} source_batch")
+        for table in (transactions, entries)
+    ]
+    return follow(warehouse, _MATCHED_BATCHES.name, news[0].union(news[1]), match)
+
+
 def raise_alerts_in_validity(
     warehouse: Warehouse,
     messages: DataFrame,

@@ -13,13 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.models.rule_weights import RuleWeights
 from fraudlens.operators.alerts import flag_listed_cards
 from fraudlens.operators.conform import valid_records
-from fraudlens.operators.scoring import (
-    ARRIVAL_ORDER,
-    EVENT_ORDER,
-    STANDARD_RULES,
-    ScoringRules,
-    apply_rules,
-)
+from fraudlens.operators.scoring import EVENT_ORDER, STANDARD_RULES, ScoringRules, apply_rules
 from fraudlens.session import cached, materialize, together
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID, Log
@@ -28,15 +22,13 @@ from fraudlens.streaming import history, windows
 from fraudlens.streaming.runs import append_stream, follow
 from fraudlens.streaming.state import CustomerState
 
-_SCORED_COLUMNS = (
-    "customer_id",
-    *EVENT_ORDER,
-    "merchant_id",
-    "device_id",
-    "amount",
-    "city",
-    "is_international",
-)
+# The columns of the log that each stream reads.
+_IDENTITY = ("customer_id", *EVENT_ORDER)
+SCORING_INPUT = (*_IDENTITY, "merchant_id", "device_id", "amount", "city", "is_international")
+ARRIVAL_INPUT = (*_IDENTITY, "received_at", "amount", "city")
+COOLDOWN_INPUT = (*_IDENTITY, "card_number")
+DEVICE_INPUT = (*_IDENTITY, "received_at", "device_id")
+WINDOW_INPUT = (*_IDENTITY, "card_number", "merchant_id", "amount", "status")
 
 
 def _follow_history(
@@ -71,7 +63,7 @@ def score_stream(
     return _follow_history(
         warehouse,
         tables.STREAM_SCORES,
-        valid_records(log).select(*_SCORED_COLUMNS),
+        valid_records(log).select(*SCORING_INPUT),
         history.event_order_history(rules),
         lambda flagged: apply_rules(flagged, customers, merchants, rules),
     )
@@ -93,7 +85,7 @@ def score_stream_with_model(
         scored = apply_rules(due, customers, merchants, rules)
         return scored.withColumn("fraud_probability", model.probability())
 
-    transactions = valid_records(log).select(*_SCORED_COLUMNS)
+    transactions = valid_records(log).select(*SCORING_INPUT)
     recent = history.event_order_history(rules)
     return _follow_history(warehouse, tables.MODEL_SCORES, transactions, recent, conclude)
 
@@ -102,9 +94,9 @@ def flag_in_arrival_order(
     warehouse: Warehouse, log: DataFrame, rules: ScoringRules = STANDARD_RULES
 ) -> StreamingQuery:
     """Apply the three history rules to transactions in the order in which they arrive."""
-    needed = ["customer_id", *ARRIVAL_ORDER, "transaction_timestamp", "amount", "city"]
+    transactions = valid_records(log).select(*ARRIVAL_INPUT)
     recent = history.arrival_order_history(rules)
-    return _follow_history(warehouse, tables.ARRIVAL_FLAGS, valid_records(log).select(needed), recent)
+    return _follow_history(warehouse, tables.ARRIVAL_FLAGS, transactions, recent)
 
 
 def cool_down_alerts(
@@ -115,16 +107,15 @@ def cool_down_alerts(
     state = CustomerState(warehouse, table.name, history.COOLDOWN_STATE)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        alerts = materialize(flag_listed_cards(batch, entries).where("card_listed"))
-        decisions = materialize(history.cooldown_decisions(alerts, state.before(batch_id, alerts), wait))
+        alerts = flag_listed_cards(batch, entries).where("card_listed")
+        decisions = history.cooldown_decisions(alerts, state.before(batch_id), wait)
         together(
             warehouse.spark,
             lambda: warehouse.append(table, decisions, batch_id),
             lambda: state.save(batch_id, history.next_cooldown_state(decisions)),
         )
 
-    transactions = valid_records(log).select("customer_id", "card_number", *EVENT_ORDER)
-    return follow(warehouse, table.name, transactions, decide)
+    return follow(warehouse, table.name, valid_records(log).select(*COOLDOWN_INPUT), decide)
 
 
 def report_new_devices(warehouse: Warehouse, log: DataFrame, customers: DataFrame) -> StreamingQuery:
@@ -136,8 +127,7 @@ def report_new_devices(warehouse: Warehouse, log: DataFrame, customers: DataFram
             known = warehouse.read(table, F.col(BATCH_ID) < batch_id)
             warehouse.append(table, history.new_devices(batch, known, customers), batch_id)
 
-    needed = ["customer_id", "device_id", *ARRIVAL_ORDER, "transaction_timestamp"]
-    return follow(warehouse, table.name, valid_records(log).select(needed), report)
+    return follow(warehouse, table.name, valid_records(log).select(*DEVICE_INPUT), report)
 
 
 def report_bursts(warehouse: Warehouse, log: DataFrame) -> StreamingQuery:

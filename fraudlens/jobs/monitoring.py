@@ -22,12 +22,14 @@ from fraudlens.streaming.runs import finish, record_state
 class MonitoringJob:
     """Processes what is new and stops; any step can fail and is resumed by the next run.
 
-    The customer job, ``publish_customers``, is separate and has to have run first.
+    The customer job, ``publish_customers``, is separate and has to have run first. ``matching``
+    sets up the streaming join of transactions and watchlist; with None, cards are matched against
+    the silver tables instead, which holds no state and loses no late row.
     """
 
     warehouse: Warehouse
     sender: Sender
-    matching: Matching = Matching()
+    matching: Matching | None = Matching()
     transaction_rules: Sequence[Rule] = ()
     watchlist_rules: Sequence[Rule] = ()
     as_of: date | None = None
@@ -38,9 +40,8 @@ class MonitoringJob:
         ``messages`` is None where a long-running ingestion is the one that fills bronze.
         """
         warehouse = self.warehouse
-        if not warehouse.partitions(tables.RULE_OUTCOMES) and not warehouse.partitions(
-            tables.SILVER_CUSTOMERS
-        ):
+        customers = tables.SILVER_CUSTOMERS
+        if not warehouse.has_stream(customers.name) and not warehouse.partitions(customers):
             raise RuntimeError("publish the customers first: transactions are judged only once")
         feeds = [] if messages is None else [ingest.ingest_messages(warehouse, messages)]
         finish(*feeds, ingest.ingest_watchlist(warehouse, watchlist_files))
@@ -100,9 +101,17 @@ class MonitoringJob:
             ingest.refine_transactions(warehouse, self.transaction_rules),
             ingest.refine_watchlist(warehouse, self.watchlist_rules),
         )
-        card_match = alerting.raise_card_alerts(warehouse, self.matching)
-        finish(card_match, alerting.raise_high_value_alerts(warehouse))
-        record_state(warehouse, card_match)
+        together(warehouse.spark, self._check_limits, self._match_cards)
+
+    def _check_limits(self) -> None:
+        finish(alerting.raise_high_value_alerts(self.warehouse))
+
+    def _match_cards(self) -> None:
+        if self.matching is None:
+            finish(alerting.raise_card_alerts_without_state(self.warehouse))
+        else:
+            finish(join := alerting.raise_card_alerts(self.warehouse, self.matching))
+            record_state(self.warehouse, join)
 
     def _notify(self) -> None:
         notify.send_all_letters(self.warehouse, self.sender)

@@ -108,7 +108,8 @@ def send_notices(warehouse: Warehouse, channel: Channel) -> StreamingQuery:
             addressed = channel.address(notices).withColumns(
                 {"channel": F.lit(channel.name), "attempt": F.lit(1)}
             )
-            warehouse.append(tables.CHANNEL_OUTBOX, notifications.deliver(addressed, channel.sender), batch_id)
+            outcomes = notifications.deliver(addressed, channel.sender)
+            warehouse.append(tables.CHANNEL_OUTBOX, outcomes, batch_id)
 
     notices = [
         notifications.render_notices(warehouse.read_new(table), alert_kind)

@@ -67,8 +67,13 @@ def high_value_alerts(transactions: DataFrame, customers: DataFrame) -> DataFram
 
     ``percent_over_limit`` is the whole amount as a share of the limit, so 150 on a limit of 100
     reads 150. Currencies are not converted.
+
+    Transactions first meet only their customer's lowest limit, a narrow table with one row per
+    key. Just the few that reach it are paired with all versions of the customer.
     """
-    paired = lookup(transactions, _customer_context(customers), "customer_id", "inner")
+    lowest = customers.groupBy("customer_id").agg(F.min("transaction_limit").alias("transaction_limit"))
+    alerting = lookup(transactions, lowest, "customer_id", "inner").where(reaches_limit())
+    paired = lookup(alerting.drop("transaction_limit"), _customer_context(customers), "customer_id", "inner")
     return paired.where(reaches_limit()).select(
         alert_id("transaction_id", "transaction_timestamp").alias("alert_id"),
         "transaction_id",
@@ -136,14 +141,18 @@ def describe_card_matches(matches: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
-def card_alerts(transactions: DataFrame, entries: DataFrame, customers: DataFrame) -> DataFrame:
-    """One alert per transaction, entry for its card and customer row, in batch.
+def match_cards(transactions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair each transaction with each entry for its card, in batch.
 
     Every entry counts, whatever its status, type or date: missing a listed card costs more than
     a surplus alert.
     """
-    matches = transactions_to_match(transactions).join(entries_to_match(entries), "card_number")
-    return describe_card_matches(matches, customers)
+    return transactions_to_match(transactions).join(entries_to_match(entries), "card_number")
+
+
+def card_alerts(transactions: DataFrame, entries: DataFrame, customers: DataFrame) -> DataFrame:
+    """One alert per transaction, entry for its card and customer row, in batch."""
+    return describe_card_matches(match_cards(transactions, entries), customers)
 
 
 def flag_listed_cards(transactions: DataFrame, entries: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ a separate step, which lets the quality rules see every row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.json_text import json_boolean, json_number, with_object
-from fraudlens.functions.text import folded, utf8
 from fraudlens.functions.times import parse_date, parse_instant
 from fraudlens.operators.quality import (
     CUSTOMER_RULES,
@@ -20,25 +19,28 @@ from fraudlens.operators.quality import (
 )
 from fraudlens.schemas import CUSTOMER, TRANSACTION, WATCHLIST_FIELDS, ddl
 
-# How the parser takes a member of each declared type, and how that becomes the column.
-_MEMBER_READERS = {
-    "string": ("string", lambda member: member),
-    "timestamp": ("string", parse_instant),
-    "double": ("variant", json_number),
-    "boolean": ("variant", json_boolean),
+# How the parser takes a member that is not plain text, and how that becomes the column.
+_TYPED_MEMBERS = {
+    "amount": ("variant", json_number),
+    "transaction_timestamp": ("string", parse_instant),
+    "is_international": ("variant", json_boolean),
 }
 
 
+def _trimmed(name: str) -> str:
+    return f"trim({name}) AS {name}"
+
+
 def capture_messages(messages: DataFrame) -> DataFrame:
     """Broker messages as text, with their position and the time of ingestion."""
-    return messages.select(
-        utf8(F.col("msg_key")).alias("key"),
-        utf8(F.col("msg_value")).alias("value"),
+    return messages.selectExpr(
+        "make_valid_utf8(string(msg_key)) AS key",
+        "make_valid_utf8(string(msg_value)) AS value",
         "topic",
-        F.col("msg_partition").alias("partition"),
-        F.col("msg_offset").alias("offset"),
-        F.col("msg_timestamp").alias("timestamp"),
-        F.current_timestamp().alias("ingestion_timestamp"),
+        "msg_partition AS partition",
+        "msg_offset AS offset",
+        "msg_timestamp AS timestamp",
+        "current_timestamp() AS ingestion_timestamp",
     )
 
 
@@ -48,17 +50,20 @@ def parse_transactions(bronze: DataFrame) -> DataFrame:
     A mistyped member is null on its own. A message that is not one JSON object has ``readable``
     false and only nulls.
     """
-    layout = {name: _MEMBER_READERS[kind][0] for name, kind in TRANSACTION.items()}
-    payload = F.col("payload")
-    return with_object(bronze, "payload", F.col("value"), f"struct<{ddl(layout)}>").select(
-        F.col("key").alias("kafka_key"),
-        *[_MEMBER_READERS[kind][1](payload[name]).alias(name) for name, kind in TRANSACTION.items()],
-        "ingestion_timestamp",
-        F.col("partition").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("msg_timestamp"),
-        F.col("value").alias("raw_value"),
-        payload.isNotNull().alias("readable"),
+    layout = {**TRANSACTION, **{name: taken_as for name, (taken_as, _) in _TYPED_MEMBERS.items()}}
+    return (
+        with_object(bronze, "payload", F.col("value"), f"struct<{ddl(layout)}>")
+        .selectExpr(
+            "key AS kafka_key",
+            "payload.*",
+            "ingestion_timestamp",
+            "partition AS msg_partition",
+            "offset AS msg_offset",
+            "timestamp AS msg_timestamp",
+            "value AS raw_value",
+            "payload IS NOT NULL AS readable",
+        )
+        .withColumns({name: convert(F.col(name)) for name, (_, convert) in _TYPED_MEMBERS.items()})
     )
 
 
@@ -82,7 +87,7 @@ def capture_watchlist(files: DataFrame, fields: Sequence[str] = WATCHLIST_FIELDS
     parsed = with_object(parsed, "values", surplus, "map<string,variant>")
     rescued = F.to_json(F.map_filter("values", lambda key, _: ~key.isin(*fields)))
     return parsed.select(
-        *[F.try_element_at(texts, F.lit(name)).alias(name) for name in fields],
+        *[f"texts.{name}" for name in fields],
         F.when(texts.isNull(), text).otherwise(rescued).alias("_rescued_data"),
         "rescued_keys",
         F.col("file_path").alias("source_file_path"),
@@ -93,35 +98,33 @@ def capture_watchlist(files: DataFrame, fields: Sequence[str] = WATCHLIST_FIELDS
 
 def clean_watchlist(bronze: DataFrame) -> DataFrame:
     """Trimmed entries with a typed ``effective_from`` and upper-case action and country."""
-    fields: dict[str, Column] = {name: F.trim(name) for name in WATCHLIST_FIELDS}
-    fields.update(
-        effective_from=parse_instant(fields["effective_from"]),
-        action=folded("action"),
-        country=folded("country"),
-    )
-    return bronze.select(
-        *[value.alias(name) for name, value in fields.items()],
+    trimmed = bronze.selectExpr(
+        *map(_trimmed, WATCHLIST_FIELDS),
         "source_file_path",
         "source_file_modified_time",
         "ingestion_timestamp",
-        F.current_timestamp().alias("processing_timestamp"),
+        "current_timestamp() AS processing_timestamp",
+    )
+    return trimmed.withColumns(
+        {
+            "effective_from": parse_instant(F.col("effective_from")),
+            "action": F.upper("action"),
+            "country": F.upper("country"),
+        }
     )
 
 
 def clean_customers(changes: DataFrame) -> DataFrame:
     """Trimmed customer rows with a typed opening date and an upper-case country."""
-    fields = {
-        name: F.trim(name) if kind == "string" else F.col(name) for name, kind in CUSTOMER.items()
-    }
-    fields.update(
-        country=folded("country"), account_open_date=parse_date(fields["account_open_date"])
-    )
-    return changes.select(
-        *[value.alias(name) for name, value in fields.items()],
-        F.col("update_timestamp").alias("bronze_update_timestamp"),
-        F.current_timestamp().alias("silver_load_timestamp"),
+    trimmed = changes.selectExpr(
+        *[_trimmed(name) if kind == "string" else name for name, kind in CUSTOMER.items()],
+        "update_timestamp AS bronze_update_timestamp",
+        "current_timestamp() AS silver_load_timestamp",
         "change_id",
     )
+    return trimmed.withColumns(
+        {"country": F.upper("country"), "account_open_date": parse_date(F.col("account_open_date"))}
+    )
 
 
 def valid_transactions(messages: DataFrame) -> DataFrame:

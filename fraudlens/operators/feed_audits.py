@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.json_text import json_kind, with_object
-from fraudlens.functions.text import utf8
+from fraudlens.functions.text import literal_map, utf8
 from fraudlens.functions.times import micros, micros_between, parse_instant, seconds_between, utc_day
 from fraudlens.operators.joins import flag_members, lookup
 from fraudlens.operators.sequences import Sequences
@@ -50,7 +50,9 @@ def backdated_entries(
     )
     # Files of one instant go oldest date first, so that none of them makes another look late.
     order = ["source_file_modified_time", "effective_from", "source_file_path"]
-    seen = Sequences.plan(rows, [], order).running(rows, maxima={"newest_seen": F.col("effective_from")})
+    feed = rows.withColumn("feed", F.lit("watchlist"))
+    newest = {"newest_seen": F.col("effective_from")}
+    seen = Sequences.plan(feed, ["feed"], order).running(feed, maxima=newest).drop("feed")
     uses = transactions.groupBy(F.col("card_number").alias("entity_id")).agg(
         F.count("*").alias("transactions_at_stake")
     )
@@ -79,37 +81,49 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 
 
 def payload_drift(messages: DataFrame) -> DataFrame:
-    """Per arrival day, the fields that were unknown, missing or mistyped, and how often."""
-    dated = messages.withColumn("arrival_date", utc_day("msg_timestamp"))
-    parsed = with_object(dated, "payload", utf8(F.col("msg_value")), "map<string,variant>")
-    payload, declared = F.col("payload"), F.lit(list(TRANSACTION))
-
-    def mistyped(name: str, column_type: str) -> Column:
-        value = F.try_element_at(payload, F.lit(name))
-        wrong = ~json_kind(value).isin("null", _WIRE_KINDS[column_type])
-        if column_type == "timestamp":
-            text = value.try_cast("string")
-            wrong |= text.isNotNull() & parse_instant(text).isNull()
-        return F.when(wrong, name)
+    """Per arrival day, the fields that were unknown, missing or mistyped, and how often.
+
+    Messages are first reduced to their shape, the keys and the kinds of their values. Most share
+    one, so the comparison with the declared schema runs on a few counted shapes per day.
+    """
+    payload, keys = F.col("payload"), F.col("keys")
+    stated_time = F.transform(F.array(payload.transaction_timestamp.try_cast("string")), parse_instant)[0]
+    shapes = (
+        with_object(messages, "payload", utf8(F.col("msg_value")), "map<string,variant>")
+        .select(
+            utc_day("msg_timestamp").alias("arrival_date"),
+            F.map_keys(payload).alias("keys"),
+            F.transform(F.map_values(payload), json_kind).alias("kinds"),
+            stated_time.isNull().alias("timeless"),
+        )
+        .groupBy("arrival_date", "keys", "kinds", "timeless")
+        .count()
+    )
+
+    def if_mistyped(key: Column, kind: Column) -> Column:
+        expected = literal_map({name: _WIRE_KINDS[declared] for name, declared in TRANSACTION.items()})[key]
+        unreadable_time = (key == "transaction_timestamp") & F.col("timeless")
+        return F.when((kind != "null") & ((kind != expected) | unreadable_time), key)
 
+    declared = F.lit(list(TRANSACTION))
     fields_by_issue = {
-        "unreadable": F.when(payload.isNull(), F.array(F.lit(""))),
-        "unknown": F.array_except(F.map_keys(payload), declared),
-        "missing": F.array_except(declared, F.map_keys(payload)),
-        "mistyped": F.array(*[mistyped(name, kind) for name, kind in TRANSACTION.items()]),
+        "unreadable": F.when(keys.isNull(), F.array(F.lit(""))),
+        "unknown": F.array_except(keys, declared),
+        "missing": F.array_except(declared, keys),
+        "mistyped": F.array_distinct(F.zip_with(keys, "kinds", if_mistyped)),
     }
     findings = [
         F.struct(F.lit(issue).alias("issue"), fields.alias("fields"))
         for issue, fields in fields_by_issue.items()
     ]
     counts = (
-        parsed.select("arrival_date", F.inline(F.array(*findings)))
-        .select("arrival_date", F.explode("fields").alias("field_name"), "issue")
+        shapes.select("arrival_date", "count", F.inline(F.array(*findings)))
+        .withColumn("field_name", F.explode("fields"))
         .where(F.col("field_name").isNotNull())
         .groupBy("arrival_date", "field_name", "issue")
-        .agg(F.count("*").alias("message_count"))
+        .agg(F.sum("count").alias("message_count"))
     )
-    arrivals = dated.groupBy("arrival_date").agg(F.count("*").alias("arrivals"))
+    arrivals = shapes.groupBy("arrival_date").agg(F.sum("count").alias("arrivals"))
     return counts.join(arrivals, "arrival_date").select(
         *counts.columns, (F.col("message_count") / F.col("arrivals")).alias("message_share")
     )

@@ -70,43 +70,47 @@ def entry_exposure(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """The spending on each listed card before and after its listing took effect.
 
     Listings and uses of a card form one timeline that is summed forward and backward, so a busy
-    card with many listings costs their sum rather than their product.
+    card with many listings costs their sum rather than their product. The uses before its first
+    and after its last listing, which for most cards is all of them, enter it as two totals.
     """
     listings = materialize(
         entries.where((F.col("watch_type") == "CARD") & F.col("effective_from").isNotNull()).select(
-            "watchlist_id", "entity_id", F.col("effective_from").alias("at")
+            "watchlist_id", "entity_id", "effective_from", F.unix_micros("effective_from").alias("at")
         )
     )
-    uses = transactions.select(
-        F.col("card_number").alias("entity_id"),
-        F.col("transaction_timestamp").alias("at"),
-        "record_id",
-        "amount",
+    spans = listings.groupBy(F.col("entity_id").alias("card_number")).agg(
+        (F.min("at") - 1).alias("before_all"), F.max("at").alias("after_all")
     )
-    uses = lookup(uses, listings.select("entity_id").distinct(), "entity_id", "inner")
-    is_use, at = F.col("record_id").isNotNull(), F.col("at")
+    at = F.least(F.greatest(F.unix_micros("transaction_timestamp"), "before_all"), "after_all")
+    uses = (
+        lookup(transactions, spans, "card_number", "inner")
+        .groupBy(F.col("card_number").alias("entity_id"), at.alias("at"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.sum("amount").alias("spent"),
+            F.min("transaction_timestamp").alias("first_use"),
+            F.max("transaction_timestamp").alias("last_use"),
+        )
+    )
+    is_use, count, spent = F.col("uses").isNotNull(), F.zeroifnull("uses"), F.col("spent")
     timeline = materialize(
         listings.unionByName(uses, allowMissingColumns=True).withColumns(
-            {"is_listing": ~is_use, "at_reversed": -F.unix_micros(at)}
+            {"is_use": is_use, "is_listing": ~is_use, "at_reversed": -F.col("at")}
         )
     )
-    counted, used_at = is_use.cast("int"), F.when(is_use, at)
     # In both directions a listing lies just before the uses of its own instant.
-    forward = Sequences.plan(timeline, ["entity_id"], ["at", "record_id", "watchlist_id"])
-    backward = Sequences.plan(
-        timeline, ["entity_id"], ["at_reversed", "is_listing", "record_id", "watchlist_id"]
-    )
-    before = forward.running(timeline, sums={"count_before": counted, "amount_before": F.col("amount")})
+    forward = Sequences.plan(timeline, ["entity_id"], ["at", "is_use", "watchlist_id"])
+    backward = Sequences.plan(timeline, ["entity_id"], ["at_reversed", "is_listing", "watchlist_id"])
     both = backward.running(
-        before,
-        sums={"count_after": counted, "amount_after": F.col("amount")},
-        minima={"first_use_after": used_at},
-        maxima={"last_use_after": used_at},
+        forward.running(timeline, sums={"count_before": count, "amount_before": spent}),
+        sums={"count_after": count, "amount_after": spent},
+        minima={"first_use_after": F.col("first_use")},
+        maxima={"last_use_after": F.col("last_use")},
     )
     return both.where("is_listing").select(
         "watchlist_id",
         "entity_id",
-        at.alias("effective_from"),
+        "effective_from",
         "count_before",
         F.zeroifnull("amount_before").alias("amount_before"),
         "count_after",

@@ -42,12 +42,18 @@ _LISTING_DETAILS = {
 _NOTICE_OPENINGS = {HIGH_VALUE: "Limit reached", FRAUD_CARD: "Listed card used"}
 
 
-def dry_run_sender(address_marker: str = "") -> Sender:
-    """A sender that delivers nothing and refuses addresses that are null or lack the marker."""
+def dry_run_sender(address_marker: str = "", greylisted: tuple[str, ...] = ()) -> Sender:
+    """A sender that delivers nothing and refuses addresses that are null or lack the marker.
+
+    Addresses with one of the ``greylisted`` endings are refused on the first attempt only.
+    """
 
     def send(message: Mapping[str, Any]) -> None:
-        if message["recipient"] is None or address_marker not in message["recipient"]:
+        recipient = message["recipient"]
+        if recipient is None or address_marker not in recipient:
             raise ValueError("no usable address")
+        if recipient.endswith(greylisted) and message["attempt"] == 1:
+            raise TimeoutError("try again later")
 
     return send
 

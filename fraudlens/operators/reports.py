@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.text import full_name
 from fraudlens.functions.times import utc_day
 from fraudlens.operators.joins import lookup
+from fraudlens.session import checkpoint
 
 # The daily summary's fixed counters and the exact spellings that each one counts.
 STATUS_COUNTERS = {"completed": ("completed",), "failed": ("failed",)}
@@ -194,9 +195,7 @@ def alert_spikes(
     trends: DataFrame, baseline_days: int = 7, least_alerts: int = 5, factor: float = 2.0
 ) -> DataFrame:
     """Each category's daily alerts against the mean of the days before, quiet days included."""
-    counts = trends.where(F.col("merchant_category").isNotNull()).select(
-        "merchant_category", "alert_date", "fraud_alert_count"
-    )
+    counts = checkpoint(trends.select("merchant_category", "alert_date", "fraud_alert_count").dropna())
     days = counts.agg(F.sequence(F.min("alert_date"), F.max("alert_date"))).scalar()
     calendar = (
         counts.select("merchant_category")

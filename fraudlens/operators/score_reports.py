@@ -1,5 +1,6 @@
 """Monitoring and back-testing the rule score. All of these take the scorer's output."""
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,10 +29,15 @@ def _rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
 
 
-def _report(summary: DataFrame, lines: list[dict[str, Column]]) -> DataFrame:
-    """One output row per line of aggregates, so the lines are there even without input."""
-    structs = [F.struct(*[value.alias(name) for name, value in line.items()]) for line in lines]
-    return summary.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
+def _per_line(summary: DataFrame, lines: Iterable[str]) -> DataFrame:
+    """Repeat a summary of a few hundred ``rows`` counts for each line of a report.
+
+    A line is the SQL for the columns that it adds. A count of zero is thrown in, so that every
+    line is there even without input.
+    """
+    nothing = summary.sparkSession.sql("SELECT 0L AS rows")
+    repeated = "inline(array(" + ", ".join(f"struct({line})" for line in lines) + "))"
+    return summary.unionByName(nothing, allowMissingColumns=True).selectExpr("*", repeated)
 
 
 def daily_rule_hits(scored: DataFrame) -> DataFrame:
@@ -73,20 +79,17 @@ def daily_rule_hits(scored: DataFrame) -> DataFrame:
 
 def rule_cooccurrence(scored: DataFrame) -> DataFrame:
     """For each pair of rules, how often they fire together and how far that exceeds chance."""
-    lines = [
-        {
-            "rule_a": F.lit(a),
-            "rule_b": F.lit(b),
-            "count_a": _rows_where(F.col(a)),
-            "count_b": _rows_where(F.col(b)),
-            "count_both": _rows_where(F.col(a) & F.col(b)),
-            "total": F.sum("rows"),
-        }
-        for a, b in combinations(RULE_NAMES, 2)
-    ]
+    pairs = [f"'{a}' AS rule_a, '{b}' AS rule_b, {a} AS a, {b} AS b" for a, b in combinations(RULE_NAMES, 2)]
     a, b, both = (F.col(f"count_{name}").cast("double") for name in ("a", "b", "both"))
     return (
-        _report(rule_patterns(scored), lines)
+        _per_line(rule_patterns(scored), pairs)
+        .groupBy("rule_a", "rule_b")
+        .agg(
+            _rows_where(F.col("a")).alias("count_a"),
+            _rows_where(F.col("b")).alias("count_b"),
+            _rows_where(F.col("a") & F.col("b")).alias("count_both"),
+            F.sum("rows").alias("total"),
+        )
         .withColumn("jaccard", F.try_divide(both, a + b - both))
         .withColumn("lift", F.try_divide(both * F.col("total"), a * b))
         .drop("total")
@@ -95,21 +98,19 @@ def rule_cooccurrence(scored: DataFrame) -> DataFrame:
 
 def rule_precision(labelled: DataFrame) -> DataFrame:
     """Each rule against confirmed fraud: how often it is right and what only it catches."""
-    fraud = F.col("is_fraud")
+    hit, fraud = F.col("hit"), F.col("is_fraud")
     alone = sum(F.col(name).cast("int") for name in RULE_NAMES) == 1
-    lines = [
-        {
-            "rule_name": F.lit(name),
-            "hit_count": _rows_where(F.col(name)),
-            "fraud_hits": _rows_where(F.col(name) & fraud),
-            "sole_fraud_hits": _rows_where(F.col(name) & fraud & alone),
-            "all_fraud": _rows_where(fraud),
-            "total": F.sum("rows"),
-        }
-        for name in RULE_NAMES
-    ]
+    rules = [f"'{name}' AS rule_name, {name} AS hit" for name in RULE_NAMES]
     return (
-        _report(rule_patterns(labelled, "is_fraud"), lines)
+        _per_line(rule_patterns(labelled, "is_fraud"), rules)
+        .groupBy("rule_name")
+        .agg(
+            _rows_where(hit).alias("hit_count"),
+            _rows_where(hit & fraud).alias("fraud_hits"),
+            _rows_where(hit & fraud & alone).alias("sole_fraud_hits"),
+            _rows_where(fraud).alias("all_fraud"),
+            F.sum("rows").alias("total"),
+        )
         .withColumn("precision_rate", F.try_divide("fraud_hits", "hit_count"))
         .withColumn("recall_rate", F.try_divide("fraud_hits", "all_fraud"))
         .withColumn("lift", F.try_divide("precision_rate", F.try_divide("all_fraud", "total")))
@@ -122,23 +123,21 @@ def threshold_backtest(labelled: DataFrame, thresholds: range = range(0, 101, 5)
     by_score = labelled.groupBy("fraud_score", "is_fraud").agg(
         F.count("*").alias("rows"), F.sum("amount").alias("amount")
     )
-    fraud = F.col("is_fraud")
-
-    def line(threshold: int) -> dict[str, Column]:
-        flagged = F.col("fraud_score") >= threshold
-        caught = _rows_where(flagged & fraud)
-        return {
-            "threshold": F.lit(threshold),
-            "true_positives": caught,
-            "false_positives": _rows_where(flagged & ~fraud),
-            "false_negatives": _rows_where(~flagged & fraud),
-            "true_negatives": _rows_where(~flagged & ~fraud),
-            "precision_rate": F.try_divide(caught, _rows_where(flagged)),
-            "recall_rate": F.try_divide(caught, _rows_where(fraud)),
-            "caught_amount": F.zeroifnull(F.sum(F.when(flagged & fraud, F.col("amount")))),
-        }
-
-    return _report(by_score, [line(threshold) for threshold in thresholds])
+    fraud, flagged = F.col("is_fraud"), F.col("fraud_score") >= F.col("threshold")
+    caught = _rows_where(flagged & fraud)
+    return (
+        _per_line(by_score, [f"{threshold} AS threshold" for threshold in thresholds])
+        .groupBy("threshold")
+        .agg(
+            caught.alias("true_positives"),
+            _rows_where(flagged & ~fraud).alias("false_positives"),
+            _rows_where(~flagged & fraud).alias("false_negatives"),
+            _rows_where(~flagged & ~fraud).alias("true_negatives"),
+            F.try_divide(caught, _rows_where(flagged)).alias("precision_rate"),
+            F.try_divide(caught, _rows_where(fraud)).alias("recall_rate"),
+            F.zeroifnull(F.sum(F.when(flagged & fraud, F.col("amount")))).alias("caught_amount"),
+        )
+    )
 
 
 def alert_overlap(scored: DataFrame, entries: DataFrame) -> DataFrame:

@@ -231,17 +231,17 @@ def dominant_reasons(scored: DataFrame, rules: ScoringRules = STANDARD_RULES) ->
 def history_features(transactions: DataFrame) -> DataFrame:
     """Each transaction's predecessor, and how many came in the 30 and 60 seconds before it."""
     rows = transactions.select(*CUSTOMER_KEY, *EVENT_ORDER, "city")
+    counts = {f"in_{span}s": (F.lit(1), timedelta(seconds=span)) for span in (30, 60)}
     with_previous = customer_sequences(rows, reach=1).nearby(
-        rows,
+        trailing_sums(rows, CUSTOMER_KEY, EVENT_ORDER, counts),
         lambda history: {
             "previous_city": F.lag("city").over(history),
             "previous_timestamp": F.lag("transaction_timestamp").over(history),
         },
     )
-    counts = {f"in_{span}s": (F.lit(1), timedelta(seconds=span)) for span in (30, 60)}
     prior_30s, prior_60s = F.col("in_30s") - 1, F.col("in_60s") - 1
     gap = seconds_between("previous_timestamp", "transaction_timestamp")
-    return trailing_sums(with_previous, CUSTOMER_KEY, EVENT_ORDER, counts).select(
+    return with_previous.select(
         "record_id",
         "customer_id",
         "previous_city",

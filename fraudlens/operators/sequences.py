@@ -16,11 +16,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudlens.functions.times import micros
-from fraudlens.session import checkpoint
 
 # Inputs of up to this many rows are left uncut, and no slice is planned below a quarter of it.
 UNCUT_ROWS = "spark.fraudlens.uncutRows"
@@ -31,6 +32,7 @@ _SAMPLES_PER_SLICE = 100
 # A cut is three marks in the order: where the rows lent forward begin, the cut itself, and where
 # the rows lent backward end.
 _MARKS_PER_CUT = 3
+_OWN_SLICE = f"((_passed + 1) DIV {_MARKS_PER_CUT})"
 
 Aggregates = Mapping[str, Column]
 
@@ -39,24 +41,33 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the large keys are cut. Their number depends on the shuffle partitions, not the rows.
+
+    ``marks`` is one array of all marks, key after key. ``ranges`` gives for each cut key the
+    positions ``_first`` and ``_end`` of its own marks, of which none has more than ``longest``.
+    """
+
+    marks: Column
+    ranges: DataFrame
+    longest: int
+
+
 @dataclass(frozen=True)
 class Sequences:
     """How the rows of each key are ordered and sliced. Build one with ``Sequences.plan``."""
 
     key: Sequence[str]
     order: Sequence[str]
-    marks: Column | None = None
-    mark_count: int = 0
+    cuts: _Cuts | None = None
 
     @classmethod
-    def plan(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int = 0
-    ) -> "Sequences":
+    def plan(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], reach: int = 0) -> "Sequences":
         """Choose slices for ``rows``, ascending by ``order`` with nulls first.
 
-        ``key`` must not be null and may be empty, for one sequence of all rows. ``order`` should
-        end in a unique column, because tied rows cannot be parted. ``reach`` is how many rows
-        away the windows given to ``nearby`` may look.
+        ``key`` must not be null. ``order`` should end in a unique column, because tied rows
+        cannot be parted. ``reach`` is how many rows away the windows given to ``nearby`` may look.
         """
         conf = rows.sparkSession.conf
         most_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
@@ -69,8 +80,9 @@ class Sequences:
         # Lent rows span `reach` samples, so more samples per slice keep their share small.
         stride = max(min(_SAMPLES_PER_SLICE * max(reach // 2, 1), slice_rows), 2 * reach + 1)
         sample = (
-            rows.select(*key, F.struct(*key, *order).alias("position"))
+            rows.select(*key, *order)
             .sample(fraction=min(1.0, stride / slice_rows), seed=0)
+            .select(*key, F.struct(*order).alias("position"))
             .distinct()
         )
         in_order = Window.partitionBy(*key).orderBy("position")
@@ -79,38 +91,30 @@ class Sequences:
             F.col("position"),
             F.lead("position", reach).over(in_order),
         )
-        cuts = checkpoint(
-            sample.select(around.alias("marks"), F.row_number().over(in_order).alias("rank"))
-            .where((F.col("rank") > 1) & (F.pmod(F.col("rank") - 1, stride) == 0))
-            .where(F.col("marks")[2].isNotNull())
+        per_key = (
+            sample.select(*key, around.alias("marks"), F.row_number().over(in_order).alias("rank"))
+            .where(f"rank > 1 AND pmod(rank - 1, {stride}) = 0 AND marks[2] IS NOT NULL")
+            .groupBy(*key)
+            .agg(F.sort_array(F.flatten(F.collect_list("marks"))).alias("marks"))
         )
-        cut_count = cuts.count()
-        if cut_count == 0:
-            return cls(key, order)
-        # At most about `most_slices` cuts, however many rows there are.
-        marks = cuts.agg(F.sort_array(F.flatten(F.collect_list("marks")))).scalar()
-        return cls(key, order, marks, cut_count * _MARKS_PER_CUT)
+        return cls(key, order, _fix_cuts(per_key))
 
     def nearby(self, rows: DataFrame, columns: Callable[[WindowSpec], Aggregates]) -> DataFrame:
         """Add window columns that look at most ``reach`` rows back or ahead.
 
         ``rows`` must be the rows that were planned for, though their other columns may differ.
         """
-        if self.marks is None:
+        if self.cuts is None:
             return rows.withColumns(columns(self._window()))
-        own, zone = F.col("_own_slice"), F.col("_passed") % _MARKS_PER_CUT
-        slices = (
-            F.when(zone == 1, F.array(own, own + 1))
-            .when(zone == 2, F.array(own, own - 1))
-            .otherwise(F.array(own))
-        )
-        return (
-            self._located(rows)
-            .withColumn("_slice", F.explode(slices))
-            .withColumns(columns(self._window("_slice")))
-            .where(F.col("_slice") == own)
-            .drop("_passed", "_own_slice", "_slice")
-        )
+        own = f"struct({_OWN_SLICE} AS _slice, true AS _own)"
+        copies = f"""
+            CASE _passed % {_MARKS_PER_CUT}
+                WHEN 1 THEN array({own}, struct({_OWN_SLICE} + 1 AS _slice, false AS _own))
+                WHEN 2 THEN array({own}, struct({_OWN_SLICE} - 1 AS _slice, false AS _own))
+                ELSE array({own})
+            END"""
+        sliced = self._sliced(rows, "left", f"inline({copies})")
+        return sliced.withColumns(columns(self._window("_slice"))).where("_own").drop("_slice", "_own")
 
     def running(
         self,
@@ -134,30 +138,27 @@ class Sequences:
             frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             return {name: aggregate(value).over(frame) for name, value, aggregate, _ in folds}
 
-        if self.marks is None:
+        if self.cuts is None:
             return rows.withColumns(so_far(self._window()))
 
-        located = self._located(rows)
-        next_cut = F.get(self.marks, F.col("_own_slice") * _MARKS_PER_CUT + 1)
-        continues = next_cut.isNotNull()
-        for name in self.key:
-            continues &= next_cut[name] == F.col(name)
-        earlier = Window.partitionBy(*self.key).orderBy("_own_slice")
-        # One row per cut, so the broadcast is bounded by the number of shuffle partitions.
+        once = f"explode(array({_OWN_SLICE})) AS _slice"
+        earlier = Window.partitionBy(*self.key).orderBy("_slice")
+        # One row per slice of a cut key, so it is as small as the cuts themselves.
         carried = (
-            located.where(continues)
-            .groupBy(*self.key, "_own_slice")
+            self._sliced(rows, "inner", once)
+            .groupBy(*self.key, "_slice")
             .agg(*[aggregate(value).alias(name) for name, value, aggregate, _ in folds])
             .select(
                 *self.key,
-                (F.col("_own_slice") + 1).alias("_own_slice"),
-                *[agg(name).over(earlier).alias(f"_{name}") for name, _, agg, _ in folds],
+                F.lead("_slice").over(earlier).alias("_slice"),
+                *[aggregate(name).over(earlier).alias(f"_{name}") for name, _, aggregate, _ in folds],
             )
         )
         names = [name for name, *_ in folds]
         return (
-            located.withColumns(so_far(self._window("_own_slice")))
-            .join(F.broadcast(carried), [*self.key, "_own_slice"], "left")
+            self._sliced(rows, "left", once)
+            .withColumns(so_far(self._window("_slice")))
+            .join(F.broadcast(carried), [*self.key, "_slice"], "left")
             .withColumns({name: merge(F.col(name), F.col(f"_{name}")) for name, *_, merge in folds})
             .select(*[name for name in rows.columns if name not in names], *names)
         )
@@ -165,15 +166,39 @@ class Sequences:
     def _window(self, *slice_column: str) -> WindowSpec:
         return Window.partitionBy(*self.key, *slice_column).orderBy(*self.order)
 
-    def _located(self, rows: DataFrame) -> DataFrame:
-        """Count the marks at or before each row by binary search, and derive its slice."""
-        position, passed = F.struct(*self.key, *self.order), F.col("_passed")
-        rows = rows.withColumn("_passed", F.lit(0))
-        for bit in reversed(range(self.mark_count.bit_length())):
+    def _sliced(self, rows: DataFrame, how: str, generator: str) -> DataFrame:
+        """Count the marks ``_passed`` by each row in a binary search, then apply ``generator``.
+
+        ``how`` is "inner" to keep only the cut keys. The search ends in a generator because Spark
+        would otherwise push filters through it, doubling their size with every step.
+        """
+        marks, passed = self.cuts.marks, F.col("_passed")
+        located = rows.join(F.broadcast(self.cuts.ranges), list(self.key), how).withColumns(
+            {"_passed": F.zeroifnull("_first"), "_position": F.struct(*self.order)}
+        )
+        for bit in reversed(range(self.cuts.longest.bit_length())):
             further = passed + (1 << bit)
-            reached = F.get(self.marks, further - 1) <= position
-            rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
-        return rows.withColumn("_own_slice", F.floor((passed + 1) / _MARKS_PER_CUT).cast("int"))
+            mark = F.when(further <= F.col("_end"), F.get(marks, further - 1))
+            step = F.when(mark <= F.col("_position"), further).otherwise(passed)
+            located = located.withColumn("_passed", step)
+        return located.select(*rows.columns, F.expr(generator))
+
+
+def _fix_cuts(per_key: DataFrame) -> _Cuts | None:
+    """Fetch the ``marks`` of the cut keys, so that every later stage and retry sees the same."""
+    spark, found = per_key.sparkSession, per_key.toArrow()
+    if found.num_rows == 0:
+        return None
+    marks = found["marks"].combine_chunks()
+    lengths = marks.value_lengths()
+    ends = pc.cumulative_sum(lengths)
+    ranges = found.drop_columns("marks").append_column("_first", pc.subtract(ends, lengths))
+    together = pa.table({"marks": pa.ListArray.from_arrays([0, ends[-1].as_py()], marks.flatten())})
+    return _Cuts(
+        spark.createDataFrame(together).scalar(),
+        spark.createDataFrame(ranges.append_column("_end", ends)),
+        pc.max(lengths).as_py(),
+    )
 
 
 def trailing_sums(

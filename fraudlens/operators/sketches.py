@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.times import micros, micros_between, utc_day
 from fraudlens.operators.feed_audits import LATENESS
-from fraudlens.operators.joins import lookup
 
 # Theta sketches of 2^14 hashes: exact up to that many values, then 0.8% standard error.
 _SKETCH_SIZE_LOG2 = 14

@@ -22,35 +22,31 @@ def customer_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest valid version, upserted over two loads."""
     warehouse = Warehouse.scratch(spark)
-    changes = Replay(Inputs(spark, data_dir).changes, "update_timestamp")
-    for _ in changes.instalments(_LOADS):
-        finish(dimensions.upsert_customers(warehouse, changes.stream))
+    for changes in Replay.evenly(Inputs(spark, data_dir).changes, "update_timestamp", _LOADS):
+        finish(dimensions.upsert_customers(warehouse, changes))
     return warehouse.read(tables.CURRENT_CUSTOMERS)
 
 
 def customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer version with its period of validity, merged over two loads."""
     warehouse = Warehouse.scratch(spark)
-    changes = Replay(Inputs(spark, data_dir).changes, "update_timestamp")
-    for _ in changes.instalments(_LOADS):
-        finish(dimensions.track_customer_history(warehouse, changes.stream))
+    for changes in Replay.evenly(Inputs(spark, data_dir).changes, "update_timestamp", _LOADS):
+        finish(dimensions.track_customer_history(warehouse, changes))
     return warehouse.read(tables.CUSTOMER_HISTORY)
 
 
 def watchlist_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watchlist entry's latest state, upserted over two loads."""
     warehouse = Warehouse.scratch(spark)
-    files = Replay(Inputs(spark, data_dir).files, "modified_at")
-    for _ in files.instalments(_LOADS):
-        finish(dimensions.upsert_entries(warehouse, files.stream))
+    for files in Replay.evenly(Inputs(spark, data_dir).files, "modified_at", _LOADS):
+        finish(dimensions.upsert_entries(warehouse, files))
     return warehouse.read(tables.CURRENT_WATCHLIST)
 
 
 def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of each entry with the period in which it was known, merged over two loads."""
     warehouse = Warehouse.scratch(spark)
-    files = Replay(Inputs(spark, data_dir).files, "modified_at")
-    for _ in files.instalments(_LOADS):
-        stream_to_silver(warehouse, files=files.stream)
+    for files in Replay.evenly(Inputs(spark, data_dir).files, "modified_at", _LOADS):
+        stream_to_silver(warehouse, files=files)
         finish(dimensions.track_entry_history(warehouse))
     return warehouse.read(tables.WATCHLIST_HISTORY)

@@ -9,14 +9,15 @@ from fraudlens.functions.text import utf8
 from fraudlens.jobs import ingest, publish
 from fraudlens.operators import conform, publishing, quality
 from fraudlens.operators.quality import Rule
-from fraudlens.plans.inputs import Inputs, stream_to_silver
+from fraudlens.plans.inputs import REPLAY_RUNS, Inputs, stream_to_silver
 from fraudlens.schemas import TRANSACTION
 from fraudlens.session import scratch_folder
 from fraudlens.sources.broker import TopicFolder
 from fraudlens.sources.landing import LandingFolder
+from fraudlens.sources.replay import Replay
 from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import finish
+from fraudlens.streaming.runs import LIVE, finish
 
 
 def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,18 @@ def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.BRONZE_TRANSACTIONS)
 
 
+def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after the long-running ingestion has tailed the exported topic.
+
+    A replay takes the place of ``Broker.read``, so neither the connection nor its limit on the
+    messages per batch comes into play.
+    """
+    warehouse = Warehouse.scratch(spark)
+    topic = Replay.evenly(Inputs(spark, data_dir).read("transaction_messages"), "msg_timestamp", REPLAY_RUNS)
+    topic.feed(ingest.ingest_messages(warehouse, topic.stream, LIVE))
+    return warehouse.read(tables.BRONZE_TRANSACTIONS)
+
+
 def bronze_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watchlist file under the frozen schema, with surplus data and lineage."""
     warehouse = Warehouse.scratch(spark)
@@ -53,7 +66,7 @@ def silver_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: messages that gave no transaction, with the rules they failed."""
     warehouse = Warehouse.scratch(spark)
-    stream_to_silver(warehouse, messages=Inputs(spark, data_dir).stream("transaction_messages"))
+    stream_to_silver(warehouse, messages=Inputs(spark, data_dir).message_stream)
     return warehouse.read(tables.REJECTED_MESSAGES)
 
 

@@ -1,5 +1,6 @@
 """What the plans start from: the exported tables, the rows derived from them, and their dates."""
 
+from collections.abc import Iterator
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 from fraudlens.functions.text import utf8
 from fraudlens.functions.times import parse_instant
 from fraudlens.jobs import ingest, maintenance
-from fraudlens.operators import alerts, conform, scoring, versions
+from fraudlens.operators import conform, scoring, versions
+from fraudlens.operators.alerts import card_alerts, high_value_alerts
+from fraudlens.operators.notifications import FRAUD_CARD, HIGH_VALUE
 from fraudlens.operators.score_reports import with_outcome
-from fraudlens.sources.exports import Exports, spread
+from fraudlens.schemas import TRANSACTION
+from fraudlens.session import materialize, together
+from fraudlens.sources.exports import Exports
 from fraudlens.sources.replay import Replay
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import finish
@@ -24,13 +29,20 @@ REPORT_DATE = date(2025, 4, 1)
 # In how many triggered runs a log is replayed.
 REPLAY_RUNS = 3
 
+# The streams of messages and of watchlist files.
+Feeds = tuple[DataFrame, DataFrame]
+
 
 class Inputs(Exports):
     """The exported tables in the states in which operators take them, derived in batch."""
 
     @property
     def messages(self) -> DataFrame:
-        return spread(self.read("transaction_messages"))
+        return self.spread("transaction_messages", self.read("transaction_messages"))
+
+    @property
+    def message_stream(self) -> DataFrame:
+        return self.spread("transaction_messages", self.stream("transaction_messages"))
 
     @property
     def files(self) -> DataFrame:
@@ -70,8 +82,16 @@ class Inputs(Exports):
     def current_customers(self) -> DataFrame:
         return versions.latest_customers(self.customers)
 
-    def card_alerts(self) -> DataFrame:
-        return alerts.card_alerts(self.streamed, self.entries, self.customers)
+    def alerts(self, *alert_kinds: str) -> dict[str, DataFrame]:
+        """The alerts of each given kind. The messages are parsed once, however many kinds."""
+        transactions = self.streamed.select(*TRANSACTION)
+        if len(alert_kinds) > 1:
+            transactions = materialize(transactions)
+        raisers = {
+            HIGH_VALUE: lambda: high_value_alerts(transactions, self.customers),
+            FRAUD_CARD: lambda: card_alerts(transactions, self.entries, self.customers),
+        }
+        return {kind: raisers[kind]() for kind in alert_kinds}
 
     def scored(self) -> DataFrame:
         """The logged transactions with their scores under the standard rules."""
@@ -87,20 +107,28 @@ class Inputs(Exports):
         maintenance.load_silver(warehouse, self.messages, self.files, self.changes)
         return warehouse
 
-    def replay_by_event_time(self) -> tuple[Replay, Replay]:
+    def replay_by_event_time(self, parts: int) -> Iterator[Feeds]:
         """Messages and watchlist files in the order of the times they state, so none is late."""
 
         def stated(text: Column, member: str) -> Column:
-            return parse_instant(F.trim(F.get_json_object(text, f"$.{member}")))
+            # Bound to a lambda variable, the member is parsed once rather than once per use.
+            members = F.array(F.trim(F.from_json(text, f"{member} string")[member]))
+            return F.transform(members, parse_instant)[0]
 
-        return (
-            Replay(self.messages, stated(utf8(F.col("msg_value")), "transaction_timestamp")),
-            Replay(self.files, stated(F.col("file_text"), "effective_from")),
-        )
+        message_time = stated(utf8(F.col("msg_value")), "transaction_timestamp")
+        return self._replay(message_time, stated(F.col("file_text"), "effective_from"), parts)
 
-    def replay_by_arrival(self) -> tuple[Replay, Replay]:
+    def replay_by_arrival(self, parts: int) -> Iterator[Feeds]:
         """Messages and watchlist files in the order in which they arrived."""
-        return Replay(self.messages, "msg_timestamp"), Replay(self.files, "modified_at")
+        return self._replay("msg_timestamp", "modified_at", parts)
+
+    def _replay(self, message_time: Column | str, file_time: Column | str, parts: int) -> Iterator[Feeds]:
+        replays = together(
+            self.spark,
+            lambda: Replay.evenly(self.messages, message_time, parts),
+            lambda: Replay.evenly(self.files, file_time, parts),
+        )
+        return zip(*replays, strict=True)
 
 
 def stream_to_silver(

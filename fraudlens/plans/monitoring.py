@@ -1,5 +1,6 @@
 """Plans for the two alerts, the notifications and the job that runs them all."""
 
+from collections.abc import Callable, Iterator
 from datetime import date, datetime
 from functools import partial
 
@@ -10,8 +11,8 @@ from fraudlens.jobs import alerting, ingest, notify
 from fraudlens.jobs.monitoring import MonitoringJob
 from fraudlens.operators import alerts, notifications
 from fraudlens.operators.notifications import FRAUD_CARD, HIGH_VALUE, Sender, dry_run_sender
-from fraudlens.plans.inputs import CUSTOMER_RELEASE, REPLAY_RUNS, REPORT_DATE, Inputs, stream_to_silver
-from fraudlens.session import materialize
+from fraudlens.plans.inputs import CUSTOMER_RELEASE, REPLAY_RUNS, REPORT_DATE, Feeds, Inputs, stream_to_silver
+from fraudlens.session import together
 from fraudlens.sources.replay import Replay
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID
@@ -19,44 +20,52 @@ from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import finish, record_state
 
 _DRY_MAIL = dry_run_sender("@")
+_GREYLISTED_MAIL = dry_run_sender("@", greylisted=("@slow.example",))
 _LETTER_COLUMNS = ("recipient", "greeting_name", "subject", "body", "delivery_status")
 
 
 def alerted_warehouse(inputs: Inputs, *alert_kinds: str) -> Warehouse:
-    """A scratch warehouse after one triggered run from the raw feeds to the given alerts."""
+    """A scratch warehouse in which all alerts of the given kinds are waiting to be notified."""
     warehouse = Warehouse.scratch(inputs.spark)
-    stream_to_silver(
-        warehouse,
-        messages=inputs.stream("transaction_messages"),
-        files=inputs.stream("watchlist_files") if FRAUD_CARD in alert_kinds else None,
-        changes=inputs.stream("customer_versions"),
-    )
-    raisers = {HIGH_VALUE: alerting.raise_high_value_alerts, FRAUD_CARD: alerting.raise_card_alerts}
-    finish(*[raisers[alert_kind](warehouse) for alert_kind in alert_kinds])
+    raised = inputs.alerts(*alert_kinds)
+    warehouse.append_all({notify.ALERT_TABLES[kind]: raised[kind] for kind in alert_kinds}, batch_id=0)
     return warehouse
 
 
+def _with_customers(
+    inputs: Inputs, warehouse: Warehouse, replay: Callable[[], Iterator[Feeds]]
+) -> Iterator[Feeds]:
+    """Run the customer job while a replay is being prepared, and return the replay."""
+    changes = inputs.stream("customer_versions")
+    return together(inputs.spark, replay, lambda: finish(ingest.publish_customers(warehouse, changes)))[0]
+
+
 def card_monitoring_job(
     spark: SparkSession, data_dir: str, sender: Sender = _DRY_MAIL, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The whole job over two triggered runs, and the size of everything that it stored."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    finish(ingest.publish_customers(warehouse, inputs.stream("customer_versions")))
-    job = MonitoringJob(warehouse, sender, as_of=as_of)
-    messages, files = inputs.replay_by_event_time()
-    for _ in zip(messages.instalments(2), files.instalments(2), strict=True):
-        job.run(messages.stream, files.stream)
+    job = MonitoringJob(warehouse, sender, matching=None, as_of=as_of)
+    for messages, files in _with_customers(inputs, warehouse, lambda: inputs.replay_by_event_time(2)):
+        job.run(messages, files)
     return job.totals()
 
 
 def high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each streamed transaction that reaches its customer's limit."""
-    return alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE).read(tables.HIGH_VALUE_ALERTS)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    stream_to_silver(warehouse, messages=inputs.message_stream, changes=inputs.stream("customer_versions"))
+    finish(alerting.raise_high_value_alerts(warehouse))
+    return warehouse.read(tables.HIGH_VALUE_ALERTS)
 
 
 def fraud_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each use of a listed card, from joining the two streams."""
-    return alerted_warehouse(Inputs(spark, data_dir), FRAUD_CARD).read(tables.CARD_ALERTS)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    files, changes = inputs.stream("watchlist_files"), inputs.stream("customer_versions")
+    stream_to_silver(warehouse, inputs.message_stream, files, changes)
+    finish(alerting.raise_card_alerts(warehouse))
+    return warehouse.read(tables.CARD_ALERTS)
 
 
 def card_alerts_under_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +74,8 @@ def card_alerts_under_late_data(spark: SparkSession, data_dir: str) -> DataFrame
     What lateness cost is in the warehouse's ``ops_stream_state`` table.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    messages, files = inputs.replay_by_arrival()
-    changes = inputs.stream("customer_versions")
-    for _ in zip(messages.instalments(REPLAY_RUNS), files.instalments(REPLAY_RUNS), strict=True):
-        stream_to_silver(warehouse, messages.stream, files.stream, changes)
+    for messages, files in _with_customers(inputs, warehouse, lambda: inputs.replay_by_arrival(REPLAY_RUNS)):
+        stream_to_silver(warehouse, messages, files)
         finish(match := alerting.raise_card_alerts(warehouse))
         record_state(warehouse, match)
     return warehouse.read(tables.CARD_ALERTS).select(
@@ -88,22 +95,15 @@ def alerts_with_changing_customers(
 ) -> DataFrame:
     """High-value alerts of two runs, before and from ``cut``, each with the customers of its time."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    messages = Replay(inputs.messages, "msg_timestamp")
-    changes = Replay(inputs.changes, "update_timestamp")
-
-    def run() -> None:
+    messages = Replay(inputs.messages, "msg_timestamp", [cut])
+    changes = Replay(inputs.changes, "update_timestamp", [cut])
+    batches_after_run = []
+    for _ in zip(messages, changes, strict=True):
         stream_to_silver(warehouse, messages=messages.stream, changes=changes.stream)
         finish(alerting.raise_high_value_alerts(warehouse))
-
-    messages.deliver_before(cut)
-    changes.deliver_before(cut)
-    run()
-    first_run = [int(p[BATCH_ID]) for p in warehouse.partitions(tables.HIGH_VALUE_ALERTS)]
-    messages.deliver_rest()
-    changes.deliver_rest()
-    run()
+        batches_after_run.append([int(p[BATCH_ID]) for p in warehouse.partitions(tables.HIGH_VALUE_ALERTS)])
     return warehouse.scan(tables.HIGH_VALUE_ALERTS).select(
-        F.when(F.col(BATCH_ID).isin(first_run), 1).otherwise(2).alias("run_number"),
+        F.when(F.col(BATCH_ID).isin(batches_after_run[0]), 1).otherwise(2).alias("run_number"),
         "alert_id",
         "transaction_id",
         "customer_id",
@@ -117,24 +117,15 @@ def continuous_low_latency_alerts(spark: SparkSession, data_dir: str) -> DataFra
     """High-value alerts from one stream that stays up while the messages arrive."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     finish(ingest.publish_customers(warehouse, inputs.stream("customer_versions")))
-    messages = Replay(inputs.messages, "msg_timestamp")
-    live = alerting.raise_live_alerts(warehouse, messages.stream)
-    try:
-        for _ in messages.instalments(REPLAY_RUNS):
-            live.processAllAvailable()
-    finally:
-        live.stop()
+    topic = Replay.evenly(inputs.messages, "msg_timestamp", REPLAY_RUNS)
+    topic.feed(alerting.raise_live_alerts(warehouse, topic.stream))
     return warehouse.read(tables.LIVE_HIGH_VALUE_ALERTS)
 
 
 def unified_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One case per alerted transaction, without the repeats of versions and double listings."""
-    inputs = Inputs(spark, data_dir)
-    transactions = materialize(inputs.streamed.drop("raw_value"))
-    return alerts.alert_cases(
-        alerts.high_value_alerts(transactions, inputs.customers),
-        alerts.card_alerts(transactions, inputs.entries, inputs.customers),
-    )
+    raised = Inputs(spark, data_dir).alerts(HIGH_VALUE, FRAUD_CARD)
+    return alerts.alert_cases(raised[HIGH_VALUE], raised[FRAUD_CARD])
 
 
 def high_value_notifications(spark: SparkSession, data_dir: str, sender: Sender = _DRY_MAIL) -> DataFrame:
@@ -162,6 +153,17 @@ def notification_delivery_tally(
     return notify.delivery_totals(warehouse)
 
 
+def notification_retries(
+    spark: SparkSession, data_dir: str, sender: Sender = _GREYLISTED_MAIL, most_attempts: int = 3
+) -> DataFrame:
+    """What became of every letter once all failures have been retried or given up."""
+    warehouse = alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE, FRAUD_CARD)
+    notify.send_all_letters(warehouse, sender)
+    for _ in range(most_attempts):
+        finish(notify.retry_letters(warehouse, sender, most_attempts))
+    return notify.settled_letters(warehouse)
+
+
 def multi_channel_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice of every alert by email, by push message and in the fraud team's chat."""
     inputs = Inputs(spark, data_dir)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from fraudlens.jobs import alerting, ingest, maintenance, reporting
 from fraudlens.operators import reports
+from fraudlens.operators.notifications import FRAUD_CARD
 from fraudlens.plans.inputs import MID_PERIOD, REPORT_DATE, RETENTION_RUN, Inputs, stream_to_silver
-from fraudlens.session import checkpoint
+from fraudlens.session import checkpoint, together
+from fraudlens.sources.replay import Replay
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import DATA_DATE
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.matching import Matching
 from fraudlens.streaming.runs import finish
 
 
@@ -26,21 +27,19 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _two_runs(inputs: Inputs, warehouse: Warehouse, cut: datetime) -> Iterator[None]:
     """Bring silver and the alerts up to ``cut``, yield, take the rest without loss, and yield."""
-    messages, files = inputs.replay_by_arrival()
-
-    def run() -> None:
-        stream_to_silver(warehouse, messages.stream, files.stream, inputs.stream("customer_versions"))
+    messages, files, _ = together(
+        inputs.spark,
+        lambda: Replay(inputs.messages, "msg_timestamp", [cut]),
+        lambda: Replay(inputs.files, "modified_at", [cut]),
+        lambda: stream_to_silver(warehouse, changes=inputs.stream("customer_versions")),
+    )
+    for feeds in zip(messages, files, strict=True):
+        stream_to_silver(warehouse, *feeds)
         finish(
             alerting.raise_high_value_alerts(warehouse),
-            alerting.raise_card_alerts(warehouse, Matching(lateness=None)),
+            alerting.raise_card_alerts_without_state(warehouse),
         )
-
-    messages.deliver_before(cut)
-    files.deliver_before(cut)
-    yield run()
-    messages.deliver_rest()
-    files.deliver_rest()
-    yield run()
+        yield
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -60,14 +59,15 @@ def daily_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_trends_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card alerts per day and merchant category."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(tables.CARD_ALERTS, Inputs(spark, data_dir).card_alerts())
+    warehouse.replace(tables.CARD_ALERTS, Inputs(spark, data_dir).alerts(FRAUD_CARD)[FRAUD_CARD])
     reporting.refresh_category_trends(warehouse)
     return warehouse.read(tables.CATEGORY_TRENDS).orderBy("alert_date", "merchant_category")
 
 
 def category_alert_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a merchant category had far more card alerts than in the week before."""
-    return reports.alert_spikes(reports.category_trends(Inputs(spark, data_dir).card_alerts()))
+    card_alerts = Inputs(spark, data_dir).alerts(FRAUD_CARD)[FRAUD_CARD]
+    return reports.alert_spikes(reports.category_trends(card_alerts))
 
 
 def channel_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,8 @@ from fraudlens.streaming.runs import finish, record_state
 
 
 def _replay(rows: DataFrame, clock: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay = Replay(rows, clock)
-    for _ in replay.instalments(REPLAY_RUNS):
-        finish(start(replay.stream))
+    for stream in Replay.evenly(rows, clock, REPLAY_RUNS):
+        finish(start(stream))
 
 
 def stream_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def stream_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     customers = materialize(inputs.current_customers)
     _replay(
-        inputs.log,
+        inputs.log.select(*detection.SCORING_INPUT),
         "transaction_timestamp",
         lambda log: detection.score_stream(warehouse, log, customers, inputs.merchants),
     )
@@ -41,7 +40,7 @@ def stream_model_scores(spark: SparkSession, data_dir: str, cut: datetime = MID_
     RuleWeights.fit(inputs.labelled().where(F.col("transaction_timestamp") < cut)).save(warehouse)
     customers = materialize(inputs.current_customers)
     _replay(
-        inputs.log,
+        inputs.log.select(*detection.SCORING_INPUT),
         "transaction_timestamp",
         lambda log: detection.score_stream_with_model(warehouse, log, customers, inputs.merchants, cut),
     )
@@ -51,7 +50,11 @@ def stream_model_scores(spark: SparkSession, data_dir: str, cut: datetime = MID_
 def stream_arrival_order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three history rules as they fire when transactions come late and out of order."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    _replay(inputs.log, "received_at", lambda log: detection.flag_in_arrival_order(warehouse, log))
+    _replay(
+        inputs.log.select(*detection.ARRIVAL_INPUT),
+        "received_at",
+        lambda log: detection.flag_in_arrival_order(warehouse, log),
+    )
     return warehouse.read(tables.ARRIVAL_FLAGS)
 
 
@@ -60,7 +63,7 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     entries = materialize(inputs.entries.select("entity_id"))
     _replay(
-        inputs.log,
+        inputs.log.select(*detection.COOLDOWN_INPUT),
         "transaction_timestamp",
         lambda log: detection.cool_down_alerts(warehouse, log, entries),
     )
@@ -71,7 +74,11 @@ def stream_first_seen_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first time each customer was seen on each device."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     customers = materialize(inputs.current_customers)
-    _replay(inputs.log, "received_at", lambda log: detection.report_new_devices(warehouse, log, customers))
+    _replay(
+        inputs.log.select(*detection.DEVICE_INPUT),
+        "received_at",
+        lambda log: detection.report_new_devices(warehouse, log, customers),
+    )
     return warehouse.read(tables.FIRST_SEEN_DEVICES)
 
 
@@ -90,8 +97,7 @@ def stream_deduplicated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_alerts_in_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses of a card within seven days of its listing, matched in bounded memory."""
     warehouse = Warehouse.scratch(spark)
-    messages, files = Inputs(spark, data_dir).replay_by_event_time()
-    for _ in zip(messages.instalments(REPLAY_RUNS), files.instalments(REPLAY_RUNS), strict=True):
-        finish(match := alerting.raise_alerts_in_validity(warehouse, messages.stream, files.stream))
+    for messages, files in Inputs(spark, data_dir).replay_by_event_time(REPLAY_RUNS):
+        finish(match := alerting.raise_alerts_in_validity(warehouse, messages, files))
         record_state(warehouse, match)
     return warehouse.read(tables.ALERTS_IN_VALIDITY)

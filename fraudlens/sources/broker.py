@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.schemas import MESSAGE, ddl
+from fraudlens.sources.files import stream_parquet
 
 # Kafka's column for each column of a message.
 _ENVELOPE = dict(zip(MESSAGE, ("key", "value", "topic", "partition", "offset", "timestamp")))
@@ -79,8 +80,7 @@ class TopicFolder:
 
     def read(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The folder as a stream of messages, at most ``batch_limit`` files per micro-batch."""
-        limit = {} if batch_limit is None else {"maxFilesPerTrigger": str(batch_limit)}
-        return spark.readStream.schema(ddl(MESSAGE)).options(**limit).parquet(self.path)
+        return stream_parquet(spark, self.path, MESSAGE, batch_limit)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """All messages written so far."""

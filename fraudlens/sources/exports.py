@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens import schemas
+from fraudlens.sources.files import stream_parquet
 
 LAYOUTS = {
     "card_transactions": schemas.LOGGED_TRANSACTION,
@@ -25,18 +26,16 @@ class Exports:
     folder: str
 
     def read(self, table: str) -> DataFrame:
+        """The whole table."""
         layout = schemas.ddl(LAYOUTS[table])
         return self.spark.read.schema(layout).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, batch_limit: int | None = None) -> DataFrame:
         """The table as a stream that takes at most ``batch_limit`` files per micro-batch."""
-        limit = {} if batch_limit is None else {"maxFilesPerTrigger": str(batch_limit)}
-        reader = self.spark.readStream.schema(schemas.ddl(LAYOUTS[table])).options(**limit)
         # Written as a pattern, because a plain path would have to be a folder.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return stream_parquet(self.spark, f"{self.folder}/{{{table}.parquet}}", LAYOUTS[table], batch_limit)
 
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out input that comes in fewer splits than there are cores, ahead of costly parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    def spread(self, table: str, rows: DataFrame) -> DataFrame:
+        """Share out the rows of a table that has fewer splits than there are cores, ahead of parsing."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if self.read(table).rdd.getNumPartitions() < cores else rows

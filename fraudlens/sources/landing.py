@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.publishing import SHEET_DIALECT, SHEET_LAYOUT, without_headers
 from fraudlens.schemas import WATCHLIST_FIELDS, ddl
+from fraudlens.sources.files import file_stream
 from fraudlens.storage.folders import ensure_folder
 
-# By default Spark passes over files more than a week older than the newest it has seen.
-_ANY_AGE = "36500d"
-
 
 def _as_files(lines: DataFrame) -> DataFrame:
     return lines.select(
@@ -33,8 +31,7 @@ class LandingFolder:
     def read(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """A stream that takes each new file once, at most ``batch_limit`` per micro-batch."""
         ensure_folder(spark, self.path)
-        limit = {} if batch_limit is None else {"maxFilesPerTrigger": str(batch_limit)}
-        return _as_files(spark.readStream.options(maxFileAge=_ANY_AGE, **limit).text(self.path))
+        return _as_files(file_stream(spark, batch_limit).text(self.path))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The files that are there now."""

@@ -1,61 +1,61 @@
 """Replaying stored rows as a stream, to run the streaming jobs over history."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.session import scratch_folder
-from fraudlens.storage.folders import ensure_folder
+from fraudlens.sources.files import file_stream
+from fraudlens.storage.folders import ensure_folder, move_folder
 
-_EARLIEST = -(2**63)
+_INSTALMENT = "instalment"
 _CUT_ACCURACY = 100
 
 
 class Replay:
-    """Hands every row, unchanged and once, to a stream in the order of a ``clock``.
+    """Hands every row, unchanged and once, to a ``stream`` in the order of a ``clock``.
 
-    Rows are delivered in instalments, and a triggered run after each takes it as one micro-batch.
-    Rows of equal time stay together; those without a time go first.
+    The rows are written once, divided into instalments at the instants ``cuts``. Iterating moves
+    one instalment at a time into the folder that the stream follows, and a triggered run after
+    each takes it as one micro-batch. Rows of equal time stay together; those without one go first.
     """
 
-    def __init__(self, rows: DataFrame, clock: Column | str) -> None:
-        self._rows = rows
-        self._time = F.unix_micros(clock)
-        self._delivered = F.lit(False)
-        self._folder = scratch_folder(rows.sparkSession, "replay")
-        ensure_folder(rows.sparkSession, self._folder)
-
-    @property
-    def stream(self) -> DataFrame:
-        """The delivered rows as a stream."""
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._folder)
-
-    def deliver_before(self, instant: datetime) -> None:
-        """Deliver the outstanding rows from before an instant."""
-        self._deliver(self._before(F.unix_micros(F.lit(instant))))
-
-    def deliver_rest(self) -> None:
-        """Deliver all outstanding rows."""
-        self._deliver(F.lit(True))
-
-    def instalments(self, count: int) -> Iterator[int]:
-        """Deliver the rows in ``count`` parts of about equal size, yielding after each."""
-        shares = [part / count for part in range(1, count)]
-        cuts = []
-        if shares:
-            found = self._rows.agg(F.percentile_approx(self._time, shares, _CUT_ACCURACY)).first()[0]
-            cuts = found or [_EARLIEST] * len(shares)
-        for number, cut in enumerate(cuts, start=1):
-            self._deliver(self._before(F.lit(cut)))
-            yield number
-        self.deliver_rest()
-        yield count
-
-    def _before(self, cut: Column) -> Column:
-        return F.coalesce(self._time < cut, F.lit(True))
-
-    def _deliver(self, due: Column) -> None:
-        self._rows.where(due & ~self._delivered).write.mode("append").parquet(self._folder)
-        self._delivered |= due
+    def __init__(self, rows: DataFrame, clock: Column | str, cuts: Sequence[datetime | Column]) -> None:
+        self._spark = rows.sparkSession
+        self._folder = scratch_folder(self._spark, "replay")
+        self._count = len(cuts) + 1
+        time = F.unix_micros(clock)
+        passed = [F.when(time >= F.unix_micros(F.lit(cut)), 1).otherwise(0) for cut in cuts]
+        numbered = rows.withColumn(_INSTALMENT, sum(passed, F.lit(0)))
+        numbered.write.partitionBy(_INSTALMENT).parquet(f"{self._folder}/waiting")
+        ensure_folder(self._spark, f"{self._folder}/delivered")
+        reader = file_stream(self._spark).schema(rows.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(f"{self._folder}/delivered")
+
+    @classmethod
+    def evenly(cls, rows: DataFrame, clock: Column | str, parts: int) -> "Replay":
+        """A replay in two or more ``parts`` of about equal size."""
+        shares = [part / parts for part in range(1, parts)]
+        cuts = rows.agg(F.percentile_approx(F.unix_micros(clock), shares, _CUT_ACCURACY)).first()[0]
+        return cls(rows, clock, [F.timestamp_micros(F.lit(cut)) for cut in cuts or [0] * len(shares)])
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """Deliver the instalments in turn, yielding the stream after each."""
+        for number in range(self._count):
+            waiting = f"{self._folder}/waiting/{_INSTALMENT}={number}"
+            ensure_folder(self._spark, waiting)
+            move_folder(self._spark, waiting, f"{self._folder}/delivered/{number}")
+            yield self.stream
+
+    def feed(self, running: StreamingQuery) -> None:
+        """Deliver every instalment to a query that stays up, let it finish each, then stop it."""
+        try:
+            for _ in self:
+                running.processAllAvailable()
+            # The poll that ended the last wait may have begun before the last delivery.
+            running.processAllAvailable()
+        finally:
+            running.stop()

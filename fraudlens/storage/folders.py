@@ -21,3 +21,16 @@ def ensure_folder(spark: SparkSession, folder: str) -> bool:
     if not existed:
         files.mkdirs(path)
     return existed
+
+
+def folder_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    files, path = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is still free, on the same file system."""
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")

@@ -37,7 +37,7 @@ class Log(Table):
     """A table to which a stream appends, and which other streams can follow.
 
     Each micro-batch owns the partitions of its ``batch_id``, so writing it again after a failure
-    replaces it. Rows that maintenance writes get a negative ``batch_id``: snapshots see them, and
+    adds nothing. Rows that maintenance writes get a negative ``batch_id``: snapshots see them, and
     streams, for which they are not news, do not. With ``dated_by`` the table is also partitioned
     by the UTC day of that column.
     """

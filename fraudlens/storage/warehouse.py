@@ -17,16 +17,24 @@ from pyspark.sql.types import StructType
 from fraudlens.functions.times import utc_day
 from fraudlens.schemas import ddl
 from fraudlens.session import cached, checkpoint, scratch_folder, together
-from fraudlens.storage.folders import ensure_folder, qualified
+from fraudlens.storage.folders import ensure_folder, folder_entries, qualified
 from fraudlens.storage.kinds import BATCH_ID, BUCKET, DATA_DATE, VERSION, KeyedTable, Log, Table
 
 Partition = Mapping[str, str]
 
+# The empty folder by which a root is recognised as one that this library set up.
+_MARKER = "_fraudlens_warehouse"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _clause(partition: Partition) -> str:
+    values = ", ".join(f"`{name}` = {_quoted(value)}" for name, value in partition.items())
+    return f"PARTITION ({values})" if values else ""
+
+
 def _next_maintenance_id(partitions: Iterable[Partition]) -> int:
     """Odd negative batch ids number the loads that do not come from a stream."""
     used = [int(partition[BATCH_ID]) for partition in partitions]
@@ -42,7 +50,10 @@ class Warehouse:
     """The tables of one installation, registered in the catalog as ``database.table``.
 
     Tables are created when first used. Their files outlive the catalog: a session without a
-    metastore finds them again under the same ``root``. One process writes at a time.
+    metastore finds them again under the same ``root``. One process writes to a table at a time.
+
+    Rows are replaced and expired only through SQL on these tables. So that this can never reach
+    anyone else's files, ``root`` must be new, empty or the root of an earlier warehouse.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "fraudlens") -> None:
@@ -53,6 +64,10 @@ class Warehouse:
         self.database = database
         self._registered: set[str] = set()
         self._registering = threading.Lock()
+        present = folder_entries(spark, self.root)
+        if present and _MARKER not in present:
+            raise ValueError(f"{root} is neither empty nor a warehouse")
+        ensure_folder(spark, f"{self.root}/{_MARKER}")
         comment = f"Card monitoring tables under {self.root}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT {_quoted(comment)} "
@@ -79,9 +94,13 @@ class Warehouse:
         """Where a stream keeps its progress. It belongs with the tables that the stream wrote."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def partitions(self, table: Table) -> list[Partition]:
-        """The table's partitions according to the catalog, with their values as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
+    def has_stream(self, stream_name: str) -> bool:
+        """Whether a stream of that name has ever been started here."""
+        return bool(folder_entries(self.spark, self.checkpoint_of(stream_name)))
+
+    def partitions(self, table: Table, **values: str) -> list[Partition]:
+        """The table's partitions according to the catalog, as text; all, or those with ``values``."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)} {_clause(values)}").collect()
         pairs = ((part.split("=") for part in row.partition.split("/")) for row in listed)
         return [{name: unquote(value) for name, value in partition} for partition in pairs]
 
@@ -96,12 +115,12 @@ class Warehouse:
         rows = self.scan(table)
         if isinstance(table, KeyedTable):
             rows = rows.where(self._newest_versions(table))
-        return (rows if where is None else rows.where(where)).select(*table.columns)
+        return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
 
-    def read_new(self, table: Log) -> DataFrame:
+    def read_new(self, table: Log, *partition_columns: str) -> DataFrame:
         """The rows that streams append to the table, as a stream."""
         rows = self.spark.readStream.table(self.name_of(table))
-        return rows.where(F.col(BATCH_ID) >= 0).select(*table.columns)
+        return rows.where(F.col(BATCH_ID) >= 0).selectExpr(*table.columns, *partition_columns)
 
     def rows_for(self, table: Table, values: Sequence[Sequence[object]]) -> DataFrame:
         """A handful of rows held in Python, such as a model's parameters, in the table's layout."""
@@ -112,12 +131,22 @@ class Warehouse:
 
     def has_batch(self, table: Log, batch_id: int, **partition: str) -> bool:
         """Whether a micro-batch has already been written, as after a stop before its commit."""
-        wanted = {**partition, BATCH_ID: str(batch_id)}.items()
-        return any(wanted <= existing.items() for existing in self.partitions(table))
+        return bool(self.partitions(table, **partition, **{BATCH_ID: str(batch_id)}))
 
     def append(self, table: Log, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. Storing the same batch again replaces it."""
-        self._write(table, rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        """Store one micro-batch.
+
+        When a batch comes again after a failure, only the partitions that it still lacks are
+        written. Stored files keep their names, so the streams that follow the table, which may
+        have read them already, do not take them for new ones.
+        """
+        rows = rows.withColumn(BATCH_ID, F.lit(batch_id))
+        if table.dated_by:
+            rows = rows.withColumn(DATA_DATE, utc_day(table.dated_by))
+        if stored := self.partitions(table, **{BATCH_ID: str(batch_id)}):
+            own = F.concat_ws("/", *[F.col(name).cast("string") for name in table.partitions])
+            rows = rows.where(~own.isin(["/".join(partition.values()) for partition in stored]))
+        self._write(table, rows)
 
     def append_all(self, outputs: Mapping[Log, DataFrame], batch_id: int) -> None:
         """Store one micro-batch in several tables at once."""
@@ -130,19 +159,18 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. Old partitions go only once the new are in."""
-        if not table.partitions:
-            self._write(table, rows)
-            return
-        old = self.partitions(table)
+        old = self.partitions(table) if table.partitions else []
         if isinstance(table, Log):
             self.append(table, rows, _next_maintenance_id(old))
             self.drop_partitions(table, old)
-            return
-        rows = checkpoint(rows)
-        values = rows.select([F.col(name).cast("string") for name in table.partitions]).distinct()
-        written = [row.asDict() for row in values.collect()]
-        self._write(table, rows)
-        self.drop_partitions(table, [partition for partition in old if partition not in written])
+        elif old:
+            rows = checkpoint(rows)
+            values = rows.select([F.col(name).cast("string") for name in table.partitions]).distinct()
+            written = [row.asDict() for row in values.collect()]
+            self._write(table, rows)
+            self.drop_partitions(table, [partition for partition in old if partition not in written])
+        else:
+            self._write(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace just the partitions in which ``rows`` fall."""
@@ -191,11 +219,7 @@ class Warehouse:
 
     def drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
         """Drop partitions of one of the warehouse's own tables, with their rows."""
-        specs = [
-            "PARTITION (" + ", ".join(f"`{k}` = {_quoted(v)}" for k, v in partition.items()) + ")"
-            for partition in partitions
-        ]
-        if specs:
+        if specs := [_clause(partition) for partition in partitions]:
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {', '.join(specs)}")
 
     def _register(self, name: str, table: Table) -> None:
@@ -214,13 +238,18 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
-        if isinstance(table, Log) and table.dated_by:
-            rows = rows.withColumn(DATA_DATE, utc_day(table.dated_by)).hint("rebalance", DATA_DATE)
+        if DATA_DATE in table.partitions:
+            rows = rows.hint("rebalance", DATA_DATE)
         elif isinstance(table, KeyedTable):
             rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, VERSION, table.key)
         elif table.cluster_by:
-            rows = rows.repartitionByRange(table.cluster_by).sortWithinPartitions(table.cluster_by)
-        rows.select(*table.stored_columns).write.insertInto(self.name_of(table), overwrite=True)
+            # The second key lets the ranges divide the rows of a key that has very many.
+            order = [table.cluster_by, F.xxhash64(*table.columns)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(table.cluster_by)
+        elif table.partition_by and not isinstance(table, Log):
+            # A report has many small partitions, whose cost lies in creating their files.
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
+        rows.selectExpr(*table.stored_columns).write.insertInto(self.name_of(table), overwrite=True)
 
     def _newest_versions(self, table: KeyedTable) -> Column:
         ascending = sorted((int(p[VERSION]), int(p[BUCKET])) for p in self.partitions(table))

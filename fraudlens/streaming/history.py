@@ -6,6 +6,7 @@ Each function takes the new rows and the earlier state, and none of them reads o
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fraudlens.operators.joins import lookup
 from fraudlens.operators.scoring import ARRIVAL_ORDER, CUSTOMER_KEY, EVENT_ORDER, Pace, ScoringRules
 from fraudlens.operators.sequences import Sequences
 from fraudlens.schemas import LOGGED_TRANSACTION, Columns, ddl, pick
+from fraudlens.session import materialize
 
 ARRIVAL_HISTORY_DEPTH = 50
 
@@ -81,38 +83,60 @@ def arrival_order_history(rules: ScoringRules, depth: int = ARRIVAL_HISTORY_DEPT
     return RecentHistory(ARRIVAL_ORDER, depth, flags)
 
 
-def cooldown_decisions(alerts: DataFrame, state: DataFrame, wait: timedelta) -> DataFrame:
+def _wait_starts(alerts: DataFrame, length: int, chunk_size: int) -> DataFrame:
+    """The instants ``notified_at`` at which each customer's waits begin, a running one included.
+
+    Each wait determines the next, so the chain has to be walked in order. It depends only on a
+    customer's distinct instants, though, and takes those ``chunk_size`` at a time.
+    """
+    instants = alerts.select(*CUSTOMER_KEY, "moment", "carried.notified_at").distinct()
+    most = instants.groupBy(*CUSTOMER_KEY).count().agg(F.max("count")).first()[0] or 0
+
+    def extend(starts: Column, instant: Column) -> Column:
+        waiting = instant < F.try_element_at(starts, F.lit(-1)) + length
+        return F.when(waiting, starts).otherwise(F.array_append(starts, instant))
+
+    def walk(chunk: DataFrame) -> DataFrame:
+        running_wait = F.array_compact(F.array(F.max("notified_at")))
+        chain = F.aggregate(F.sort_array(F.collect_list("moment")), running_wait, extend)
+        starts = chunk.groupBy(*CUSTOMER_KEY).agg(chain.alias("starts"))
+        return starts.select(*CUSTOMER_KEY, F.explode("starts").alias("notified_at"))
+
+    if most <= chunk_size:
+        return walk(instants)
+    sequences = Sequences.plan(instants, CUSTOMER_KEY, ["moment"])
+    numbered = materialize(sequences.running(instants, sums={"nth": F.lit(1)}))
+    walked: list[DataFrame] = []
+    for first in range(1, most + 1, chunk_size):
+        chunk = numbered.where(F.col("nth").between(first, first + chunk_size - 1))
+        walked.append(materialize(walk(chunk.unionByName(walked[-1], True) if walked else chunk)))
+    return reduce(DataFrame.union, walked).distinct()
+
+
+def cooldown_decisions(
+    alerts: DataFrame, state: DataFrame, wait: timedelta, chunk_size: int = 500_000
+) -> DataFrame:
     """Notify an alert if it comes at least ``wait`` after the last notified one; else hold it.
 
-    Which alerts are notified is a chain, but it depends only on a customer's distinct instants.
-    Those are gathered map-side, and their number is limited by the seconds that the micro-batch
-    spans, not by its rows. Everything done per row is split as usual.
+    No task holds more than ``chunk_size`` instants of a customer, and everything done per row is
+    split as usual.
     """
-    length, carried = micros(wait), F.col("carried")
+    length, carried, start = micros(wait), F.col("carried"), F.col("notified_at")
     # An alert that arrives after a later one was notified falls into that one's wait.
     moment = F.greatest(F.unix_micros("transaction_timestamp"), carried.notified_at)
     earlier = state.select(*CUSTOMER_KEY, F.struct(*COOLDOWN_STATE).alias("carried"))
     rows = lookup(alerts.select(*CUSTOMER_KEY, *EVENT_ORDER), earlier, CUSTOMER_KEY, "left")
-    rows = rows.withColumn("moment", moment)
-
-    def extend(starts: Column, instant: Column) -> Column:
-        waiting = instant < F.try_element_at(starts, F.lit(-1)) + length
-        return F.when(waiting, starts).otherwise(F.array_append(starts, instant))
+    rows = materialize(rows.withColumn("moment", moment))
 
     def slot(instant: Column) -> Column:
         return F.floor(instant / length).alias("slot")
 
-    running_wait = F.array_compact(F.array(F.max(carried.notified_at)))
-    chain = F.aggregate(F.sort_array(F.collect_set("moment")), running_wait, extend)
-    start = F.col("notified_at")
-    waits = (
-        rows.groupBy(*CUSTOMER_KEY)
-        .agg(chain.alias("starts"))
-        .select(*CUSTOMER_KEY, F.explode("starts").alias("notified_at"))
-        .withColumn("slot", F.explode(F.array(slot(start), slot(start) + 1)))
+    # A wait overlaps two slots of its own length, so an alert meets at most two waits.
+    waits = _wait_starts(rows, length, chunk_size).withColumn(
+        "slot", F.explode(F.array(slot(start), slot(start) + 1))
     )
     placed = lookup(rows.select("*", slot(F.col("moment"))), waits, [*CUSTOMER_KEY, "slot"], "inner")
-    placed = placed.where(F.col("moment").between(start, start + length - 1))
+    placed = materialize(placed.where(F.col("moment").between(start, start + length - 1)))
 
     counted = Sequences.plan(placed, [*CUSTOMER_KEY, "notified_at"], EVENT_ORDER).running(
         placed, sums={"nth": F.lit(1)}, minima={"opener": F.struct(*EVENT_ORDER)}

@@ -18,13 +18,13 @@ _POSITION = ("msg_partition", "msg_offset")
 class Matching:
     """How the two streams are joined.
 
-    A row more than ``lateness`` behind both streams may be dropped from the join; with None, no
-    row is ever dropped or released. The state of a streaming join cannot be split at run time, so
-    each card's transactions are spread over ``salts`` keys, and each entry is held under all of
-    them. ``salts`` must not change while the checkpoint lives.
+    A row more than ``lateness`` behind both streams may be dropped from the join. The state of a
+    streaming join cannot be split at run time, so each card's transactions are spread over
+    ``salts`` keys, and each entry is held under all of them. ``salts`` must not change while the
+    checkpoint lives.
     """
 
-    lateness: timedelta | None = LATENESS
+    lateness: timedelta = LATENESS
     salts: int = 16
 
     def match_any_time(self, transactions: DataFrame, entries: DataFrame) -> DataFrame:
@@ -35,9 +35,7 @@ class Matching:
         left = transactions_to_match(transactions, *_POSITION)
         return self._join(left, entries_to_match(entries), "watchlist_effective_from", F.lit(True))
 
-    def match_within(
-        self, transactions: DataFrame, entries: DataFrame, validity: timedelta
-    ) -> DataFrame:
+    def match_within(self, transactions: DataFrame, entries: DataFrame, validity: timedelta) -> DataFrame:
         """Pair transactions with the entries that took effect up to ``validity`` before them.
 
         Rows are released once the watermark shows that they can match no more.
@@ -48,17 +46,34 @@ class Matching:
         right = entries.select(
             F.col("entity_id").alias("card_number"), "source_file_path", "watchlist_id", "effective_from"
         )
-        start = F.col("effective_from")
-        end = start + F.make_interval(secs=F.lit(Decimal(micros(validity)).scaleb(-6)))
-        return self._join(left, right, "effective_from", F.col("transaction_timestamp").between(start, end))
+        span = F.make_interval(secs=F.lit(Decimal(micros(validity)).scaleb(-6)))
+
+        def within(instant: str, start: str) -> Column:
+            return F.col(instant).between(F.col(start), F.col(start) + span)
+
+        # The first range decides; the second follows from it and tells Spark what to release.
+        in_validity = within("transaction_timestamp", "effective_from") & within("used_at", "listed_at")
+        return self._join(left, right, "effective_from", in_validity)
 
     def _join(self, left: DataFrame, right: DataFrame, entry_time: str, when: Column) -> DataFrame:
-        salted = left.withColumn("salt", F.pmod(F.xxhash64(*_POSITION), F.lit(self.salts)).cast("int"))
-        copied = right.withColumnRenamed("card_number", "listed_card").withColumn(
-            "listed_salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+        salt = F.pmod(F.xxhash64(*_POSITION), F.lit(self.salts)).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+        used = self._clocked(left, "transaction_timestamp", "used_at").withColumn("salt", salt)
+        listed = (
+            self._clocked(right, entry_time, "listed_at")
+            .withColumnRenamed("card_number", "listed_card")
+            .withColumn("listed_salt", every_salt)
         )
-        same_key = (F.col("card_number") == F.col("listed_card")) & (F.col("salt") == F.col("listed_salt"))
-        if self.lateness is not None:
-            salted = salted.withWatermark("transaction_timestamp", interval(self.lateness))
-            copied = copied.withWatermark(entry_time, interval(self.lateness))
-        return salted.join(copied, same_key & when).drop("salt", "listed_card", "listed_salt")
+        same_key = F.expr("card_number = listed_card AND salt = listed_salt")
+        helpers = ("salt", "used_at", "listed_card", "listed_salt", "listed_at")
+        return used.join(listed, same_key & when).drop(*helpers)
+
+    def _clocked(self, rows: DataFrame, event_time: str, clock: str) -> DataFrame:
+        """Add the column on which lateness is judged.
+
+        Watermarks start in 1970, so even a first batch would lose rows with a placeholder date of
+        then or earlier. Those count as just after it.
+        """
+        time, earliest = F.col(event_time), F.timestamp_seconds(F.lit(1))
+        rows = rows.withColumn(clock, F.when(time < earliest, earliest).otherwise(time))
+        return rows.withWatermark(clock, interval(self.lateness))

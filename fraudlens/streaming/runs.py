@@ -1,8 +1,9 @@
 """Starting a stream against a warehouse, waiting for it, and reporting on its state."""
 
+import threading
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.session import session_settings
@@ -18,19 +19,26 @@ TRIGGERED: Trigger = {"availableNow": True}
 # Keep running, and start each micro-batch as soon as there is input.
 LIVE: Trigger = {"processingTime": "0 seconds"}
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
+# A stream copies the session's settings when it starts, so only one may be starting at a time.
+_starting = threading.Lock()
 
-def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+
+def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
     """Settings for large, skewed state, except where the session has chosen for itself."""
+    spark = warehouse.spark
     defaults = {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+        f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if warehouse.root.startswith("file:"):
+        # A mounted file system renames atomically itself; the default manager starts processes for it.
+        manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
@@ -57,7 +65,7 @@ def follow(
         .trigger(**trigger)
         .foreachBatch(adaptively)
     )
-    with session_settings(stream.sparkSession, _stream_defaults(stream.sparkSession)):
+    with _starting, session_settings(stream.sparkSession, _stream_defaults(warehouse)):
         return writer.start()
 
 
@@ -71,6 +79,9 @@ def append_stream(
     """Start appending a stream to a table exactly once, passing each batch through ``transform``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.has_batch(table, batch_id):
+            # Its rows may all be stored, but a stateful stream rebuilds its state only by running.
+            batch.write.format("noop").mode("overwrite").save()
         warehouse.append(table, transform(batch), batch_id)
 
     return follow(warehouse, table.name, stream, store, trigger)
