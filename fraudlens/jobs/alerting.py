@@ -66,7 +66,7 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
 
     New transactions meet all entries, and new entries meet the earlier transactions. Nothing is
     held and no row is ever too late; the price is one scan of silver in each run that brings new
-    entries. Silver must not be written meanwhile, and a warehouse keeps to one of the two ways.
+    entries. A warehouse keeps to one of the two ways.
     """
     _refuse_other_matching(warehouse, tables.CARD_ALERTS.name)
     transactions, entries = tables.SILVER_TRANSACTIONS, tables.SILVER_WATCHLIST

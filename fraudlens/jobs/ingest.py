@@ -93,7 +93,7 @@ def _validate(
             if quarantine:
                 judged = batch.withColumn("failed_rules", quality.failed_rules(rules))
                 outputs[quarantine] = judged.where(F.size("failed_rules") > 0)
-            warehouse.append_all(outputs, batch_id)
+            warehouse.append_all(outputs, batch_id, dataset)
 
     return follow(warehouse, table.name, cleaned, store)
 

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.operators import notifications
 from fraudlens.operators.notifications import FAILED, FRAUD_CARD, HIGH_VALUE, SENT, UNRENDERABLE, Sender
-from fraudlens.session import cached
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID
 from fraudlens.storage.warehouse import Warehouse
@@ -32,14 +31,13 @@ def send_letters(warehouse: Warehouse, alert_kind: str, sender: Sender) -> Strea
     """Send one letter per new alert of a kind, store it with its outcome and tally the batch."""
 
     def send(alerts: DataFrame, batch_id: int) -> None:
-        if not warehouse.has_batch(tables.OUTBOX, batch_id, alert_kind=alert_kind):
-            letters = notifications.render_letters(alerts, alert_kind).withColumns(
-                {"message_id": F.uuid(), "attempt": F.lit(1)}
-            )
-            warehouse.append(tables.OUTBOX, notifications.deliver(letters, sender), batch_id)
+        letters = notifications.render_letters(alerts, alert_kind).withColumns(
+            {"message_id": F.uuid(), "attempt": F.lit(1)}
+        )
+        warehouse.append(tables.OUTBOX, notifications.deliver(letters, sender), batch_id, alert_kind)
         this_batch = (F.col("alert_kind") == alert_kind) & (F.col(BATCH_ID) == batch_id)
         tally = notifications.tally_deliveries(warehouse.read(tables.OUTBOX, this_batch))
-        warehouse.append(tables.DELIVERY_TALLY, tally.withColumn("alert_kind", F.lit(alert_kind)), batch_id)
+        warehouse.append(tables.DELIVERY_TALLY, tally, batch_id, alert_kind)
 
     return follow(warehouse, f"letters_{alert_kind}", warehouse.read_new(ALERT_TABLES[alert_kind]), send)
 
@@ -71,12 +69,12 @@ def retry_letters(warehouse: Warehouse, sender: Sender, most_attempts: int = 3)
 
     def retry(unsent: DataFrame, batch_id: int) -> None:
         again = (status == FAILED) & (F.col("attempt") < most_attempts)
-        with cached(unsent):
-            outputs = {tables.DEAD_LETTERS: unsent.where(~again)}
-            if not warehouse.has_batch(tables.RETRIES, batch_id):
-                due = unsent.where(again).withColumn("attempt", F.col("attempt") + 1)
-                outputs[tables.RETRIES] = notifications.deliver(due, sender)
-            warehouse.append_all(outputs, batch_id)
+        due = unsent.where(again).withColumn("attempt", F.col("attempt") + 1)
+        outputs = {
+            tables.RETRIES: notifications.deliver(due, sender),
+            tables.DEAD_LETTERS: unsent.where(~again),
+        }
+        warehouse.append_all(outputs, batch_id)
 
     outcomes = warehouse.read_new(tables.OUTBOX).unionByName(warehouse.read_new(tables.RETRIES))
     return follow(warehouse, tables.RETRIES.name, outcomes.where(status != SENT), retry)
@@ -104,12 +102,9 @@ def send_notices(warehouse: Warehouse, channel: Channel) -> StreamingQuery:
     """
 
     def send(notices: DataFrame, batch_id: int) -> None:
-        if not warehouse.has_batch(tables.CHANNEL_OUTBOX, batch_id, channel=channel.name):
-            addressed = channel.address(notices).withColumns(
-                {"channel": F.lit(channel.name), "attempt": F.lit(1)}
-            )
-            outcomes = notifications.deliver(addressed, channel.sender)
-            warehouse.append(tables.CHANNEL_OUTBOX, outcomes, batch_id)
+        addressed = channel.address(notices).withColumn("attempt", F.lit(1))
+        outcomes = notifications.deliver(addressed, channel.sender)
+        warehouse.append(tables.CHANNEL_OUTBOX, outcomes, batch_id, channel.name)
 
     notices = [
         notifications.render_notices(warehouse.read_new(table), alert_kind)

@@ -66,7 +66,7 @@ def update_daily_summary(warehouse: Warehouse) -> StreamingQuery:
             warehouse.read(tables.HIGH_VALUE_ALERTS, since & day.isin(days)),
             warehouse.read(tables.CARD_ALERTS, since & day.isin(days)),
         )
-        warehouse.replace_partitions(tables.DAILY_SUMMARY, summary)
+        warehouse.replace_partitions(tables.DAILY_SUMMARY, days, summary)
 
     return follow(warehouse, tables.DAILY_SUMMARY.name, _news(warehouse, day.alias("day")), rewrite)
 
@@ -88,8 +88,7 @@ def update_risk_profile(warehouse: Warehouse, as_of: date | None = None) -> Stre
         )
         kept = stored.select(key, *reports.CUSTOMER_METRICS).distinct().join(touched, key, "left_anti")
         profile = materialize(reports.risk_profile(customers, fresh.unionByName(kept), as_of))
-        if not warehouse.has_batch(tables.TIER_CHANGES, batch_id):
-            warehouse.append(tables.TIER_CHANGES, reports.tier_changes(stored, profile), batch_id)
+        warehouse.append(tables.TIER_CHANGES, reports.tier_changes(stored, profile), batch_id)
         warehouse.replace(tables.RISK_PROFILE, profile)
 
     news = _news(warehouse, F.col(key)).union(warehouse.read_new(tables.SILVER_CUSTOMERS).select(key))

@@ -34,6 +34,6 @@ def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_prescreen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged cards that a published Bloom filter of the watchlist cannot rule out."""
-    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "card-filter")
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "card-filter").path
     publish.publish_card_filter(inputs.entries, path)
     return sketches.screen_cards(inputs.logged, publish.load_card_filter(spark, path))

@@ -115,7 +115,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as keyed JSON messages, read back from a folder that stands in for the topic."""
-    topic = TopicFolder(scratch_folder(spark, "topic"))
+    topic = TopicFolder(scratch_folder(spark, "topic").path)
     publish.publish_transactions(Inputs(spark, data_dir).log, topic)
     value = utf8(F.col("msg_value"))
     members = F.from_json(value, "amount double, transaction_timestamp string")
@@ -131,5 +131,5 @@ def watchlist_incremental_publish(spark: SparkSession, data_dir: str) -> DataFra
     """The sheet's entries above the highest id on file, as they are written to a landing folder."""
     inputs = Inputs(spark, data_dir)
     records = publishing.sheet_records(inputs.read("watchlist_sheet"))
-    landing = LandingFolder(scratch_folder(spark, "landing"))
+    landing = LandingFolder(scratch_folder(spark, "landing").path)
     return publish.publish_new_entries(records, landing, archive=inputs.files)

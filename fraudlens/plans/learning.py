@@ -31,7 +31,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str, cut: datetime = MID_PER
     warehouse = Warehouse.scratch(spark)
     kept = ("record_id", "customer_id", "transaction_timestamp", "fraud_score", "is_fraud")
     rows = materialize(with_features(Inputs(spark, data_dir).labelled(), *kept))
-    earlier, path = F.col("transaction_timestamp") < cut, f"{warehouse.root}/models/classifier"
+    earlier, path = F.col("transaction_timestamp") < cut, warehouse.root / "models/classifier"
     FraudClassifier.fit(rows.where(earlier)).save(path)
     later = FraudClassifier.load(path).predict(rows.where(~earlier))
     scorers = {
@@ -48,7 +48,7 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     if habits.isEmpty():
         return habits.withColumn("cluster_id", F.lit(0))
     groups = PeerGroups.fit(habits)
-    groups.save(scratch_folder(spark, "peer-groups"))
+    groups.save(scratch_folder(spark, "peer-groups").path)
     return groups.assign(habits)
 
 

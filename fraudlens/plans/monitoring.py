@@ -46,7 +46,7 @@ def card_monitoring_job(
     """The whole job over two triggered runs, and the size of everything that it stored."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     job = MonitoringJob(warehouse, sender, matching=None, as_of=as_of)
-    for messages, files in _with_customers(inputs, warehouse, lambda: inputs.replay_by_event_time(2)):
+    for messages, files in _with_customers(inputs, warehouse, lambda: inputs.replay_by_arrival(2)):
         job.run(messages, files)
     return job.totals()
 
@@ -101,7 +101,7 @@ def alerts_with_changing_customers(
     for _ in zip(messages, changes, strict=True):
         stream_to_silver(warehouse, messages=messages.stream, changes=changes.stream)
         finish(alerting.raise_high_value_alerts(warehouse))
-        batches_after_run.append([int(p[BATCH_ID]) for p in warehouse.partitions(tables.HIGH_VALUE_ALERTS)])
+        batches_after_run.append([p.batch_id for p in warehouse.partitions(tables.HIGH_VALUE_ALERTS)])
     return warehouse.scan(tables.HIGH_VALUE_ALERTS).select(
         F.when(F.col(BATCH_ID).isin(batches_after_run[0]), 1).otherwise(2).alias("run_number"),
         "alert_id",

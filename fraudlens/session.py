@@ -2,16 +2,21 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlens.storage.folders import ScratchFolder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made inside the innermost `intermediate_results` block.
+_materialized: ContextVar[list[ScratchFolder]] = ContextVar("materialized")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Cluster settings come from ``spark-submit``."""
@@ -52,9 +57,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """A place in the shared folder that no other run uses."""
+    return ScratchFolder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,9 +68,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives lost executors, has no lineage, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder.path)
+    _materialized.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def intermediate_results() -> Iterator[None]:
+    """Free what ``materialize`` writes during a block, so that a stream leaves nothing behind."""
+    token = _materialized.set(made := [])
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -90,5 +108,5 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Every step runs to its end even if another fails; the first failure is then raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

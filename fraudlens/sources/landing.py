@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators.publishing import SHEET_DIALECT, SHEET_LAYOUT, without_headers
 from fraudlens.schemas import WATCHLIST_FIELDS, ddl
 from fraudlens.sources.files import file_stream
-from fraudlens.storage.folders import ensure_folder
+from fraudlens.storage.folders import Folder
 
 
 def _as_files(lines: DataFrame) -> DataFrame:
@@ -30,12 +30,12 @@ class LandingFolder:
 
     def read(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """A stream that takes each new file once, at most ``batch_limit`` per micro-batch."""
-        ensure_folder(spark, self.path)
+        Folder(spark, self.path).create()
         return _as_files(file_stream(spark, batch_limit).text(self.path))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The files that are there now."""
-        ensure_folder(spark, self.path)
+        Folder(spark, self.path).create()
         return _as_files(spark.read.text(self.path))
 
     def write(self, records: DataFrame, records_per_file: int | None = None) -> None:

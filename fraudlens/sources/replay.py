@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.session import scratch_folder
 from fraudlens.sources.files import file_stream
-from fraudlens.storage.folders import ensure_folder, move_folder
 
 _INSTALMENT = "instalment"
 _CUT_ACCURACY = 100
@@ -24,16 +23,15 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, clock: Column | str, cuts: Sequence[datetime | Column]) -> None:
-        self._spark = rows.sparkSession
-        self._folder = scratch_folder(self._spark, "replay")
+        self._folder = scratch_folder(rows.sparkSession, "replay")
         self._count = len(cuts) + 1
         time = F.unix_micros(clock)
         passed = [F.when(time >= F.unix_micros(F.lit(cut)), 1).otherwise(0) for cut in cuts]
         numbered = rows.withColumn(_INSTALMENT, sum(passed, F.lit(0)))
-        numbered.write.partitionBy(_INSTALMENT).parquet(f"{self._folder}/waiting")
-        ensure_folder(self._spark, f"{self._folder}/delivered")
-        reader = file_stream(self._spark).schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self._folder}/delivered")
+        numbered.write.partitionBy(_INSTALMENT).parquet(self._folder / "waiting")
+        self._folder.create("delivered")
+        reader = file_stream(rows.sparkSession).schema(rows.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(self._folder / "delivered")
 
     @classmethod
     def evenly(cls, rows: DataFrame, clock: Column | str, parts: int) -> "Replay":
@@ -45,9 +43,9 @@ class Replay:
     def __iter__(self) -> Iterator[DataFrame]:
         """Deliver the instalments in turn, yielding the stream after each."""
         for number in range(self._count):
-            waiting = f"{self._folder}/waiting/{_INSTALMENT}={number}"
-            ensure_folder(self._spark, waiting)
-            move_folder(self._spark, waiting, f"{self._folder}/delivered/{number}")
+            waiting = f"waiting/{_INSTALMENT}={number}"
+            self._folder.create(waiting)
+            self._folder.rename(waiting, f"delivered/{number}")
             yield self.stream
 
     def feed(self, running: StreamingQuery) -> None:

@@ -1,0 +1,99 @@
+"""The files of one table: a folder of Parquet per write, never changed or deleted afterwards.
+
+A write is prepared under a hidden name and then renamed, so readers see all of it or nothing.
+Rows are replaced by a *load*: one more write, and a list of the partitions that it retires. The
+load counts from the moment its list exists, so a failure leaves the table as it was.
+"""
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from fraudlens.storage.folders import Folder
+from fraudlens.storage.kinds import BATCH_ID, Table
+
+_LOADS = "_loads"
+
+
+@dataclass(frozen=True, order=True)
+class Partition:
+    """A folder of Parquet files, such as ``batch_id=3/data_date=2025-01-31``."""
+
+    path: str
+
+    @property
+    def values(self) -> dict[str, str]:
+        return dict(level.split("=") for level in self.path.split("/"))
+
+    @property
+    def batch_id(self) -> int:
+        return int(self.values[BATCH_ID])
+
+
+class TableFiles:
+    """Adds batches to a table's folder and tells which partitions make up the table."""
+
+    def __init__(self, table: Table, folder: Folder) -> None:
+        self.table = table
+        self.folder = folder
+        self._partitions_of: dict[str, list[Partition]] = {}
+
+    def has_batch(self, batch_id: int, writer: str | None = None) -> bool:
+        return self.folder.exists(self._batch_path(batch_id, writer))
+
+    def write_batch(self, rows: DataFrame, batch_id: int, writer: str | None = None) -> None:
+        table, target, pending = self.table, self._batch_path(batch_id, writer), self._hidden_name()
+        arranged = table.arrange(rows).selectExpr(
+            *[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.file_columns.items()],
+            *table.split_columns,
+        )
+        arranged.write.partitionBy(*table.split_columns).parquet(self.folder / pending)
+        self.folder.rename(pending, target)
+
+    def load(self, rows: DataFrame | None, retires: Callable[[Partition], bool]) -> None:
+        """Add ``rows``, if any, in the place of the current partitions that ``retires`` picks."""
+        current, retired = self.partitions()
+        used = [Partition(batch).batch_id for batch in self._batches()]
+        batch_id = min([self._last_load(), *used]) - 1
+        if rows is not None:
+            self.write_batch(rows, batch_id)
+        listed = [partition.path for partition in (*retired, *filter(retires, current))]
+        self.folder.write_text(pending := self._hidden_name(), "\n".join(listed))
+        self.folder.rename(pending, f"{_LOADS}/{batch_id}")
+
+    def partitions(self) -> tuple[Sequence[Partition], Sequence[Partition]]:
+        """The stored partitions that are current, and those that are retired or of a failed load."""
+        last_load = self._last_load()
+        listed = set(self.folder.read_text(f"{_LOADS}/{last_load}").split()) if last_load else set()
+        current, retired = [], []
+        for batch in self._batches():
+            for partition in self._split(batch):
+                counts = partition.batch_id >= last_load and partition.path not in listed
+                (current if counts else retired).append(partition)
+        return current, retired
+
+    def _batches(self) -> list[str]:
+        return self.folder.find("/".join(f"{name}=*" for name in self.table.batch_columns))
+
+    def _split(self, batch: str) -> list[Partition]:
+        if batch not in self._partitions_of:
+            paths = self.folder.find(f"{batch}/*=*") if self.table.split_columns else [batch]
+            self._partitions_of[batch] = [Partition(path) for path in paths]
+        return self._partitions_of[batch]
+
+    def _last_load(self) -> int:
+        """Loads are numbered downward from -1."""
+        return min((int(path.split("/")[1]) for path in self.folder.find(f"{_LOADS}/-*")), default=0)
+
+    def _batch_path(self, batch_id: int, writer: str | None) -> str:
+        *shared_by, _ = self.table.batch_columns
+        if shared_by and not re.fullmatch(r"[\w-]+", writer or "", re.ASCII):
+            raise ValueError(f"{self.table.name} needs a plain name for {shared_by[0]}, not {writer!r}")
+        return "".join(f"{column}={writer}/" for column in shared_by) + f"{BATCH_ID}={batch_id}"
+
+    @staticmethod
+    def _hidden_name() -> str:
+        return f"_pending-{uuid.uuid4().hex}"

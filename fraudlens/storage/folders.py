@@ -1,36 +1,74 @@
 """Folders on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+class Folder:
+    """A folder and the few things that Spark's readers and writers cannot do in it.
+
+    The methods take paths relative to the folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(given).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def create(self, name: str = "") -> None:
+        """Make the folder, or one inside it, unless it is there."""
+        self._files.mkdirs(self._at(name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        found = self._files.globStatus(self._at(pattern))
+        if not found:
+            return []
+        # Fetched as one text, "{first,second}", because one by one they take three calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self.path}/")[1:]
 
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is still free."""
+        new = self._at(target)
+        self._files.mkdirs(new.getParent())
+        if self._files.exists(new) or not self._files.rename(self._at(source), new):
+            raise OSError(f"cannot rename {self / source} to {target}")
 
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The absolute form of a path, with its scheme."""
-    files, path = _locate(spark, folder)
-    return files.makeQualified(path).toString()
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file; an existing one is an error."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
-def ensure_folder(spark: SparkSession, folder: str) -> bool:
-    """Create the folder if need be, and tell whether it was there already."""
-    files, path = _locate(spark, folder)
-    existed = files.exists(path)
-    if not existed:
-        files.mkdirs(path)
-    return existed
+    def _at(self, name: str):
+        return self._path_class(self / name)
 
 
-def folder_entries(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    files, path = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+class ScratchFolder(Folder):
+    """A folder with a new, random name. It is the only kind that the library ever removes."""
 
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a path that is still free, on the same file system."""
-    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
-    if files.exists(new) or not files.rename(old, new):
-        raise OSError(f"cannot move {source} to {target}")
+    def remove(self) -> None:
+        self._files.delete(self._at(""), True)

@@ -1,66 +1,107 @@
-"""The three kinds of table in a warehouse, which differ in how they are written."""
+"""The three kinds of table in a warehouse, and how each lays its rows out in files."""
 
 from dataclasses import dataclass
 
-from fraudlens.schemas import Columns
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fraudlens.functions.times import utc_day
+from fraudlens.schemas import Columns, pick
 
 BATCH_ID = "batch_id"
 DATA_DATE = "data_date"
 BUCKET = "bucket"
-VERSION = "version"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table that is replaced as a whole or by partition, such as a report."""
+    """A table that is replaced as a whole or by partition, such as a report.
+
+    Every table is also partitioned by the ``batch_id`` of the write that its rows came with.
+    """
 
     name: str
     comment: str
     columns: Columns
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     cluster_by: str | None = None
 
+    @property
+    def batch_columns(self) -> Columns:
+        """The partition columns that name a write."""
+        return {BATCH_ID: "bigint"}
+
+    @property
+    def split_columns(self) -> Columns:
+        """The partition column, if any, that divides the rows of one write."""
+        return pick(self.columns, self.partition_by) if self.partition_by else {}
+
     @property
     def partitions(self) -> Columns:
-        """The partition columns, including those that the warehouse fills in itself."""
-        return {name: self.columns[name] for name in self.partition_by}
+        """All partition columns, from the outermost folder inward."""
+        return {**self.batch_columns, **self.split_columns}
 
     @property
-    def stored_columns(self) -> Columns:
-        """All columns in their physical order, which has the partition columns last."""
+    def file_columns(self) -> Columns:
+        """The columns that are stored in the files rather than in the names of folders."""
         partitions = self.partitions
-        return {n: kind for n, kind in self.columns.items() if n not in partitions} | partitions
+        return {name: kind for name, kind in self.columns.items() if name not in partitions}
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``split_columns``, distributed so that they make few, well-sized files."""
+        if self.cluster_by:
+            # The second key lets the ranges divide the rows of a key that has very many.
+            order = [self.cluster_by, F.xxhash64(*self.columns)]
+            return rows.repartitionByRange(*order).sortWithinPartitions(self.cluster_by)
+        if self.partition_by:
+            # A report has many small partitions, whose cost lies in creating their files.
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.partition_by)
+        return rows
 
 
 @dataclass(frozen=True, eq=False)
 class Log(Table):
-    """A table to which a stream appends, and which other streams can follow.
+    """A table to which streams append, and which other streams can follow.
 
-    Each micro-batch owns the partitions of its ``batch_id``, so writing it again after a failure
-    adds nothing. Rows that maintenance writes get a negative ``batch_id``: snapshots see them, and
-    streams, for which they are not news, do not. With ``dated_by`` the table is also partitioned
-    by the UTC day of that column.
+    ``batch_id`` is that of the micro-batch. Rows that maintenance writes get a negative one:
+    snapshots see them, and streams, for which they are not news, do not. Where several streams
+    append, the column ``written_by`` tells their batches apart. With ``dated_by`` the table is
+    also partitioned by the UTC day of that column.
     """
 
+    written_by: str | None = None
     dated_by: str | None = None
 
     @property
-    def partitions(self) -> Columns:
-        day = {DATA_DATE: "date"} if self.dated_by else {}
-        return {**super().partitions, **day, BATCH_ID: "bigint"}
+    def batch_columns(self) -> Columns:
+        writer = pick(self.columns, self.written_by) if self.written_by else {}
+        return {**writer, **super().batch_columns}
+
+    @property
+    def split_columns(self) -> Columns:
+        return {DATA_DATE: "date"} if self.dated_by else {}
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        if self.dated_by is None:
+            return rows
+        return rows.withColumn(DATA_DATE, utc_day(self.dated_by)).hint("rebalance", DATA_DATE)
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable(Table):
-    """A table into which changes are merged, hashed by ``key`` into buckets.
-
-    A merge writes new versions of only the buckets it touches and then drops the old ones, so a
-    failure at any point leaves every bucket complete.
-    """
+    """A table into which changes are merged. A merge rewrites only the buckets of the changed keys."""
 
     key: str = ""
     buckets: int = 16
 
     @property
-    def partitions(self) -> Columns:
-        return {BUCKET: "int", VERSION: "bigint"}
+    def split_columns(self) -> Columns:
+        return {BUCKET: "int"}
+
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
+        return bucketed.sortWithinPartitions(BUCKET, self.key)

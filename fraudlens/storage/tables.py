@@ -222,7 +222,7 @@ DAILY_SUMMARY = Table(
         **_all("bigint", "fraud_affected_customers", "high_value_alert_count"),
         "high_value_transaction_volume": "double",
     },
-    partition_by=("transaction_date",),
+    partition_by="transaction_date",
 )
 CATEGORY_TRENDS = Table(
     "gold_fraud_trends_by_category",
@@ -236,7 +236,7 @@ CATEGORY_TRENDS = Table(
         **_all("bigint", "high_risk_count", "medium_risk_count", "low_risk_count"),
         **_all("double", "total_amount_over_limit", "avg_percent_over_limit"),
     },
-    partition_by=("alert_date",),
+    partition_by="alert_date",
 )
 DAILY_SKETCHES = Table(
     "gold_daily_sketches",
@@ -329,7 +329,7 @@ OUTBOX = Log(
     "notification_outbox",
     "One letter per alert, with the outcome of its first attempt",
     _LETTER,
-    partition_by=("alert_kind",),
+    written_by="alert_kind",
 )
 RETRIES = Log("notification_retries", "Every later attempt at a letter, with its outcome", _LETTER)
 DEAD_LETTERS = Log(
@@ -341,7 +341,7 @@ DELIVERY_TALLY = Log(
     "notification_tally",
     "Letters per alert kind, micro-batch and outcome",
     {**_all("string", "alert_kind", "delivery_status"), "message_count": "bigint"},
-    partition_by=("alert_kind",),
+    written_by="alert_kind",
 )
 CHANNEL_OUTBOX = Log(
     "notification_channel_outbox",
@@ -350,7 +350,7 @@ CHANNEL_OUTBOX = Log(
         **_all("string", "alert_kind", "transaction_id", "customer_id", "channel", "recipient"),
         **_all("string", "body", "delivery_status", "error"),
     },
-    partition_by=("channel",),
+    written_by="channel",
 )
 
 # Operations.
@@ -362,7 +362,7 @@ RULE_OUTCOMES = Log(
         **_all("string", "dataset", "rule_name", "rule_action"),
         **_all("bigint", "passed_rows", "failed_rows"),
     },
-    partition_by=("dataset",),
+    written_by="dataset",
 )
 STREAM_STATE = Log(
     "ops_stream_state",
@@ -371,7 +371,7 @@ STREAM_STATE = Log(
         **_all("string", "stream", "watermark"),
         **_all("bigint", "micro_batch", "rows_held", "rows_dropped_late"),
     },
-    partition_by=("stream",),
+    written_by="stream",
 )
 
 # Models.

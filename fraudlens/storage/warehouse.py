@@ -3,10 +3,9 @@
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial, reduce
-from urllib.parse import unquote
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,16 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraudlens.functions.times import utc_day
 from fraudlens.schemas import ddl
-from fraudlens.session import cached, checkpoint, scratch_folder, together
-from fraudlens.storage.folders import ensure_folder, folder_entries, qualified
-from fraudlens.storage.kinds import BATCH_ID, BUCKET, DATA_DATE, VERSION, KeyedTable, Log, Table
+from fraudlens.session import cached, scratch_folder, together
+from fraudlens.storage.batches import Partition, TableFiles
+from fraudlens.storage.folders import Folder
+from fraudlens.storage.kinds import BATCH_ID, BUCKET, DATA_DATE, KeyedTable, Log, Table
 
-Partition = Mapping[str, str]
-
-# The empty folder by which a root is recognised as one that this library set up.
-_MARKER = "_fraudlens_warehouse"
+# How Spark spells a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _quoted(text: str) -> str:
@@ -31,47 +28,39 @@ def _quoted(text: str) -> str:
 
 
 def _clause(partition: Partition) -> str:
-    values = ", ".join(f"`{name}` = {_quoted(value)}" for name, value in partition.items())
-    return f"PARTITION ({values})" if values else ""
-
-
-def _next_maintenance_id(partitions: Iterable[Partition]) -> int:
-    """Odd negative batch ids number the loads that do not come from a stream."""
-    used = [int(partition[BATCH_ID]) for partition in partitions]
-    return min([1, *(batch_id for batch_id in used if batch_id % 2)]) - 2
-
-
-def _copy_of(batch_id: int | Column) -> int | Column:
-    """Even negative batch ids hold what is left of a stream's batch after it was rewritten."""
-    return -2 - 2 * batch_id
+    values = [
+        f"{name} = {'null' if value == _NULL_PARTITION else _quoted(value)}"
+        for name, value in partition.values.items()
+    ]
+    return f"PARTITION ({', '.join(values)})"
 
 
 class Warehouse:
     """The tables of one installation, registered in the catalog as ``database.table``.
 
-    Tables are created when first used. Their files outlive the catalog: a session without a
-    metastore finds them again under the same ``root``. One process writes to a table at a time.
+    Tables are created when first used. They are external and their files outlive the catalog: a
+    session without a metastore finds them again under the same ``root``. Each stream, and each
+    replacement of a table's rows, must run in one process at a time.
 
-    Rows are replaced and expired only through SQL on these tables. So that this can never reach
-    anyone else's files, ``root`` must be new, empty or the root of an earlier warehouse.
+    No file is ever deleted here. Rows that are replaced or expire leave their table at once, and
+    ``retired_folders`` tells the operator which folders then hold nothing of use.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "fraudlens") -> None:
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a database name: {database!r}")
+        if re.search(r"[*?\[\]{}\\]", root):
+            raise ValueError(f"Spark would take this root for a pattern: {root}")
         self.spark = spark
-        self.root = qualified(spark, root)
+        self.root = Folder(spark, root)
         self.database = database
-        self._registered: set[str] = set()
-        self._registering = threading.Lock()
-        present = folder_entries(spark, self.root)
-        if present and _MARKER not in present:
-            raise ValueError(f"{root} is neither empty nor a warehouse")
-        ensure_folder(spark, f"{self.root}/{_MARKER}")
-        comment = f"Card monitoring tables under {self.root}"
+        self._files: dict[str, TableFiles] = {}
+        self._in_catalog: dict[str, set[Partition]] = {}
+        self._catalog_lock = threading.Lock()
+        comment = f"Card monitoring tables under {self.root.path}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT {_quoted(comment)} "
-            f"LOCATION {_quoted(f'{self.root}/catalog')}"
+            f"LOCATION {_quoted(self.root / 'catalog')}"
         )
         if spark.catalog.getDatabase(database).description != comment:
             raise ValueError(f"database {database} exists already and does not belong to {root}")
@@ -79,48 +68,55 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, for a one-off run."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"fraudlens_{uuid.uuid4().hex}")
-
-    def name_of(self, table: Table) -> str:
-        """The name by which SQL reads the table, registering it if the catalog lacks it."""
-        name = f"`{self.database}`.`{table.name}`"
-        with self._registering:
-            if name not in self._registered and not self.spark.catalog.tableExists(name):
-                self._register(name, table)
-            self._registered.add(name)
-        return name
+        return cls(spark, scratch_folder(spark, "warehouse").path, f"fraudlens_{uuid.uuid4().hex}")
 
     def checkpoint_of(self, stream_name: str) -> str:
         """Where a stream keeps its progress. It belongs with the tables that the stream wrote."""
-        return f"{self.root}/checkpoints/{stream_name}"
+        return self.root / f"checkpoints/{stream_name}"
 
     def has_stream(self, stream_name: str) -> bool:
         """Whether a stream of that name has ever been started here."""
-        return bool(folder_entries(self.spark, self.checkpoint_of(stream_name)))
+        return self.root.exists(f"checkpoints/{stream_name}")
 
-    def partitions(self, table: Table, **values: str) -> list[Partition]:
-        """The table's partitions according to the catalog, as text; all, or those with ``values``."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)} {_clause(values)}").collect()
-        pairs = ((part.split("=") for part in row.partition.split("/")) for row in listed)
-        return [{name: unquote(value) for name, value in partition} for partition in pairs]
+    def name_of(self, table: Table) -> str:
+        """The name by which SQL reads the table, after bringing the catalog up to date with its files."""
+        name = f"`{self.database}`.`{table.name}`"
+        with self._catalog_lock:
+            known = self._in_catalog[name] if name in self._in_catalog else self._register(name, table)
+            current = set(self.partitions(table))
+            if gone := known - current:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_clause, gone))}")
+            if new := current - known:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_clause, new))}")
+            self._in_catalog[name] = current
+        return name
+
+    def partitions(self, table: Table) -> Sequence[Partition]:
+        """The partitions that make up the table now."""
+        return self._files_of(table).partitions()[0]
+
+    def retired_folders(self, table: Table) -> list[str]:
+        """The table's folders that no longer belong to it. They can go while no job is running."""
+        files = self._files_of(table)
+        return [files.folder / partition.path for partition in sorted(files.partitions()[1])]
 
     def scan(self, table: Table) -> DataFrame:
         """Everything stored now, with the partition columns."""
-        name = self.name_of(table)
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        # With a partition filter, even this one, Spark measures the table and may broadcast it.
+        return self.spark.table(self.name_of(table)).where(f"{BATCH_ID} IS NOT NULL")
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """A snapshot of the declared columns. ``where`` may use the partition columns."""
         rows = self.scan(table)
-        if isinstance(table, KeyedTable):
-            rows = rows.where(self._newest_versions(table))
         return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
 
     def read_new(self, table: Log, *partition_columns: str) -> DataFrame:
         """The rows that streams append to the table, as a stream."""
-        rows = self.spark.readStream.table(self.name_of(table))
-        return rows.where(F.col(BATCH_ID) >= 0).selectExpr(*table.columns, *partition_columns)
+        rows = self.spark.readStream.table(self.name_of(table)).where(f"{BATCH_ID} >= 0")
+        if retired := self._files_of(table).partitions()[1]:
+            own = F.concat_ws("/", *[F.col(name).cast("string") for name in table.partitions])
+            rows = rows.where(~own.isin(["/".join(partition.values.values()) for partition in retired]))
+        return rows.selectExpr(*table.columns, *partition_columns)
 
     def rows_for(self, table: Table, values: Sequence[Sequence[object]]) -> DataFrame:
         """A handful of rows held in Python, such as a model's parameters, in the table's layout."""
@@ -129,134 +125,83 @@ class Warehouse:
         local = pa.Table.from_pylist(named, to_arrow_schema(layout))
         return self.spark.createDataFrame(local, layout).coalesce(1)
 
-    def has_batch(self, table: Log, batch_id: int, **partition: str) -> bool:
+    def has_batch(self, table: Log, batch_id: int, writer: str | None = None) -> bool:
         """Whether a micro-batch has already been written, as after a stop before its commit."""
-        return bool(self.partitions(table, **partition, **{BATCH_ID: str(batch_id)}))
+        return self._files_of(table).has_batch(batch_id, writer)
 
-    def append(self, table: Log, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch.
+    def append(self, table: Log, rows: DataFrame, batch_id: int, writer: str | None = None) -> None:
+        """Store one micro-batch. If it comes again after a failure, ``rows`` are not even computed.
 
-        When a batch comes again after a failure, only the partitions that it still lacks are
-        written. Stored files keep their names, so the streams that follow the table, which may
-        have read them already, do not take them for new ones.
+        ``writer`` is the value for the ``written_by`` column of a table that has one.
         """
-        rows = rows.withColumn(BATCH_ID, F.lit(batch_id))
-        if table.dated_by:
-            rows = rows.withColumn(DATA_DATE, utc_day(table.dated_by))
-        if stored := self.partitions(table, **{BATCH_ID: str(batch_id)}):
-            own = F.concat_ws("/", *[F.col(name).cast("string") for name in table.partitions])
-            rows = rows.where(~own.isin(["/".join(partition.values()) for partition in stored]))
-        self._write(table, rows)
+        if not self.has_batch(table, batch_id, writer):
+            self._files_of(table).write_batch(rows, batch_id, writer)
+        self.name_of(table)
 
-    def append_all(self, outputs: Mapping[Log, DataFrame], batch_id: int) -> None:
+    def append_all(self, outputs: Mapping[Log, DataFrame], batch_id: int, writer: str | None = None) -> None:
         """Store one micro-batch in several tables at once."""
-        writes = [partial(self.append, table, rows, batch_id) for table, rows in outputs.items()]
+        writes = [partial(self.append, table, rows, batch_id, writer) for table, rows in outputs.items()]
         together(self.spark, *writes)
 
     def insert(self, table: Log, rows: DataFrame) -> None:
         """Add rows from outside a stream, leaving the stored ones untouched."""
-        self.append(table, rows, _next_maintenance_id(self.partitions(table)))
+        self._load(table, rows, lambda _: False)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. Old partitions go only once the new are in."""
-        old = self.partitions(table) if table.partitions else []
-        if isinstance(table, Log):
-            self.append(table, rows, _next_maintenance_id(old))
-            self.drop_partitions(table, old)
-        elif old:
-            rows = checkpoint(rows)
-            values = rows.select([F.col(name).cast("string") for name in table.partitions]).distinct()
-            written = [row.asDict() for row in values.collect()]
-            self._write(table, rows)
-            self.drop_partitions(table, [partition for partition in old if partition not in written])
-        else:
-            self._write(table, rows)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace just the partitions in which ``rows`` fall."""
-        self._write(table, rows)
-
-    def merge(
-        self, table: KeyedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+        """Make ``rows``, which may be derived from the table itself, its whole content."""
+        self._load(table, rows, lambda _: True)
+
+    def replace_partitions(self, table: Table, values: Collection[object], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the days or buckets named by ``values``."""
+        (column,), replaced = table.split_columns, set(map(str, values))
+        self._load(table, rows, lambda partition: partition.values[column] in replaced)
+
+    def merge(self, table: KeyedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the buckets in which ``changes`` has keys as ``combine(their stored rows)``."""
-        bucket = F.pmod(F.xxhash64(table.key), F.lit(table.buckets))
         with cached(changes):
-            touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            old = self.partitions(table)
-            version = 1 + max((int(partition[VERSION]) for partition in old), default=0)
-            merged = combine(self.read(table, F.col(BUCKET).isin(touched)))
-            self._write(table, merged.withColumns({BUCKET: bucket, VERSION: F.lit(version)}))
-        self.drop_partitions(table, [p for p in old if int(p[BUCKET]) in touched])
+            if touched := [bucket for (bucket,) in changes.select(table.bucket).distinct().collect()]:
+                stored = self.read(table, F.col(BUCKET).isin(touched))
+                self.replace_partitions(table, touched, combine(stored))
 
     def expire(self, table: Log, cutoff: datetime) -> None:
-        """Remove the rows of a dated table from before ``cutoff``.
-
-        Whole days are dropped from the catalog. Only the day that holds the cutoff is read.
-        """
+        """Remove the rows from before ``cutoff`` from a dated table, reading only the cutoff's day."""
         day = cutoff.astimezone(UTC).date()
-        stored = self.partitions(table)
-        self.drop_partitions(table, [p for p in stored if p[DATA_DATE] < day.isoformat()])
-
-        def drop_batches(batch_ids: Iterable[int]) -> None:
-            self.drop_partitions(table, [{DATA_DATE: str(day), BATCH_ID: str(n)} for n in batch_ids])
-
-        # A copy beside its original is left over from a run that stopped half-way.
-        present = {int(p[BATCH_ID]) for p in stored if p[DATA_DATE] == day.isoformat()}
-        drop_batches(present & {_copy_of(n) for n in present if n >= 0})
-
-        batch, expired = F.col(BATCH_ID), F.col(table.dated_by) < F.lit(cutoff)
         boundary = self.scan(table).where(F.col(DATA_DATE) == day)
-        mixed = boundary.groupBy(batch).agg(F.bool_and(expired), F.bool_or(expired).alias("any"))
-        all_expired = {row[0]: row[1] for row in mixed.where(F.col("any")).collect()}
-        if all_expired:
-            kept = boundary.where(batch.isin(*all_expired) & ~expired)
-            moved = F.when(batch >= 0, _copy_of(batch)).otherwise(batch)
-            self._write(table, kept.withColumn(BATCH_ID, moved))
-            drop_batches(n for n, emptied in all_expired.items() if n >= 0 or emptied)
-
-    def drop_partitions(self, table: Table, partitions: Iterable[Partition]) -> None:
-        """Drop partitions of one of the warehouse's own tables, with their rows."""
-        if specs := [_clause(partition) for partition in partitions]:
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS {', '.join(specs)}")
-
-    def _register(self, name: str, table: Table) -> None:
-        partitioned = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
+        expired = F.col(table.dated_by) < F.lit(cutoff)
+        mixed = [batch_id for (batch_id,) in boundary.where(expired).select(BATCH_ID).distinct().collect()]
+
+        def has_expired_rows(partition: Partition) -> bool:
+            own_day = partition.values[DATA_DATE]
+            # Years beyond 9999 are written with a plus sign, which sorts before the digits.
+            return "0" <= own_day < str(day) or (own_day == str(day) and partition.batch_id in mixed)
+
+        if any(map(has_expired_rows, self.partitions(table))):
+            kept = boundary.where(F.col(BATCH_ID).isin(mixed) & ~expired)
+            self._load(table, kept if mixed else None, has_expired_rows)
+
+    def forget_batches(self, table: Log, before: int) -> None:
+        """Remove the micro-batches with an id below ``before`` from a table."""
+        self._load(table, None, lambda partition: partition.batch_id < before)
+
+    def _load(self, table: Table, rows: DataFrame | None, retires: Callable[[Partition], bool]) -> None:
+        self._files_of(table).load(rows, retires)
+        self.name_of(table)
+
+    def _files_of(self, table: Table) -> TableFiles:
+        if table.name not in self._files:
+            folder = Folder(self.spark, self.root / f"tables/{table.name}")
+            self._files.setdefault(table.name, TableFiles(table, folder))
+        return self._files[table.name]
+
+    def _register(self, name: str, table: Table) -> set[Partition]:
+        """Create the table if the catalog lacks it, and return the partitions that the catalog has."""
+        if self.spark.catalog.tableExists(name):
+            return {Partition(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        folder = self._files_of(table).folder
+        folder.create()
         self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(table.stored_columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioned} "
-            f"COMMENT {_quoted(table.comment)}"
+            f"CREATE TABLE {name} ({ddl({**table.file_columns, **table.partitions})}) USING parquet "
+            f"PARTITIONED BY ({', '.join(table.partitions)}) "
+            f"LOCATION {_quoted(folder.path)} COMMENT {_quoted(table.comment)}"
         )
-        # Moved rather than created there: the table stays managed, so that dropping a partition
-        # frees its space, yet may take over the files of an earlier session.
-        folder = f"{self.root}/tables/{table.name}"
-        existed = ensure_folder(self.spark, folder)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
-        if existed and table.partitions:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        if DATA_DATE in table.partitions:
-            rows = rows.hint("rebalance", DATA_DATE)
-        elif isinstance(table, KeyedTable):
-            rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, VERSION, table.key)
-        elif table.cluster_by:
-            # The second key lets the ranges divide the rows of a key that has very many.
-            order = [table.cluster_by, F.xxhash64(*table.columns)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(table.cluster_by)
-        elif table.partition_by and not isinstance(table, Log):
-            # A report has many small partitions, whose cost lies in creating their files.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
-        rows.selectExpr(*table.stored_columns).write.insertInto(self.name_of(table), overwrite=True)
-
-    def _newest_versions(self, table: KeyedTable) -> Column:
-        ascending = sorted((int(p[VERSION]), int(p[BUCKET])) for p in self.partitions(table))
-        newest = {bucket: version for version, bucket in ascending}
-        by_version = [
-            (F.col(VERSION) == version)
-            & F.col(BUCKET).isin([bucket for bucket, own in newest.items() if own == version])
-            for version in set(newest.values())
-        ]
-        return reduce(Column.__or__, by_version, F.lit(False))
+        return set()

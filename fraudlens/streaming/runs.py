@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.session import session_settings
+from fraudlens.session import intermediate_results, session_settings
 from fraudlens.storage.kinds import Log
 from fraudlens.storage.tables import STREAM_STATE
 from fraudlens.storage.warehouse import Warehouse
@@ -35,7 +35,7 @@ def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
         f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    if warehouse.root.startswith("file:"):
+    if warehouse.root.path.startswith("file:"):
         # A mounted file system renames atomically itself; the default manager starts processes for it.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
@@ -56,7 +56,8 @@ def follow(
 
     def adaptively(batch: DataFrame, batch_id: int) -> None:
         # Streams switch adaptive execution off, but the handler runs batch queries and needs it.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        adaptive = session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, intermediate_results():
             handle(batch, batch_id)
 
     writer = (
@@ -98,10 +99,11 @@ def finish(*queries: StreamingQuery) -> None:
 
 def record_state(warehouse: Warehouse, query: StreamingQuery) -> None:
     """Store how many rows a stateful stream held and dropped as late in its recent batches."""
+    stream = query.name.removeprefix(f"{warehouse.database}.")
     batches = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
     reports = [
         (
-            query.name.removeprefix(f"{warehouse.database}."),
+            stream,
             progress.eventTime.get("watermark"),
             progress.batchId,
             sum(state.numRowsTotal for state in progress.stateOperators),
@@ -110,4 +112,4 @@ def record_state(warehouse: Warehouse, query: StreamingQuery) -> None:
         for progress in batches
     ]
     if reports:
-        warehouse.append(STREAM_STATE, warehouse.rows_for(STREAM_STATE, reports), batches[-1].batchId)
+        warehouse.append(STREAM_STATE, warehouse.rows_for(STREAM_STATE, reports), batches[-1].batchId, stream)

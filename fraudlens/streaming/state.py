@@ -54,9 +54,7 @@ class CustomerState:
             return
         unchanged = self.before(batch_id).join(changed, _KEY, "left_anti")
         self.warehouse.append(table, changed.unionByName(unchanged), batch_id)
-        needed = self._last_snapshot(batch_id)
-        partitions = self.warehouse.partitions(table)
-        self.warehouse.drop_partitions(table, [p for p in partitions if int(p[BATCH_ID]) < needed])
+        self.warehouse.forget_batches(table, before=self._last_snapshot(batch_id))
 
     def _last_snapshot(self, batch_id: int) -> int:
         return max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every
