@@ -1,5 +1,7 @@
 """Strict reading of JSON objects with Spark's own parser."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,13 @@ _STRICT = {
 _KINDS = {"VOID": "null", "STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
 
 
-def with_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
-    """Add a column with ``text`` parsed as ``layout``, null unless it is one whole JSON object.
+def json_object(
+    text: Column, layout: str, convert: Callable[[Column], Column] = lambda parsed: parsed
+) -> Column:
+    """``text`` parsed as a struct or map type and passed through ``convert``.
 
-    ``layout`` is a struct or map type. Its members should be ``string``, which takes any value
-    as its JSON text, or ``variant``, which also keeps its kind. A mistyped member then cannot
-    spoil the others.
+    It is null unless the text is one whole JSON object whose members all fit ``layout``. Anything
+    fits ``string``, which takes a value as its JSON text, and ``variant``, which keeps its kind.
     """
     # from_json alone overlooks trailing text and unwraps arrays; inside a frame both are errors.
     framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
@@ -28,10 +31,24 @@ def with_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFr
 
     def only_item(parsed: Column) -> Column:
         items = parsed["items"]
-        return F.when(parsed.broken.isNull() & parsed.closed & (F.size(items) == 1), F.get(items, 0))
+        whole = parsed.broken.isNull() & parsed.closed & (F.size(items) == 1)
+        return F.when(whole, convert(F.get(items, 0)))
+
+    # Bound to a lambda variable, the frame is parsed once rather than once per use.
+    return F.get(F.transform(F.array(frame), only_item), 0)
+
+
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a costly column that Spark must not copy into the filters on it.
 
-    # Filters cannot be pushed through a generator, so the text is parsed once, not per filter.
-    return rows.withColumn(name, F.explode(F.transform(F.array(frame), only_item)))
+    Filters cannot be pushed through a generator, so the text is parsed once, not per filter.
+    """
+    return rows.withColumn(name, F.explode(F.array(parsed)))
+
+
+def with_object(rows: DataFrame, name: str, text: Column, layout: str) -> DataFrame:
+    """Add ``json_object(text, layout)`` as a column."""
+    return with_parsed(rows, name, json_object(text, layout))
 
 
 def json_kind(value: Column) -> Column:

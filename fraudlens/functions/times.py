@@ -1,12 +1,14 @@
 """Reading, writing and comparing instants, always in UTC."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _MINUTE = r"[T ]\d{2}:\d{2}"
 _SECOND = r":\d{2}(?:\.\d+)?"
@@ -23,6 +25,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(instant: datetime) -> int:
+    """An instant, which must have a time zone, as ``unix_micros`` gives it."""
+    return micros(instant - EPOCH)
+
+
 def interval(span: timedelta) -> str:
     """A span in the text form that watermarks and time windows take."""
     return f"{micros(span)} microseconds"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.functions.times import utc_day
 from fraudlens.jobs.ingest import TRANSACTIONS
 from fraudlens.operators import alerts, conform, quality
-from fraudlens.schemas import TRANSACTION, pick
+from fraudlens.schemas import MESSAGE, TRANSACTION, pick
 from fraudlens.session import cached
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, Log
@@ -20,8 +20,11 @@ from fraudlens.streaming.runs import LIVE, Trigger, append_stream, follow
 
 _SEEN_TRANSACTIONS = Log(
     "state_seen_transactions",
-    "The transactions of which a copy has been judged",
-    pick(TRANSACTION, "transaction_id", "transaction_timestamp"),
+    "The first copy of every transaction that has been judged",
+    {
+        **pick(TRANSACTION, "transaction_id", "transaction_timestamp", "customer_id", "amount"),
+        **pick(MESSAGE, "msg_partition", "msg_offset"),
+    },
     dated_by="transaction_timestamp",
 )
 _MATCHED_BATCHES = Log(
@@ -76,7 +79,7 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
 
     def match(news: DataFrame, batch_id: int) -> None:
         before = newest(warehouse.read(_MATCHED_BATCHES, F.col(BATCH_ID) < batch_id))
-        now = before | newest(news)
+        now = before | {name: n for name, n in newest(news).items() if n > before.get(name, -1)}
 
         def upto(table: Log, progress: dict[str, int]) -> Column:
             return F.col(BATCH_ID) <= progress.get(table.name, -1)
@@ -127,12 +130,11 @@ def raise_deduplicated_alerts(
             days = batch.select(utc_day("transaction_timestamp")).distinct().collect()
             earlier = (F.col(BATCH_ID) < batch_id) & F.col(DATA_DATE).isin([day for (day,) in days])
             firsts = history.first_copies(batch, warehouse.read(_SEEN_TRANSACTIONS, earlier))
-            warehouse.append(tables.DEDUPLICATED_ALERTS, history.limit_alerts(firsts, customers), batch_id)
             warehouse.append(_SEEN_TRANSACTIONS, firsts, batch_id)
+        new = warehouse.read(_SEEN_TRANSACTIONS, F.col(BATCH_ID) == batch_id)
+        warehouse.append(tables.DEDUPLICATED_ALERTS, history.limit_alerts(new, customers), batch_id)
 
-    needed = ["transaction_id", "transaction_timestamp", "customer_id", "amount"]
-    position = ["msg_timestamp", "msg_partition", "msg_offset"]
-    transactions = conform.valid_transactions(messages).select(*needed, *position)
+    transactions = conform.valid_transactions(messages).select(*_SEEN_TRANSACTIONS.columns, "msg_timestamp")
     return follow(warehouse, tables.DEDUPLICATED_ALERTS.name, transactions, judge)
 
 

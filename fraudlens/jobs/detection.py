@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudlens.functions.times import epoch_micros, micros, wire_time
 from fraudlens.models.rule_weights import RuleWeights
 from fraudlens.operators.alerts import flag_listed_cards
 from fraudlens.operators.conform import valid_records
+from fraudlens.operators.feed_audits import LATENESS
 from fraudlens.operators.scoring import EVENT_ORDER, STANDARD_RULES, ScoringRules, apply_rules
 from fraudlens.session import cached, materialize, together
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID, Log
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming import history, windows
+from fraudlens.streaming import bursts, history, windows
 from fraudlens.streaming.runs import append_stream, follow
 from fraudlens.streaming.state import CustomerState
 
@@ -28,7 +30,10 @@ SCORING_INPUT = (*_IDENTITY, "merchant_id", "device_id", "amount", "city", "is_i
 ARRIVAL_INPUT = (*_IDENTITY, "received_at", "amount", "city")
 COOLDOWN_INPUT = (*_IDENTITY, "card_number")
 DEVICE_INPUT = (*_IDENTITY, "received_at", "device_id")
-WINDOW_INPUT = (*_IDENTITY, "card_number", "merchant_id", "amount", "status")
+BURST_INPUT = (*_IDENTITY, "merchant_id", "amount")
+CARD_TESTING_INPUT = (*_IDENTITY, "card_number", "merchant_id", "amount", "status")
+
+_OPEN_BURSTS = Log("state_open_bursts", "The runs of transactions that may still grow", bursts.PIECE)
 
 
 def _follow_history(
@@ -130,9 +135,47 @@ def report_new_devices(warehouse: Warehouse, log: DataFrame, customers: DataFram
     return follow(warehouse, table.name, valid_records(log).select(*DEVICE_INPUT), report)
 
 
-def report_bursts(warehouse: Warehouse, log: DataFrame) -> StreamingQuery:
-    """Append each burst of rapid transactions once it has ended."""
-    return append_stream(warehouse, tables.BURSTS, windows.transaction_bursts(valid_records(log)))
+def report_bursts(
+    warehouse: Warehouse,
+    log: DataFrame,
+    definition: bursts.Bursts = bursts.Bursts(),
+    lateness: timedelta = LATENESS,
+    end_of_log: datetime | None = None,
+) -> StreamingQuery:
+    """Append each burst of rapid transactions once it has ended.
+
+    A transaction more than ``lateness`` behind those of earlier micro-batches may belong to a
+    burst that is already out, so it is only counted, in ``ops_stream_state``. For a log that will
+    not go on, ``end_of_log`` is the time of its last transaction, with which all bursts end.
+    """
+    table = tables.BURSTS
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        held = warehouse.read(_OPEN_BURSTS, F.col(BATCH_ID) == batch_id - 1)
+        # The run of the newest transaction is always open, so the held pieces tell the time.
+        earliest = held.agg(F.max("last_at") - micros(lateness)).first()[0]
+        late = F.lit(False) if earliest is None else F.col("first_at") < earliest
+        pieces = batch.withColumn("late", late).unionByName(held.withColumn("late", F.lit(False)))
+        newest, late_rows = pieces.agg(F.zeroifnull(F.max("last_at")), F.count_if("late")).first()
+        ended = end_of_log is not None and newest >= epoch_micros(end_of_log)
+        watermark = None if ended else newest - micros(lateness)
+
+        merged = materialize(definition.merge(pieces.where(~F.col("late")), watermark))
+        state_report = merged.agg(
+            wire_time(F.timestamp_micros(F.lit(watermark).cast("bigint"))).alias("watermark"),
+            F.lit(batch_id).alias("micro_batch"),
+            F.count_if("is_open").alias("rows_held"),
+            F.lit(late_rows).alias("rows_dropped_late"),
+        )
+        outputs = {
+            table: bursts.ended_bursts(merged),
+            _OPEN_BURSTS: merged.where("is_open"),
+            tables.STREAM_STATE: state_report,
+        }
+        warehouse.append_all(outputs, batch_id, table.name)
+        warehouse.forget_batches(_OPEN_BURSTS, before=batch_id - 1)
+
+    return follow(warehouse, table.name, bursts.as_pieces(valid_records(log)), report)
 
 
 def report_card_testing(warehouse: Warehouse, log: DataFrame) -> StreamingQuery:

@@ -22,14 +22,14 @@ from fraudlens.streaming.runs import finish, record_state
 class MonitoringJob:
     """Processes what is new and stops; any step can fail and is resumed by the next run.
 
-    The customer job, ``publish_customers``, is separate and has to have run first. ``matching``
-    sets up the streaming join of transactions and watchlist; with None, cards are matched against
-    the silver tables instead, which holds no state and loses no late row.
+    The customer job, ``publish_customers``, is separate and has to have run first. Cards are
+    matched against the silver tables, which holds no state and loses no late row, unless
+    ``matching`` sets up a streaming join, which spares each run the scan of silver.
     """
 
     warehouse: Warehouse
     sender: Sender
-    matching: Matching | None = Matching()
+    matching: Matching | None = None
     transaction_rules: Sequence[Rule] = ()
     watchlist_rules: Sequence[Rule] = ()
     as_of: date | None = None
@@ -46,7 +46,13 @@ class MonitoringJob:
         feeds = [] if messages is None else [ingest.ingest_messages(warehouse, messages)]
         finish(*feeds, ingest.ingest_watchlist(warehouse, watchlist_files))
         self._alert()
-        together(warehouse.spark, self._notify, self._report)
+        together(
+            warehouse.spark,
+            self._notify,
+            lambda: finish(reporting.update_daily_summary(warehouse)),
+            lambda: reporting.refresh_risk_profile(warehouse, self.as_of),
+            lambda: reporting.refresh_category_trends(warehouse),
+        )
 
     def backfill(self) -> DataFrame:
         """Add the card alerts that were lost as late, refresh the reports, return the added."""

@@ -6,10 +6,10 @@ a separate step, which lets the quality rules see every row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.json_text import json_boolean, json_number, with_object
+from fraudlens.functions.json_text import json_boolean, json_number, json_object, with_object, with_parsed
 from fraudlens.functions.times import parse_date, parse_instant
 from fraudlens.operators.quality import (
     CUSTOMER_RULES,
@@ -19,12 +19,9 @@ from fraudlens.operators.quality import (
 )
 from fraudlens.schemas import CUSTOMER, TRANSACTION, WATCHLIST_FIELDS, ddl
 
-# How the parser takes a member that is not plain text, and how that becomes the column.
-_TYPED_MEMBERS = {
-    "amount": ("variant", json_number),
-    "transaction_timestamp": ("string", parse_instant),
-    "is_international": ("variant", json_boolean),
-}
+# A message as it should be, and in a form that a mistyped member cannot spoil.
+_WELL_TYPED = {**TRANSACTION, "transaction_timestamp": "string"}
+_ANY_TYPED = {**_WELL_TYPED, "amount": "variant", "is_international": "variant"}
 
 
 def _trimmed(name: str) -> str:
@@ -50,9 +47,18 @@ def parse_transactions(bronze: DataFrame) -> DataFrame:
     A mistyped member is null on its own. A message that is not one JSON object has ``readable``
     false and only nulls.
     """
-    layout = {**TRANSACTION, **{name: taken_as for name, (taken_as, _) in _TYPED_MEMBERS.items()}}
+
+    def typed(members: Column) -> Column:
+        with_amount = members.withField("amount", json_number(members.amount))
+        return with_amount.withField("is_international", json_boolean(members.is_international))
+
+    # Variants are several times slower, so only the messages that fail without them use them.
+    payload = F.coalesce(
+        json_object(F.col("value"), f"struct<{ddl(_WELL_TYPED)}>"),
+        json_object(F.col("value"), f"struct<{ddl(_ANY_TYPED)}>", typed),
+    )
     return (
-        with_object(bronze, "payload", F.col("value"), f"struct<{ddl(layout)}>")
+        with_parsed(bronze, "payload", payload)
         .selectExpr(
             "key AS kafka_key",
             "payload.*",
@@ -63,7 +69,7 @@ def parse_transactions(bronze: DataFrame) -> DataFrame:
             "value AS raw_value",
             "payload IS NOT NULL AS readable",
         )
-        .withColumns({name: convert(F.col(name)) for name, (_, convert) in _TYPED_MEMBERS.items()})
+        .withColumn("transaction_timestamp", parse_instant(F.col("transaction_timestamp")))
     )
 
 

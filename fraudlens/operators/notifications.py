@@ -1,9 +1,10 @@
 """Rendering alerts as messages, and handing messages to a sender on the executors."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
+from functools import cache
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +63,9 @@ def _priced(amount: str) -> Column:
     return F.concat_ws(" ", "currency", money_text(amount))
 
 
-def render_letters(alerts: DataFrame, alert_kind: str) -> DataFrame:
-    """An HTML letter to the customer for each alert of one kind.
-
-    An alert without an amount or a comparison with the limit has nothing to show, and gets a
-    null subject and body.
-    """
+@cache
+def _letter_columns(alert_kind: str) -> tuple[Column, ...]:
+    """Greeting, subject and body. They take long to build, and every micro-batch needs them."""
     greeting = F.coalesce(F.nullif("customer_full_name", F.lit("")), F.lit(NAMELESS_GREETING))
     details = {
         "Transaction": F.col("transaction_id"),
@@ -96,6 +94,19 @@ def render_letters(alerts: DataFrame, alert_kind: str) -> DataFrame:
         & F.col("amount_over_limit").isNotNull()
         & F.col("percent_over_limit").isNotNull()
     )
+    return (
+        greeting.alias("greeting_name"),
+        F.when(complete, F.concat(F.lit(SUBJECTS[alert_kind]), _priced("amount"))).alias("subject"),
+        F.when(complete, body).alias("body"),
+    )
+
+
+def render_letters(alerts: DataFrame, alert_kind: str) -> DataFrame:
+    """An HTML letter to the customer for each alert of one kind.
+
+    An alert without an amount or a comparison with the limit has nothing to show, and gets a
+    null subject and body.
+    """
     references = [
         (F.col(name) if name in alerts.columns else F.lit(None)).cast("string").alias(name)
         for name in ("alert_id", "transaction_id", "customer_id", "watchlist_id")
@@ -104,9 +115,7 @@ def render_letters(alerts: DataFrame, alert_kind: str) -> DataFrame:
         F.lit(alert_kind).alias("alert_kind"),
         *references,
         F.col("customer_email").alias("recipient"),
-        greeting.alias("greeting_name"),
-        F.when(complete, F.concat(F.lit(SUBJECTS[alert_kind]), _priced("amount"))).alias("subject"),
-        F.when(complete, body).alias("body"),
+        *_letter_columns(alert_kind),
     )
 
 
@@ -148,19 +157,17 @@ def deliver(messages: DataFrame, sender: Sender) -> DataFrame:
     least once; ``message_key`` is the same each time and lets a provider discard the repeat.
     """
 
-    @F.pandas_udf("string")
-    def attempt_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        def attempt(message: Mapping[str, Any]) -> str | None:
-            if message["body"] is None:
-                return None
-            try:
+    def attempt(message: Mapping[str, Any]) -> str | None:
+        try:
+            if message["body"] is not None:
                 sender(message)
-            except Exception as refusal:
-                return f"{type(refusal).__name__}: {refusal}"
-            return None
+        except Exception as refusal:
+            return f"{type(refusal).__name__}: {refusal}"
+        return None
 
-        for batch in batches:
-            yield pd.Series([attempt(message) for message in batch.to_dict("records")], dtype=object)
+    @F.arrow_udf("string")
+    def attempt_all(batch: pa.Array) -> pa.Array:
+        return pa.array([attempt(message) for message in batch.to_pylist()], pa.string())
 
     key = F.md5(F.to_json(F.struct("recipient", "subject", "body"))).alias("message_key")
     message = F.struct(key, "attempt", "recipient", "subject", "body")

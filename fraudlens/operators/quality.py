@@ -25,7 +25,7 @@ class Rule:
 
     @property
     def failed(self) -> Column:
-        return ~F.coalesce(F.expr(self.condition), F.lit(False))
+        return F.expr(f"({self.condition}) IS NOT TRUE")
 
 
 # What each feed must satisfy once it is parsed and cleaned.
@@ -70,17 +70,19 @@ def tally_rules(rows: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFra
     """Passes and failures per rule, counted in one pass before any row is dropped."""
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError(f"the rules of {dataset} need distinct names")
-    tallies = [
-        F.struct(
-            F.lit(dataset).alias("dataset"),
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.action).alias("rule_action"),
-            F.count_if(~rule.failed).alias("passed_rows"),
-            F.count_if(rule.failed).alias("failed_rows"),
-        )
-        for rule in rules
-    ]
-    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    counted = rows.agg(
+        F.count("*").alias("row_count"),
+        F.lit([rule.name for rule in rules]).alias("rule_name"),
+        F.lit([rule.action for rule in rules]).alias("rule_action"),
+        F.array(*[F.count_if(rule.failed) for rule in rules]).alias("failed_rows"),
+    )
+    return counted.selectExpr("row_count", "inline(arrays_zip(rule_name, rule_action, failed_rows))").select(
+        F.lit(dataset).alias("dataset"),
+        "rule_name",
+        "rule_action",
+        F.expr("row_count - failed_rows AS passed_rows"),
+        "failed_rows",
+    )
 
 
 def observe_rules(rows: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame:

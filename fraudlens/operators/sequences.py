@@ -102,7 +102,7 @@ class Sequences:
     def nearby(self, rows: DataFrame, columns: Callable[[WindowSpec], Aggregates]) -> DataFrame:
         """Add window columns that look at most ``reach`` rows back or ahead.
 
-        ``rows`` must be the rows that were planned for, though their other columns may differ.
+        ``rows`` must include the rows that were planned for, though their other columns may differ.
         """
         if self.cuts is None:
             return rows.withColumns(columns(self._window()))
@@ -164,7 +164,9 @@ class Sequences:
         )
 
     def _window(self, *slice_column: str) -> WindowSpec:
-        return Window.partitionBy(*self.key, *slice_column).orderBy(*self.order)
+        group = (*self.key, *slice_column)
+        # Spark sorts fastest on the first bytes of the first column, in which ids hardly differ.
+        return Window.partitionBy(F.xxhash64(*group), *group).orderBy(*self.order)
 
     def _sliced(self, rows: DataFrame, how: str, generator: str) -> DataFrame:
         """Count the marks ``_passed`` by each row in a binary search, then apply ``generator``.

@@ -1,5 +1,6 @@
 """Plans for getting the feeds in, through bronze and silver, and for feeding them."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,12 @@ from fraudlens.operators.quality import Rule
 from fraudlens.plans.inputs import REPLAY_RUNS, Inputs, stream_to_silver
 from fraudlens.schemas import TRANSACTION
 from fraudlens.session import scratch_folder
-from fraudlens.sources.broker import TopicFolder
+from fraudlens.sources.broker import Broker, TopicFolder
 from fraudlens.sources.landing import LandingFolder
 from fraudlens.sources.replay import Replay
 from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import LIVE, finish
+from fraudlens.streaming.runs import LIVE, finish, run_for
 
 
 def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +28,24 @@ def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.BRONZE_TRANSACTIONS)
 
 
-def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after the long-running ingestion has tailed the exported topic.
+def live_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    broker: Broker | None = None,
+    duration: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """Bronze after the long-running ingestion has tailed ``broker`` for ``duration``.
 
-    A replay takes the place of ``Broker.read``, so neither the connection nor its limit on the
-    messages per batch comes into play.
+    Without a broker it tails a replay of the exported topic to its end. Neither the connection nor
+    its limit on the messages per batch then comes into play.
     """
     warehouse = Warehouse.scratch(spark)
-    topic = Replay.evenly(Inputs(spark, data_dir).read("transaction_messages"), "msg_timestamp", REPLAY_RUNS)
-    topic.feed(ingest.ingest_messages(warehouse, topic.stream, LIVE))
+    if broker is None:
+        messages = Inputs(spark, data_dir).read("transaction_messages")
+        topic = Replay.evenly(messages, "msg_timestamp", REPLAY_RUNS)
+        topic.feed(ingest.ingest_messages(warehouse, topic.stream, LIVE))
+    else:
+        run_for(ingest.ingest_messages(warehouse, broker.read(spark), LIVE), duration)
     return warehouse.read(tables.BRONZE_TRANSACTIONS)
 
 

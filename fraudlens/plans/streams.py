@@ -1,12 +1,13 @@
 """Plans that replay history through the stateful streams, stopping after every micro-batch."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudlens.functions.times import EPOCH
 from fraudlens.jobs import alerting, detection
 from fraudlens.models.rule_weights import RuleWeights
 from fraudlens.plans.inputs import MID_PERIOD, REPLAY_RUNS, Inputs
@@ -70,6 +71,19 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.COOLDOWN_DECISIONS)
 
 
+def stream_transaction_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of four or more rapid transactions by one customer, as one case."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    newest = inputs.logged.agg(F.max(F.unix_micros("transaction_timestamp"))).first()[0]
+    end_of_log = EPOCH + timedelta(microseconds=newest or 0)
+    _replay(
+        inputs.log.select(*detection.BURST_INPUT),
+        "transaction_timestamp",
+        lambda log: detection.report_bursts(warehouse, log, end_of_log=end_of_log),
+    )
+    return warehouse.read(tables.BURSTS)
+
+
 def stream_first_seen_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first time each customer was seen on each device."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

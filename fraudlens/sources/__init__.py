@@ -1 +1 @@
-"""Where data enters and leaves: the broker, landing folders and exported tables."""
+"""Where data enters and leaves: the broker, landing folders, exported tables and mail."""

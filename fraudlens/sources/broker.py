@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from fraudlens.schemas import MESSAGE, ddl
 from fraudlens.sources.files import stream_parquet
 
+# The default limit suits a topic of a few messages per second; a busy one needs far more.
+MESSAGES_PER_BATCH = 100
+
 # Kafka's column for each column of a message.
 _ENVELOPE = dict(zip(MESSAGE, ("key", "value", "topic", "partition", "offset", "timestamp")))
 
@@ -21,20 +24,24 @@ def _jaas_quoted(text: str) -> str:
 
 @dataclass(frozen=True)
 class Broker:
-    """A topic reached over SASL_SSL with a user name and password that the caller supplies."""
+    """A topic reached over SASL_SSL with a user name and password that the caller supplies.
+
+    ``starting_offsets`` applies to a stream's first run only; later ones resume.
+    """
 
     servers: str
     topic: str
     username: str
     password: str = field(repr=False)
+    starting_offsets: str = "latest"
 
-    def reader_options(self, starting_offsets: str = "latest", batch_limit: int = 100) -> dict[str, str]:
-        """``starting_offsets`` applies to the first run only; later ones resume."""
+    def reader_options(self, batch_limit: int | None = None) -> dict[str, str]:
+        """The options of Spark's Kafka source."""
         return {
             **self._connection(),
             "subscribe": self.topic,
-            "startingOffsets": starting_offsets,
-            "maxOffsetsPerTrigger": str(batch_limit),
+            "startingOffsets": self.starting_offsets,
+            "maxOffsetsPerTrigger": str(batch_limit or MESSAGES_PER_BATCH),
         }
 
     def writer_options(self) -> dict[str, str]:
@@ -48,11 +55,9 @@ class Broker:
             "kafka.retry.backoff.ms": "500",
         }
 
-    def read(
-        self, spark: SparkSession, starting_offsets: str = "latest", batch_limit: int = 100
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The topic as a stream of messages, at most ``batch_limit`` per micro-batch."""
-        options = self.reader_options(starting_offsets, batch_limit)
+        options = self.reader_options(batch_limit)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def write(self, encoded: DataFrame) -> None:

@@ -33,6 +33,12 @@ class Partition:
         return int(self.values[BATCH_ID])
 
 
+def last_load(folder: Folder) -> tuple[int, set[str]]:
+    """The batch id of a table's latest load, counting down from -1, and all paths retired so far."""
+    batch_id = min((int(path.split("/")[1]) for path in folder.find(f"{_LOADS}/-*")), default=0)
+    return batch_id, set(folder.read_text(f"{_LOADS}/{batch_id}").split()) if batch_id else set()
+
+
 class TableFiles:
     """Adds batches to a table's folder and tells which partitions make up the table."""
 
@@ -57,7 +63,7 @@ class TableFiles:
         """Add ``rows``, if any, in the place of the current partitions that ``retires`` picks."""
         current, retired = self.partitions()
         used = [Partition(batch).batch_id for batch in self._batches()]
-        batch_id = min([self._last_load(), *used]) - 1
+        batch_id = min([last_load(self.folder)[0], *used]) - 1
         if rows is not None:
             self.write_batch(rows, batch_id)
         listed = [partition.path for partition in (*retired, *filter(retires, current))]
@@ -66,12 +72,11 @@ class TableFiles:
 
     def partitions(self) -> tuple[Sequence[Partition], Sequence[Partition]]:
         """The stored partitions that are current, and those that are retired or of a failed load."""
-        last_load = self._last_load()
-        listed = set(self.folder.read_text(f"{_LOADS}/{last_load}").split()) if last_load else set()
+        lowest_id, listed = last_load(self.folder)
         current, retired = [], []
         for batch in self._batches():
             for partition in self._split(batch):
-                counts = partition.batch_id >= last_load and partition.path not in listed
+                counts = partition.batch_id >= lowest_id and partition.path not in listed
                 (current if counts else retired).append(partition)
         return current, retired
 
@@ -84,10 +89,6 @@ class TableFiles:
             self._partitions_of[batch] = [Partition(path) for path in paths]
         return self._partitions_of[batch]
 
-    def _last_load(self) -> int:
-        """Loads are numbered downward from -1."""
-        return min((int(path.split("/")[1]) for path in self.folder.find(f"{_LOADS}/-*")), default=0)
-
     def _batch_path(self, batch_id: int, writer: str | None) -> str:
         *shared_by, _ = self.table.batch_columns
         if shared_by and not re.fullmatch(r"[\w-]+", writer or "", re.ASCII):

@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached as a local path rather than through a storage service."""
+        return self.path.startswith("file:")
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

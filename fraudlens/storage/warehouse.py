@@ -14,14 +14,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fraudlens.schemas import ddl
-from fraudlens.session import cached, scratch_folder, together
-from fraudlens.storage.batches import Partition, TableFiles
+from fraudlens.session import cached, scratch_folder, together, unset_settings
+from fraudlens.storage.batches import Partition, TableFiles, last_load
 from fraudlens.storage.folders import Folder
 from fraudlens.storage.kinds import BATCH_ID, BUCKET, DATA_DATE, KeyedTable, Log, Table
 
 # How Spark spells a null in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A mounted file system lists a thousand folders in less time than it takes to start a job for it.
+_MOUNTED_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -57,6 +60,9 @@ class Warehouse:
         self._files: dict[str, TableFiles] = {}
         self._in_catalog: dict[str, set[Partition]] = {}
         self._catalog_lock = threading.Lock()
+        if self.root.is_mounted:
+            for key, value in unset_settings(spark, _MOUNTED_DEFAULTS).items():
+                spark.conf.set(key, value)
         comment = f"Card monitoring tables under {self.root.path}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT {_quoted(comment)} "
@@ -95,10 +101,10 @@ class Warehouse:
         """The partitions that make up the table now."""
         return self._files_of(table).partitions()[0]
 
-    def retired_folders(self, table: Table) -> list[str]:
-        """The table's folders that no longer belong to it. They can go while no job is running."""
-        files = self._files_of(table)
-        return [files.folder / partition.path for partition in sorted(files.partitions()[1])]
+    def retired_folders(self) -> list[str]:
+        """The folders that no longer belong to their table. They can go while no job is running."""
+        tables = [Folder(self.spark, self.root / path) for path in self.root.find("tables/*")]
+        return sorted(table / path for table in tables for path in last_load(table)[1] if table.exists(path))
 
     def scan(self, table: Table) -> DataFrame:
         """Everything stored now, with the partition columns."""
@@ -181,7 +187,8 @@ class Warehouse:
 
     def forget_batches(self, table: Log, before: int) -> None:
         """Remove the micro-batches with an id below ``before`` from a table."""
-        self._load(table, None, lambda partition: partition.batch_id < before)
+        if any(partition.batch_id < before for partition in self.partitions(table)):
+            self._load(table, None, lambda partition: partition.batch_id < before)
 
     def _load(self, table: Table, rows: DataFrame | None, retires: Callable[[Partition], bool]) -> None:
         self._files_of(table).load(rows, retires)

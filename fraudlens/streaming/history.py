@@ -50,7 +50,7 @@ class RecentHistory:
             is_recent = F.lead("is_new", self.depth).over(window).isNull()
             return {**self.columns(window), "is_recent": is_recent}
 
-        return Sequences.plan(rows, CUSTOMER_KEY, self.order, self.depth).nearby(rows, windowed)
+        return Sequences.plan(transactions, CUSTOMER_KEY, self.order, self.depth).nearby(rows, windowed)
 
     def next_state(self, judged: DataFrame) -> DataFrame:
         """What to remember after ``judge``: no more than ``depth`` rows per customer."""

@@ -2,11 +2,12 @@
 
 import threading
 from collections.abc import Callable, Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.session import intermediate_results, session_settings
+from fraudlens.session import intermediate_results, is_local, session_settings, unset_settings
 from fraudlens.storage.kinds import Log
 from fraudlens.storage.tables import STREAM_STATE
 from fraudlens.storage.warehouse import Warehouse
@@ -27,19 +28,20 @@ _starting = threading.Lock()
 
 
 def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
-    """Settings for large, skewed state, except where the session has chosen for itself."""
-    spark = warehouse.spark
+    """Settings for large state and short runs, except where the session has chosen for itself."""
     defaults = {
         f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
         f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # An isolated stream compiles all its code and starts its Python workers anew on every run.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
-    if warehouse.root.path.startswith("file:"):
+    if is_local(warehouse.spark):
+        defaults["spark.sql.shuffle.partitions"] = str(warehouse.spark.sparkContext.defaultParallelism)
+    if warehouse.root.is_mounted:
         # A mounted file system renames atomically itself; the default manager starts processes for it.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return unset_settings(warehouse.spark, defaults)
 
 
 def follow(
@@ -97,6 +99,14 @@ def finish(*queries: StreamingQuery) -> None:
             finish(*queries[1:])
 
 
+def run_for(query: StreamingQuery, duration: timedelta | None) -> None:
+    """Let a stream that stays up run for ``duration``, or until it fails, and then stop it."""
+    try:
+        query.awaitTermination(duration and duration.total_seconds())
+    finally:
+        query.stop()
+
+
 def record_state(warehouse: Warehouse, query: StreamingQuery) -> None:
     """Store how many rows a stateful stream held and dropped as late in its recent batches."""
     stream = query.name.removeprefix(f"{warehouse.database}.")

@@ -1,4 +1,4 @@
-"""Event-time windows over valid transactions. They work on streams and on batches.
+"""Sliding event-time windows over valid transactions, on streams and on batches.
 
 On a stream, a window is emitted once, when the watermark has passed its end.
 """
@@ -16,33 +16,6 @@ from fraudlens.operators.scoring import STANDARD_RULES
 DECLINED_STATUSES = ("DECLINED", "failed")
 
 
-def transaction_bursts(
-    transactions: DataFrame,
-    gap: timedelta = timedelta(seconds=60),
-    least_rows: int = 4,
-    lateness: timedelta = LATENESS,
-) -> DataFrame:
-    """Runs of a customer's transactions in which each follows the last within ``gap``.
-
-    Streams started with ``follow`` merge sessions inside each input partition first, so a busy
-    customer is shuffled as a few partial sessions rather than as rows.
-    """
-    return (
-        transactions.withWatermark("transaction_timestamp", interval(lateness))
-        .groupBy("customer_id", F.session_window("transaction_timestamp", interval(gap)))
-        .agg(
-            F.min("transaction_timestamp").alias("burst_start"),
-            F.max("transaction_timestamp").alias("burst_end"),
-            F.count("*").alias("transaction_count"),
-            F.count_if(STANDARD_RULES.is_test_amount()).alias("small_count"),
-            F.size(F.collect_set("merchant_id")).cast("bigint").alias("merchant_count"),
-            F.sum("amount").alias("total_amount"),
-        )
-        .where(F.col("transaction_count") >= least_rows)
-        .drop("session_window")
-    )
-
-
 def card_testing_windows(
     transactions: DataFrame,
     length: timedelta = timedelta(minutes=10),
