@@ -23,9 +23,9 @@ def upsert_customers(warehouse: Warehouse, changes: DataFrame) -> StreamingQuery
     return _keep_latest(warehouse, tables.CURRENT_CUSTOMERS, valid, versions.latest_customers)
 
 
-def upsert_entries(warehouse: Warehouse, files: DataFrame) -> StreamingQuery:
-    """Merge a stream of watchlist files into each entry's latest state."""
-    valid = conform.valid_entries(files)
+def upsert_entries(warehouse: Warehouse, files: DataFrame | None = None) -> StreamingQuery:
+    """Merge what is new in silver, or a stream of raw ``files``, into each entry's latest state."""
+    valid = warehouse.read_new(tables.SILVER_WATCHLIST) if files is None else conform.valid_entries(files)
     return _keep_latest(warehouse, tables.CURRENT_WATCHLIST, valid, versions.latest_entries)
 
 

@@ -5,10 +5,11 @@ its customer and merchant. The batch and the streaming scorer share all of the e
 and differ only in where the earlier transactions come from.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -72,6 +73,20 @@ class ScoringRules:
             raise ValueError(f"no such rules: {', '.join(sorted(unknown))}")
         object.__setattr__(self, "weights", {**WEIGHTS, **self.weights})
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> "ScoringRules":
+        """Rules from plain values, as JSON holds them. Spans are seconds; a pace is [count, seconds]."""
+
+        def span(seconds: float) -> timedelta:
+            return timedelta(seconds=seconds)
+
+        def pace(values: Sequence[int]) -> Pace:
+            return Pace(values[0], span(values[1]))
+
+        readers = {"travel_within": span, "velocity": pace, "card_testing": pace}
+        converted = {name: read(settings[name]) for name, read in readers.items() if name in settings}
+        return cls(**{**settings, **converted})
+
     @property
     def reach(self) -> int:
         """How many earlier transactions the rules can depend on."""

@@ -24,7 +24,7 @@ _GREYLISTED_MAIL = dry_run_sender("@", greylisted=("@slow.example",))
 _LETTER_COLUMNS = ("recipient", "greeting_name", "subject", "body", "delivery_status")
 
 
-def alerted_warehouse(inputs: Inputs, *alert_kinds: str) -> Warehouse:
+def _alerted_warehouse(inputs: Inputs, *alert_kinds: str) -> Warehouse:
     """A scratch warehouse in which all alerts of the given kinds are waiting to be notified."""
     warehouse = Warehouse.scratch(inputs.spark)
     raised = inputs.alerts(*alert_kinds)
@@ -130,14 +130,14 @@ def unified_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_value_notifications(spark: SparkSession, data_dir: str, sender: Sender = _DRY_MAIL) -> DataFrame:
     """The outbox after a letter was sent for every high-value alert."""
-    warehouse = alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE)
+    warehouse = _alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE)
     finish(notify.send_letters(warehouse, HIGH_VALUE, sender))
     return warehouse.read(tables.OUTBOX).select("alert_id", "transaction_id", "customer_id", *_LETTER_COLUMNS)
 
 
 def fraud_card_notifications(spark: SparkSession, data_dir: str, sender: Sender = _DRY_MAIL) -> DataFrame:
     """The outbox after a letter was sent for every listed-card alert."""
-    warehouse = alerted_warehouse(Inputs(spark, data_dir), FRAUD_CARD)
+    warehouse = _alerted_warehouse(Inputs(spark, data_dir), FRAUD_CARD)
     finish(notify.send_letters(warehouse, FRAUD_CARD, sender))
     return warehouse.read(tables.OUTBOX).select(
         "transaction_id", "customer_id", "watchlist_id", *_LETTER_COLUMNS
@@ -148,7 +148,7 @@ def notification_delivery_tally(
     spark: SparkSession, data_dir: str, sender: Sender = _DRY_MAIL
 ) -> DataFrame:
     """How many letters of each kind were sent, failed or could not be rendered."""
-    warehouse = alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE, FRAUD_CARD)
+    warehouse = _alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE, FRAUD_CARD)
     notify.send_all_letters(warehouse, sender)
     return notify.delivery_totals(warehouse)
 
@@ -157,7 +157,7 @@ def notification_retries(
     spark: SparkSession, data_dir: str, sender: Sender = _GREYLISTED_MAIL, most_attempts: int = 3
 ) -> DataFrame:
     """What became of every letter once all failures have been retried or given up."""
-    warehouse = alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE, FRAUD_CARD)
+    warehouse = _alerted_warehouse(Inputs(spark, data_dir), HIGH_VALUE, FRAUD_CARD)
     notify.send_all_letters(warehouse, sender)
     for _ in range(most_attempts):
         finish(notify.retry_letters(warehouse, sender, most_attempts))
@@ -167,7 +167,7 @@ def notification_retries(
 def multi_channel_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice of every alert by email, by push message and in the fraud team's chat."""
     inputs = Inputs(spark, data_dir)
-    warehouse = alerted_warehouse(inputs, HIGH_VALUE, FRAUD_CARD)
+    warehouse = _alerted_warehouse(inputs, HIGH_VALUE, FRAUD_CARD)
     to_device = partial(notifications.address_by_device, customers=inputs.current_customers)
     channels = [
         notify.Channel("email", notifications.address_by_email, _DRY_MAIL),

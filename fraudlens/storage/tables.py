@@ -391,3 +391,5 @@ ANOMALY_MODEL = Table(
     "How surprising each value range of each transaction feature is",
     {"feature": "string", "bin": "int", "surprise": "double"},
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
