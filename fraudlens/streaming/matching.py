@@ -65,8 +65,8 @@ class Matching:
             .withColumn("listed_salt", every_salt)
         )
         same_key = F.expr("card_number = listed_card AND salt = listed_salt")
-        helpers = ("salt", "used_at", "listed_card", "listed_salt", "listed_at")
-        return used.join(listed, same_key & when).drop(*helpers)
+        # The clocks stay in the output. Otherwise Spark prunes them, and the allowance with them.
+        return used.join(listed, same_key & when).drop("salt", "listed_card", "listed_salt")
 
     def _clocked(self, rows: DataFrame, event_time: str, clock: str) -> DataFrame:
         """Add the column on which lateness is judged.

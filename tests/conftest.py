@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from fraudlens import schemas
 from fraudlens.operators.sequences import UNCUT_ROWS
 from fraudlens.session import CHECKPOINT_DIR, build_session, session_settings
 from fraudlens.storage.warehouse import Warehouse
+from tests.samples import Feed
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -50,3 +52,23 @@ def tiny_slices(spark):
     """Make a few dozen rows of one key count as too many for one task."""
     with session_settings(spark, {UNCUT_ROWS: "40"}):
         yield
+
+
+@pytest.fixture
+def messages(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "messages", schemas.MESSAGE)
+
+
+@pytest.fixture
+def files(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "files", schemas.WATCHLIST_FILE)
+
+
+@pytest.fixture
+def changes(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "changes", schemas.CUSTOMER_CHANGE)
+
+
+@pytest.fixture
+def log(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "log", schemas.LOGGED_TRANSACTION)
