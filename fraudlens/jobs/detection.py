@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.functions.times import epoch_micros, micros, wire_time
 from fraudlens.models.rule_weights import RuleWeights
+from fraudlens.operators import scoring
 from fraudlens.operators.alerts import flag_listed_cards
 from fraudlens.operators.conform import valid_records
 from fraudlens.operators.feed_audits import LATENESS
-from fraudlens.operators.scoring import EVENT_ORDER, STANDARD_RULES, ScoringRules, apply_rules
+from fraudlens.operators.scoring import EVENT_ORDER, STANDARD_RULES, ScoringRules
 from fraudlens.session import cached, materialize, together
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID, Log
@@ -41,13 +42,14 @@ def _follow_history(
     table: Log,
     transactions: DataFrame,
     recent: history.RecentHistory,
+    context: DataFrame | None = None,
     conclude: Callable[[DataFrame], DataFrame] = lambda judged: judged,
 ) -> StreamingQuery:
     state = CustomerState(warehouse, table.name, recent.state_columns)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            judged = materialize(recent.judge(batch, state.before(batch_id, batch)))
+            judged = materialize(recent.judge(batch, state.before(batch_id, batch), context))
         together(
             warehouse.spark,
             lambda: warehouse.append(table, conclude(judged.where("is_new")), batch_id),
@@ -70,7 +72,8 @@ def score_stream(
         tables.STREAM_SCORES,
         valid_records(log).select(*SCORING_INPUT),
         history.event_order_history(rules),
-        lambda flagged: apply_rules(flagged, customers, merchants, rules),
+        scoring.customer_context(customers),
+        lambda flagged: scoring.apply_rules(flagged, merchants, rules),
     )
 
 
@@ -87,12 +90,12 @@ def score_stream_with_model(
 
     def conclude(flagged: DataFrame) -> DataFrame:
         due = flagged if since is None else flagged.where(F.col("transaction_timestamp") >= since)
-        scored = apply_rules(due, customers, merchants, rules)
+        scored = scoring.apply_rules(due, merchants, rules)
         return scored.withColumn("fraud_probability", model.probability())
 
     transactions = valid_records(log).select(*SCORING_INPUT)
-    recent = history.event_order_history(rules)
-    return _follow_history(warehouse, tables.MODEL_SCORES, transactions, recent, conclude)
+    recent, context = history.event_order_history(rules), scoring.customer_context(customers)
+    return _follow_history(warehouse, tables.MODEL_SCORES, transactions, recent, context, conclude)
 
 
 def flag_in_arrival_order(

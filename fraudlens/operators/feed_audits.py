@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.json_text import json_kind, with_object
 from fraudlens.functions.text import literal_map, utf8
 from fraudlens.functions.times import micros, micros_between, parse_instant, seconds_between, utc_day
+from fraudlens.operators.alerts import flag_listed_cards
 from fraudlens.operators.joins import flag_members, lookup
 from fraudlens.operators.sequences import Sequences
 from fraudlens.schemas import TRANSACTION, WATCHLIST_FIELDS
@@ -16,6 +17,9 @@ from fraudlens.session import materialize
 
 LATENESS = timedelta(minutes=10)
 
+# The allowances worth comparing, in minutes: from one minute to a week.
+ALLOWANCE_CHOICES = (1, 10, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
+
 # The JSON kind in which each declared column type has to arrive.
 _WIRE_KINDS = {"string": "string", "timestamp": "string", "double": "number", "boolean": "boolean"}
 
@@ -25,20 +29,41 @@ def _behind(rows: DataFrame, instant: str, allowance: timedelta) -> DataFrame:
     return rows.where(late).withColumn("seconds_behind", seconds_between(instant, "newest_seen"))
 
 
-def late_messages(transactions: DataFrame, allowance: timedelta = LATENESS) -> DataFrame:
-    """Parsed messages whose event time lags what their partition had already delivered."""
-    rows = materialize(
-        transactions.select(
-            "msg_partition", "msg_offset", "transaction_id", "customer_id", "transaction_timestamp"
-        )
-    )
+def _with_newest_seen(transactions: DataFrame, *kept: str) -> DataFrame:
+    """Parsed messages with the latest event time that their partition had delivered by then."""
+    rows = materialize(transactions.select("msg_partition", "msg_offset", *kept, "transaction_timestamp"))
     # A late row is never the newest, so including the row itself does not change the maximum.
-    seen = Sequences.plan(rows, ["msg_partition"], ["msg_offset"]).running(
+    return Sequences.plan(rows, ["msg_partition"], ["msg_offset"]).running(
         rows, maxima={"newest_seen": F.col("transaction_timestamp")}
     )
+
+
+def late_messages(transactions: DataFrame, allowance: timedelta = LATENESS) -> DataFrame:
+    """Parsed messages whose event time lags what their partition had already delivered."""
+    seen = _with_newest_seen(transactions, "transaction_id", "customer_id")
     return _behind(seen, "transaction_timestamp", allowance)
 
 
+def allowance_scenarios(
+    transactions: DataFrame, entries: DataFrame, minutes: Sequence[int] = ALLOWANCE_CHOICES
+) -> DataFrame:
+    """How many messages would be late under each allowance, and how many of those on listed cards."""
+    lag, listed = micros_between("transaction_timestamp", "newest_seen"), F.col("card_listed")
+
+    def scenario(allowance: int) -> Column:
+        late = lag > micros(timedelta(minutes=allowance))
+        return F.struct(
+            F.lit(allowance).alias("allowance_minutes"),
+            F.count_if(late).alias("late_messages"),
+            F.count_if(late & listed).alias("late_on_listed_cards"),
+            F.zeroifnull(F.sum(F.when(late & listed, F.col("amount")))).alias("amount_at_stake"),
+        )
+
+    lagging = _with_newest_seen(transactions, "card_number", "amount").where(lag > 0)
+    totals = flag_listed_cards(lagging, entries).agg(F.array(*map(scenario, minutes)).alias("scenarios"))
+    return totals.select(F.inline("scenarios"))
+
+
 def backdated_entries(
     entries: DataFrame, transactions: DataFrame, allowance: timedelta = LATENESS
 ) -> DataFrame:
@@ -165,9 +190,11 @@ def infer_entry_fields(files: DataFrame, frozen: Sequence[str] = WATCHLIST_FIELD
 
 def id_collisions(transactions: DataFrame) -> DataFrame:
     """Transaction ids that occur more than once, as resent, amended or unrelated transactions."""
-    repeated = transactions.groupBy("transaction_id").count().where(F.col("count") > 1)
+    counts = transactions.groupBy("transaction_id").count()
+    # Found first, so that the wide rows need no shuffle if these ids turn out few enough.
+    repeated = materialize(counts.where(F.col("count") > 1).select("transaction_id"))
     contents = (
-        lookup(transactions, repeated.select("transaction_id"), "transaction_id", "inner")
+        lookup(transactions, repeated, "transaction_id", "inner")
         .groupBy(*TRANSACTION)
         .agg(
             F.count("*").alias("copies"),

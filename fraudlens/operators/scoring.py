@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudlens.functions.times import micros, micros_between, seconds_between
-from fraudlens.operators.joins import lookup
 from fraudlens.operators.sequences import Sequences, trailing_sums
 
 # The rules in the order in which reasons are listed, with their standard weights.
@@ -111,7 +110,7 @@ class ScoringRules:
         )
 
     def context_flags(self) -> Mapping[str, Column]:
-        """The rules that need only the columns of ``with_context``."""
+        """The rules that need only the transaction and what is on file of its customer and merchant."""
         same_device = F.col("device_id").eqNullSafe(F.col("trusted_device_id"))
         return _never_null(
             HIGH_VALUE_TRANSACTION=F.col("amount") > self.high_value_above,
@@ -143,27 +142,28 @@ def customer_sequences(transactions: DataFrame, reach: int) -> Sequences:
     return Sequences.plan(transactions, CUSTOMER_KEY, EVENT_ORDER, reach)
 
 
-def with_context(transactions: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Attach what is on file about the customer and merchant; both have one row per id."""
-    profile = customers.select(
+def customer_context(customers: DataFrame) -> DataFrame:
+    """What the rules and models need of each customer. ``customers`` has one row per id."""
+    return customers.select(
         "customer_id",
         F.lit(True).alias("customer_known"),
         "trusted_device_id",
         "transaction_limit",
         "preferred_spending_max",
     )
+
+
+def _with_merchant(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     standing = merchants.select("merchant_id", "merchant_risk", "is_blacklisted")
-    return lookup(transactions, profile, "customer_id", "left").join(standing, "merchant_id", "left")
+    return transactions.join(standing, "merchant_id", "left")
 
 
-def apply_rules(
-    flagged: DataFrame, customers: DataFrame, merchants: DataFrame, rules: ScoringRules
-) -> DataFrame:
-    """Finish scoring rows that already carry ``rules.history_flags``."""
+def apply_rules(flagged: DataFrame, merchants: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Finish scoring rows that already carry ``rules.history_flags`` and ``customer_context``."""
     reasons = F.array_compact(F.array(*[F.when(flag, name) for name, flag in fired().items()]))
     first_reason = F.coalesce(*[F.when(flag, name) for name, flag in fired().items()], F.lit(NO_REASON))
     return (
-        with_context(flagged, customers, merchants)
+        _with_merchant(flagged, merchants)
         .withColumns(rules.context_flags())
         .withColumns(
             {"fraud_score": rules.score(fired()), "fraud_reason": first_reason, "fraud_reasons": reasons}
@@ -188,8 +188,9 @@ def score_transactions(
         gap = seconds_between(previous, "transaction_timestamp")
         return {**rules.history_flags(history), "seconds_since_previous": gap}
 
-    flagged = customer_sequences(transactions, rules.reach).nearby(transactions, from_history)
-    return apply_rules(flagged, customers, merchants, rules)
+    sequences = customer_sequences(transactions, rules.reach)
+    flagged = sequences.nearby(transactions, from_history, customer_context(customers))
+    return apply_rules(flagged, merchants, rules)
 
 
 def compare_rules(
@@ -219,7 +220,7 @@ def compare_rules(
 
     sequences = customer_sequences(transactions, max(old.reach, new.reach))
     return (
-        with_context(sequences.nearby(transactions, from_history), customers, merchants)
+        _with_merchant(sequences.nearby(transactions, from_history, customer_context(customers)), merchants)
         .groupBy(score("old"), score("new"))
         .agg(
             F.count("*").alias("transaction_count"),

@@ -99,22 +99,26 @@ class Sequences:
         )
         return cls(key, order, _fix_cuts(per_key))
 
-    def nearby(self, rows: DataFrame, columns: Callable[[WindowSpec], Aggregates]) -> DataFrame:
+    def nearby(
+        self, rows: DataFrame, columns: Callable[[WindowSpec], Aggregates], context: DataFrame | None = None
+    ) -> DataFrame:
         """Add window columns that look at most ``reach`` rows back or ahead.
 
         ``rows`` must include the rows that were planned for, though their other columns may differ.
+        ``context``, with one row per key, is left-joined without shuffling the rows again.
         """
         if self.cuts is None:
-            return rows.withColumns(columns(self._window()))
-        own = f"struct({_OWN_SLICE} AS _slice, true AS _own)"
-        copies = f"""
-            CASE _passed % {_MARKS_PER_CUT}
-                WHEN 1 THEN array({own}, struct({_OWN_SLICE} + 1 AS _slice, false AS _own))
-                WHEN 2 THEN array({own}, struct({_OWN_SLICE} - 1 AS _slice, false AS _own))
-                ELSE array({own})
-            END"""
-        sliced = self._sliced(rows, "left", f"inline({copies})")
-        return sliced.withColumns(columns(self._window("_slice"))).where("_own").drop("_slice", "_own")
+            sliced = rows.selectExpr("*", "true AS _own")
+        else:
+            own = f"struct({_OWN_SLICE} AS _slice, true AS _own)"
+            copies = f"""
+                CASE _passed % {_MARKS_PER_CUT}
+                    WHEN 1 THEN array({own}, struct({_OWN_SLICE} + 1 AS _slice, false AS _own))
+                    WHEN 2 THEN array({own}, struct({_OWN_SLICE} - 1 AS _slice, false AS _own))
+                    ELSE array({own})
+                END"""
+            sliced = self._sliced(rows, "left", f"inline({copies})")
+        return self._windowed(sliced, columns, context).where("_own").drop("_slice", "_own")
 
     def running(
         self,
@@ -122,8 +126,12 @@ class Sequences:
         sums: Aggregates | None = None,
         minima: Aggregates | None = None,
         maxima: Aggregates | None = None,
+        context: DataFrame | None = None,
     ) -> DataFrame:
-        """Add aggregates over each row and all earlier rows of its key. Nulls are skipped."""
+        """Add aggregates over each row and all earlier rows of its key. Nulls are skipped.
+
+        ``context`` is joined as in ``nearby``.
+        """
         folds = [
             (name, value, aggregate, combine)
             for values, aggregate, combine in (
@@ -139,7 +147,7 @@ class Sequences:
             return {name: aggregate(value).over(frame) for name, value, aggregate, _ in folds}
 
         if self.cuts is None:
-            return rows.withColumns(so_far(self._window()))
+            return self._windowed(rows, so_far, context)
 
         once = f"explode(array({_OWN_SLICE})) AS _slice"
         earlier = Window.partitionBy(*self.key).orderBy("_slice")
@@ -154,19 +162,30 @@ class Sequences:
                 *[aggregate(name).over(earlier).alias(f"_{name}") for name, _, aggregate, _ in folds],
             )
         )
-        names = [name for name, *_ in folds]
         return (
-            self._sliced(rows, "left", once)
-            .withColumns(so_far(self._window("_slice")))
+            self._windowed(self._sliced(rows, "left", once), so_far, context)
             .join(F.broadcast(carried), [*self.key, "_slice"], "left")
             .withColumns({name: merge(F.col(name), F.col(f"_{name}")) for name, *_, merge in folds})
-            .select(*[name for name in rows.columns if name not in names], *names)
+            .drop("_slice", *[f"_{name}" for name, *_ in folds])
         )
 
-    def _window(self, *slice_column: str) -> WindowSpec:
-        group = (*self.key, *slice_column)
+    def _windowed(
+        self, rows: DataFrame, columns: Callable[[WindowSpec], Aggregates], context: DataFrame | None
+    ) -> DataFrame:
+        """Run the windows per key or slice, and give each of those its own copy of the context."""
+        group = [*self.key, "_slice"] if self.cuts else list(self.key)
         # Spark sorts fastest on the first bytes of the first column, in which ids hardly differ.
-        return Window.partitionBy(F.xxhash64(*group), *group).orderBy(*self.order)
+        prefix = F.xxhash64(*group)
+        window = Window.partitionBy("_prefix", *group).orderBy(*self.order)
+        rows = rows.withColumn("_prefix", prefix).withColumns(columns(window))
+        if context is not None:
+            if self.cuts:
+                bounds = [f"zeroifnull({mark}) DIV {_MARKS_PER_CUT}" for mark in ("_first", "_end")]
+                context = context.join(F.broadcast(self.cuts.ranges), list(self.key), "left").selectExpr(
+                    *context.columns, f"explode(sequence({', '.join(bounds)})) AS _slice"
+                )
+            rows = rows.join(context.withColumn("_prefix", prefix), ["_prefix", *group], "left")
+        return rows.drop("_prefix")
 
     def _sliced(self, rows: DataFrame, how: str, generator: str) -> DataFrame:
         """Count the marks ``_passed`` by each row in a binary search, then apply ``generator``.
@@ -208,11 +227,13 @@ def trailing_sums(
     key: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, tuple[Column, timedelta]],
+    context: DataFrame | None = None,
 ) -> DataFrame:
     """Add sums over each row and the earlier rows of its key within a span of time.
 
     ``order`` starts with the timestamp. ``sums`` maps a new column to (value, span); a row that
-    is exactly one span old still counts. Values should be integers or decimals.
+    is exactly one span old still counts. Values should be integers or decimals. ``context`` is
+    joined as in ``Sequences.nearby``.
 
     A range frame would rescan the whole span for every row and count later rows of the same
     instant. Instead each row enters a running sum at its own time and leaves it one span later,
@@ -231,8 +252,8 @@ def trailing_sums(
     spans = sorted({span for _, span in sums.values()})
     events = rows.select("*", F.inline(F.array(*[event(span) for span in (None, *spans)])))
     sequences = Sequences.plan(events, key, ["_at", "_leaves", *order[1:]])
-    totals = sequences.running(events, sums={name: F.col(f"_{name}_by") for name in sums})
-    return totals.where(~F.col("_leaves")).select(*rows.columns, *sums)
+    totals = sequences.running(events, sums={name: F.col(f"_{name}_by") for name in sums}, context=context)
+    return totals.where(~F.col("_leaves")).drop("_at", "_leaves", *[f"_{name}_by" for name in sums])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:

@@ -14,9 +14,8 @@ from fraudlens.operators.scoring import CUSTOMER_KEY, EVENT_ORDER, customer_sequ
 from fraudlens.operators.sequences import Sequences, trailing_sums
 
 
-def _with_limit(transactions: DataFrame, customers: DataFrame, *extra: str) -> DataFrame:
-    limits = customers.select("customer_id", "transaction_limit", *extra)
-    return lookup(transactions, limits.dropna(subset="transaction_limit"), "customer_id", "inner")
+def _limits(customers: DataFrame, *extra: str) -> DataFrame:
+    return customers.select("customer_id", "transaction_limit", *extra).dropna(subset="transaction_limit")
 
 
 def _payments(transactions: DataFrame) -> DataFrame:
@@ -63,11 +62,10 @@ def split_payments(
     exact, limit = F.col("exact"), F.col("transaction_limit")
     payments = _payments(transactions).withColumn("exact", F.col("amount").try_cast("decimal(34,4)"))
     sums = {"window_count": (F.lit(1), span), "total": (exact, span)}
-    totals = trailing_sums(payments, CUSTOMER_KEY, EVENT_ORDER, sums)
     total = F.col("total").cast("double")
     before = (F.col("total").cast("decimal(36,4)") - exact).cast("double")
     return (
-        _with_limit(totals, customers)
+        trailing_sums(payments, CUSTOMER_KEY, EVENT_ORDER, sums, context=_limits(customers))
         .where((exact.cast("double") < limit) & (total >= limit) & (before < limit))
         .select(
             "record_id",
@@ -94,7 +92,7 @@ def limit_scenarios(
         for percent in percents
     ]
     per_customer = (
-        _with_limit(transactions, customers, "customer_segment")
+        lookup(transactions, _limits(customers, "customer_segment"), "customer_id", "inner")
         .groupBy("customer_segment", "customer_id")
         .agg(F.count("*").alias("rows"), F.array(*scenarios).alias("scenarios"))
     )

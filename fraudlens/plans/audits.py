@@ -11,6 +11,12 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.late_messages(Inputs(spark, data_dir).streamed)
 
 
+def lateness_allowance_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a shorter or longer lateness allowance would put at risk in the watchlist match."""
+    inputs = Inputs(spark, data_dir)
+    return feed_audits.allowance_scenarios(inputs.streamed, inputs.entries)
+
+
 def backdated_watchlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries that the streaming match may drop as late, with the transactions at stake."""
     inputs = Inputs(spark, data_dir)

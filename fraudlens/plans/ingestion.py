@@ -11,7 +11,7 @@ from fraudlens.jobs import ingest, publish
 from fraudlens.operators import conform, publishing, quality
 from fraudlens.operators.quality import Rule
 from fraudlens.plans.inputs import REPLAY_RUNS, Inputs, stream_to_silver
-from fraudlens.schemas import TRANSACTION
+from fraudlens.schemas import TRANSACTION, WATCHLIST_FIELDS
 from fraudlens.session import scratch_folder
 from fraudlens.sources.broker import Broker, TopicFolder
 from fraudlens.sources.landing import LandingFolder
@@ -143,3 +143,13 @@ def watchlist_incremental_publish(spark: SparkSession, data_dir: str) -> DataFra
     records = publishing.sheet_records(inputs.read("watchlist_sheet"))
     landing = LandingFolder(scratch_folder(spark, "landing").path)
     return publish.publish_new_entries(records, landing, archive=inputs.files)
+
+
+def watchlist_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver watchlist of a new installation: the whole sheet, taken through a landing folder."""
+    warehouse, landing = Warehouse.scratch(spark), LandingFolder(scratch_folder(spark, "landing").path)
+    sheet = Inputs(spark, data_dir).read("watchlist_sheet")
+    publish.publish_new_entries(publishing.sheet_records(sheet), landing)
+    finish(ingest.ingest_watchlist(warehouse, landing.read(spark)))
+    finish(ingest.refine_watchlist(warehouse))
+    return warehouse.read(tables.SILVER_WATCHLIST).select(*WATCHLIST_FIELDS)

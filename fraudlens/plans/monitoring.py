@@ -68,17 +68,26 @@ def fraud_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.CARD_ALERTS)
 
 
-def card_alerts_under_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card alerts that survive when both feeds come in their true order of arrival.
-
-    What lateness cost is in the warehouse's ``ops_stream_state`` table.
-    """
+def _matched_in_arrival_order(spark: SparkSession, data_dir: str) -> Warehouse:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     for messages, files in _with_customers(inputs, warehouse, lambda: inputs.replay_by_arrival(REPLAY_RUNS)):
         stream_to_silver(warehouse, messages, files)
         finish(match := alerting.raise_card_alerts(warehouse))
         record_state(warehouse, match)
-    return warehouse.read(tables.CARD_ALERTS).select(
+    return warehouse
+
+
+def card_match_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the streaming card match held and dropped as late, micro-batch by micro-batch."""
+    return _matched_in_arrival_order(spark, data_dir).read(tables.STREAM_STATE)
+
+
+def card_alerts_under_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card alerts that survive when both feeds come in their true order of arrival.
+
+    What lateness cost is in the warehouse's ``ops_stream_state`` table.
+    """
+    return _matched_in_arrival_order(spark, data_dir).read(tables.CARD_ALERTS).select(
         "transaction_id",
         "customer_id",
         "card_number",

@@ -41,8 +41,8 @@ class RecentHistory:
     def _remembered(self) -> Columns:
         return pick(LOGGED_TRANSACTION, *self.order, "transaction_timestamp", "city")
 
-    def judge(self, transactions: DataFrame, state: DataFrame) -> DataFrame:
-        """The new and the remembered rows together, with the window columns added."""
+    def judge(self, transactions: DataFrame, state: DataFrame, context: DataFrame | None) -> DataFrame:
+        """The new and the remembered rows, with the window columns and each customer's ``context``."""
         earlier = state.select(*CUSTOMER_KEY, F.inline("recent")).withColumn("is_new", F.lit(False))
         rows = transactions.withColumn("is_new", F.lit(True)).unionByName(earlier, True)
 
@@ -50,7 +50,8 @@ class RecentHistory:
             is_recent = F.lead("is_new", self.depth).over(window).isNull()
             return {**self.columns(window), "is_recent": is_recent}
 
-        return Sequences.plan(transactions, CUSTOMER_KEY, self.order, self.depth).nearby(rows, windowed)
+        sequences = Sequences.plan(transactions, CUSTOMER_KEY, self.order, self.depth)
+        return sequences.nearby(rows, windowed, context)
 
     def next_state(self, judged: DataFrame) -> DataFrame:
         """What to remember after ``judge``: no more than ``depth`` rows per customer."""

@@ -99,4 +99,7 @@ def write_odd_tables(folder: Path, empty: bool = False) -> None:
         ],
     }
     for table, layout in LAYOUTS.items():
-        pq.write_table(arrow(layout, [] if empty else contents[table]), folder / f"{table}.parquet")
+        (parts := folder / f"{table}.parquet").mkdir()
+        for part in range(2):
+            rows = [] if empty else contents[table][part::2]
+            pq.write_table(arrow(layout, rows), parts / f"part-{part}.parquet")

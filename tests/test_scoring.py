@@ -8,6 +8,7 @@ import pytest
 from fraudlens import schemas
 from fraudlens.operators import conform
 from fraudlens.operators.scoring import EVENT_ORDER, WEIGHTS, Pace, ScoringRules, score_transactions
+from fraudlens.session import session_settings
 from tests.samples import crowded_log, customer, frame, record, values
 
 CUSTOMERS = [customer(f"C{n}", trusted_device_id=f"D{n}" if n % 7 < 6 else None) for n in range(30)]
@@ -56,6 +57,19 @@ def test_scores_equal_the_sequential_model(spark, tiny_slices):
     assert values(score(spark, log), "record_id", "fraud_score", "fraud_reason", "fraud_reasons") == expected
 
 
+def test_transactions_are_shuffled_once_even_if_customers_cannot_be_broadcast(spark, tiny_slices):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = score_transactions(
+            conform.valid_records(frame(spark, schemas.LOGGED_TRANSACTION, crowded_log(300, seed=5))),
+            frame(spark, schemas.CUSTOMER_CHANGE, CUSTOMERS),
+            frame(spark, schemas.MERCHANT, MERCHANTS).hint("broadcast"),
+        )
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    # One shuffle and sort of the transactions, and one of the customers.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (2, 2)
+    assert "Python" not in plan
+
+
 def test_of_six_simultaneous_transactions_only_the_last_is_too_fast(spark):
     scored = score(spark, [record() for _ in range(6)])
     assert [points for _, points in values(scored, "record_id", "fraud_score")] == [0, 0, 0, 0, 0, 45]
