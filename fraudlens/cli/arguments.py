@@ -4,11 +4,11 @@ import inspect
 import json
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
-from fraudlens.cli.commands import DETECTORS, Commands
+from fraudlens.cli.commands import DETECTORS, LEARNED_DETECTOR, Commands
 from fraudlens.jobs.maintenance import RETENTION
 from fraudlens.operators.feed_audits import LATENESS
 from fraudlens.operators.scoring import STANDARD_RULES, ScoringRules
@@ -25,6 +25,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def rules_file(path: str) -> ScoringRules:
     return ScoringRules.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
 
@@ -70,6 +75,10 @@ def _job(parser: ArgumentParser) -> None:
     parser.add_argument("--lateness", type=seconds, default=LATENESS, help="that join's allowance in seconds")
 
 
+def _export(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of exported tables")
+
+
 def _duration(parser: ArgumentParser) -> None:
     parser.add_argument("--duration", type=seconds, help="stop after so many seconds; by default never")
 
@@ -102,9 +111,11 @@ def build_parser() -> ArgumentParser:
 
     detect = add(Commands.detect, _warehouse, _log)
     detect.add_argument("--merchants", required=True, help="the merchants as Parquet")
-    detect.add_argument("--only", nargs="+", choices=DETECTORS, default=DETECTORS)
+    detect.add_argument("--only", nargs="+", choices=[*DETECTORS, LEARNED_DETECTOR], default=DETECTORS)
     detect.add_argument("--rules", type=rules_file, default=STANDARD_RULES, help="JSON file of rule settings")
 
+    train = add(Commands.train, _warehouse, _export)
+    train.add_argument("--until", type=instant, required=True, help="later transactions are held out")
     retry = add(Commands.retry, _warehouse, _sender)
     retry.add_argument("--attempts", type=int, default=3, help="attempts per letter, the first included")
     add(Commands.reports, _warehouse, _as_of)
@@ -113,6 +124,7 @@ def build_parser() -> ArgumentParser:
     retention = add(Commands.retention, _job)
     retention.add_argument("--days", type=float, default=RETENTION.days, help="how many days to keep")
     add(Commands.retired, _warehouse)
+    add(Commands.totals, _warehouse)
     show = add(Commands.show, _warehouse, _rows)
     show.add_argument("table", choices=tables.BY_NAME, metavar="TABLE", help=", ".join(tables.BY_NAME))
 
@@ -121,8 +133,7 @@ def build_parser() -> ArgumentParser:
     publish_watchlist.add_argument("--sheet", required=True, help="CSV file or folder")
 
     add(Commands.plans)
-    run = add(Commands.run, _rows)
+    run = add(Commands.run, _export, _rows)
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
-    run.add_argument("--data", required=True, help="folder of exported tables")
     run.add_argument("--output", help="new folder for the whole result as Parquet")
     return parser

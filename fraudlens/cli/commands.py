@@ -9,10 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens import schemas
-from fraudlens.jobs import alerting, detection, dimensions, ingest, notify, publish, reporting
-from fraudlens.jobs.monitoring import MonitoringJob
+from fraudlens.jobs import alerting, detection, dimensions, ingest, notify, publish, reporting, training
+from fraudlens.jobs.monitoring import MonitoringJob, stored_totals
 from fraudlens.operators.notifications import Sender, dry_run_sender
 from fraudlens.plans.catalog import all_plans
+from fraudlens.plans.inputs import Inputs
 from fraudlens.session import build_session
 from fraudlens.sources.broker import Broker, TopicFolder
 from fraudlens.sources.files import stream_parquet
@@ -24,6 +25,8 @@ from fraudlens.streaming.matching import Matching
 from fraudlens.streaming.runs import LIVE, finish, run_for
 
 DETECTORS = ("scores", "arrival-flags", "new-devices", "bursts", "card-testing", "cooldown")
+# Runs only on request, because it needs the weights that the train command stores.
+LEARNED_DETECTOR = "model-scores"
 
 
 def _login(service: str) -> tuple[str, str]:
@@ -84,9 +87,16 @@ class Commands:
             "bursts": lambda: detection.report_bursts(warehouse, log),
             "card-testing": lambda: detection.report_card_testing(warehouse, log),
             "cooldown": lambda: detection.cool_down_alerts(warehouse, log, entries),
+            LEARNED_DETECTOR: lambda: detection.score_stream_with_model(warehouse, log, customers, merchants),
         }
         finish(*[starters[name]() for name in options.only])
 
+    def train(self) -> None:
+        """Fit the classifier, rule weights, peer groups and anomaly model to an export, and store them."""
+        labelled = Inputs(self._spark, self._options.data).labelled()
+        training.train_models(self._warehouse, labelled, self._options.until)
+        self._warehouse.read(tables.CLASSIFIER_QUALITY).show()
+
     def retry(self) -> None:
         """Try each failed letter once more, and park those that have had their last attempt."""
         finish(notify.retry_letters(self._warehouse, self._sender(), self._options.attempts))
@@ -112,6 +122,10 @@ class Commands:
         for folder in self._warehouse.retired_folders():
             print(folder)
 
+    def totals(self) -> None:
+        """Print how many rows each layer holds, to reconcile them after a load."""
+        stored_totals(self._warehouse).show(truncate=False)
+
     def show(self) -> None:
         """Print the first rows of a table."""
         self._warehouse.read(tables.BY_NAME[self._options.table]).show(self._options.rows)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.functions.times import utc_day
-from fraudlens.jobs.ingest import TRANSACTIONS
-from fraudlens.operators import alerts, conform, quality
+from fraudlens.operators import alerts, conform
+from fraudlens.operators.joins import narrowed_to
 from fraudlens.schemas import MESSAGE, TRANSACTION, pick
 from fraudlens.session import cached
 from fraudlens.storage import tables
@@ -68,7 +68,7 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
     """Raise the alerts of ``raise_card_alerts`` with the silver tables in the place of join state.
 
     New transactions meet all entries, and new entries meet the earlier transactions. Nothing is
-    held and no row is ever too late; the price is one scan of silver in each run that brings new
+    held and no row is ever too late; the price is a search of silver in each run that brings new
     entries. A warehouse keeps to one of the two ways.
     """
     _refuse_other_matching(warehouse, tables.CARD_ALERTS.name)
@@ -78,7 +78,7 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
         return dict(batches.groupBy("source").agg(F.max("source_batch")).collect())
 
     def match(news: DataFrame, batch_id: int) -> None:
-        before = newest(warehouse.read(_MATCHED_BATCHES, F.col(BATCH_ID) < batch_id))
+        before = newest(warehouse.read(_MATCHED_BATCHES, F.col(BATCH_ID) == batch_id - 1))
         now = before | {name: n for name, n in newest(news).items() if n > before.get(name, -1)}
 
         def upto(table: Log, progress: dict[str, int]) -> Column:
@@ -90,10 +90,12 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
         matches = alerts.match_cards(fresh(transactions), warehouse.read(entries, upto(entries, now)))
         if now.get(entries.name) != before.get(entries.name):
             earlier = warehouse.read(transactions, upto(transactions, before))
+            earlier = narrowed_to(earlier, alerts.entries_to_match(fresh(entries)), "card_number")
             matches = matches.union(alerts.match_cards(earlier, fresh(entries)))
         raised = alerts.describe_card_matches(matches, warehouse.read(tables.SILVER_CUSTOMERS))
         progress = warehouse.rows_for(_MATCHED_BATCHES, list(now.items()))
         warehouse.append_all({tables.CARD_ALERTS: raised, _MATCHED_BATCHES: progress}, batch_id)
+        warehouse.forget_batches(_MATCHED_BATCHES, before=batch_id - 1)
 
     news = [
         warehouse.read_new(table, BATCH_ID).selectExpr(f"'{table.name}' source", f"{BATCH_ID} source_batch")
@@ -144,14 +146,12 @@ def raise_live_alerts(
     """Keep raising high-value alerts straight from the topic until the stream is stopped.
 
     Parsing, validating and judging happen in one micro-batch with a single write, without the
-    stops at bronze and silver. Rule failures appear in the stream's progress reports.
+    stops at bronze and silver. A small micro-batch reads only its own customers.
     """
-    parsed = conform.parse_transactions(conform.capture_messages(messages))
-    observed = quality.observe_rules(parsed, TRANSACTIONS, quality.TRANSACTION_RULES)
-    return append_stream(
-        warehouse,
-        tables.LIVE_HIGH_VALUE_ALERTS,
-        quality.keep_valid(observed, quality.TRANSACTION_RULES).select(*TRANSACTION),
-        lambda batch: alerts.high_value_alerts(batch, warehouse.read(tables.SILVER_CUSTOMERS)),
-        trigger,
-    )
+
+    def judge(batch: DataFrame) -> DataFrame:
+        customers = narrowed_to(warehouse.read(tables.SILVER_CUSTOMERS), batch, "customer_id")
+        return alerts.judge_limits(batch, customers)
+
+    transactions = conform.valid_transactions(messages).select(*TRANSACTION)
+    return append_stream(warehouse, tables.LIVE_HIGH_VALUE_ALERTS, transactions, judge, trigger)

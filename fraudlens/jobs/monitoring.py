@@ -75,32 +75,6 @@ class MonitoringJob:
         self._catch_up()
         maintenance.apply_retention(self.warehouse, keep, now)
 
-    def totals(self) -> DataFrame:
-        """The rows, and where there is one the total amount, of every stored output."""
-        read, kind = self.warehouse.read, F.col("alert_kind")
-        outputs = {
-            "bronze_transactions": (read(tables.BRONZE_TRANSACTIONS), None),
-            "bronze_watchlist": (read(tables.BRONZE_WATCHLIST), None),
-            "silver_transactions": (read(tables.SILVER_TRANSACTIONS), "amount"),
-            "silver_watchlist": (read(tables.SILVER_WATCHLIST), None),
-            "high_value_alerts": (read(tables.HIGH_VALUE_ALERTS), "amount"),
-            "fraud_card_alerts": (read(tables.CARD_ALERTS), "amount"),
-            "high_value_notifications": (read(tables.OUTBOX, kind == HIGH_VALUE), None),
-            "fraud_card_notifications": (read(tables.OUTBOX, kind == FRAUD_CARD), None),
-            "customer_risk_profile": (read(tables.RISK_PROFILE), "total_transaction_amount"),
-            "daily_transaction_summary": (read(tables.DAILY_SUMMARY), "total_volume"),
-            "fraud_trends_by_category": (read(tables.CATEGORY_TRENDS), "total_fraud_amount"),
-        }
-        measured = [
-            rows.agg(
-                F.lit(dataset).alias("dataset"),
-                F.count("*").alias("row_count"),
-                (F.sum(amount) if amount else F.lit(None).cast("double")).alias("amount_total"),
-            )
-            for dataset, (rows, amount) in outputs.items()
-        ]
-        return reduce(DataFrame.union, measured)
-
     def _alert(self) -> None:
         warehouse = self.warehouse
         finish(
@@ -128,3 +102,30 @@ class MonitoringJob:
     def _catch_up(self) -> None:
         self._alert()
         self._notify()
+
+
+def stored_totals(warehouse: Warehouse) -> DataFrame:
+    """The rows, and where there is one the total amount, of each of the job's outputs."""
+    read, kind = warehouse.read, F.col("alert_kind")
+    outputs = {
+        "bronze_transactions": (read(tables.BRONZE_TRANSACTIONS), None),
+        "bronze_watchlist": (read(tables.BRONZE_WATCHLIST), None),
+        "silver_transactions": (read(tables.SILVER_TRANSACTIONS), "amount"),
+        "silver_watchlist": (read(tables.SILVER_WATCHLIST), None),
+        "high_value_alerts": (read(tables.HIGH_VALUE_ALERTS), "amount"),
+        "fraud_card_alerts": (read(tables.CARD_ALERTS), "amount"),
+        "high_value_notifications": (read(tables.OUTBOX, kind == HIGH_VALUE), None),
+        "fraud_card_notifications": (read(tables.OUTBOX, kind == FRAUD_CARD), None),
+        "customer_risk_profile": (read(tables.RISK_PROFILE), "total_transaction_amount"),
+        "daily_transaction_summary": (read(tables.DAILY_SUMMARY), "total_volume"),
+        "fraud_trends_by_category": (read(tables.CATEGORY_TRENDS), "total_fraud_amount"),
+    }
+    measured = [
+        rows.agg(
+            F.lit(dataset).alias("dataset"),
+            F.count("*").alias("row_count"),
+            (F.sum(amount) if amount else F.lit(None).cast("double")).alias("amount_total"),
+        )
+        for dataset, (rows, amount) in outputs.items()
+    ]
+    return reduce(DataFrame.union, measured)

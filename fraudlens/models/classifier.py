@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,7 @@ from fraudlens.operators.scoring import RULE_NAMES, STANDARD_RULES
 _RANK_STEPS = 10_000
 
 
+@cache
 def _features() -> Mapping[str, Column]:
     """Inputs from the scorer's output. They use only the row itself and what came before it."""
     amount, gap = F.greatest("amount", F.lit(0.0)), F.col("seconds_since_previous")

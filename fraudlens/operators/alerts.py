@@ -50,16 +50,22 @@ def percent_of_limit(value: Column) -> Column:
 
 def _customer_context(customers: DataFrame) -> DataFrame:
     prefixed = ("first_name", "last_name", "email", "city", "country", "card_number", "risk_score")
-    return customers.select(
+    return customers.selectExpr(
         "customer_id",
-        *[F.col(name).alias(f"customer_{name}") for name in prefixed],
+        *[f"{name} AS customer_{name}" for name in prefixed],
         "transaction_limit",
         "annual_income",
     )
 
 
-def _customer_name() -> Column:
-    return full_name("customer_first_name", "customer_last_name").alias("customer_full_name")
+def _alert_details(compared: Column) -> dict[str, Column]:
+    """What both kinds of alert compute. They differ in what is ``compared`` with the limit."""
+    return {
+        "customer_full_name": full_name("customer_first_name", "customer_last_name"),
+        "amount_over_limit": amount_over_limit(),
+        "percent_over_limit": percent_of_limit(compared),
+        "alert_timestamp": F.current_timestamp(),
+    }
 
 
 def high_value_alerts(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -73,25 +79,33 @@ def high_value_alerts(transactions: DataFrame, customers: DataFrame) -> DataFram
     """
     lowest = customers.groupBy("customer_id").agg(F.min("transaction_limit").alias("transaction_limit"))
     alerting = lookup(transactions, lowest, "customer_id", "inner").where(reaches_limit())
-    paired = lookup(alerting.drop("transaction_limit"), _customer_context(customers), "customer_id", "inner")
-    return paired.where(reaches_limit()).select(
-        alert_id("transaction_id", "transaction_timestamp").alias("alert_id"),
+    return judge_limits(alerting.drop("transaction_limit"), customers)
+
+
+def judge_limits(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """``high_value_alerts`` in a single join, which is quicker where transactions are few."""
+    details = _alert_details(F.col("amount"))
+    details["alert_id"] = alert_id("transaction_id", "transaction_timestamp")
+    paired = lookup(transactions, _customer_context(customers), "customer_id", "inner").where(reaches_limit())
+    return paired.withColumns(details).selectExpr(
+        "alert_id",
         "transaction_id",
         "customer_id",
-        F.col("card_number").alias("transaction_card_number"),
+        "card_number AS transaction_card_number",
         "amount",
         "currency",
         "transaction_timestamp",
         "transaction_type",
-        F.col("status").alias("transaction_status"),
+        "status AS transaction_status",
         "merchant_id",
         "merchant_name",
         "merchant_category",
-        *[F.col(name).alias(alias) for name, alias in _PLACE.items()],
+        "city AS transaction_city",
+        "country AS transaction_country",
         "is_international",
         "payment_channel",
         "device_id",
-        _customer_name(),
+        "customer_full_name",
         "customer_first_name",
         "customer_last_name",
         "customer_email",
@@ -101,23 +115,21 @@ def high_value_alerts(transactions: DataFrame, customers: DataFrame) -> DataFram
         "customer_risk_score",
         "transaction_limit",
         "annual_income",
-        amount_over_limit().alias("amount_over_limit"),
-        percent_of_limit(F.col("amount")).alias("percent_over_limit"),
-        F.current_timestamp().alias("alert_timestamp"),
+        "amount_over_limit",
+        "percent_over_limit",
+        "alert_timestamp",
     )
 
 
 def transactions_to_match(transactions: DataFrame, *extra: str) -> DataFrame:
     """The transaction side of the card match."""
-    return transactions.withColumnsRenamed(_PLACE).select(*_MATCHED_TRANSACTION, *extra)
+    return transactions.withColumnsRenamed(_PLACE).selectExpr(*_MATCHED_TRANSACTION, *extra)
 
 
 def entries_to_match(entries: DataFrame) -> DataFrame:
     """The watchlist side of the card match, keyed by ``card_number``."""
-    return entries.select(
-        F.col("entity_id").alias("card_number"),
-        *[F.col(name).alias(alias) for name, alias in _MATCHED_ENTRY.items()],
-    )
+    renamed = [f"{name} AS {alias}" for name, alias in _MATCHED_ENTRY.items()]
+    return entries.selectExpr("entity_id AS card_number", *renamed)
 
 
 def describe_card_matches(matches: DataFrame, customers: DataFrame) -> DataFrame:
@@ -126,18 +138,19 @@ def describe_card_matches(matches: DataFrame, customers: DataFrame) -> DataFrame
     ``percent_over_limit`` is the excess as a share of the limit, so 150 on a limit of 100 reads
     50. Both over-limit figures are negative for a transaction below the limit.
     """
-    return lookup(matches, _customer_context(customers), "customer_id", "left").select(
+    enriched = lookup(matches, _customer_context(customers), "customer_id", "left")
+    return enriched.withColumns(_alert_details(amount_over_limit())).selectExpr(
         *_MATCHED_TRANSACTION,
-        _customer_name(),
+        "customer_full_name",
         "customer_email",
         "customer_city",
         "customer_country",
         "transaction_limit",
         "customer_risk_score",
         *_MATCHED_ENTRY.values(),
-        amount_over_limit().alias("amount_over_limit"),
-        percent_of_limit(amount_over_limit()).alias("percent_over_limit"),
-        F.current_timestamp().alias("alert_timestamp"),
+        "amount_over_limit",
+        "percent_over_limit",
+        "alert_timestamp",
     )
 
 

@@ -1,11 +1,11 @@
 """Joins that hold up when a few keys carry much of the data."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_KEYS_IN_FILTER = 500
 _WIDEST_LEVEL = 62
 
 
@@ -14,16 +14,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str)
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and nothing
     afterwards relies on the join's partitioning. A ``table`` that was just aggregated by the key
-    fails the first condition, and a later aggregate by the key fails the second. So ``table`` is
-    rebalanced, and the key is returned as a new expression. Whether ``table`` is small enough to
-    broadcast is left to Spark's own size check.
+    fails the first condition, and a later aggregate by the key fails the second. So the key is
+    restated on the way in and on the way out, by expressions that Spark does not see through.
+    Whether ``table`` is small enough to broadcast is left to Spark's own size check.
     """
     names = [on] if isinstance(on, str) else list(on)
     twins = {name: f"_{name}_found" for name in names}
-    same_key = reduce(Column.__and__, [F.col(name) == F.col(twin) for name, twin in twins.items()])
+    added = [name for name in table.columns if name not in twins]
+    restated = table.selectExpr(*[f"greatest({key}, {key}) AS {twin}" for key, twin in twins.items()], *added)
+    same_key = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
     return (
-        rows.join(table.withColumnsRenamed(twins).hint("rebalance"), same_key, how)
-        .withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
+        rows.join(restated, same_key, how)
+        .withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
         .drop(*twins.values())
     )
 
@@ -34,6 +36,20 @@ def flag_members(rows: DataFrame, members: DataFrame, on: str, flag: str) -> Dat
     return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """At least the rows of ``table`` whose text ``on`` occurs in ``keys``, to go before their join.
+
+    A few hundred keys at most are fetched and made a filter, by which Parquet skips most of a
+    table that is clustered by ``on``. With more keys the whole table is returned.
+    """
+    found = keys.select(on).head(_MOST_KEYS_IN_FILTER + 1)
+    if len(found) > _MOST_KEYS_IN_FILTER:
+        return table
+    # One SQL text is far quicker to build than a column per key, and hex needs no escaping.
+    literals = {f"string(X'{key.encode().hex()}')" for (key,) in found if key is not None}
+    return table.where(f"{on} IN ({', '.join(literals) or 'null'})")
+
+
 def join_periods(
     rows: DataFrame, periods: DataFrame, on: str, at: Column, start: Column, end: Column
 ) -> DataFrame:

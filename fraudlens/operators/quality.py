@@ -85,12 +85,6 @@ def tally_rules(rows: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFra
     )
 
 
-def observe_rules(rows: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame:
-    """Publish each rule's failures in a stream's progress reports, without a second pass."""
-    failures = [F.count_if(rule.failed).alias(rule.name) for rule in rules]
-    return rows.observe(dataset, F.count("*").alias("rows"), *failures)
-
-
 def reconcile_layers(rows: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame:
     """One row that says how many raw rows reach silver and how many are dropped."""
     kept = F.count_if(is_valid(rules))

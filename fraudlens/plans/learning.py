@@ -3,15 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fraudlens.jobs import training
 from fraudlens.models.anomaly import AnomalyModel
-from fraudlens.models.classifier import FraudClassifier, compare_scorers, with_features
-from fraudlens.models.peer_groups import PeerGroups, payment_habits
 from fraudlens.models.rule_weights import RuleWeights
-from fraudlens.operators.scoring import STANDARD_RULES
 from fraudlens.plans.inputs import MID_PERIOD, Inputs
-from fraudlens.session import materialize, scratch_folder
 from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
 
@@ -28,28 +24,13 @@ def fraud_classifier(spark: SparkSession, data_dir: str, cut: datetime = MID_PER
 
     How it compares with the rule score is in the warehouse's ``model_classifier_quality`` table.
     """
-    warehouse = Warehouse.scratch(spark)
-    kept = ("record_id", "customer_id", "transaction_timestamp", "fraud_score", "is_fraud")
-    rows = materialize(with_features(Inputs(spark, data_dir).labelled(), *kept))
-    earlier, path = F.col("transaction_timestamp") < cut, warehouse.root / "models/classifier"
-    FraudClassifier.fit(rows.where(earlier)).save(path)
-    later = FraudClassifier.load(path).predict(rows.where(~earlier))
-    scorers = {
-        "classifier": F.col("fraud_probability"),
-        "rule_score": F.col("fraud_score") / STANDARD_RULES.top_score,
-    }
-    warehouse.replace(tables.CLASSIFIER_QUALITY, compare_scorers(later, scorers))
+    later = training.train_classifier(Warehouse.scratch(spark), Inputs(spark, data_dir).labelled(), cut)
     return later.select("record_id", "customer_id", "fraud_probability")
 
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying customer's habits, and which of six peer groups they fall into."""
-    habits = materialize(payment_habits(Inputs(spark, data_dir).logged))
-    if habits.isEmpty():
-        return habits.withColumn("cluster_id", F.lit(0))
-    groups = PeerGroups.fit(habits)
-    groups.save(scratch_folder(spark, "peer-groups").path)
-    return groups.assign(habits)
+    return training.group_customers(Warehouse.scratch(spark), Inputs(spark, data_dir).logged)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

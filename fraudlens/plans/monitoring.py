@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.jobs import alerting, ingest, notify
-from fraudlens.jobs.monitoring import MonitoringJob
+from fraudlens.jobs.monitoring import MonitoringJob, stored_totals
 from fraudlens.operators import alerts, notifications
 from fraudlens.operators.notifications import FRAUD_CARD, HIGH_VALUE, Sender, dry_run_sender
 from fraudlens.plans.inputs import CUSTOMER_RELEASE, REPLAY_RUNS, REPORT_DATE, Feeds, Inputs, stream_to_silver
@@ -48,7 +48,7 @@ def card_monitoring_job(
     job = MonitoringJob(warehouse, sender, matching=None, as_of=as_of)
     for messages, files in _with_customers(inputs, warehouse, lambda: inputs.replay_by_arrival(2)):
         job.run(messages, files)
-    return job.totals()
+    return stored_totals(warehouse)
 
 
 def high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,12 @@ load counts from the moment its list exists, so a failure leaves the table as it
 """
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fraudlens.storage.folders import Folder
+from fraudlens.storage.folders import Folder, hidden_name
 from fraudlens.storage.kinds import BATCH_ID, Table
 
 _LOADS = "_loads"
@@ -50,8 +49,12 @@ class TableFiles:
     def has_batch(self, batch_id: int, writer: str | None = None) -> bool:
         return self.folder.exists(self._batch_path(batch_id, writer))
 
+    def batch_partitions(self, batch_id: int, writer: str | None = None) -> Sequence[Partition]:
+        """The partitions of a batch that has been written."""
+        return self._split(self._batch_path(batch_id, writer))
+
     def write_batch(self, rows: DataFrame, batch_id: int, writer: str | None = None) -> None:
-        table, target, pending = self.table, self._batch_path(batch_id, writer), self._hidden_name()
+        table, target, pending = self.table, self._batch_path(batch_id, writer), hidden_name()
         arranged = table.arrange(rows).selectExpr(
             *[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.file_columns.items()],
             *table.split_columns,
@@ -67,7 +70,7 @@ class TableFiles:
         if rows is not None:
             self.write_batch(rows, batch_id)
         listed = [partition.path for partition in (*retired, *filter(retires, current))]
-        self.folder.write_text(pending := self._hidden_name(), "\n".join(listed))
+        self.folder.write_text(pending := hidden_name(), "\n".join(listed))
         self.folder.rename(pending, f"{_LOADS}/{batch_id}")
 
     def partitions(self) -> tuple[Sequence[Partition], Sequence[Partition]]:
@@ -94,7 +97,3 @@ class TableFiles:
         if shared_by and not re.fullmatch(r"[\w-]+", writer or "", re.ASCII):
             raise ValueError(f"{self.table.name} needs a plain name for {shared_by[0]}, not {writer!r}")
         return "".join(f"{column}={writer}/" for column in shared_by) + f"{BATCH_ID}={batch_id}"
-
-    @staticmethod
-    def _hidden_name() -> str:
-        return f"_pending-{uuid.uuid4().hex}"

@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def hidden_name() -> str:
+    """A new name that Spark's readers pass over, for something that is not complete yet."""
+    return f"_pending-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder and the few things that Spark's readers and writers cannot do in it.
 

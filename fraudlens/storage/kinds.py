@@ -66,7 +66,7 @@ class Log(Table):
     ``batch_id`` is that of the micro-batch. Rows that maintenance writes get a negative one:
     snapshots see them, and streams, for which they are not news, do not. Where several streams
     append, the column ``written_by`` tells their batches apart. With ``dated_by`` the table is
-    also partitioned by the UTC day of that column.
+    also partitioned by the UTC day of that column, and ``cluster_by`` orders each of its files.
     """
 
     written_by: str | None = None
@@ -82,9 +82,9 @@ class Log(Table):
         return {DATA_DATE: "date"} if self.dated_by else {}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        if self.dated_by is None:
-            return rows
-        return rows.withColumn(DATA_DATE, utc_day(self.dated_by)).hint("rebalance", DATA_DATE)
+        if self.dated_by:
+            rows = rows.withColumn(DATA_DATE, utc_day(self.dated_by)).hint("rebalance", DATA_DATE)
+        return rows.sortWithinPartitions(*self.split_columns, self.cluster_by) if self.cluster_by else rows
 
 
 @dataclass(frozen=True, eq=False)

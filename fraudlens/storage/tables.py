@@ -61,6 +61,7 @@ SILVER_TRANSACTIONS = Log(
     "silver_transactions",
     "Valid transactions, with the position of the message that each came from",
     {"kafka_key": "string", **TRANSACTION, "ingestion_timestamp": "timestamp", **_POSITION},
+    cluster_by="card_number",
     dated_by="transaction_timestamp",
 )
 REJECTED_MESSAGES = Log(
@@ -77,6 +78,7 @@ SILVER_CUSTOMERS = Log(
     "silver_customers",
     "The published customer dimension: every valid version of every customer",
     {**_CUSTOMER, "silver_load_timestamp": "timestamp"},
+    cluster_by="customer_id",
 )
 CURRENT_CUSTOMERS = KeyedTable(
     "silver_customers_current",

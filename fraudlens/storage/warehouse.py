@@ -1,4 +1,4 @@
-"""Named Parquet tables and stream checkpoints under one root folder."""
+"""Named Parquet tables, stream checkpoints and models under one root folder."""
 
 import re
 import threading
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from fraudlens.schemas import ddl
 from fraudlens.session import cached, scratch_folder, together, unset_settings
 from fraudlens.storage.batches import Partition, TableFiles, last_load
-from fraudlens.storage.folders import Folder
+from fraudlens.storage.folders import Folder, hidden_name
 from fraudlens.storage.kinds import BATCH_ID, BUCKET, DATA_DATE, KeyedTable, Log, Table
 
 # How Spark spells a null in the name of a partition's folder.
@@ -84,18 +84,21 @@ class Warehouse:
         """Whether a stream of that name has ever been started here."""
         return self.root.exists(f"checkpoints/{stream_name}")
 
+    def add_model(self, name: str, save: Callable[[str], None]) -> None:
+        """Let ``save`` write a model to a new folder, which then becomes its newest version."""
+        pending = f"models/{name}/{hidden_name()}"
+        save(self.root / pending)
+        self.root.rename(pending, f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+    def newest_model(self, name: str) -> str:
+        """The folder of the version that was added last."""
+        if versions := self.root.find(f"models/{name}/[0-9]*"):
+            return self.root / max(versions)
+        raise LookupError(f"no {name} model has been stored in this warehouse")
+
     def name_of(self, table: Table) -> str:
         """The name by which SQL reads the table, after bringing the catalog up to date with its files."""
-        name = f"`{self.database}`.`{table.name}`"
-        with self._catalog_lock:
-            known = self._in_catalog[name] if name in self._in_catalog else self._register(name, table)
-            current = set(self.partitions(table))
-            if gone := known - current:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_clause, gone))}")
-            if new := current - known:
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_clause, new))}")
-            self._in_catalog[name] = current
-        return name
+        return self._update_catalog(table, lambda _: set(self.partitions(table)))
 
     def partitions(self, table: Table) -> Sequence[Partition]:
         """The partitions that make up the table now."""
@@ -140,9 +143,10 @@ class Warehouse:
 
         ``writer`` is the value for the ``written_by`` column of a table that has one.
         """
-        if not self.has_batch(table, batch_id, writer):
-            self._files_of(table).write_batch(rows, batch_id, writer)
-        self.name_of(table)
+        files = self._files_of(table)
+        if not files.has_batch(batch_id, writer):
+            files.write_batch(rows, batch_id, writer)
+        self._update_catalog(table, lambda known: known.union(files.batch_partitions(batch_id, writer)))
 
     def append_all(self, outputs: Mapping[Log, DataFrame], batch_id: int, writer: str | None = None) -> None:
         """Store one micro-batch in several tables at once."""
@@ -200,6 +204,19 @@ class Warehouse:
             self._files.setdefault(table.name, TableFiles(table, folder))
         return self._files[table.name]
 
+    def _update_catalog(self, table: Table, update: Callable[[set[Partition]], set[Partition]]) -> str:
+        """Give the catalog ``update(the partitions it has)``, and return the table's name in it."""
+        name = f"`{self.database}`.`{table.name}`"
+        with self._catalog_lock:
+            known = self._in_catalog[name] if name in self._in_catalog else self._register(name, table)
+            wanted = update(known)
+            if gone := known - wanted:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_clause, gone))}")
+            if new := wanted - known:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_clause, new))}")
+            self._in_catalog[name] = wanted
+        return name
+
     def _register(self, name: str, table: Table) -> set[Partition]:
         """Create the table if the catalog lacks it, and return the partitions that the catalog has."""
         if self.spark.catalog.tableExists(name):

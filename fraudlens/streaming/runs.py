@@ -34,6 +34,8 @@ def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
         f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # An isolated stream compiles all its code and starts its Python workers anew on every run.
         "spark.sql.artifact.isolation.enabled": "false",
+        # Parquet keeps no statistics for the default type, so filters on time could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     if is_local(warehouse.spark):
         defaults["spark.sql.shuffle.partitions"] = str(warehouse.spark.sparkContext.defaultParallelism)

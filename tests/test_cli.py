@@ -7,6 +7,11 @@ import pytest
 
 from fraudlens import schemas
 from fraudlens.cli import main
+from fraudlens.jobs import training
+from fraudlens.models.classifier import with_features
+from fraudlens.models.peer_groups import payment_habits
+from fraudlens.plans.inputs import Inputs
+from fraudlens.storage.warehouse import Warehouse
 from tests.samples import arrow, customer, record, values
 
 
@@ -58,6 +63,17 @@ def test_detectors_run_under_rules_from_a_file(spark, run, log, changes, tmp_pat
     assert values(spark.table("detected.gold_first_seen_devices"), "is_trusted") == [True]
 
 
+def test_trained_models_are_found_by_a_later_run(spark, run, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    printed = run(f"train --warehouse {tmp_path} --database trained --data {data} --until 2025-02-15")
+    assert "classifier" in printed and "rule_score" in printed
+    warehouse, scored = Warehouse(spark, str(tmp_path), "trained_later"), Inputs(spark, data).scored()
+    predicted = training.load_classifier(warehouse).predict(with_features(scored))
+    assert all(0 <= probability <= 1 for probability in values(predicted, "fraud_probability"))
+    grouped = training.load_peer_groups(warehouse).assign(payment_habits(scored))
+    assert set(values(grouped, "cluster_id")) == set(range(6))
+
+
 def test_plans_are_listed_and_run(run, data_root, tmp_path):
     assert "topic_offset_audit: Whether the captured topic is complete" in run("plans")
     run(f"run layer_row_counts --data {data_root}/sf0.001 --output {tmp_path}/counts")

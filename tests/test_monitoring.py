@@ -6,7 +6,7 @@ import pytest
 
 from fraudlens import schemas
 from fraudlens.jobs import dimensions, ingest, reporting
-from fraudlens.jobs.monitoring import MonitoringJob
+from fraudlens.jobs.monitoring import MonitoringJob, stored_totals
 from fraudlens.operators.notifications import dry_run_sender
 from fraudlens.operators.quality import DROP, Rule
 from fraudlens.sources.broker import TopicFolder
@@ -44,11 +44,11 @@ def test_runs_build_on_each_other_and_a_crash_repeats_nothing(job, warehouse, me
     assert values(warehouse.read(tables.CARD_ALERTS), "watchlist_id") == ["WL1", "WL2"]
     assert values(warehouse.read(tables.DAILY_SUMMARY), "fraud_alert_count") == [None, None, 1, 1]
 
-    totals = job.totals().toArrow()
+    totals = stored_totals(warehouse).toArrow()
     for stream in warehouse.root.find("checkpoints/*"):
         lose_last_commit(warehouse, stream.removeprefix("checkpoints/"))
     job.run(messages.stream, files.stream)
-    assert_same_rows(job.totals().toArrow(), totals)
+    assert_same_rows(stored_totals(warehouse).toArrow(), totals)
     failures = warehouse.read(tables.RULE_OUTCOMES).where("rule_name = 'valid_timestamp'")
     assert values(failures, "passed_rows", "failed_rows") == [(1, 0), (3, 1)]
     assert warehouse.read(tables.REJECTED_MESSAGES).count() == 1
