@@ -43,9 +43,7 @@ class MonitoringJob:
         customers = tables.SILVER_CUSTOMERS
         if not warehouse.has_stream(customers.name) and not warehouse.partitions(customers):
             raise RuntimeError("publish the customers first: transactions are judged only once")
-        feeds = [] if messages is None else [ingest.ingest_messages(warehouse, messages)]
-        finish(*feeds, ingest.ingest_watchlist(warehouse, watchlist_files))
-        self._alert()
+        self._alert(messages, watchlist_files)
         together(
             warehouse.spark,
             self._notify,
@@ -75,13 +73,20 @@ class MonitoringJob:
         self._catch_up()
         maintenance.apply_retention(self.warehouse, keep, now)
 
-    def _alert(self) -> None:
-        warehouse = self.warehouse
-        finish(
-            ingest.refine_transactions(warehouse, self.transaction_rules),
-            ingest.refine_watchlist(warehouse, self.watchlist_rules),
-        )
-        together(warehouse.spark, self._check_limits, self._match_cards)
+    def _alert(self, messages: DataFrame | None = None, files: DataFrame | None = None) -> None:
+        spark = self.warehouse.spark
+        together(spark, lambda: self._take_messages(messages), lambda: self._take_watchlist(files))
+        together(spark, self._check_limits, self._match_cards)
+
+    def _take_messages(self, messages: DataFrame | None) -> None:
+        if messages is not None:
+            finish(ingest.ingest_messages(self.warehouse, messages))
+        finish(ingest.refine_transactions(self.warehouse, self.transaction_rules))
+
+    def _take_watchlist(self, files: DataFrame | None) -> None:
+        if files is not None:
+            finish(ingest.ingest_watchlist(self.warehouse, files))
+        finish(ingest.refine_watchlist(self.warehouse, self.watchlist_rules))
 
     def _check_limits(self) -> None:
         finish(alerting.raise_high_value_alerts(self.warehouse))

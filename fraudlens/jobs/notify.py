@@ -59,11 +59,11 @@ def delivery_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def retry_letters(warehouse: Warehouse, sender: Sender, most_attempts: int = 3) -> StreamingQuery:
-    """One round of retries: try each letter that newly failed again, or park it as dead.
+    """One pass of retries: try each letter that newly failed again, or park it as dead.
 
     The pending retries are the stored failures that this stream has not read yet, so they
-    survive a restart. A failure in this round is taken up by the next, and the time between two
-    rounds is the back-off.
+    survive a restart. A failure in this pass is taken up by the next, and the time between two
+    passes is the back-off.
     """
     status = F.col("delivery_status")
 

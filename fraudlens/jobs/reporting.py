@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.functions.times import utc_day
 from fraudlens.operators import reports
+from fraudlens.operators.joins import lookup
 from fraudlens.session import materialize, together
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import DATA_DATE
@@ -81,13 +82,14 @@ def update_risk_profile(warehouse: Warehouse, as_of: date | None = None) -> Stre
 
     def update(news: DataFrame, batch_id: int) -> None:
         stored, customers = map(warehouse.read, (tables.RISK_PROFILE, tables.SILVER_CUSTOMERS))
-        newcomers = customers.select(key).distinct().join(stored, key, "left_anti")
+        old = stored.select(key, *reports.CUSTOMER_METRICS).distinct()
+        newcomers = customers.select(key).distinct().join(old, key, "left_anti")
         touched = materialize(news.union(newcomers).distinct())
         fresh = reports.customer_metrics(
-            *[warehouse.read(table).join(touched, key, "left_semi") for table in _SOURCES]
+            *[lookup(warehouse.read(table), touched, key, "inner") for table in _SOURCES]
         )
-        kept = stored.select(key, *reports.CUSTOMER_METRICS).distinct().join(touched, key, "left_anti")
-        profile = materialize(reports.risk_profile(customers, fresh.unionByName(kept), as_of))
+        metrics = fresh.unionByName(old.join(touched, key, "left_anti"))
+        profile = materialize(reports.risk_profile(customers, metrics, as_of))
         warehouse.append(tables.TIER_CHANGES, reports.tier_changes(stored, profile), batch_id)
         warehouse.replace(tables.RISK_PROFILE, profile)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.text import alert_id, full_name
 from fraudlens.operators.joins import flag_members, lookup
+from fraudlens.session import shuffle_partitions
 
 # What a card alert takes from each side. Streams hold exactly these columns in their state.
 _MATCHED_TRANSACTION = (
@@ -33,6 +34,8 @@ _MATCHED_ENTRY = {
 }
 _PLACE = {"city": "transaction_city", "country": "transaction_country"}
 
+_COPIES_PER_LOT = 10_000
+
 
 def reaches_limit() -> Column:
     """True when the amount is at least the limit. A null on either side never alerts."""
@@ -177,8 +180,20 @@ def flag_listed_cards(transactions: DataFrame, entries: DataFrame) -> DataFrame:
 def missing_alerts(due: DataFrame, stored: DataFrame) -> DataFrame:
     """The alerts in ``due`` that ``stored`` lacks, counting repeats and ignoring alert times."""
     compared = [name for name in due.columns if name != "alert_timestamp"]
-    lacking = due.select(compared).exceptAll(stored.select(compared))
-    return lacking.withColumn("alert_timestamp", F.current_timestamp())
+    lacking = (
+        due.selectExpr(*compared, "1 AS copies")
+        .union(stored.selectExpr(*compared, "-1"))
+        .groupBy(compared)
+        .agg(F.sum("copies").alias("copies"))
+        .where("copies > 0")
+    )
+    # exceptAll would make all copies of an alert in the memory of one task.
+    lots = lacking.selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_PER_LOT})) AS remaining")
+    return (
+        lots.repartition(shuffle_partitions(due.sparkSession), "transaction_id", "remaining")
+        .selectExpr(*compared, f"explode(sequence(1, least(remaining, {_COPIES_PER_LOT})))")
+        .selectExpr(*compared, "current_timestamp() AS alert_timestamp")
+    )
 
 
 def alert_cases(high_value: DataFrame, card: DataFrame) -> DataFrame:

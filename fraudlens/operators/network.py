@@ -1,7 +1,7 @@
 """The network in which customers are linked by the devices they share.
 
 Links always run through the device, so a kiosk with a million users costs a million edges, not
-their square. Every round is written to the shared folder, which keeps plans short and lets a job
+their square. Every step is written to the shared folder, which keeps plans short and lets a job
 carry on after losing executors.
 """
 
@@ -14,7 +14,7 @@ from fraudlens.operators.alerts import flag_listed_cards
 from fraudlens.operators.joins import lookup
 from fraudlens.session import materialize
 
-_ROUNDS_BETWEEN_WRITES = 4
+_STEPS_BETWEEN_WRITES = 4
 
 
 def device_uses(transactions: DataFrame, entries: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
     member of its neighbourhood that ranks first in a fresh pseudo-random order. The graph shrinks
-    by a constant factor per round, whatever its diameter.
+    by a constant factor per step, whatever its diameter.
     """
     merges = []
     while True:
@@ -137,15 +137,15 @@ def link_distances(uses: DataFrame) -> DataFrame:
     )
 
 
-def propagate_risk(uses: DataFrame, rounds: int = 20, restart: float = 0.15) -> DataFrame:
+def propagate_risk(uses: DataFrame, iterations: int = 20, restart: float = 0.15) -> DataFrame:
     """Personalised PageRank from the users of listed cards over the customer-device graph.
 
-    A customer's value depends only on the customers' values two rounds earlier, so ``rounds``
-    must be even and two are taken at a time. What a customer sends to a device of their own
-    comes straight back, which leaves only the shared devices to be joined.
+    A customer's value depends only on the customers' values two iterations earlier, so
+    ``iterations`` must be even and two are taken at a time. What a customer sends to a device of
+    their own comes straight back, which leaves only the shared devices to be joined.
     """
-    if rounds % 2:
-        raise ValueError("rounds must be even")
+    if iterations % 2:
+        raise ValueError("iterations must be even")
     uses = uses.dropna(subset="device_id")
     shared = _shared_uses(uses)
     customers = materialize(
@@ -180,7 +180,7 @@ def propagate_risk(uses: DataFrame, rounds: int = 20, restart: float = 0.15) ->
         )
     )
     risk = linked.select("customer_id", base.alias("risk"))
-    for step in range(1, rounds // 2 + 1):
+    for step in range(1, iterations // 2 + 1):
         at_devices = (
             lookup(edges, risk, "customer_id", "inner")
             .groupBy("via")
@@ -190,11 +190,11 @@ def propagate_risk(uses: DataFrame, rounds: int = 20, restart: float = 0.15) ->
         risk = lookup(edges, at_devices, "via", "inner").groupBy("customer_id").agg(
             F.sum(gained).alias("risk")
         )
-        if step % _ROUNDS_BETWEEN_WRITES == 0:
+        if step % _STEPS_BETWEEN_WRITES == 0:
             risk = materialize(risk)
 
     # Without a shared device, the same recurrence runs on the customer's base alone.
-    alone = reduce(lambda value, _: restart + kept * value, range(rounds // 2), 1.0)
+    alone = reduce(lambda value, _: restart + kept * value, range(iterations // 2), 1.0)
     return customers.join(risk, "customer_id", "left").select(
         "customer_id", "is_source", F.coalesce("risk", base * alone).alias("propagated_risk")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.json_text import with_object
 from fraudlens.functions.text import id_number
 from fraudlens.functions.times import wire_time
+from fraudlens.operators.joins import flag_members
 from fraudlens.schemas import TRANSACTION, WATCHLIST_FIELDS, ddl
 
 SHEET_LAYOUT = dict.fromkeys(WATCHLIST_FIELDS, "string")
@@ -64,10 +65,10 @@ def publish_gaps(records: DataFrame, numbers: DataFrame) -> DataFrame:
         "line_id", "watchlist_id", "entity_id", id_number("watchlist_id").alias("number")
     )
     mark = numbers.agg(F.max("number")).scalar()
-    skipped = numbered.where(F.col("number") <= mark).join(numbers, "number", "left_anti")
+    skipped = (F.col("number") <= mark) & ~F.col("published")
     return (
-        numbered.where(F.col("number").isNull())
-        .withColumn("problem", F.lit("no_number"))
-        .unionByName(skipped.withColumn("problem", F.lit("skipped")))
-        .drop("number")
+        flag_members(numbered, numbers, "number", "published")
+        .withColumn("problem", F.when(F.col("number").isNull(), "no_number").when(skipped, "skipped"))
+        .dropna(subset="problem")
+        .drop("number", "published")
     )

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudlens.functions.times import micros
+from fraudlens.session import shuffle_partitions
 
 # Inputs of up to this many rows are left uncut, and no slice is planned below a quarter of it.
 UNCUT_ROWS = "spark.fraudlens.uncutRows"
@@ -69,9 +70,8 @@ class Sequences:
         ``key`` must not be null. ``order`` should end in a unique column, because tied rows
         cannot be parted. ``reach`` is how many rows away the windows given to ``nearby`` may look.
         """
-        conf = rows.sparkSession.conf
-        most_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        uncut_rows = int(conf.get(UNCUT_ROWS, str(_DEFAULT_UNCUT_ROWS)))
+        most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        uncut_rows = int(rows.sparkSession.conf.get(UNCUT_ROWS, str(_DEFAULT_UNCUT_ROWS)))
         row_count = rows.count()
         if row_count <= uncut_rows:
             return cls(key, order)
@@ -173,18 +173,21 @@ class Sequences:
         self, rows: DataFrame, columns: Callable[[WindowSpec], Aggregates], context: DataFrame | None
     ) -> DataFrame:
         """Run the windows per key or slice, and give each of those its own copy of the context."""
-        group = [*self.key, "_slice"] if self.cuts else list(self.key)
+        key = list(self.key)
+        if self.cuts is None:
+            rows = rows.withColumns(columns(Window.partitionBy(key).orderBy(*self.order)))
+            return rows if context is None else rows.join(context, key, "left")
+
         # Spark sorts fastest on the first bytes of the first column, in which ids hardly differ.
-        prefix = F.xxhash64(*group)
-        window = Window.partitionBy("_prefix", *group).orderBy(*self.order)
+        prefix, group = F.xxhash64(*key, "_slice"), ["_prefix", *key, "_slice"]
+        window = Window.partitionBy(group).orderBy(*self.order)
         rows = rows.withColumn("_prefix", prefix).withColumns(columns(window))
         if context is not None:
-            if self.cuts:
-                bounds = [f"zeroifnull({mark}) DIV {_MARKS_PER_CUT}" for mark in ("_first", "_end")]
-                context = context.join(F.broadcast(self.cuts.ranges), list(self.key), "left").selectExpr(
-                    *context.columns, f"explode(sequence({', '.join(bounds)})) AS _slice"
-                )
-            rows = rows.join(context.withColumn("_prefix", prefix), ["_prefix", *group], "left")
+            bounds = [f"zeroifnull({mark}) DIV {_MARKS_PER_CUT}" for mark in ("_first", "_end")]
+            copies = context.join(F.broadcast(self.cuts.ranges), key, "left").selectExpr(
+                *context.columns, f"explode(sequence({', '.join(bounds)})) AS _slice"
+            )
+            rows = rows.join(copies.withColumn("_prefix", prefix), group, "left")
         return rows.drop("_prefix")
 
     def _sliced(self, rows: DataFrame, how: str, generator: str) -> DataFrame:

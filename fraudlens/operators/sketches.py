@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.times import micros, micros_between, utc_day
 from fraudlens.operators.feed_audits import LATENESS
+from fraudlens.session import shuffle_partitions
 
 # Theta sketches of 2^14 hashes: exact up to that many values, then 0.8% standard error.
 _SKETCH_SIZE_LOG2 = 14
@@ -32,6 +33,11 @@ _WORDS_PER_BLOCK = 8
 _IDS_PER_BLOCK = 32
 
 
+def _in_few_parts(transactions: DataFrame) -> DataFrame:
+    """One task merges a group's summaries, so their number must not grow with that of the files."""
+    return transactions.coalesce(shuffle_partitions(transactions.sparkSession))
+
+
 def daily_sketches(transactions: DataFrame) -> DataFrame:
     """One bounded summary per UTC day of its distinct customers and cards."""
 
@@ -40,7 +46,8 @@ def daily_sketches(transactions: DataFrame) -> DataFrame:
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.theta_sketch_agg(hashed, _SKETCH_SIZE_LOG2)
 
-    return transactions.groupBy(utc_day("transaction_timestamp").alias("transaction_date")).agg(
+    day = utc_day("transaction_timestamp").alias("transaction_date")
+    return _in_few_parts(transactions).groupBy(day).agg(
         F.count("*").alias("transaction_count"),
         *[sketch(column).alias(name) for name, column in _SKETCHED.items()],
     )
@@ -73,7 +80,8 @@ def _quantiles(value: Column, ranks: Mapping[str, float]) -> list[Column]:
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The median and upper percentiles of payments per merchant category and currency."""
     return (
-        transactions.where(F.col("amount") > 0)
+        _in_few_parts(transactions)
+        .where(F.col("amount") > 0)
         .groupBy("merchant_category", "currency")
         .agg(
             F.count("*").alias("amount_count"),
@@ -86,7 +94,7 @@ def arrival_delays(transactions: DataFrame, allowance: timedelta = LATENESS) ->
     """How long after the event transactions arrive on each channel, in milliseconds."""
     elapsed = micros_between("transaction_timestamp", "received_at")
     delay = F.floor(elapsed / 1000)
-    return transactions.groupBy("payment_channel").agg(
+    return _in_few_parts(transactions).groupBy("payment_channel").agg(
         F.count("*").alias("transaction_count"),
         F.count_if(delay > micros(allowance) // 1000).alias("late_count"),
         F.max(delay).alias("max_delay_ms"),
@@ -104,7 +112,8 @@ def frequent_entities(transactions: DataFrame, share: float = 0.0045) -> DataFra
     most = F.lit(2 * math.ceil(1 / share))
     top = F.call_function("approx_top_k", F.col("entity_id"), most, F.lit(_TRACKED_ITEMS))
     return (
-        transactions.select(F.inline(F.array(*entities)))
+        _in_few_parts(transactions)
+        .select(F.inline(F.array(*entities)))
         .dropna(subset="entity_id")
         .groupBy("entity_kind")
         .agg(F.count("*").alias("kind_total"), top.alias("top"))

@@ -29,9 +29,10 @@ def limit_breaches_as_of(transactions: DataFrame, changes: DataFrame) -> DataFra
     timeline along which the latest change is carried forward, so no pairs are formed.
     """
     version = F.struct("valid_from", "change_id", "transaction_limit")
-    timeline = changes.select(
+    versions = changes.select(
         "customer_id", F.col("valid_from").alias("transaction_timestamp"), version.alias("version")
-    ).unionByName(
+    )
+    timeline = versions.distinct().unionByName(
         transactions.select("customer_id", "transaction_timestamp", "record_id", "amount"),
         allowMissingColumns=True,
     )

@@ -22,7 +22,7 @@ def customer_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest valid version, upserted over two loads."""
     warehouse = Warehouse.scratch(spark)
-    for changes in Replay.evenly(Inputs(spark, data_dir).changes, "update_timestamp", _LOADS):
+    for changes in Replay.evenly(Inputs(spark, data_dir).changes, "change_id", _LOADS):
         finish(dimensions.upsert_customers(warehouse, changes))
     return warehouse.read(tables.CURRENT_CUSTOMERS)
 
@@ -30,7 +30,7 @@ def customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer version with its period of validity, merged over two loads."""
     warehouse = Warehouse.scratch(spark)
-    for changes in Replay.evenly(Inputs(spark, data_dir).changes, "update_timestamp", _LOADS):
+    for changes in Replay.evenly(Inputs(spark, data_dir).changes, "change_id", _LOADS):
         finish(dimensions.track_customer_history(warehouse, changes))
     return warehouse.read(tables.CUSTOMER_HISTORY)
 

@@ -36,6 +36,11 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session is set to divide its work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unset_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudlens.functions.times import epoch_micros
 from fraudlens.session import scratch_folder
 from fraudlens.sources.files import file_stream
 
@@ -14,19 +15,27 @@ _INSTALMENT = "instalment"
 _CUT_ACCURACY = 100
 
 
+def _position(rows: DataFrame, clock: Column | str) -> Column:
+    """The clock, an instant or a serial number, as a whole number."""
+    ((_, kind),) = rows.select(clock).dtypes
+    column = F.col(clock) if isinstance(clock, str) else clock
+    return F.unix_micros(column) if kind == "timestamp" else column
+
+
 class Replay:
     """Hands every row, unchanged and once, to a ``stream`` in the order of a ``clock``.
 
-    The rows are written once, divided into instalments at the instants ``cuts``. Iterating moves
+    The rows are written once, divided into instalments at the readings ``cuts``. Iterating moves
     one instalment at a time into the folder that the stream follows, and a triggered run after
     each takes it as one micro-batch. Rows of equal time stay together; those without one go first.
     """
 
-    def __init__(self, rows: DataFrame, clock: Column | str, cuts: Sequence[datetime | Column]) -> None:
+    def __init__(self, rows: DataFrame, clock: Column | str, cuts: Sequence[datetime | int]) -> None:
         self._folder = scratch_folder(rows.sparkSession, "replay")
         self._count = len(cuts) + 1
-        time = F.unix_micros(clock)
-        passed = [F.when(time >= F.unix_micros(F.lit(cut)), 1).otherwise(0) for cut in cuts]
+        position = _position(rows, clock)
+        marks = [epoch_micros(cut) if isinstance(cut, datetime) else cut for cut in cuts]
+        passed = [F.when(position >= mark, 1).otherwise(0) for mark in marks]
         numbered = rows.withColumn(_INSTALMENT, sum(passed, F.lit(0)))
         numbered.write.partitionBy(_INSTALMENT).parquet(self._folder / "waiting")
         self._folder.create("delivered")
@@ -37,8 +46,8 @@ class Replay:
     def evenly(cls, rows: DataFrame, clock: Column | str, parts: int) -> "Replay":
         """A replay in two or more ``parts`` of about equal size."""
         shares = [part / parts for part in range(1, parts)]
-        cuts = rows.agg(F.percentile_approx(F.unix_micros(clock), shares, _CUT_ACCURACY)).first()[0]
-        return cls(rows, clock, [F.timestamp_micros(F.lit(cut)) for cut in cuts or [0] * len(shares)])
+        cuts = rows.agg(F.percentile_approx(_position(rows, clock), shares, _CUT_ACCURACY)).first()[0]
+        return cls(rows, clock, cuts or [0] * len(shares))
 
     def __iter__(self) -> Iterator[DataFrame]:
         """Deliver the instalments in turn, yielding the stream after each."""

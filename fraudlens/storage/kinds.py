@@ -55,7 +55,8 @@ class Table:
             return rows.repartitionByRange(*order).sortWithinPartitions(self.cluster_by)
         if self.partition_by:
             # A report has many small partitions, whose cost lies in creating their files.
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.partition_by)
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            return rows.repartition(cores, F.xxhash64(self.partition_by))
         return rows
 
 

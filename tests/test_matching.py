@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from fraudlens.jobs import alerting, maintenance
+from fraudlens.operators.alerts import missing_alerts
 from fraudlens.plans import expected
 from fraudlens.plans.inputs import stream_to_silver
 from fraudlens.plans.monitoring import card_alerts_under_late_data
@@ -41,6 +42,15 @@ def test_a_late_row_is_reported_kept_in_silver_and_backfilled_once(warehouse, me
         alerting.raise_card_alerts_without_state(warehouse)
 
 
+def test_missing_alerts_are_counted_copy_by_copy(spark):
+    def alerts(count: int, name: str):
+        return spark.range(count).selectExpr(f"{name} AS transaction_id", "now() AS alert_timestamp")
+
+    due = alerts(25_004, "if(id < 3, null, 'busy')")
+    stored = alerts(4, "array('busy', null, 'withdrawn', 'withdrawn')[id]")
+    assert Counter(values(missing_alerts(due, stored), "transaction_id")) == {"busy": 25_000, None: 2}
+
+
 def test_matching_within_a_validity_includes_its_ends_and_releases_rows(warehouse, messages, files):
     uses = [message(second, amount=n) for n, second in enumerate([-1, 0, 7 * DAY, 7 * DAY + 1])]
     much_later = ([message(99 * DAY, card_number="other")], entry_file(99 * DAY, effective_from=None))

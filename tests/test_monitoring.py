@@ -5,13 +5,13 @@ from datetime import timedelta
 import pytest
 
 from fraudlens import schemas
-from fraudlens.jobs import dimensions, ingest, reporting
+from fraudlens.jobs import alerting, dimensions, ingest, reporting
 from fraudlens.jobs.monitoring import MonitoringJob, stored_totals
 from fraudlens.operators.notifications import dry_run_sender
 from fraudlens.operators.quality import DROP, Rule
 from fraudlens.sources.broker import TopicFolder
 from fraudlens.storage import tables
-from fraudlens.streaming.runs import finish
+from fraudlens.streaming.runs import TRIGGERED, finish
 from tests.comparing import assert_same_rows
 from tests.samples import Feed, at, customer, entry_file, lose_last_commit, message, raw_message, values
 
@@ -87,6 +87,14 @@ def test_the_updated_profile_equals_a_full_refresh(warehouse, messages, changes)
     assert values(warehouse.read(tables.TIER_CHANGES), "customer_id", "new_tier") == [("C1", "MEDIUM")]
 
 
+def test_live_alerts_use_the_customers_as_last_published(warehouse, messages, changes):
+    for newcomer in ("C1", "C2"):
+        finish(ingest.publish_customers(warehouse, changes.add(customer(newcomer))))
+        messages.add(*[message(customer_id=name, amount=100) for name in ("C1", "C2")])
+        finish(alerting.raise_live_alerts(warehouse, messages.stream, TRIGGERED))
+    assert values(warehouse.read(tables.LIVE_HIGH_VALUE_ALERTS), "customer_id") == ["C1", "C1", "C2"]
+
+
 def test_the_batch_limit_divides_a_triggered_run(spark, warehouse, tmp_path):
     topic = Feed(spark, tmp_path / "topic", schemas.MESSAGE)
     for second in range(3):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fraudlens.operators.joins import join_periods, lookup
+from fraudlens.operators.joins import join_periods, lookup, narrowed_to
 from fraudlens.operators.sequences import Sequences, trailing_sums
 from fraudlens.session import session_settings
 from tests.comparing import assert_same_frames
@@ -92,6 +92,16 @@ def test_join_periods_equals_brute_force(spark):
     )
 
 
+def test_a_table_is_narrowed_only_by_few_keys(spark):
+    def keyed(*keys):
+        return frame(spark, {"key": "string"}, [{"key": key} for key in keys])
+
+    table = keyed("", "it's \\ é", "other")
+    assert values(narrowed_to(table, keyed("", None, "it's \\ é"), "key"), "key") == ["", "it's \\ é"]
+    assert narrowed_to(table, keyed(), "key").isEmpty()
+    assert narrowed_to(table, keyed(*map(str, range(600)), "other"), "key") is table
+
+
 def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
