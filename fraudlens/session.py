@@ -23,7 +23,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # Every micro-batch builds its queries anew, and there are more than the default cache holds.
+        # Micro-batches build their queries anew, so building should be quick and compiled code kept.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

@@ -74,6 +74,14 @@ def test_trained_models_are_found_by_a_later_run(spark, run, data_root, tmp_path
     assert set(values(grouped, "cluster_id")) == set(range(6))
 
 
+@pytest.mark.parametrize("command", ["ingest", "live-alerts"])
+def test_streams_that_stay_up_stop_after_their_duration(spark, run, messages, tmp_path, command):
+    warehouse = f"--warehouse {tmp_path}/warehouse --database {command.replace('-', '_')}"
+    run(f"{command} {warehouse} --topic-folder {messages.folder} --duration 1.5")
+    assert list((tmp_path / "warehouse" / "checkpoints").iterdir())
+    assert not spark.streams.active
+
+
 def test_plans_are_listed_and_run(run, data_root, tmp_path):
     assert "topic_offset_audit: Whether the captured topic is complete" in run("plans")
     run(f"run layer_row_counts --data {data_root}/sf0.001 --output {tmp_path}/counts")

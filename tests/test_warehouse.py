@@ -1,5 +1,6 @@
 """Tables keep exactly their rows through repeats, failures and new sessions, and no file is deleted."""
 
+import shutil
 import uuid
 from datetime import date
 from pathlib import Path
@@ -112,6 +113,22 @@ def test_streams_see_neither_maintenance_rows_nor_expired_ones(spark, warehouse)
     assert values(warehouse.read(COPY), "n") == [1]
 
 
+def test_tables_and_streams_go_on_after_the_operator_removed_the_retired_folders(spark, warehouse):
+    warehouse.append(EVENTS, events(spark, -2 * DAY, -1, 1), 0)
+    finish(append_stream(warehouse, COPY, warehouse.read_new(EVENTS)))
+    warehouse.expire(EVENTS, at(0))
+    for folder in warehouse.retired_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    later = reopened(warehouse)
+    assert later.retired_folders() == []
+    later.append(EVENTS, events(spark, 2), 1)
+    later.insert(EVENTS, events(spark, 3))
+    finish(append_stream(later, COPY, later.read_new(EVENTS)))
+    assert values(later.read(EVENTS), "n") == [1, 2, 3]
+    assert values(later.read(COPY), "n") == [-2 * DAY, -1, 1, 2]
+
+
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse):
     table = KeyedTable("keyed", "By number", EVENTS.columns, key="n")
     first, second = events(spark, *range(100)), events(spark, 100)
