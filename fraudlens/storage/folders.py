@@ -64,9 +64,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file; an existing one is an error."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
