@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,10 +30,12 @@ _ENDED_BY = {
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-cookies" describes an element; it does not say what it is.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -41,13 +44,22 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
 
 
+class Mark(IntEnum):
+    """How plainly the markup says that something is the page's content."""
+
+    NONE = 0
+    NAMED_AS_CONTENT = 1
+    MAIN = 2
+    ARTICLE = 3
+
+
 class Block(NamedTuple):
     """Text with single spaces, the share of it that lies in links, and where it stands."""
 
     text: str
     link_density: float
     tag: str
-    in_article: bool
+    mark: Mark
     in_furniture: bool
 
     @property
@@ -62,18 +74,27 @@ class _Element(NamedTuple):
     block_depth: int = 0
     unseen: bool = False
     link: bool = False
-    article: bool = False
+    mark: Mark = Mark.NONE
     furniture: bool = False
     article_header: bool = False
 
 
-def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    marks = {tag} & _FURNITURE_TAGS
+def _naming_words(attributes: dict[str, str | None]) -> set[str]:
+    """The words of an element's classes, id and role that say what it is."""
+    words = set()
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
         parts = [part.lower() for part in _NAME_PART.findall(name)]
         if _DESCRIBING_WORDS.isdisjoint(parts):
-            marks.update(_FURNITURE_WORDS.intersection(parts))
-    return marks
+            words.update(parts)
+    return words
+
+
+def _own_mark(tag: str, attributes: dict[str, str | None], words: set[str]) -> Mark:
+    if tag == "article" or attributes.get("itemprop") == "articleBody":
+        return Mark.ARTICLE
+    if tag == "main" or attributes.get("role") == "main":
+        return Mark.MAIN
+    return Mark.NAMED_AS_CONTENT if words & _CONTENT_WORDS else Mark.NONE
 
 
 class _BlockReader(HTMLParser):
@@ -123,7 +144,7 @@ class _BlockReader(HTMLParser):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             block = self._block
             furniture = block.furniture or block.article_header and block.tag not in _HEADINGS
-            self.blocks.append(Block(text, self._linked_chars / len(text), block.tag, block.article, furniture))
+            self.blocks.append(Block(text, self._linked_chars / len(text), block.tag, block.mark, furniture))
         self._parts, self._linked_chars, self._after_break = [], 0, False
 
     @property
@@ -131,21 +152,24 @@ class _BlockReader(HTMLParser):
         return self._open[self._open[-1].block_depth]
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, block_depth, unseen, link, article, furniture, article_header = self._open[-1]
-        if tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
-            article, furniture = True, False
-        elif (attributes or tag in _FURNITURE_TAGS) and tag not in ("html", "body"):
-            marks = _furniture_marks(tag, attributes)
+        _, block_depth, unseen, link, mark, furniture, article_header = self._open[-1]
+        words = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
+        own_mark, signs = _own_mark(tag, attributes, words), words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+        if own_mark is Mark.MAIN:
+            # Some sites wrap the whole page in a form.
+            furniture = False
+        elif signs == {"header"} and (mark >= Mark.MAIN or own_mark):
             # An article's own header holds its title.
-            own_header = article and marks == {"header"}
-            article_header, furniture = article_header or own_header, furniture or bool(marks) and not own_header
+            article_header = True
+        elif signs:
+            furniture = True
         hidden = attributes and ("hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""))
         return _Element(
             tag,
             len(self._open) if tag in _BLOCK_TAGS else block_depth,
             unseen or tag in _UNSEEN_TAGS or bool(hidden),
             link or tag == "a" and "href" in attributes,
-            article or tag == "article",
+            max(mark, own_mark),
             furniture,
             article_header,
         )

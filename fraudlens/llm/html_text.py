@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.corpus import spread, utf8_of
 from fraudlens.llm.execution import map_batches
-from fraudlens.llm.html_blocks import Block, blocks_of
+from fraudlens.llm.html_blocks import Block, Mark, blocks_of
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -41,6 +41,9 @@ class Label(Enum):
     BAD = auto()
 
 
+_PROSE = (Label.GOOD, Label.NEAR_GOOD)
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass. Lengths are in characters."""
@@ -57,7 +60,7 @@ class BlockRules:
         """Judge one block without its neighbours."""
         if block.in_furniture:
             return Label.BAD
-        if block.link_density > (self.max_article_link_density if block.in_article else self.max_link_density):
+        if block.link_density > (self.max_article_link_density if block.mark else self.max_link_density):
             return Label.BAD
         if len(block.text) < self.short_below:
             return Label.SHORT
@@ -65,7 +68,7 @@ class BlockRules:
         if density >= self.many_stop_words and len(block.text) >= self.long_from:
             return Label.GOOD
         # Tables, code and other languages lack stop words, yet are part of the article that they stand in.
-        return Label.NEAR_GOOD if density >= self.some_stop_words or block.in_article else Label.BAD
+        return Label.NEAR_GOOD if density >= self.some_stop_words or block.mark else Label.BAD
 
     def _stop_word_density(self, text: str) -> float:
         words = text.lower().encode().translate(None, string.punctuation.encode()).decode().split()
@@ -97,12 +100,18 @@ def inherit(labels: Sequence[Label], edge: Label = Label.BAD) -> list[bool]:
 
 
 def _marked_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[int]:
-    """The places of the marked article's blocks; none if it is a mere teaser beside the real text."""
-    inside = [at for at, block in enumerate(blocks) if block.in_article and labels[at] is not Label.BAD]
-    outside = [block for block, label in zip(blocks, labels) if not block.in_article and label is Label.GOOD]
-    has_title = any(blocks[at].tag == "h1" for at in inside)
-    has_most = sum(len(blocks[at].text) for at in inside) >= sum(len(block.text) for block in outside)
-    return inside if has_title or has_most else []
+    """The places of the blocks under the plainest mark that holds more than a teaser; none without one."""
+    for mark in (Mark.ARTICLE, Mark.MAIN, Mark.NAMED_AS_CONTENT):
+        inside = [at for at, block in enumerate(blocks) if block.mark >= mark and labels[at] is not Label.BAD]
+        outside = [block for block, label in zip(blocks, labels) if block.mark < mark and label in _PROSE]
+        has_title = any(blocks[at].tag == "h1" for at in inside)
+        has_most = sum(len(blocks[at].text) for at in inside) > sum(len(block.text) for block in outside)
+        if has_title and (has_most or mark is not Mark.NAMED_AS_CONTENT):
+            return inside
+        if has_most:
+            titles = [at for at in range(inside[0]) if blocks[at].tag == "h1" and labels[at] is not Label.BAD]
+            return titles[-1:] + inside
+    return []
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

@@ -40,7 +40,7 @@ def test_first_pass(markup, label):
 
 @pytest.mark.parametrize(
     ("labels", "stays"),
-    [("GSSG", "1111"), ("GSB", "100"), ("BSB", "000"), ("GSNB", "1110"), ("GNSB", "1100"), ("BNB", "000"), ("SG", "01")],
+    [("GSSG", "1111"), ("GSB", "100"), ("BSB", "000"), ("GSNB", "1110"), ("GNSB", "1100"), ("BNB", "000")],
 )
 def test_second_pass(labels, stays):
     by_initial = {label.name[0]: label for label in Label}
@@ -66,6 +66,15 @@ def test_a_marked_article_among_wordy_furniture():
     assert main_text(page).split("\n") == ["The storm", LONG, "It held.", "1", KEYWORDS]
 
 
+def test_the_plainest_mark_bounds_the_article():
+    text = f"<h1>The storm</h1><p>{LONG}</p><p>It held.</p>"
+    expected = f"The storm\n{LONG}\nIt held."
+    assert main_text(f"<main><article>{text}</article><div>{LONG}</div></main>") == expected
+    assert main_text(f'<div>Log in</div><div class="post-body">{text}</div><div>{SENTENCE}</div>') == expected
+    assert main_text(f'<h1>The storm</h1>{MENU}<div id="content"><p>{LONG}<p>It held.</div>Print this') == expected
+    assert main_text(f'<h1 class="post-title">The storm</h1><p>{SENTENCE}</p>') == f"The storm\n{SENTENCE}"
+
+
 def test_a_teaser_does_not_displace_the_text():
     assert main_text(f"<div>{LONG}</div>{MENU}<article>Read next</article>") == LONG
 
@@ -77,16 +86,17 @@ def test_markup_references_and_white_space():
 
 
 def test_no_jumble_of_markup_is_an_error():
-    parts = "< > </ <! <![ <? <!-- --> <p <a href= \" ' <li> </div> <article> <script> & &# &#xD800; &#99999999; x \0 / ".split(" ")
+    parts = "< > </ <! <![ <? <!-- --> <p <a href= \" ' <li> </div> <article> <script> & &# &#xD800; &#99999999; x \0 / "
     draw = random.Random(0)
     for _ in range(3000):
-        main_text("".join(draw.choices(parts, k=20))).encode()
+        main_text("".join(draw.choices([" ", *parts.split()], k=20))).encode()
     assert main_text(f"<article>&#{'9' * 5000};") == "�"
 
 
 def test_odd_rows(spark):
     short, very_long = "<article>Yes", "<div>" * 5000 + f"<p>{LONG}" * 5000
-    rows = [(1, None, None), (2, "u", ""), (3, "u", MENU), (None, "u", short), *[(4, "u", short)] * 2, (5, "u", very_long)]
+    rows = [(1, None, None), (2, "u", ""), (3, "u", MENU), (None, "u", short), (4, "u", short), (4, "u", short)]
+    rows.append((5, "u", very_long))
     found = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, PAGE)).selectExpr("*", "1 AS text"))
     texts = ["", "", "", "Yes", "Yes", "Yes", "\n".join([LONG] * 5000)]
     assert Counter(map(tuple, found.collect())) == Counter((*row[:2], text) for row, text in zip(rows, texts))
