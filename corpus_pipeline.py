@@ -18,7 +18,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop the rows that are in none of them for sure.
 
     Null and empty texts and texts without a letter go. A row needs no label or id of its own, and
-    repeated rows stay or go together. If no row at all is labelled, nothing can be identified.
+    repeated rows stay or go together. If no row at all is labelled, all texts with a letter stay.
     """
     return keep_identified(spread(docs, "doc_id"), fit_language_model(docs), min_score=0.5)
 

@@ -37,6 +37,7 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
+_ANY_LETTER = r"\p{L}"
 # Turns a margin into a confidence: 0.5 on the boundary, 0.98 at the support vectors.
 _CONFIDENCE_SLOPE = 4.0
 # Beside its whole text, an example gives excerpts of these many words, to stand for short documents.
@@ -128,7 +129,7 @@ def fit_language_model(
     Rows without a label or without a letter teach nothing. Each machine is fitted in its own task.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+    examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_ANY_LETTER)).select(
         F.col("lang").cast("string"), utf8_of("text").alias("text"), draw.alias("draw")
     )
     counts = examples.groupBy("lang").agg(F.approx_count_distinct("draw"))
@@ -174,6 +175,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, to which ``identify_languages`` gives a language with at least this score."""
-    score = model.prediction(docs.sparkSession)["score"]
-    return docs.where(score >= min_score if min_score > 0 else score > 0)
+    """The rows, unchanged, to which ``identify_languages`` gives a language with at least this score.
+
+    A model that has learned nothing has no ground to reject a text, unless that has no letter.
+    """
+    if not model.families or min_score <= 0:
+        return docs.where(F.col("text").rlike(_ANY_LETTER))
+    return docs.where(model.prediction(docs.sparkSession)["score"] >= min_score)

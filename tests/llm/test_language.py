@@ -82,7 +82,9 @@ def test_odd_rows(spark, model):
 
 def test_too_little_to_learn_from(spark):
     docs = documents(spark, ["some words"])
-    assert identify_languages(docs, fit_language_model(labelled(spark, []))).collect() == [(0, "und", 0.0)]
+    untaught = fit_language_model(labelled(spark, []))
+    assert identify_languages(docs, untaught).collect() == [(0, "und", 0.0)]
+    assert [row.text for row in keep_identified(documents(spark, [None, "1", "é"]), untaught).collect()] == ["é"]
     single = fit_language_model(labelled(spark, [("only this", "en")]))
     assert identify_languages(docs, single).collect() == [(0, "en", 1.0)]
     assert identify_languages(documents(spark, []), single).collect() == []
