@@ -88,7 +88,8 @@ def _of_kinds(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    names = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(names, ",")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def test_odd_rows(spark):
     alone = {vec_id: (0, vec_id, True) for vec_id, _, _ in rows}
     rows += [(None, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [3e38, -0.0], 1), (3, [1e-40, 0.0], 1)]
     # The second vector has length 50, so the cosine is 49 / 50.
-    rows += [(4, [1.0, 0.0, 0.0, 0.0], 1), (5, [49.0, 9.0, 3.0, 3.0], 1), (6, [1.0] * 20_000, 1), (7, [2.0] * 20_000, 1)]
+    rows += [(4, [1.0, 0.0, 0.0, 0.0], 1), (5, [49.0, 9.0, 3.0, 3.0], 1)]
+    rows += [(6, [1.0] * 20_000, 1), (7, [2.0] * 20_000, 1)]
     linked = {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), 4: (1, 4, True), 5: (1, 4, False)}
     assert by_id(find_similar_vectors(table(spark, rows))) == alone | linked | {6: (1, 6, True), 7: (1, 6, False)}
 

@@ -65,9 +65,9 @@ def test_the_allow_list_leaves_known_shapes():
 
 
 def test_odd_rows_and_jumbled_shapes(spark):
-    parts = ["ToKen", "api_key", "ſecret", "passwd", " ", "=", ":", '"', "abc12", "x", "AKIA", "Q7W8E9R1", "0f" * 6, "😀"]
-    draw = random.Random(0)
-    texts = [*ODD_TEXTS, f"{prose(1, 50_000)} {RANDOM_LOOKING}", *("".join(draw.choices(parts, k=40)) for _ in range(500))]
+    parts = [" ", *'ToKen api_key ſecret passwd = : " abc12 x AKIA Q7W8E9R1 0f0f0f0f0f0f 😀'.split()]
+    jumbles = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(500)]
+    texts = [*ODD_TEXTS, f"{prose(1, 50_000)} {RANDOM_LOOKING}", *jumbles]
     rows = [*enumerate(texts), (None, RANDOM_LOOKING), (-1, RANDOM_LOOKING), (-1, RANDOM_LOOKING)]
     found, texts = find_secrets(documents(spark, rows)).collect(), dict(rows)
     assert len(found) == len(rows)
