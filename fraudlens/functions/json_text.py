@@ -4,38 +4,51 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from fraudlens.functions.text import literal_map
+from fraudlens.functions.times import parse_instant
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_SEAL = "_seal"
 
 # The JSON kind of a variant by the start of its Spark type. All other types are numbers.
 _KINDS = {"VOID": "null", "STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
 
 
-def json_object(
-    text: Column, layout: str, convert: Callable[[Column], Column] = lambda parsed: parsed
-) -> Column:
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value bound to a lambda variable so that Spark does not repeat it."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def json_object(text: Column, layout: str, convert: Callable[[Column], Column] = lambda parsed: parsed) -> Column:
     """``text`` parsed as a struct or map type and passed through ``convert``.
 
     It is null unless the text is one whole JSON object whose members all fit ``layout``. Anything
     fits ``string``, which takes a value as its JSON text, and ``variant``, which keeps its kind.
     """
-    # from_json alone overlooks trailing text and unwraps arrays; inside a frame both are errors.
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"items array<{layout}>, closed boolean, broken string", _STRICT)
+    # from_json alone overlooks trailing text and unwraps arrays. So the text is parsed as the middle
+    # item of three, between two that carry its hash. To break out it would have to state its own hash.
+    is_struct = layout.startswith("struct")
+    item = f"{layout.removesuffix('>')}, {_SEAL} string>" if is_struct else layout
+
+    def between_seals(digest: Column) -> Column:
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+        framed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+        def middle_item(frame: Column) -> Column:
+            first, middle, last = (F.get(frame["items"], at) for at in range(3))
+            sealed = (first[_SEAL].cast("string") == digest) & (last[_SEAL].cast("string") == digest)
+            whole = frame["broken"].isNull() & (F.size(frame["items"]) == 3) & sealed
+            return F.when(whole, convert(middle.dropFields(_SEAL) if is_struct else middle))
 
-    def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        whole = parsed.broken.isNull() & parsed.closed & (F.size(items) == 1)
-        return F.when(whole, convert(F.get(items, 0)))
+        return computed_once(F.from_json(framed, f"items array<{item}>, broken string", _STRICT), middle_item)
 
-    # Bound to a lambda variable, the frame is parsed once rather than once per use.
-    return F.get(F.transform(F.array(frame), only_item), 0)
+    return computed_once(F.md5(text), between_seals)
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -65,3 +78,73 @@ def json_number(value: Column) -> Column:
 def json_boolean(value: Column) -> Column:
     """A variant as a boolean if it is ``true`` or ``false`` without quotes."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def json_string(text: Column) -> Column:
+    """A text as a JSON string, with its quotes and escapes."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def member(key: Column, json: Column) -> Column:
+    """One member of an object: its ``key``, and its value as ``json`` text."""
+    return F.struct(key.alias("key"), json.alias("json"))
+
+
+def json_members(text: Column) -> Column:
+    """The members of one whole JSON object in order, else null. Of a repeated key, the last counts.
+
+    Values other than strings keep their spelling, so no number loses a digit.
+    """
+    texts = "map<string,string>"
+    # With a space after every quote the JSON stays valid, and just its strings begin with one.
+    marked = F.map_values(F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), texts))
+
+    def spelled(entry: Column, mark: Column) -> Column:
+        value = entry["value"]
+        return member(entry["key"], F.when(~mark.startswith(" "), value).otherwise(json_string(value)))
+
+    def members(parsed: Column) -> Column:
+        keys, found = F.map_keys(parsed), F.zip_with(F.map_entries(parsed), marked, spelled)
+        return F.filter(found, lambda one, at: F.array_position(F.reverse(keys), one["key"]) == F.size(keys) - at)
+
+    return json_object(text, texts, members)
+
+
+def object_text(members: Column) -> Column:
+    """The JSON object that has these members."""
+    spelled = F.transform(members, lambda one: F.concat(json_string(one["key"]), F.lit(":"), one["json"]))
+    return F.concat(F.lit("{"), F.array_join(spelled, ","), F.lit("}"))
+
+
+def _text(json: Column) -> Column:
+    return F.get(F.from_json(F.concat(F.lit("["), json, F.lit("]")), "array<string>"), 0)
+
+
+# How the JSON text of a value is read as each type. A value of another kind gives null.
+_READERS: dict[str, Callable[[Column], Column]] = {
+    "string": _text,
+    "bigint": lambda json: F.when(json.rlike(r"^-?\d+\z"), json.try_cast("bigint")),
+    "double": lambda json: json.try_cast("double"),
+    "boolean": lambda json: F.when(json.isin("true", "false"), json == "true"),
+    "timestamp": lambda json: computed_once(_text(json), parse_instant),
+    "array<string>": lambda json: F.when(json.startswith("["), F.from_json(json, "array<string>")),
+}
+
+
+def member_json(members: Column, key: str) -> Column:
+    """The JSON text of one member's value; null if it is absent or null."""
+    return F.get(F.filter(members, lambda one: (one["key"] == key) & (one["json"] != "null")), 0)["json"]
+
+
+def read_json(json: Column, kind: DataType) -> Column:
+    """The value of a JSON text as a type. Anything fits ``string``; otherwise a misfit is null on its own."""
+
+    def fields(members: Column) -> Column:
+        values = [read_json(member_json(members, field.name), field.dataType).alias(field.name) for field in kind]
+        return F.when(members.isNotNull(), F.struct(*values))
+
+    if isinstance(kind, StructType):
+        return computed_once(computed_once(json, json_members), fields)
+    if kind.simpleString() not in _READERS:
+        raise ValueError(f"cannot read {kind.simpleString()}; use a struct or one of {', '.join(_READERS)}")
+    return computed_once(json, _READERS[kind.simpleString()])
