@@ -8,14 +8,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.times import utc_clock
 from fraudlens.operators.scoring import RULE_NAMES, STANDARD_RULES
-
-# Scores are ranked in this many steps for the area under the ROC curve.
-_RANK_STEPS = 10_000
+from fraudlens.operators.sequences import Sequences
+from fraudlens.session import materialize
 
 
 @cache
@@ -88,19 +87,18 @@ def compare_scorers(labelled: DataFrame, scorers: Mapping[str, Column]) -> DataF
     """Area under the ROC curve and Brier score of each scorer, whose values lie from 0 to 1."""
     values = [F.struct(F.lit(name).alias("scorer"), v.alias("value")) for name, v in scorers.items()]
     value, fraud, genuine = F.col("value"), F.col("fraud"), F.col("genuine")
-    # The square root gives finer steps near zero, where most probabilities lie.
-    steps = (
+    ties = materialize(
         labelled.select("is_fraud", F.inline(F.array(*values)))
-        .groupBy("scorer", F.round(F.sqrt(value) * _RANK_STEPS).alias("step"))
+        .groupBy("scorer", "value")
         .agg(
             F.count_if("is_fraud").alias("fraud"),
             F.count_if(~F.col("is_fraud")).alias("genuine"),
             F.sum((value - F.col("is_fraud").cast("double")) ** 2).alias("squared_error"),
         )
     )
-    outranked = F.sum(genuine).over(Window.partitionBy("scorer").orderBy("step")) - genuine / 2
+    ranked = Sequences.plan(ties, ["scorer"], ["value"]).running(ties, sums={"genuine_so_far": genuine})
     return (
-        steps.withColumn("outranked", outranked)
+        ranked.withColumn("outranked", F.col("genuine_so_far") - genuine / 2)
         .groupBy("scorer")
         .agg(
             F.sum(fraud + genuine).alias("rows"),

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fraudlens.models.classifier import compare_scorers
 from fraudlens.models.peer_groups import FEATURES
 from fraudlens.models.rule_weights import INTERCEPT, RuleWeights
 from fraudlens.operators.scoring import RULE_NAMES
@@ -87,3 +88,12 @@ def test_streamed_probabilities_equal_those_of_the_batch_model(spark, data_root)
     later = rows.where(rows.transaction_timestamp >= MID_PERIOD).select("record_id", model.probability())
     streamed = streams.stream_model_scores(spark, folder).select("record_id", "fraud_probability")
     assert dict(streamed.collect()) == pytest.approx(dict(later.collect()))
+
+
+def test_the_stored_auc_ranks_exact_scores_and_halves_ties(spark, tiny_slices):
+    draw = np.random.default_rng(0)
+    fraud = draw.random(600) < 0.3
+    scores = 0.5 + 1e-9 * draw.integers(0, 200 + 100 * fraud)
+    rows = spark.createDataFrame(pd.DataFrame({"is_fraud": fraud, "score": scores}))
+    pairs = np.sign(scores[fraud, None] - scores[~fraud])
+    assert compare_scorers(rows, {"close": rows.score}).first().auc == pytest.approx((pairs.mean() + 1) / 2, abs=1e-12)
