@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.alerts import flag_listed_cards
 from fraudlens.operators.joins import lookup
-from fraudlens.session import materialize
+from fraudlens.session import gathered, materialize
 
 _STEPS_BETWEEN_WRITES = 4
 
@@ -114,27 +114,17 @@ def sharing_rings(uses: DataFrame) -> DataFrame:
 
 def link_distances(uses: DataFrame) -> DataFrame:
     """How many shared devices lie between each customer and the nearest user of a listed card."""
-    shared = _shared_uses(uses).select("customer_id", "device_id")
-    sources = _listed_customers(uses).withColumn("nearest_source", F.col("customer_id"))
-    levels = [materialize(sources)]
+    open_uses = _shared_uses(uses).select("customer_id", "device_id")
+    sources = _listed_customers(uses).selectExpr("customer_id", "0 AS hops", "customer_id AS nearest_source")
+    nearest, levels = F.min("nearest_source").alias("nearest_source"), [materialize(sources)]
     while not levels[-1].isEmpty():
-        reached = levels[-1]
-        for near, far in (("customer_id", "device_id"), ("device_id", "customer_id")):
-            reached = (
-                lookup(shared, reached, near, "inner")
-                .groupBy(far)
-                .agg(F.min("nearest_source").alias("nearest_source"))
-            )
-        # Links go both ways, so only the last two levels can be reached again.
-        known = reduce(DataFrame.unionByName, levels[-2:])
-        levels.append(materialize(reached.join(known, "customer_id", "left_anti")))
-    return reduce(
-        DataFrame.unionByName,
-        [
-            level.select("customer_id", F.lit(hops).alias("hops"), "nearest_source")
-            for hops, level in enumerate(levels)
-        ],
-    )
+        # Each hop drops the uses of the customers that it settles, so later hops join ever fewer.
+        marked = materialize(lookup(open_uses, levels[-1].drop("hops"), "customer_id", "left"))
+        settled = F.col("nearest_source").isNotNull()
+        open_uses, devices = marked.where(~settled).drop("nearest_source"), marked.where(settled).groupBy("device_id")
+        reached = lookup(open_uses, devices.agg(nearest), "device_id", "inner").groupBy("customer_id")
+        levels.append(materialize(reached.agg(F.lit(len(levels)).alias("hops"), nearest)))
+    return gathered(levels)
 
 
 def propagate_risk(uses: DataFrame, iterations: int = 20, restart: float = 0.15) -> DataFrame:

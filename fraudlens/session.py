@@ -2,10 +2,11 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -83,18 +84,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, write them to the shared folder and return a scan of them.
 
     The result survives lost executors, has no lineage, and tells the planner its true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
     _materialized.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def gathered(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of several materialized results of one layout, as one scan however many they are."""
+    folders = {file.rpartition("/")[0] for part in parts for file in part.inputFiles()}
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(*map(unquote, folders))
+
+
 @contextmanager
 def intermediate_results() -> Iterator[None]:
     """Free what ``materialize`` writes during a block, so that a stream leaves nothing behind."""
