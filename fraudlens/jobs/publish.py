@@ -15,12 +15,7 @@ def publish_transactions(log: DataFrame, topic: Broker | TopicFolder) -> None:
     topic.write(publishing.encode_transactions(log))
 
 
-def publish_new_entries(
-    records: DataFrame,
-    landing: LandingFolder,
-    archive: DataFrame | None = None,
-    records_per_file: int | None = None,
-) -> DataFrame:
+def publish_new_entries(records: DataFrame, landing: LandingFolder, archive: DataFrame | None = None) -> DataFrame:
     """Add the sheet's records above the highest published id to the folder, and return them.
 
     ``archive`` holds the ``file_text`` of files that were published but are no longer in the folder.
@@ -31,7 +26,7 @@ def publish_new_entries(
     mark = publishing.high_water_mark(publishing.published_numbers(published))
     new = materialize(publishing.records_after(records, mark))
     if not new.isEmpty():
-        landing.write(new, records_per_file)
+        landing.write(new)
     return new
 
 

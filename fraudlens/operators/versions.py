@@ -4,11 +4,12 @@ Results depend only on the set of rows given, not on their order or on repeats,
 load into a stored table twice changes nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.operators.sequences import Sequences, first_per_key
 from fraudlens.schemas import WATCHLIST_FIELDS
+from fraudlens.session import materialize
 
 # The customer attributes whose history is kept.
 TRACKED_ATTRIBUTES = (
@@ -25,11 +26,6 @@ TRACKED_ATTRIBUTES = (
 _FILE_ORDER = ("source_file_modified_time", "source_file_path")
 
 
-def _content() -> Column:
-    """Settles the order of entries that share a file, so that every run picks the same."""
-    return F.xxhash64(*WATCHLIST_FIELDS)
-
-
 def _number_periods(versions: DataFrame, key: str, order: list[str], end: str) -> DataFrame:
     """Number each key's versions and end each where the next begins, at ``order[0]``."""
     sequences = Sequences.plan(versions, [key], order, reach=1)
@@ -60,7 +56,7 @@ def customer_history(changes: DataFrame) -> DataFrame:
     """One numbered version per change, valid from its update until the next one."""
     versions = changes.select("change_id", "customer_id", "valid_from", *TRACKED_ATTRIBUTES)
     return _number_periods(
-        versions.distinct(), "customer_id", ["valid_from", "change_id"], "valid_to"
+        materialize(versions.distinct()), "customer_id", ["valid_from", "change_id"], "valid_to"
     ).select(
         "change_id",
         "customer_id",
@@ -75,7 +71,7 @@ def customer_history(changes: DataFrame) -> DataFrame:
 def latest_entries(entries: DataFrame) -> DataFrame:
     """Each watchlist entry as its most recent file states it."""
     newest = [F.desc(name) for name in _FILE_ORDER]
-    return first_per_key(entries, ["watchlist_id"], *newest, _content().desc())
+    return first_per_key(entries, ["watchlist_id"], *newest)
 
 
 def entry_history(entries: DataFrame) -> DataFrame:
@@ -83,10 +79,9 @@ def entry_history(entries: DataFrame) -> DataFrame:
 
     A file that repeats the state before it is no change; a return to an earlier state is.
     """
-    rows = entries.select(*WATCHLIST_FIELDS, *_FILE_ORDER, _content().alias("content"))
-    order = [*_FILE_ORDER, "content"]
+    rows, order = materialize(entries.select(*WATCHLIST_FIELDS, *_FILE_ORDER)), list(_FILE_ORDER)
     state = F.struct(*WATCHLIST_FIELDS)
-    changes = (
+    changes = materialize(
         Sequences.plan(rows, ["watchlist_id"], order, reach=1)
         .nearby(rows, lambda window: {"repeated": state.eqNullSafe(F.lag(state).over(window))})
         .where(~F.col("repeated"))

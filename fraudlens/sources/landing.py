@@ -1,8 +1,8 @@
-"""The watchlist's landing folder of one-line JSON records, and the CSV sheet that feeds it."""
+"""The watchlist's landing folder, with one JSON entry per file, and the CSV sheet that feeds it."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.publishing import SHEET_DIALECT, SHEET_LAYOUT, without_headers
@@ -10,9 +10,11 @@ from fraudlens.schemas import WATCHLIST_FIELDS, ddl
 from fraudlens.sources.files import file_stream
 from fraudlens.storage.folders import Folder
 
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
-def _as_files(lines: DataFrame) -> DataFrame:
-    return lines.select(
+
+def _as_files(texts: DataFrame) -> DataFrame:
+    return texts.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("file_text"),
@@ -21,7 +23,7 @@ def _as_files(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Reads give ``file_path``, ``modified_at`` and ``file_text`` for each line of each file.
+    """Reads give ``file_path``, ``modified_at`` and the whole ``file_text`` of each file.
 
     Spark does not list files of zero length, so those give no row.
     """
@@ -31,20 +33,35 @@ class LandingFolder:
     def read(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """A stream that takes each new file once, at most ``batch_limit`` per micro-batch."""
         Folder(spark, self.path).create()
-        return _as_files(file_stream(spark, batch_limit).text(self.path))
+        return _as_files(file_stream(spark, batch_limit).text(self.path, **_WHOLE_FILES))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The files that are there now."""
         Folder(spark, self.path).create()
-        return _as_files(spark.read.text(self.path))
+        return _as_files(spark.read.text(self.path, **_WHOLE_FILES))
+
+    def write(self, records: DataFrame) -> None:
+        """Add each entry as a new file of one JSON line, leaving the earlier files untouched.
 
-    def write(self, records: DataFrame, records_per_file: int | None = None) -> None:
-        """Add entries as JSON lines in new files, leaving the earlier files untouched."""
-        records.select(*WATCHLIST_FIELDS).write.mode("append").options(
-            ignoreNullFields="false", maxRecordsPerFile=str(records_per_file or 0)
-        ).json(self.path)
+        Readers order an id's files by time and then by path. Both follow ``line_id`` here: one task
+        writes all files of an id, in that order, and each amendment goes to a later subfolder.
+        """
+        entry, cores = F.trim("watchlist_id"), records.sparkSession.sparkContext.defaultParallelism
+        # Records without an id amend nothing, and need not meet in one task.
+        keyed = records.withColumn("entry", F.struct(entry, F.when(entry.isNull(), F.col("line_id"))))
+        revision = F.row_number().over(Window.partitionBy("entry").orderBy("line_id"))
+        files = keyed.repartition(cores, "entry").select(
+            *WATCHLIST_FIELDS, F.format_string("%09d", revision).alias("revision")
+        )
+        writer = files.write.mode("append").partitionBy("revision")
+        writer.options(ignoreNullFields="false", maxRecordsPerFile="1").json(self.path)
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The analysts' CSV files as all-text records, so that card numbers keep their zeros."""
-    return without_headers(spark.read.schema(ddl(SHEET_LAYOUT)).options(**SHEET_DIALECT).csv(path))
+    """The analysts' CSV files as all-text records, so that card numbers keep their zeros.
+
+    ``line_id`` sorts the records by the names of their files and then as they stand in them.
+    """
+    records = spark.read.schema(ddl(SHEET_LAYOUT)).options(**SHEET_DIALECT).csv(path)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return without_headers(records.select(place.alias("line_id"), *WATCHLIST_FIELDS))

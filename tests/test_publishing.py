@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
-from fraudlens.jobs import ingest, publish
+from fraudlens.jobs import dimensions, ingest, publish
 from fraudlens.operators import conform
 from fraudlens.sources.broker import Broker, TopicFolder, from_kafka
 from fraudlens.sources.landing import LandingFolder, read_sheet
@@ -49,6 +49,28 @@ def test_the_sheet_reaches_bronze_once_through_the_landing_folder(spark, warehou
     assert values(warehouse.read(tables.BRONZE_WATCHLIST), "entity_id") == [None, "0010", "9", 'a,"b"']
 
 
+def test_the_later_line_of_the_sheet_is_each_entrys_latest_state(spark, warehouse, tmp_path):
+    (sheets := tmp_path / "sheets").mkdir()
+    for name, statuses in (("a.csv", ["ACTIVE"]), ("b.csv", ["PENDING", "ACTIVE", "INACTIVE"])):
+        (sheets / name).write_text("".join(f"WL{n},{n},,,,{status}\n" for n in range(20) for status in statuses))
+    publish.publish_new_entries(read_sheet(spark, str(sheets)), landing := LandingFolder(str(tmp_path / "landing")))
+    finish(ingest.ingest_watchlist(warehouse, landing.read(spark)))
+    finish(ingest.refine_watchlist(warehouse))
+    finish(dimensions.upsert_entries(warehouse))
+    assert values(warehouse.read(tables.CURRENT_WATCHLIST), "status") == ["INACTIVE"] * 20
+    paths = values(warehouse.read(tables.BRONZE_WATCHLIST), "source_file_path")
+    assert len(paths) == len(set(paths)) == 80
+
+
+def test_a_file_of_several_lines_is_one_row(spark, warehouse, tmp_path):
+    two_objects = '{"watchlist_id": "WL2"}\n{"watchlist_id": "WL3"}\n'
+    (tmp_path / "indented.json").write_text(json.dumps({"watchlist_id": "WL1", "entity_id": "1"}, indent=2))
+    (tmp_path / "two.json").write_text(two_objects)
+    finish(ingest.ingest_watchlist(warehouse, LandingFolder(str(tmp_path)).read(spark)))
+    captured = values(warehouse.read(tables.BRONZE_WATCHLIST), "watchlist_id", "_rescued_data")
+    assert captured == [(None, two_objects), ("WL1", None)]
+
+
 def test_the_broker_is_read_from_its_end_in_small_batches_over_tls():
     options = BROKER.reader_options()
     assert (options["subscribe"], options["kafka.security.protocol"]) == ("cards", "SASL_SSL")
