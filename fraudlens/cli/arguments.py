@@ -9,8 +9,9 @@ from functools import partial
 from pathlib import Path
 
 from fraudlens.cli.commands import DETECTORS, LEARNED_DETECTOR, Commands
-from fraudlens.jobs.maintenance import RETENTION
+from fraudlens.jobs.retention import RETENTION
 from fraudlens.operators.feed_audits import LATENESS
+from fraudlens.operators.repairs import STANDARD_REPAIRS
 from fraudlens.operators.scoring import STANDARD_RULES, ScoringRules
 from fraudlens.plans.catalog import all_plans
 from fraudlens.storage import tables
@@ -49,15 +50,15 @@ def _topic(parser: ArgumentParser, required: bool = True) -> None:
 
 
 def _landing(parser: ArgumentParser) -> None:
-    parser.add_argument("--landing", required=True, help="folder of one-line JSON watchlist entries")
+    parser.add_argument("--landing", required=True, help="folder of watchlist entries, one JSON object per file")
 
 
 def _log(parser: ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help="folder with the authorisation log as Parquet")
 
 
-def _sender(parser: ArgumentParser) -> None:
-    way = parser.add_mutually_exclusive_group(required=True)
+def _sender(parser: ArgumentParser, required: bool = True) -> None:
+    way = parser.add_mutually_exclusive_group(required=required)
     way.add_argument("--smtp-host", help="log in as FRAUDLENS_SMTP_USER with FRAUDLENS_SMTP_PASSWORD")
     way.add_argument("--sender", metavar="MODULE:FUNCTION", help="a sender of your own")
     way.add_argument("--no-delivery", action="store_true", help="record letters as sent, but send none")
@@ -73,6 +74,8 @@ def _job(parser: ArgumentParser) -> None:
         group(parser)
     parser.add_argument("--streaming-join", action="store_true", help="match cards in streaming state")
     parser.add_argument("--lateness", type=seconds, default=LATENESS, help="that join's allowance in seconds")
+    parser.add_argument("--salts", type=int, help="over how many keys that join spreads a card; fixed by its first run")
+    parser.add_argument("--mail-connections", type=int, help="how many tasks send the letters of each kind at once")
 
 
 def _export(parser: ArgumentParser) -> None:
@@ -106,7 +109,8 @@ def build_parser() -> ArgumentParser:
     customers.add_argument("--changes", required=True, help="folder with the replicated rows as Parquet")
     add(Commands.monitor, _job, partial(_topic, required=False), _landing)
     add(Commands.ingest, _warehouse, _topic, _duration)
-    add(Commands.live_alerts, _warehouse, _topic, _duration)
+    add(Commands.live_alerts, _warehouse, _topic, _duration, partial(_sender, required=False))
+    add(Commands.ingest_inferred, _warehouse, _landing)
     add(Commands.watchlist_versions, _warehouse)
 
     detect = add(Commands.detect, _warehouse, _log)
@@ -121,6 +125,10 @@ def build_parser() -> ArgumentParser:
     add(Commands.reports, _warehouse, _as_of)
     add(Commands.backfill, _job)
     add(Commands.rebuild, _job)
+    replay = add(Commands.replay, _job)
+    replay.add_argument("--repairs", nargs="*", choices=STANDARD_REPAIRS, default=list(STANDARD_REPAIRS))
+    upgrade = add(Commands.upgrade_schema, _job)
+    upgrade.add_argument("--add", type=setting, nargs="+", required=True, metavar="FIELD=TYPE", help="new fields")
     retention = add(Commands.retention, _job)
     retention.add_argument("--days", type=float, default=RETENTION.days, help="how many days to keep")
     add(Commands.retired, _warehouse)

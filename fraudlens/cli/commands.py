@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens import schemas
 from fraudlens.jobs import alerting, detection, dimensions, ingest, notify, publish, reporting, training
 from fraudlens.jobs.monitoring import MonitoringJob, stored_totals
+from fraudlens.jobs.schema_versions import TransactionSchema
 from fraudlens.operators.notifications import Sender, dry_run_sender
+from fraudlens.operators.repairs import STANDARD_REPAIRS
 from fraudlens.plans.catalog import all_plans
 from fraudlens.plans.inputs import Inputs
 from fraudlens.session import build_session
@@ -61,11 +63,25 @@ class Commands:
 
     def ingest(self) -> None:
         """Keep appending the topic's messages to bronze."""
-        run_for(ingest.ingest_messages(self._warehouse, self._messages(), LIVE), self._options.duration)
+        run_for(self._options.duration, ingest.ingest_messages(self._warehouse, self._messages(), LIVE))
 
     def live_alerts(self) -> None:
-        """Keep raising high-value alerts straight from the topic."""
-        run_for(alerting.raise_live_alerts(self._warehouse, self._messages()), self._options.duration)
+        """Keep raising high-value alerts straight from the topic and, given a sender, send their letters.
+
+        The monitor command then sends no second letter for the same alert.
+        """
+        warehouse, options = self._warehouse, self._options
+        sender = self._sender() if options.smtp_host or options.sender or options.no_delivery else None
+        streams = [alerting.raise_live_alerts(warehouse, self._messages())]
+        if sender:
+            streams.append(notify.send_letters(warehouse, notify.LIVE_HIGH_VALUE, sender, trigger=LIVE))
+        run_for(options.duration, *streams)
+
+    def ingest_inferred(self) -> None:
+        """Take new watchlist files into a bronze table whose fields and types the first run infers."""
+        landing = LandingFolder(self._options.landing)
+        fields = ingest.freeze_inferred_fields(self._warehouse, landing.snapshot(self._spark))
+        finish(ingest.ingest_inferred_watchlist(self._warehouse, landing.read(self._spark), fields))
 
     def watchlist_versions(self) -> None:
         """Update each watchlist entry's latest state and history from silver."""
@@ -113,8 +129,18 @@ class Commands:
         """Derive silver transactions, alerts and reports again from bronze."""
         self._job().rebuild()
 
+    def replay(self) -> None:
+        """Repair the quarantined messages, and take those that then pass through to alerts and reports."""
+        judged = self._job().replay_quarantine({name: STANDARD_REPAIRS[name] for name in self._options.repairs})
+        print(f"{judged.where('size(failed_rules) = 0').count()} of {judged.count()} messages replayed")
+
+    def upgrade_schema(self) -> None:
+        """Add fields to the transaction feed, and fill them in for the stored transactions from bronze."""
+        fields = {**TransactionSchema.newest(self._warehouse).fields, **dict(self._options.add)}
+        print(f"schema version {self._job().upgrade_schema(fields)}")
+
     def retention(self) -> None:
-        """Remove old transactions from bronze and silver."""
+        """Remove old transactions from bronze and silver. The reports keep their share."""
         self._job().apply_retention(timedelta(days=self._options.days))
 
     def retired(self) -> None:
@@ -128,7 +154,10 @@ class Commands:
 
     def show(self) -> None:
         """Print the first rows of a table."""
-        self._warehouse.read(tables.BY_NAME[self._options.table]).show(self._options.rows)
+        table = tables.BY_NAME[self._options.table]
+        if table is tables.SILVER_TRANSACTIONS:
+            table = TransactionSchema.newest(self._warehouse).silver
+        self._warehouse.read(table).show(self._options.rows)
 
     def publish_transactions(self) -> None:
         """Send the authorisation log to the topic as keyed JSON messages."""
@@ -184,5 +213,7 @@ class Commands:
 
     def _job(self) -> MonitoringJob:
         options = self._options
-        matching = Matching(options.lateness) if options.streaming_join else None
-        return MonitoringJob(self._warehouse, self._sender(), matching, as_of=options.as_of)
+        matching = Matching(options.lateness, options.salts) if options.streaming_join else None
+        return MonitoringJob(
+            self._warehouse, self._sender(), matching, as_of=options.as_of, mail_connections=options.mail_connections
+        )

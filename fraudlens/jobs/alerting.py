@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudlens.functions.times import utc_day
+from fraudlens.functions.times import seconds_between, utc_day
 from fraudlens.operators import alerts, conform
-from fraudlens.operators.joins import narrowed_to
+from fraudlens.operators.joins import Keys
 from fraudlens.schemas import MESSAGE, TRANSACTION, pick
-from fraudlens.session import cached
+from fraudlens.session import cached, materialize
 from fraudlens.storage import tables
-from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, Log
+from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, Log, State
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming import history
-from fraudlens.streaming.matching import Matching
-from fraudlens.streaming.runs import LIVE, Trigger, append_stream, follow
+from fraudlens.streaming.matching import TRANSACTION_REFERENCE, Matching
+from fraudlens.streaming.runs import LIVE, Trigger, append_stream, follow, sink_stream
 
 _SEEN_TRANSACTIONS = Log(
     "state_seen_transactions",
@@ -27,8 +27,8 @@ _SEEN_TRANSACTIONS = Log(
     },
     dated_by="transaction_timestamp",
 )
-_MATCHED_BATCHES = Log(
-    "state_matched_batches",
+_MATCHED_BATCHES = State(
+    "matched_batches",
     "The last batch of each silver table that the match without state has taken",
     {"source": "string", "source_batch": "bigint"},
 )
@@ -51,17 +51,26 @@ def raise_high_value_alerts(warehouse: Warehouse) -> StreamingQuery:
 
 
 def raise_card_alerts(warehouse: Warehouse, matching: Matching = Matching()) -> StreamingQuery:
-    """Match new silver transactions and entries with each other and with all earlier ones."""
+    """Match new silver transactions and entries with each other and with all earlier ones.
+
+    The join holds only a reference to each transaction. The few that match are fetched from their
+    days in silver, so one that retention has removed raises no further alert.
+    """
     _refuse_other_matching(warehouse, _MATCHED_BATCHES.name)
-    matches = matching.match_any_time(
-        warehouse.read_new(tables.SILVER_TRANSACTIONS), warehouse.read_new(tables.SILVER_WATCHLIST)
-    )
-    return append_stream(
-        warehouse,
-        tables.CARD_ALERTS,
-        matches,
-        lambda batch: alerts.describe_card_matches(batch, warehouse.read(tables.SILVER_CUSTOMERS)),
-    )
+    table, reference = tables.CARD_ALERTS, list(TRANSACTION_REFERENCE)
+
+    def describe(batch: DataFrame) -> DataFrame:
+        matches = materialize(batch)
+        days = [day for (day,) in matches.select(utc_day("transaction_timestamp")).distinct().collect()]
+        of_days = warehouse.read(tables.SILVER_TRANSACTIONS, F.col(DATA_DATE).isin(days))
+        # A message that was ingested twice has matched twice already.
+        fetched = of_days.join(matches, reference, "left_semi").dropDuplicates(reference)
+        pairs = alerts.transactions_to_match(fetched, "msg_partition", "msg_offset").join(matches, reference)
+        return alerts.describe_card_matches(pairs, warehouse.read(tables.SILVER_CUSTOMERS))
+
+    streams = map(warehouse.read_new, (tables.SILVER_TRANSACTIONS, tables.SILVER_WATCHLIST))
+    matched = matching.for_stream(warehouse, table.name).match_any_time(*streams)
+    return append_stream(warehouse, table, matched, describe)
 
 
 def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
@@ -78,7 +87,7 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
         return dict(batches.groupBy("source").agg(F.max("source_batch")).collect())
 
     def match(news: DataFrame, batch_id: int) -> None:
-        before = newest(warehouse.read(_MATCHED_BATCHES, F.col(BATCH_ID) == batch_id - 1))
+        before = newest(warehouse.read_batches(_MATCHED_BATCHES, [batch_id - 1]))
         now = before | {name: n for name, n in newest(news).items() if n > before.get(name, -1)}
 
         def upto(table: Log, progress: dict[str, int]) -> Column:
@@ -90,12 +99,11 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
         matches = alerts.match_cards(fresh(transactions), warehouse.read(entries, upto(entries, now)))
         if now.get(entries.name) != before.get(entries.name):
             earlier = warehouse.read(transactions, upto(transactions, before))
-            earlier = narrowed_to(earlier, alerts.entries_to_match(fresh(entries)), "card_number")
+            earlier = Keys.of(alerts.entries_to_match(fresh(entries)), "card_number").narrow(earlier)
             matches = matches.union(alerts.match_cards(earlier, fresh(entries)))
         raised = alerts.describe_card_matches(matches, warehouse.read(tables.SILVER_CUSTOMERS))
         progress = warehouse.rows_for(_MATCHED_BATCHES, list(now.items()))
         warehouse.append_all({tables.CARD_ALERTS: raised, _MATCHED_BATCHES: progress}, batch_id)
-        warehouse.forget_batches(_MATCHED_BATCHES, before=batch_id - 1)
 
     news = [
         warehouse.read_new(table, BATCH_ID).selectExpr(f"'{table.name}' source", f"{BATCH_ID} source_batch")
@@ -112,10 +120,8 @@ def raise_alerts_in_validity(
     matching: Matching = Matching(),
 ) -> StreamingQuery:
     """Match the raw streams only within ``validity`` of an entry, so that state stays bounded."""
-    matches = matching.match_within(
-        conform.valid_transactions(messages), conform.valid_entries(files), validity
-    )
-    return append_stream(warehouse, tables.ALERTS_IN_VALIDITY, matches)
+    table, streams = tables.ALERTS_IN_VALIDITY, (conform.valid_transactions(messages), conform.valid_entries(files))
+    return sink_stream(warehouse, table, matching.for_stream(warehouse, table.name).match_within(*streams, validity))
 
 
 def raise_deduplicated_alerts(
@@ -140,18 +146,41 @@ def raise_deduplicated_alerts(
     return follow(warehouse, tables.DEDUPLICATED_ALERTS.name, transactions, judge)
 
 
-def raise_live_alerts(
-    warehouse: Warehouse, messages: DataFrame, trigger: Trigger = LIVE
-) -> StreamingQuery:
+class _CachedCustomers:
+    """The published customers, kept in the executors' memory until they change."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse, self._published, self._rows = warehouse, None, None
+
+    def current(self) -> DataFrame:
+        warehouse, table = self._warehouse, tables.SILVER_CUSTOMERS
+        published = warehouse.location(table), warehouse.batch_ids(table)
+        if published != self._published:
+            if self._rows is not None:
+                self._rows.unpersist()
+            self._published, self._rows = published, warehouse.read(table).persist()
+        return self._rows
+
+
+def raise_live_alerts(warehouse: Warehouse, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
     """Keep raising high-value alerts straight from the topic until the stream is stopped.
 
     Parsing, validating and judging happen in one micro-batch with a single write, without the
-    stops at bronze and silver. A small micro-batch reads only its own customers.
+    stops at bronze and silver. Each alert tells how long after its message reached the broker, and
+    after its micro-batch began, it was raised.
     """
+    customers = _CachedCustomers(warehouse)
+    # current_timestamp() is fixed when a query starts; this clock is read for each row.
+    raised_at = F.timestamp_millis(F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint"))
+    latencies = {
+        "seconds_since_arrival": seconds_between("msg_timestamp", "alert_timestamp"),
+        "seconds_in_stream": seconds_between("ingestion_timestamp", "alert_timestamp"),
+    }
+    clocks = ("msg_timestamp", "ingestion_timestamp")
 
     def judge(batch: DataFrame) -> DataFrame:
-        customers = narrowed_to(warehouse.read(tables.SILVER_CUSTOMERS), batch, "customer_id")
-        return alerts.judge_limits(batch, customers)
+        raised = alerts.judge_limits(batch, customers.current(), *clocks)
+        return raised.withColumn("alert_timestamp", raised_at).withColumns(latencies)
 
-    transactions = conform.valid_transactions(messages).select(*TRANSACTION)
+    transactions = conform.valid_transactions(messages).select(*TRANSACTION, *clocks)
     return append_stream(warehouse, tables.LIVE_HIGH_VALUE_ALERTS, transactions, judge, trigger)

@@ -19,10 +19,10 @@ from fraudlens.operators.feed_audits import LATENESS
 from fraudlens.operators.scoring import EVENT_ORDER, STANDARD_RULES, ScoringRules
 from fraudlens.session import cached, materialize, together
 from fraudlens.storage import tables
-from fraudlens.storage.kinds import BATCH_ID, Log
+from fraudlens.storage.kinds import BATCH_ID, Log, State
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming import bursts, history, windows
-from fraudlens.streaming.runs import append_stream, follow
+from fraudlens.streaming.runs import follow, sink_stream
 from fraudlens.streaming.state import CustomerState
 
 # The columns of the log that each stream reads.
@@ -34,7 +34,7 @@ DEVICE_INPUT = (*_IDENTITY, "received_at", "device_id")
 BURST_INPUT = (*_IDENTITY, "merchant_id", "amount")
 CARD_TESTING_INPUT = (*_IDENTITY, "card_number", "merchant_id", "amount", "status")
 
-_OPEN_BURSTS = Log("state_open_bursts", "The runs of transactions that may still grow", bursts.PIECE)
+_OPEN_BURSTS = State("open_bursts", "The runs of transactions that may still grow", bursts.PIECE)
 
 
 def _follow_history(
@@ -115,8 +115,8 @@ def cool_down_alerts(
     state = CustomerState(warehouse, table.name, history.COOLDOWN_STATE)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        alerts = flag_listed_cards(batch, entries).where("card_listed")
-        decisions = history.cooldown_decisions(alerts, state.before(batch_id), wait)
+        alerts = materialize(flag_listed_cards(batch, entries).where("card_listed"))
+        decisions = history.cooldown_decisions(alerts, state.before(batch_id, alerts), wait)
         together(
             warehouse.spark,
             lambda: warehouse.append(table, decisions, batch_id),
@@ -154,7 +154,7 @@ def report_bursts(
     table = tables.BURSTS
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        held = warehouse.read(_OPEN_BURSTS, F.col(BATCH_ID) == batch_id - 1)
+        held = warehouse.read_batches(_OPEN_BURSTS, [batch_id - 1]).drop(BATCH_ID)
         # The run of the newest transaction is always open, so the held pieces tell the time.
         earliest = held.agg(F.max("last_at") - micros(lateness)).first()[0]
         late = F.lit(False) if earliest is None else F.col("first_at") < earliest
@@ -176,7 +176,6 @@ def report_bursts(
             tables.STREAM_STATE: state_report,
         }
         warehouse.append_all(outputs, batch_id, table.name)
-        warehouse.forget_batches(_OPEN_BURSTS, before=batch_id - 1)
 
     return follow(warehouse, table.name, bursts.as_pieces(valid_records(log)), report)
 
@@ -184,4 +183,4 @@ def report_bursts(
 def report_card_testing(warehouse: Warehouse, log: DataFrame) -> StreamingQuery:
     """Append each closed window in which a merchant saw tiny charges on several cards."""
     suspicious = windows.card_testing_windows(valid_records(log))
-    return append_stream(warehouse, tables.CARD_TESTING_WINDOWS, suspicious)
+    return sink_stream(warehouse, tables.CARD_TESTING_WINDOWS, suspicious)

@@ -1,46 +1,52 @@
-"""Keeping the current state and the history of customers and watchlist entries up to date."""
+"""Keeping the current state and the history of customers and watchlist entries up to date.
+
+Each micro-batch reads and writes only the rows of the keys that it changes.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.operators import conform, versions
+from fraudlens.operators.joins import Keys
+from fraudlens.session import cached
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import KeyedTable
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import follow
+from fraudlens.streaming.runs import append_stream, follow
 
 
-def _keep_latest(warehouse: Warehouse, table: KeyedTable, rows: DataFrame, latest) -> StreamingQuery:
-    def upsert(batch: DataFrame, _: int) -> None:
-        warehouse.merge(table, batch, lambda stored: latest(stored.unionByName(batch)))
+def _merge(
+    warehouse: Warehouse, table: KeyedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Store ``combine`` of each micro-batch and the current rows of its keys."""
 
-    return follow(warehouse, table.name, rows.select(*table.columns), upsert)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            stored = warehouse.read_keys(table, Keys.of(batch, table.key))
+            warehouse.append(table, combine(batch.unionByName(stored.select(batch.columns))), batch_id)
+
+    return follow(warehouse, table.name, changes, merge)
 
 
 def upsert_customers(warehouse: Warehouse, changes: DataFrame) -> StreamingQuery:
     """Merge a stream of replicated rows into each customer's latest valid version."""
-    valid = conform.valid_customers(changes)
-    return _keep_latest(warehouse, tables.CURRENT_CUSTOMERS, valid, versions.latest_customers)
+    table = tables.CURRENT_CUSTOMERS
+    return _merge(warehouse, table, conform.valid_customers(changes).select(*table.columns), versions.latest_customers)
 
 
 def upsert_entries(warehouse: Warehouse, files: DataFrame | None = None) -> StreamingQuery:
     """Merge what is new in silver, or a stream of raw ``files``, into each entry's latest state."""
+    table = tables.CURRENT_WATCHLIST
     valid = warehouse.read_new(tables.SILVER_WATCHLIST) if files is None else conform.valid_entries(files)
-    return _keep_latest(warehouse, tables.CURRENT_WATCHLIST, valid, versions.latest_entries)
+    return _merge(warehouse, table, valid.select(*table.columns), versions.latest_entries)
 
 
 def track_customer_history(warehouse: Warehouse, changes: DataFrame) -> StreamingQuery:
     """Merge a stream of replicated rows into the history. A late one splits its period."""
-    table = tables.CUSTOMER_HISTORY
-
-    def merge(batch: DataFrame, _: int) -> None:
-        def renumber(stored: DataFrame) -> DataFrame:
-            return versions.customer_history(stored.select(batch.columns).unionByName(batch))
-
-        warehouse.merge(table, batch, renumber)
-
     valid = versions.customer_changes(conform.valid_customers(changes))
-    return follow(warehouse, table.name, valid, merge)
+    return _merge(warehouse, tables.CUSTOMER_HISTORY, valid, versions.customer_history)
 
 
 def track_entry_history(warehouse: Warehouse) -> StreamingQuery:
@@ -49,15 +55,9 @@ def track_entry_history(warehouse: Warehouse) -> StreamingQuery:
     Those entries are traced again from all their silver rows, because a late file can turn a
     repeat, which the history does not hold, into a change.
     """
-    table, key = tables.WATCHLIST_HISTORY, "watchlist_id"
-
-    def merge(batch: DataFrame, _: int) -> None:
-        touched = batch.distinct()
-
-        def retrace(stored: DataFrame) -> DataFrame:
-            entries = warehouse.read(tables.SILVER_WATCHLIST).join(touched, key, "left_semi")
-            return stored.join(touched, key, "left_anti").unionByName(versions.entry_history(entries))
+    table, entries = tables.WATCHLIST_HISTORY, tables.SILVER_WATCHLIST
 
-        warehouse.merge(table, touched, retrace)
+    def retrace(batch: DataFrame) -> DataFrame:
+        return versions.entry_history(Keys.of(batch, table.key).select(warehouse.read(entries)))
 
-    return follow(warehouse, table.name, warehouse.read_new(tables.SILVER_WATCHLIST).select(key), merge)
+    return append_stream(warehouse, table, warehouse.read_new(entries).select(table.key), retrace)

@@ -3,28 +3,38 @@
 Each function starts a stream and returns it; pass it to ``finish`` to wait for a triggered run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fraudlens.jobs.schema_versions import TransactionSchema
 from fraudlens.operators import conform, quality
 from fraudlens.operators.feed_audits import infer_entry_fields
+from fraudlens.operators.inferred_fields import InferredFields
 from fraudlens.operators.quality import Rule
 from fraudlens.schemas import WATCHLIST_FIELDS, ddl
 from fraudlens.session import cached
 from fraudlens.storage import tables
-from fraudlens.storage.kinds import Log
+from fraudlens.storage.kinds import BATCH_ID, Log, SinkTable, State
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import TRIGGERED, Trigger, append_stream, follow
+from fraudlens.streaming.runs import TRIGGERED, Trigger, append_stream, follow, sink_stream
 
 # The names under which the feeds appear in quality reports.
 TRANSACTIONS = "transactions"
 WATCHLIST = "fraud_watchlist"
 CUSTOMERS = "customers"
 
+# The two tables from which messages reach silver, and the column that names a batch of each.
+_MESSAGE_SOURCES = {tables.BRONZE_TRANSACTIONS: "bronze_batch", tables.REPAIRED_MESSAGES: "repaired_batch"}
+_REFINED_BATCHES = State(
+    "refined_batches",
+    "The last batch of each source of messages that has reached silver",
+    dict.fromkeys(_MESSAGE_SOURCES.values(), "bigint"),
+)
+
 
 def ingest_messages(
     warehouse: Warehouse, messages: DataFrame, trigger: Trigger = TRIGGERED
@@ -37,8 +47,8 @@ def ingest_messages(
 def frozen_watchlist_fields(warehouse: Warehouse, declared: Sequence[str]) -> list[str]:
     """The fields stored by the first run, which is this one if there are none yet."""
     table = tables.FROZEN_WATCHLIST_SCHEMA
-    if stored := [row.field_name for row in warehouse.read(table).collect()]:
-        return stored
+    if warehouse.is_written(table):
+        return [row.field_name for row in warehouse.read(table).collect()]
     warehouse.replace(table, warehouse.rows_for(table, [(name,) for name in declared]))
     return list(declared)
 
@@ -56,7 +66,26 @@ def ingest_watchlist(
     frozen = frozen_watchlist_fields(warehouse, fields)
     unfilled = {name: F.lit(None).cast("string") for name in WATCHLIST_FIELDS if name not in frozen}
     captured = conform.capture_watchlist(files, frozen).withColumns(unfilled)
-    return append_stream(warehouse, tables.BRONZE_WATCHLIST, captured)
+    return sink_stream(warehouse, tables.BRONZE_WATCHLIST, captured)
+
+
+def freeze_inferred_fields(warehouse: Warehouse, present_files: DataFrame) -> InferredFields:
+    """The stored fields and types. The first call infers them from a snapshot of the files."""
+    table = tables.INFERRED_WATCHLIST_FIELDS
+    if not warehouse.is_written(table):
+        warehouse.replace(table, warehouse.rows_for(table, list(InferredFields.of(present_files).types.items())))
+    return InferredFields(dict(sorted(warehouse.read(table).collect())))
+
+
+def inferred_watchlist(fields: InferredFields) -> SinkTable:
+    """The bronze table of ``ingest_inferred_watchlist``."""
+    comment = "Every watchlist file under the inferred schema, with whatever did not fit it"
+    return SinkTable("bronze_inferred_watchlist", comment, fields.columns)
+
+
+def ingest_inferred_watchlist(warehouse: Warehouse, files: DataFrame, fields: InferredFields) -> StreamingQuery:
+    """Append every new watchlist file to a bronze table whose typed columns nobody had to declare."""
+    return sink_stream(warehouse, inferred_watchlist(fields), fields.capture(files))
 
 
 def infer_watchlist_schema(warehouse: Warehouse, files: DataFrame) -> None:
@@ -80,19 +109,17 @@ def _validate(
     table: Log,
     dataset: str,
     rules: Sequence[Rule],
-    quarantine: Log | None = None,
+    also: Callable[[DataFrame, int], Mapping[Log, DataFrame]] = lambda batch, batch_id: {},
 ) -> StreamingQuery:
-    """Append the valid rows, record every rule's outcome and, if asked, keep the rejects."""
+    """Append the valid rows and every rule's outcome, and ``also`` whatever else a batch gives."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             outputs = {
                 table: quality.keep_valid(batch, rules),
                 tables.RULE_OUTCOMES: quality.tally_rules(batch, dataset, rules),
+                **also(batch, batch_id),
             }
-            if quarantine:
-                judged = batch.withColumn("failed_rules", quality.failed_rules(rules))
-                outputs[quarantine] = judged.where(F.size("failed_rules") > 0)
             warehouse.append_all(outputs, batch_id, dataset)
 
     return follow(warehouse, table.name, cleaned, store)
@@ -101,19 +128,46 @@ def _validate(
 def refine_transactions(
     warehouse: Warehouse, extra_rules: Sequence[Rule] = (), bronze: DataFrame | None = None
 ) -> StreamingQuery:
-    """Parse what is new in bronze into silver, and quarantine the messages that give nothing.
+    """Parse new and repaired messages into silver under the newest schema, and quarantine the rest.
 
     ``bronze`` may be another stream of captured messages, to do without the bronze table.
     """
-    bronze = warehouse.read_new(tables.BRONZE_TRANSACTIONS) if bronze is None else bronze
-    rules = (*quality.TRANSACTION_RULES, *extra_rules)
+    schema, rules = TransactionSchema.newest(warehouse), (*quality.TRANSACTION_RULES, *extra_rules)
+    marks = list(_MESSAGE_SOURCES.values()) if bronze is None else []
+    if bronze is None:
+        new, repaired = (
+            warehouse.read_new(table, BATCH_ID).withColumnRenamed(BATCH_ID, mark)
+            for table, mark in _MESSAGE_SOURCES.items()
+        )
+        bronze = new.unionByName(repaired, allowMissingColumns=True)
+
+    def also(batch: DataFrame, batch_id: int) -> Mapping[Log, DataFrame]:
+        outputs = {tables.REJECTED_MESSAGES: quality.rejects(batch, rules)}
+        if marks:
+            reached = batch.select(marks).union(warehouse.read_batches(_REFINED_BATCHES, [batch_id - 1]).select(marks))
+            outputs[_REFINED_BATCHES] = reached.agg(*[F.max(mark).alias(mark) for mark in marks])
+        return outputs
+
     # Only rejects need their text, and leaving it out halves what is cached per batch.
     rejected = ~F.coalesce(quality.is_valid(rules), F.lit(False))
-    parsed = conform.parse_transactions(bronze)
-    parsed = parsed.withColumn("raw_value", F.when(rejected, F.col("raw_value")))
-    return _validate(
-        warehouse, parsed, tables.SILVER_TRANSACTIONS, TRANSACTIONS, rules, tables.REJECTED_MESSAGES
+    parsed = schema.parse(bronze, *marks).withColumn("raw_value", F.when(rejected, F.col("raw_value")))
+    return _validate(warehouse, parsed, schema.silver, TRANSACTIONS, rules, also)
+
+
+def refined_batches(warehouse: Warehouse) -> dict[Log, int]:
+    """For bronze and the repaired messages, the last batch that has reached silver; -1 if none has."""
+    reached = warehouse.read_batches(_REFINED_BATCHES, warehouse.batch_ids(_REFINED_BATCHES)[-1:]).fillna(-1).first()
+    return {table: reached[mark] if reached else -1 for table, mark in _MESSAGE_SOURCES.items()}
+
+
+def refined_messages(warehouse: Warehouse) -> DataFrame:
+    """The stored messages that silver has judged, with each repaired one in the place of its original."""
+    bronze, repaired = (
+        warehouse.read(table, F.col(BATCH_ID) <= last) for table, last in refined_batches(warehouse).items()
     )
+    if not warehouse.is_written(tables.REPAIRED_MESSAGES):
+        return bronze
+    return bronze.join(repaired, ["partition", "offset"], "left_anti").unionByName(repaired, allowMissingColumns=True)
 
 
 def refine_watchlist(

@@ -1,24 +1,28 @@
-"""Loading, repairing and trimming the stored tables outside their streams.
+"""Loading, repairing and widening the stored tables outside their streams.
 
-Streams do not see what is written here, so nothing is alerted on or sent a second time. For the
-same reason, the streams that read a table should have caught up before it is rewritten;
-``MonitoringJob`` sees to that.
+Streams do not see a table's replaced rows, so nothing is alerted on or sent a second time. For the
+same reason, the streams that read a table must have caught up before it is rewritten;
+``MonitoringJob`` sees to that. Ingestion into bronze may go on all the while.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fraudlens.jobs import alerting, ingest
+from fraudlens.jobs import ingest
+from fraudlens.jobs.retention import History
+from fraudlens.jobs.schema_versions import FIRST_VERSION, TransactionSchema
 from fraudlens.operators import alerts, conform, quality
 from fraudlens.operators.quality import Rule
-from fraudlens.session import materialize, together
+from fraudlens.operators.repairs import Repair, repair_messages
+from fraudlens.schemas import Columns
+from fraudlens.session import intermediate_results, materialize, together
 from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import finish
 
-RETENTION = timedelta(days=30)
+_POSITION = ["msg_partition", "msg_offset"]
 
 
 def _high_value_alerts_due(warehouse: Warehouse) -> DataFrame:
@@ -62,25 +66,71 @@ def backfill_card_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild_from_bronze(warehouse: Warehouse, extra_rules: Sequence[Rule] = ()) -> None:
-    """Derive silver transactions and high-value alerts again from bronze, which stays as it is.
+    """Derive silver transactions, the quarantine and high-value alerts again from bronze, which stays.
 
-    Both streams first catch up with bronze, so that their next run takes only later messages.
+    Only the messages that the silver stream has taken are read; later ones are left to its next
+    run. What lies before the cutoff of an earlier retention cannot be derived again, and stays.
     """
+    schema, history = TransactionSchema.newest(warehouse), History.of(warehouse)
+    rules, cutoff = (*quality.TRANSACTION_RULES, *extra_rules), history.cutoff
+    made_early, came_early = (
+        F.lit(False) if cutoff is None else F.col(instant) < cutoff
+        for instant in ("transaction_timestamp", "msg_timestamp")
+    )
+    with intermediate_results():
+        parsed = materialize(schema.parse(ingest.refined_messages(warehouse)).where(~came_early))
+        rebuilt = quality.keep_valid(parsed, rules).where(~made_early).select(*schema.silver.columns)
+        rejected = quality.rejects(parsed, rules).select(*tables.REJECTED_MESSAGES.columns)
+        judged = rebuilt.select(_POSITION).union(rejected.select(_POSITION))
+        unjudged = warehouse.read(tables.REJECTED_MESSAGES).join(judged, _POSITION, "left_anti")
+        early = warehouse.read(schema.silver, (made_early | came_early) & history.is_row)
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace(schema.silver, rebuilt.unionByName(early)),
+            lambda: warehouse.replace(tables.REJECTED_MESSAGES, rejected.unionByName(unjudged) if cutoff else rejected),
+        )
+    due = _high_value_alerts_due(warehouse).where(~made_early)
+    warehouse.replace(tables.HIGH_VALUE_ALERTS, due.unionByName(warehouse.read(tables.HIGH_VALUE_ALERTS, made_early)))
+
+
+def replay_quarantine(
+    warehouse: Warehouse, repairs: Mapping[str, Repair], extra_rules: Sequence[Rule] = ()
+) -> DataFrame:
+    """Repair the quarantined messages, send those that now pass into silver, and return all as judged.
+
+    They enter through the silver stream, so the next run raises their alerts and reports them.
+    The others stay, unrepaired, with the ``failed_rules`` of their repaired form. A replay that is
+    repeated or resumed adds no message twice.
+    """
+    rules, table = (*quality.TRANSACTION_RULES, *extra_rules), tables.REPAIRED_MESSAGES
+    handed_over = warehouse.read(table).select("partition", "offset").toDF(*_POSITION)
+    waiting = warehouse.read(tables.REJECTED_MESSAGES).join(handed_over, _POSITION, "left_anti")
+    parsed = TransactionSchema.newest(warehouse).parse(repair_messages(waiting, repairs), "repairs", "original_value")
+    judged = materialize(parsed.withColumn("failed_rules", quality.failed_rules(rules)))
+
+    passes = F.size("failed_rules") == 0
+    as_captured = ("kafka_key", "raw_value", *_POSITION, "msg_timestamp", "ingestion_timestamp", "repairs")
+    passed = judged.where(passes).select(*as_captured).toDF(*table.columns)
+    warehouse.append(table, passed, max(warehouse.batch_ids(table), default=-1) + 1)
+    warehouse.replace(tables.REJECTED_MESSAGES, judged.where(~passes).withColumn("raw_value", F.col("original_value")))
     finish(ingest.refine_transactions(warehouse, extra_rules))
-    finish(alerting.raise_high_value_alerts(warehouse))
-    parsed = conform.parse_transactions(warehouse.read(tables.BRONZE_TRANSACTIONS))
-    valid = quality.keep_valid(parsed, (*quality.TRANSACTION_RULES, *extra_rules))
-    warehouse.replace(tables.SILVER_TRANSACTIONS, valid)
-    warehouse.replace(tables.HIGH_VALUE_ALERTS, _high_value_alerts_due(warehouse))
+    return judged
 
 
-def apply_retention(
-    warehouse: Warehouse, keep: timedelta = RETENTION, now: datetime | None = None
-) -> None:
-    """Remove bronze messages by their broker time and silver transactions by their event time."""
-    cutoff = (now or datetime.now(UTC)).astimezone(UTC) - keep
-    together(
-        warehouse.spark,
-        lambda: warehouse.expire(tables.BRONZE_TRANSACTIONS, cutoff),
-        lambda: warehouse.expire(tables.SILVER_TRANSACTIONS, cutoff),
-    )
+def upgrade_schema(warehouse: Warehouse, fields: Columns) -> TransactionSchema:
+    """Move the transaction feed to a version with these fields, and fill the added ones from bronze.
+
+    A version that drops or retypes a field is refused before anything changes. Rows whose message
+    has expired from bronze get nulls. The version is stored last, so a failed upgrade can be repeated.
+    """
+    current = TransactionSchema.newest(warehouse)
+    upgraded = current.followed_by(fields)
+    if added := {name: kind for name, kind in upgraded.fields.items() if name not in current.fields}:
+        values = conform.added_fields(F.col("value"), added)
+        messages = ingest.refined_messages(warehouse).select("partition", "offset", values).toDF(*_POSITION, "added")
+        filled = messages.groupBy(_POSITION).agg(F.min("added").alias("added")).select(*_POSITION, "added.*")
+        stored = warehouse.read(current.silver, History.of(warehouse).is_row)
+        stored = stored if current.added else stored.withColumn(FIRST_VERSION, F.lit(current.version))
+        warehouse.replace(upgraded.silver, stored.join(filled, _POSITION, "left"))
+        upgraded.store(warehouse)
+    return upgraded

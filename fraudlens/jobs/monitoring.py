@@ -1,6 +1,6 @@
 """The whole monitoring job, from the two raw feeds to notifications and reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -8,14 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.jobs import alerting, ingest, maintenance, notify, reporting
+from fraudlens.jobs import alerting, ingest, maintenance, notify, reporting, retention
 from fraudlens.operators.notifications import FRAUD_CARD, HIGH_VALUE, Sender
 from fraudlens.operators.quality import Rule
+from fraudlens.operators.repairs import STANDARD_REPAIRS, Repair
+from fraudlens.schemas import Columns
 from fraudlens.session import together
 from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.matching import Matching
-from fraudlens.streaming.runs import finish, record_state
+from fraudlens.streaming.runs import finish, run_recorded
 
 
 @dataclass(frozen=True)
@@ -33,24 +35,17 @@ class MonitoringJob:
     transaction_rules: Sequence[Rule] = ()
     watchlist_rules: Sequence[Rule] = ()
     as_of: date | None = None
+    mail_connections: int | None = None
 
     def run(self, messages: DataFrame | None, watchlist_files: DataFrame) -> None:
         """Ingest, clean, alert, notify and report.
 
         ``messages`` is None where a long-running ingestion is the one that fills bronze.
         """
-        warehouse = self.warehouse
-        customers = tables.SILVER_CUSTOMERS
-        if not warehouse.has_stream(customers.name) and not warehouse.partitions(customers):
+        warehouse, customers = self.warehouse, tables.SILVER_CUSTOMERS
+        if not warehouse.has_stream(customers.name) and not warehouse.is_written(customers):
             raise RuntimeError("publish the customers first: transactions are judged only once")
-        self._alert(messages, watchlist_files)
-        together(
-            warehouse.spark,
-            self._notify,
-            lambda: finish(reporting.update_daily_summary(warehouse)),
-            lambda: reporting.refresh_risk_profile(warehouse, self.as_of),
-            lambda: reporting.refresh_category_trends(warehouse),
-        )
+        self._catch_up(messages, watchlist_files)
 
     def backfill(self) -> DataFrame:
         """Add the card alerts that were lost as late, refresh the reports, return the added."""
@@ -66,17 +61,28 @@ class MonitoringJob:
         maintenance.backfill_card_alerts(self.warehouse)
         self._report()
 
-    def apply_retention(
-        self, keep: timedelta = maintenance.RETENTION, now: datetime | None = None
-    ) -> None:
-        """Remove expired transactions from bronze and silver, once all have been judged."""
+    def apply_retention(self, keep: timedelta = retention.RETENTION, now: datetime | None = None) -> None:
+        """Remove expired transactions from bronze and silver, once all have been judged and reported."""
+        self._catch_up()
+        retention.apply_retention(self.warehouse, keep, now)
+
+    def replay_quarantine(self, repairs: Mapping[str, Repair] = STANDARD_REPAIRS) -> DataFrame:
+        """Take the quarantined messages that ``repairs`` can mend through to alerts and reports."""
+        self._take_messages(None)
+        judged = maintenance.replay_quarantine(self.warehouse, repairs, self.transaction_rules)
         self._catch_up()
-        maintenance.apply_retention(self.warehouse, keep, now)
+        return judged
 
-    def _alert(self, messages: DataFrame | None = None, files: DataFrame | None = None) -> None:
+    def upgrade_schema(self, fields: Columns) -> int:
+        """Widen the transaction feed to these fields, and return the number of that version."""
+        self._catch_up()
+        return maintenance.upgrade_schema(self.warehouse, fields).version
+
+    def _catch_up(self, messages: DataFrame | None = None, files: DataFrame | None = None) -> None:
         spark = self.warehouse.spark
         together(spark, lambda: self._take_messages(messages), lambda: self._take_watchlist(files))
         together(spark, self._check_limits, self._match_cards)
+        together(spark, lambda: reporting.update_reports(self.warehouse, self.as_of), self._notify)
 
     def _take_messages(self, messages: DataFrame | None) -> None:
         if messages is not None:
@@ -95,19 +101,14 @@ class MonitoringJob:
         if self.matching is None:
             finish(alerting.raise_card_alerts_without_state(self.warehouse))
         else:
-            finish(join := alerting.raise_card_alerts(self.warehouse, self.matching))
-            record_state(self.warehouse, join)
+            run_recorded(self.warehouse, lambda: alerting.raise_card_alerts(self.warehouse, self.matching))
 
     def _notify(self) -> None:
-        notify.send_all_letters(self.warehouse, self.sender)
+        notify.send_all_letters(self.warehouse, self.sender, self.mail_connections)
 
     def _report(self) -> None:
         reporting.refresh_reports(self.warehouse, self.as_of)
 
-    def _catch_up(self) -> None:
-        self._alert()
-        self._notify()
-
 
 def stored_totals(warehouse: Warehouse) -> DataFrame:
     """The rows, and where there is one the total amount, of each of the job's outputs."""

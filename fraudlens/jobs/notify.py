@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.operators import notifications
+from fraudlens.operators.joins import Keys
 from fraudlens.operators.notifications import FAILED, FRAUD_CARD, HIGH_VALUE, SENT, UNRENDERABLE, Sender
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import finish, follow
+from fraudlens.streaming.runs import TRIGGERED, Trigger, finish, follow
 
 ALERT_TABLES = {HIGH_VALUE: tables.HIGH_VALUE_ALERTS, FRAUD_CARD: tables.CARD_ALERTS}
 
+# The outbox's alert kind for high-value alerts that were raised straight from the topic.
+LIVE_HIGH_VALUE = "live_high_value"
+# Each of these raises the same alerts as the other. Whichever comes first sends the letter.
+_RIVALS = {HIGH_VALUE: LIVE_HIGH_VALUE, LIVE_HIGH_VALUE: HIGH_VALUE}
+
 
 @dataclass(frozen=True)
 class Channel:
@@ -27,11 +33,26 @@ class Channel:
     sender: Sender
 
 
-def send_letters(warehouse: Warehouse, alert_kind: str, sender: Sender) -> StreamingQuery:
-    """Send one letter per new alert of a kind, store it with its outcome and tally the batch."""
+def send_letters(
+    warehouse: Warehouse,
+    alert_kind: str,
+    sender: Sender,
+    connections: int | None = None,
+    trigger: Trigger = TRIGGERED,
+) -> StreamingQuery:
+    """Send one letter per new alert of a kind, store it with its outcome and tally the batch.
+
+    ``connections`` is how many tasks send at once; by default it follows the alerts' files.
+    """
+    live, rival = alert_kind == LIVE_HIGH_VALUE, _RIVALS.get(alert_kind)
 
     def send(alerts: DataFrame, batch_id: int) -> None:
-        letters = notifications.render_letters(alerts, alert_kind).withColumns(
+        if rival and warehouse.has_stream(f"letters_{rival}"):
+            written = warehouse.read(tables.OUTBOX, F.col("alert_kind") == rival)
+            alerts = alerts.join(Keys.of(alerts, "alert_id").select(written), ["alert_id", "customer_id"], "left_anti")
+        if connections:
+            alerts = alerts.repartition(connections, "transaction_id")
+        letters = notifications.render_letters(alerts, HIGH_VALUE if live else alert_kind).withColumns(
             {"message_id": F.uuid(), "attempt": F.lit(1)}
         )
         warehouse.append(tables.OUTBOX, notifications.deliver(letters, sender), batch_id, alert_kind)
@@ -39,17 +60,18 @@ def send_letters(warehouse: Warehouse, alert_kind: str, sender: Sender) -> Strea
         tally = notifications.tally_deliveries(warehouse.read(tables.OUTBOX, this_batch))
         warehouse.append(tables.DELIVERY_TALLY, tally, batch_id, alert_kind)
 
-    return follow(warehouse, f"letters_{alert_kind}", warehouse.read_new(ALERT_TABLES[alert_kind]), send)
+    news = warehouse.read_new(tables.LIVE_HIGH_VALUE_ALERTS if live else ALERT_TABLES[alert_kind])
+    return follow(warehouse, f"letters_{alert_kind}", news, send, trigger)
 
 
-def send_all_letters(warehouse: Warehouse, sender: Sender) -> None:
+def send_all_letters(warehouse: Warehouse, sender: Sender, connections: int | None = None) -> None:
     """One triggered run of ``send_letters`` for both kinds of alert."""
-    finish(*[send_letters(warehouse, alert_kind, sender) for alert_kind in ALERT_TABLES])
+    finish(*[send_letters(warehouse, alert_kind, sender, connections) for alert_kind in ALERT_TABLES])
 
 
 def delivery_totals(warehouse: Warehouse) -> DataFrame:
     """First attempts per alert kind and outcome over all micro-batches, zeros included."""
-    tally = warehouse.read(tables.DELIVERY_TALLY)
+    tally = warehouse.read(tables.DELIVERY_TALLY).replace(LIVE_HIGH_VALUE, HIGH_VALUE, "alert_kind")
     totals = [
         notifications.tally_deliveries(tally.where(F.col("alert_kind") == kind), F.col("message_count"))
         .select(F.lit(kind).alias("alert_kind"), "*")

@@ -1,97 +1,165 @@
-"""Refreshing the stored reports from the silver and alert tables, in full or where data is new."""
+"""Refreshing the stored reports, in full or at the cost of what is new. Both cover all history."""
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.functions.times import utc_day
+from fraudlens.jobs.retention import History
 from fraudlens.operators import reports
-from fraudlens.operators.joins import lookup
+from fraudlens.operators.joins import Keys
 from fraudlens.session import materialize, together
 from fraudlens.storage import tables
-from fraudlens.storage.kinds import DATA_DATE
+from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, Log, Table
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import follow
+from fraudlens.streaming.runs import finish, follow
 
-_SOURCES = (tables.SILVER_TRANSACTIONS, tables.HIGH_VALUE_ALERTS, tables.CARD_ALERTS)
+_ALERTS = (tables.HIGH_VALUE_ALERTS, tables.CARD_ALERTS)
+_SOURCES = (tables.SILVER_TRANSACTIONS, *_ALERTS)
+_KEY = "customer_id"
 
+# Some days in ascending order, or None for all.
+Days = Sequence[date] | None
 
-def refresh_risk_profile(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Replace the customer risk profile. Account ages are counted up to ``as_of``, or today."""
-    metrics = reports.customer_metrics(*map(warehouse.read, _SOURCES))
-    profile = reports.risk_profile(warehouse.read(tables.SILVER_CUSTOMERS), metrics, as_of)
-    warehouse.replace(tables.RISK_PROFILE, profile)
+
+def _alerts_of(warehouse: Warehouse, table: Log, days: Days) -> DataFrame:
+    if days is None:
+        return warehouse.read(table)
+    # The plain bound lets Parquet skip the alert files of earlier days.
+    since = F.col("transaction_timestamp") >= datetime.combine(days[0], time(), UTC)
+    return warehouse.read(table, since & utc_day("transaction_timestamp").isin(days))
+
+
+def _daily_summary(warehouse: Warehouse, days: Days = None) -> DataFrame:
+    history = History.of(warehouse)
+    rows = history.rows(None if days is None else F.col(DATA_DATE).isin(days))
+    totals = history.with_expired(reports.day_totals(rows), tables.EXPIRED_DAY_TOTALS)
+    totals = totals if days is None else totals.where(F.col("transaction_date").isin(days))
+    return reports.daily_summary(totals, *[_alerts_of(warehouse, table, days) for table in _ALERTS])
+
+
+def _category_trends(warehouse: Warehouse, days: Days = None) -> DataFrame:
+    return reports.category_trends(_alerts_of(warehouse, tables.CARD_ALERTS, days))
+
+
+def _update_days(
+    warehouse: Warehouse, table: Table, sources: Sequence[Log], report: Callable[[Warehouse, Days], DataFrame]
+) -> StreamingQuery:
+    def rewrite(news: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            warehouse.replace(table, report(warehouse, None))
+        elif days := sorted(day for (day,) in news.distinct().collect()):
+            warehouse.replace_partitions(table, report(warehouse, days))
+
+    news = [warehouse.read_new(source).select(utc_day("transaction_timestamp").alias("day")) for source in sources]
+    return follow(warehouse, table.name, reduce(DataFrame.union, news), rewrite)
 
 
 def refresh_daily_summary(warehouse: Warehouse) -> None:
     """Replace the daily summary."""
-    warehouse.replace(tables.DAILY_SUMMARY, reports.daily_summary(*map(warehouse.read, _SOURCES)))
+    warehouse.replace(tables.DAILY_SUMMARY, _daily_summary(warehouse))
+
+
+def update_daily_summary(warehouse: Warehouse) -> StreamingQuery:
+    """Rewrite the days of the summary that gained transactions or alerts, and no others."""
+    return _update_days(warehouse, tables.DAILY_SUMMARY, _SOURCES, _daily_summary)
 
 
 def refresh_category_trends(warehouse: Warehouse) -> None:
     """Replace the card-alert trends."""
-    trends = reports.category_trends(warehouse.read(tables.CARD_ALERTS))
-    warehouse.replace(tables.CATEGORY_TRENDS, trends)
+    warehouse.replace(tables.CATEGORY_TRENDS, _category_trends(warehouse))
 
 
-def refresh_reports(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Replace all three reports."""
-    together(
-        warehouse.spark,
-        partial(refresh_risk_profile, warehouse, as_of),
-        partial(refresh_daily_summary, warehouse),
-        partial(refresh_category_trends, warehouse),
-    )
+def update_category_trends(warehouse: Warehouse) -> StreamingQuery:
+    """Rewrite the days of the trends that gained card alerts, and no others."""
+    return _update_days(warehouse, tables.CATEGORY_TRENDS, [tables.CARD_ALERTS], _category_trends)
 
 
-def _news(warehouse: Warehouse, value: Column) -> DataFrame:
-    """A stream of ``value`` from each transaction and alert appended since the last run."""
-    return reduce(DataFrame.union, [warehouse.read_new(table).select(value) for table in _SOURCES])
+def _customer_totals(warehouse: Warehouse, only_unstreamed: bool = False) -> DataFrame:
+    history, where = History.of(warehouse), F.col(BATCH_ID) < 0 if only_unstreamed else None
+    totals = reports.customer_totals(history.rows(where), *[warehouse.read(table, where) for table in _ALERTS])
+    return history.with_expired(totals, tables.EXPIRED_CUSTOMER_TOTALS)
 
 
-def update_daily_summary(warehouse: Warehouse) -> StreamingQuery:
-    """Rewrite the days of the summary that gained transactions or alerts, and no others."""
-    day = utc_day("transaction_timestamp")
+def _profile_date(warehouse: Warehouse) -> date | None:
+    return warehouse.read(tables.PROFILE_DATE).first().as_of if warehouse.is_written(tables.PROFILE_DATE) else None
 
-    def rewrite(news: DataFrame, _: int) -> None:
-        days = sorted(row[0] for row in news.distinct().collect())
-        if not days:
-            return
-        # The plain bound lets Parquet skip the alert files of earlier days.
-        since = F.col("transaction_timestamp") >= datetime.combine(days[0], time(), UTC)
-        summary = reports.daily_summary(
-            warehouse.read(tables.SILVER_TRANSACTIONS, F.col(DATA_DATE).isin(days)),
-            warehouse.read(tables.HIGH_VALUE_ALERTS, since & day.isin(days)),
-            warehouse.read(tables.CARD_ALERTS, since & day.isin(days)),
-        )
-        warehouse.replace_partitions(tables.DAILY_SUMMARY, days, summary)
 
-    return follow(warehouse, tables.DAILY_SUMMARY.name, _news(warehouse, day.alias("day")), rewrite)
+def _replace_profile(warehouse: Warehouse, totals: DataFrame, as_of: date) -> None:
+    profile = reports.risk_profile(warehouse.read(tables.SILVER_CUSTOMERS), reports.customer_metrics(totals), as_of)
+    warehouse.replace(tables.RISK_PROFILE, profile)
+    warehouse.replace(tables.PROFILE_DATE, warehouse.rows_for(tables.PROFILE_DATE, [(as_of,)]))
+
 
+def _follow_profile(warehouse: Warehouse, as_of: date) -> StreamingQuery:
+    def update(news: DataFrame, batch_id: int) -> None:
+        totals = news.where(F.col("origin").isNotNull())
+        if batch_id == 0:
+            totals = totals.unionByName(_customer_totals(warehouse, only_unstreamed=True))
+        warehouse.append(tables.CUSTOMER_TOTALS, reports.fewest_customer_totals(totals), batch_id)
+        totals, customers = map(warehouse.read, (tables.CUSTOMER_TOTALS, tables.SILVER_CUSTOMERS))
+        if batch_id == 0:
+            _replace_profile(warehouse, totals, as_of)
+            return
+        touched = Keys.of(news, _KEY)
+        metrics = reports.customer_metrics(touched.select(totals))
+        profile = materialize(reports.risk_profile(touched.select(customers), metrics, as_of))
+        changes = reports.tier_changes(warehouse.read_keys(tables.RISK_PROFILE, touched), profile)
+        warehouse.append(tables.TIER_CHANGES, changes, batch_id)
+        warehouse.append(tables.RISK_PROFILE, profile, batch_id)
+
+    activity = reports.customer_totals(*map(warehouse.read_new, _SOURCES))
+    news = activity.unionByName(warehouse.read_new(tables.SILVER_CUSTOMERS).select(_KEY), True)
+    return follow(warehouse, tables.RISK_PROFILE.name, news, update)
 
-def update_risk_profile(warehouse: Warehouse, as_of: date | None = None) -> StreamingQuery:
-    """Recompute the metrics of the customers with new transactions or alerts; log tier changes.
 
-    The others keep their stored metrics. Attributes and account ages are renewed for everyone,
-    so the table ends up as a full refresh would leave it.
+def update_risk_profile(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Store the profile anew for the customers with new transactions, alerts or versions; log tier changes.
+
+    New rows are added to stored totals, so no earlier transaction is read again. Account ages are
+    counted up to ``as_of``, or today. When that day moves on, all rows are renewed from the totals.
     """
-    key = "customer_id"
+    as_of = as_of or datetime.now(UTC).date()
+    finish(_follow_profile(warehouse, as_of))
+    if _profile_date(warehouse) not in (None, as_of):
+        _replace_totals(warehouse, warehouse.read(tables.CUSTOMER_TOTALS), as_of)
 
-    def update(news: DataFrame, batch_id: int) -> None:
-        stored, customers = map(warehouse.read, (tables.RISK_PROFILE, tables.SILVER_CUSTOMERS))
-        old = stored.select(key, *reports.CUSTOMER_METRICS).distinct()
-        newcomers = customers.select(key).distinct().join(old, key, "left_anti")
-        touched = materialize(news.union(newcomers).distinct())
-        fresh = reports.customer_metrics(
-            *[lookup(warehouse.read(table), touched, key, "inner") for table in _SOURCES]
-        )
-        metrics = fresh.unionByName(old.join(touched, key, "left_anti"))
-        profile = materialize(reports.risk_profile(customers, metrics, as_of))
-        warehouse.append(tables.TIER_CHANGES, reports.tier_changes(stored, profile), batch_id)
-        warehouse.replace(tables.RISK_PROFILE, profile)
-
-    news = _news(warehouse, F.col(key)).union(warehouse.read_new(tables.SILVER_CUSTOMERS).select(key))
-    return follow(warehouse, tables.RISK_PROFILE.name, news, update)
+
+def _replace_totals(warehouse: Warehouse, totals: DataFrame, as_of: date) -> None:
+    warehouse.replace(tables.CUSTOMER_TOTALS, reports.fewest_customer_totals(totals))
+    _replace_profile(warehouse, warehouse.read(tables.CUSTOMER_TOTALS), as_of)
+
+
+def refresh_risk_profile(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Replace the risk profile, and any totals that its updates build on, from silver and the alerts."""
+    as_of = as_of or datetime.now(UTC).date()
+    if warehouse.is_written(tables.CUSTOMER_TOTALS):
+        # The updates catch up first, or they would later add rows that the new totals already hold.
+        finish(_follow_profile(warehouse, as_of))
+        _replace_totals(warehouse, _customer_totals(warehouse), as_of)
+    else:
+        _replace_profile(warehouse, _customer_totals(warehouse), as_of)
+
+
+def refresh_reports(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Replace all three reports."""
+    together(
+        warehouse.spark,
+        partial(refresh_risk_profile, warehouse, as_of),
+        partial(refresh_daily_summary, warehouse),
+        partial(refresh_category_trends, warehouse),
+    )
+
+
+def update_reports(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Bring all three reports up to date. Without new input, and on the same day, nothing is written."""
+    together(
+        warehouse.spark,
+        partial(update_risk_profile, warehouse, as_of),
+        lambda: finish(update_daily_summary(warehouse)),
+        lambda: finish(update_category_trends(warehouse)),
+    )

@@ -7,7 +7,7 @@ from fraudlens.functions.text import alert_id, full_name
 from fraudlens.operators.joins import flag_members, lookup
 from fraudlens.session import shuffle_partitions
 
-# What a card alert takes from each side. Streams hold exactly these columns in their state.
+# What a card alert takes from each side.
 _MATCHED_TRANSACTION = (
     "transaction_id",
     "customer_id",
@@ -85,7 +85,7 @@ def high_value_alerts(transactions: DataFrame, customers: DataFrame) -> DataFram
     return judge_limits(alerting.drop("transaction_limit"), customers)
 
 
-def judge_limits(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+def judge_limits(transactions: DataFrame, customers: DataFrame, *carried: str) -> DataFrame:
     """``high_value_alerts`` in a single join, which is quicker where transactions are few."""
     details = _alert_details(F.col("amount"))
     details["alert_id"] = alert_id("transaction_id", "transaction_timestamp")
@@ -121,6 +121,7 @@ def judge_limits(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         "amount_over_limit",
         "percent_over_limit",
         "alert_timestamp",
+        *carried,
     )
 
 

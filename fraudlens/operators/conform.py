@@ -8,8 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from fraudlens.functions.json_text import json_boolean, json_number, json_object, with_object, with_parsed
+from pyspark.sql.types import DataType
+
+from fraudlens.functions.json_text import (
+    computed_once,
+    json_boolean,
+    json_members,
+    json_number,
+    json_object,
+    member_json,
+    read_json,
+    with_object,
+    with_parsed,
+)
 from fraudlens.functions.times import parse_date, parse_instant
 from fraudlens.operators.quality import (
     CUSTOMER_RULES,
@@ -17,7 +28,7 @@ from fraudlens.operators.quality import (
     WATCHLIST_RULES,
     keep_valid,
 )
-from fraudlens.schemas import CUSTOMER, TRANSACTION, WATCHLIST_FIELDS, ddl
+from fraudlens.schemas import CUSTOMER, TRANSACTION, WATCHLIST_FIELDS, Columns, ddl
 
 # A message as it should be, and in a form that a mistyped member cannot spoil.
 _WELL_TYPED = {**TRANSACTION, "transaction_timestamp": "string"}
@@ -41,8 +52,18 @@ def capture_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_transactions(bronze: DataFrame) -> DataFrame:
-    """The typed fields of each captured message, beside its position and raw text.
+def added_fields(text: Column, added: Columns) -> Column:
+    """A struct of the members that later schema versions have added to a message."""
+
+    def read(members: Column) -> Column:
+        kinds = {name: DataType.fromDDL(kind) for name, kind in added.items()}
+        return F.struct(*[read_json(member_json(members, name), kind).alias(name) for name, kind in kinds.items()])
+
+    return computed_once(json_members(text), read)
+
+
+def parse_transactions(bronze: DataFrame, added: Columns | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """The typed fields of each captured message, beside its position, raw text and ``carried`` columns.
 
     A mistyped member is null on its own. A message that is not one JSON object has ``readable``
     false and only nulls.
@@ -57,6 +78,8 @@ def parse_transactions(bronze: DataFrame) -> DataFrame:
         json_object(F.col("value"), f"struct<{ddl(_WELL_TYPED)}>"),
         json_object(F.col("value"), f"struct<{ddl(_ANY_TYPED)}>", typed),
     )
+    if added:
+        bronze, carried = with_parsed(bronze, "added", added_fields(F.col("value"), added)), [*carried, "added.*"]
     return (
         with_parsed(bronze, "payload", payload)
         .selectExpr(
@@ -68,6 +91,7 @@ def parse_transactions(bronze: DataFrame) -> DataFrame:
             "timestamp AS msg_timestamp",
             "value AS raw_value",
             "payload IS NOT NULL AS readable",
+            *carried,
         )
         .withColumn("transaction_timestamp", parse_instant(F.col("transaction_timestamp")))
     )

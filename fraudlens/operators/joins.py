@@ -1,10 +1,14 @@
 """Joins that hold up when a few keys carry much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.session import materialize
+
 _MOST_KEYS_IN_FILTER = 500
 _WIDEST_LEVEL = 62
 
@@ -36,18 +40,42 @@ def flag_members(rows: DataFrame, members: DataFrame, on: str, flag: str) -> Dat
     return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def narrowed_to(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """At least the rows of ``table`` whose text ``on`` occurs in ``keys``, to go before their join.
+@dataclass(frozen=True)
+class Keys:
+    """The distinct texts in one ``column`` of some rows, for picking their rows out of large tables.
 
-    A few hundred keys at most are fetched and made a filter, by which Parquet skips most of a
-    table that is clustered by ``on``. With more keys the whole table is returned.
+    A few hundred are fetched and made a filter, by which Parquet skips most of a table that is
+    clustered by the column. More are written out. Spark then knows their size, and while they are
+    small enough to broadcast it drops the other rows in the scan rather than after a shuffle.
     """
-    found = keys.select(on).head(_MOST_KEYS_IN_FILTER + 1)
-    if len(found) > _MOST_KEYS_IN_FILTER:
-        return table
-    # One SQL text is far quicker to build than a column per key, and hex needs no escaping.
-    literals = {f"string(X'{key.encode().hex()}')" for (key,) in found if key is not None}
-    return table.where(f"{on} IN ({', '.join(literals) or 'null'})")
+
+    column: str
+    distinct: DataFrame
+    few: list[str] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Keys":
+        distinct = rows.select(column).dropna().distinct()
+        found = [key for (key,) in distinct.head(_MOST_KEYS_IN_FILTER + 1)]
+        return cls(column, distinct, found if len(found) <= _MOST_KEYS_IN_FILTER else None)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least the rows with one of these keys, at no cost of its own, to go before their join."""
+        if self.few is None:
+            return table
+        # One SQL text is far quicker to build than a column per key, and hex needs no escaping.
+        literals = [f"string(X'{key.encode().hex()}')" for key in self.few]
+        return table.where(f"{self.column} IN ({', '.join(literals) or 'null'})")
+
+    def select(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows with one of these keys."""
+        if self.few is not None:
+            return self.narrow(table)
+        return table.join(self._written, self.column, "left_semi").select(table.columns)
+
+    @cached_property
+    def _written(self) -> DataFrame:
+        return materialize(self.distinct)
 
 
 def join_periods(

@@ -66,6 +66,11 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*names)).cast("array<string>")
 
 
+def rejects(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that ``keep_valid`` drops, with their ``failed_rules``."""
+    return rows.withColumn("failed_rules", failed_rules(rules)).where(F.size("failed_rules") > 0)
+
+
 def tally_rules(rows: DataFrame, dataset: str, rules: Sequence[Rule]) -> DataFrame:
     """Passes and failures per rule, counted in one pass before any row is dropped."""
     if len({rule.name for rule in rules}) < len(rules):

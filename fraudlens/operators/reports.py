@@ -2,17 +2,22 @@
 
 Each source is aggregated before it is joined, so alerts never multiply transactions and a busy
 customer or day reaches the join as one row. Metrics of a source without rows stay null.
+
+The reports are computed from *totals*: rows that stand for any number of transactions or alerts
+which agree in all that a report tells apart. Totals can be stored, and added up again with newer
+ones, while every distinct count stays exact.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.text import full_name
 from fraudlens.functions.times import utc_day
 from fraudlens.operators.joins import lookup
+from fraudlens.schemas import TRANSACTION, pick
 from fraudlens.session import checkpoint
 
 # The daily summary's fixed counters and the exact spellings that each one counts.
@@ -43,33 +48,90 @@ CUSTOMER_METRICS = {
 
 Counters = Mapping[str, Sequence[str]]
 
+# What a total measures, and what the daily summary and the risk profile tell apart.
+MEASURES = {"row_count": "bigint", "amount_count": "bigint", "amount_sum": "double", "amount_max": "double"}
+DAY_FACETS = {
+    "transaction_date": "date",
+    **pick(TRANSACTION, "customer_id", "merchant_name", "is_international", "status", "payment_channel"),
+}
+CUSTOMER_FACETS = {
+    "origin": "string",
+    **pick(TRANSACTION, "customer_id", "merchant_name", "country", "is_international"),
+    "watchlist_id": "string",
+}
+_SPENDING, _OVER_LIMIT, _LISTED = "transaction", "high_value", "fraud_card"
+
 
 def _by_day(rows: DataFrame, *metrics: Column) -> DataFrame:
     return rows.groupBy(utc_day("transaction_timestamp").alias("transaction_date")).agg(*metrics)
 
 
-def customer_metrics(transactions: DataFrame, high_value: DataFrame, card: DataFrame) -> DataFrame:
-    """Spending and alert history of each customer id that has transactions or alerts."""
-    spending = transactions.groupBy("customer_id").agg(
-        F.count("*").alias("total_transactions"),
-        F.sum("amount").alias("total_transaction_amount"),
-        F.avg("amount").alias("avg_transaction_amount"),
-        F.max("amount").alias("max_transaction_amount"),
-        F.count_distinct("merchant_name").alias("unique_merchants"),
-        F.count_distinct("country").alias("unique_countries"),
-        F.count_if("is_international").alias("international_transaction_count"),
-    )
-    over_limit = high_value.groupBy("customer_id").agg(
-        F.count("*").alias("high_value_alert_count"),
-        F.sum("amount").alias("high_value_total_amount"),
-        F.max("amount").alias("high_value_max_amount"),
-    )
-    listed = card.groupBy("customer_id").agg(
-        F.count("*").alias("fraud_alert_count"),
-        F.sum("amount").alias("total_fraud_amount"),
-        F.count_distinct("watchlist_id").alias("unique_watchlist_hits"),
+def _as_totals(rows: DataFrame, *facets: Column | str) -> DataFrame:
+    amount = F.col("amount")
+    measures = {"row_count": F.lit(1), "amount_count": amount.isNotNull(), "amount_sum": amount, "amount_max": amount}
+    return rows.select(*facets, *[measures[name].cast(kind).alias(name) for name, kind in MEASURES.items()])
+
+
+def _added_up(groups: GroupedData) -> DataFrame:
+    return groups.agg(*[(F.max if name == "amount_max" else F.sum)(name).alias(name) for name in MEASURES])
+
+
+def _count_where(applies: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(applies, F.col("row_count"))))
+
+
+def day_totals(transactions: DataFrame) -> DataFrame:
+    """Each transaction as a total for the daily summary."""
+    return _as_totals(transactions.withColumn("transaction_date", utc_day("transaction_timestamp")), *DAY_FACETS)
+
+
+def fewest_day_totals(totals: DataFrame) -> DataFrame:
+    """The same totals in few rows. A customer is only counted per day, so each gets one empty total."""
+    measured = _added_up(totals.groupBy([name for name in DAY_FACETS if name != "customer_id"]))
+    return measured.unionByName(totals.select("transaction_date", "customer_id").distinct(), True)
+
+
+def spending_totals(transactions: DataFrame) -> DataFrame:
+    """Each transaction as a total for the risk profile."""
+    origin = {"origin": F.lit(_SPENDING), "watchlist_id": F.lit(None).cast("string")}
+    return _as_totals(transactions.withColumns(origin), *CUSTOMER_FACETS)
+
+
+def customer_totals(transactions: DataFrame, high_value: DataFrame, card: DataFrame) -> DataFrame:
+    """Each transaction and alert as a total for the risk profile."""
+    over_limit = _as_totals(high_value, F.lit(_OVER_LIMIT).alias("origin"), "customer_id")
+    listed = _as_totals(card, F.lit(_LISTED).alias("origin"), "customer_id", "watchlist_id")
+    return spending_totals(transactions).unionByName(over_limit, True).unionByName(listed, True)
+
+
+def fewest_customer_totals(totals: DataFrame) -> DataFrame:
+    """The same totals in as few rows as the profile allows."""
+    return _added_up(totals.groupBy(*CUSTOMER_FACETS))
+
+
+def customer_metrics(totals: DataFrame) -> DataFrame:
+    """Spending and alert history of each customer id among the ``customer_totals``, in one aggregate."""
+
+    def of(origin: str, measure: str) -> Column:
+        return F.when(F.col("origin") == origin, F.col(measure))
+
+    paid, listed = F.sum(of(_SPENDING, "row_count")), F.sum(of(_LISTED, "row_count"))
+    spent = F.sum(of(_SPENDING, "amount_sum"))
+    return totals.groupBy("customer_id").agg(
+        paid.alias("total_transactions"),
+        spent.alias("total_transaction_amount"),
+        F.try_divide(spent, F.sum(of(_SPENDING, "amount_count"))).alias("avg_transaction_amount"),
+        F.max(of(_SPENDING, "amount_max")).alias("max_transaction_amount"),
+        F.when(paid > 0, F.count_distinct("merchant_name")).alias("unique_merchants"),
+        F.when(paid > 0, F.count_distinct("country")).alias("unique_countries"),
+        F.when(paid > 0, _count_where(F.col("is_international"))).alias("international_transaction_count"),
+        F.sum(of(_OVER_LIMIT, "row_count")).alias("high_value_alert_count"),
+        F.sum(of(_OVER_LIMIT, "amount_sum")).alias("high_value_total_amount"),
+        F.max(of(_OVER_LIMIT, "amount_max")).alias("high_value_max_amount"),
+        listed.alias("fraud_alert_count"),
+        F.sum(of(_LISTED, "amount_sum")).alias("total_fraud_amount"),
+        F.when(listed > 0, F.count_distinct("watchlist_id")).alias("unique_watchlist_hits"),
     )
-    return spending.join(over_limit.join(listed, "customer_id", "full"), "customer_id", "full")
 
 
 def risk_profile(customers: DataFrame, metrics: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -122,33 +184,32 @@ def tier_changes(old_profile: DataFrame, new_profile: DataFrame) -> DataFrame:
 
 
 def daily_summary(
-    transactions: DataFrame,
+    totals: DataFrame,
     high_value: DataFrame,
     card: DataFrame,
     statuses: Counters = STATUS_COUNTERS,
     channels: Counters = CHANNEL_COUNTERS,
 ) -> DataFrame:
-    """Volume, its splits and the alert counts for each UTC day that has transactions."""
-    abroad, amount = F.col("is_international"), F.col("amount")
+    """Volume, its splits and the alert counts for each UTC day among the ``day_totals``."""
+    abroad, amount = F.col("is_international"), F.col("amount_sum")
     geography = [
         metric
         for name, applies in (("international", abroad), ("domestic", ~abroad))
         for metric in (
-            F.count_if(applies).alias(f"{name}_transaction_count"),
+            _count_where(applies).alias(f"{name}_transaction_count"),
             F.zeroifnull(F.sum(F.when(applies, amount))).alias(f"{name}_transaction_volume"),
         )
     ]
     counters = [
-        F.count_if(F.col(column).isin(*spellings)).alias(f"{name}_transaction_count")
+        _count_where(F.col(column).isin(*spellings)).alias(f"{name}_transaction_count")
         for column, group in (("status", statuses), ("payment_channel", channels))
         for name, spellings in group.items()
     ]
-    activity = _by_day(
-        transactions,
-        F.count("*").alias("total_transactions"),
-        F.sum("amount").alias("total_volume"),
-        F.avg("amount").alias("avg_transaction_amount"),
-        F.max("amount").alias("max_transaction_amount"),
+    activity = totals.groupBy("transaction_date").agg(
+        F.sum("row_count").alias("total_transactions"),
+        F.sum(amount).alias("total_volume"),
+        F.try_divide(F.sum(amount), F.sum("amount_count")).alias("avg_transaction_amount"),
+        F.max("amount_max").alias("max_transaction_amount"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("merchant_name").alias("unique_merchants"),
         *geography,

@@ -1,16 +1,18 @@
 """Plans for getting the feeds in, through bronze and silver, and for feeding them."""
 
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.functions.text import utf8
-from fraudlens.jobs import ingest, publish
+from fraudlens.jobs import ingest, maintenance, publish
 from fraudlens.operators import conform, publishing, quality
 from fraudlens.operators.quality import Rule
-from fraudlens.plans.inputs import REPLAY_RUNS, Inputs, stream_to_silver
+from fraudlens.operators.repairs import STANDARD_REPAIRS, Repair
+from fraudlens.plans.inputs import FIRST_WATCHLIST_RUN, MID_PERIOD, REPLAY_RUNS, Inputs, stream_to_silver
 from fraudlens.schemas import TRANSACTION, WATCHLIST_FIELDS
 from fraudlens.session import scratch_folder
 from fraudlens.sources.broker import Broker, TopicFolder
@@ -20,6 +22,9 @@ from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import LIVE, finish, run_for
 
+# The second version of the transaction message.
+_WITH_TERMINAL = {**TRANSACTION, "app_build": "bigint", "terminal": "struct<kind: string, tags: array<string>>"}
+
 
 def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker message unchanged: the raw history from which all else can be rebuilt."""
@@ -45,7 +50,7 @@ def live_ingest(
         topic = Replay.evenly(messages, "msg_timestamp", REPLAY_RUNS)
         topic.feed(ingest.ingest_messages(warehouse, topic.stream, LIVE))
     else:
-        run_for(ingest.ingest_messages(warehouse, broker.read(spark), LIVE), duration)
+        run_for(duration, ingest.ingest_messages(warehouse, broker.read(spark), LIVE))
     return warehouse.read(tables.BRONZE_TRANSACTIONS)
 
 
@@ -77,7 +82,50 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: messages that gave no transaction, with the rules they failed."""
     warehouse = Warehouse.scratch(spark)
     stream_to_silver(warehouse, messages=Inputs(spark, data_dir).message_stream)
-    return warehouse.read(tables.REJECTED_MESSAGES)
+    return warehouse.read(tables.REJECTED_MESSAGES).drop("kafka_key", "ingestion_timestamp")
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, repairs: Mapping[str, Repair] = STANDARD_REPAIRS
+) -> DataFrame:
+    """Each quarantined message with the repairs that applied to it, and whether it then reached silver."""
+    warehouse = Warehouse.scratch(spark)
+    finish(ingest.ingest_messages(warehouse, Inputs(spark, data_dir).stream("transaction_messages")))
+    finish(ingest.refine_transactions(warehouse))
+    outcome = F.when(F.size("failed_rules") == 0, "replayed").otherwise("rejected").alias("outcome")
+    fields = ("transaction_id", "customer_id", "transaction_timestamp", "amount")
+    judged = maintenance.replay_quarantine(warehouse, repairs)
+    return judged.select("msg_partition", "msg_offset", "repairs", outcome, *fields)
+
+
+def transaction_schema_upgrade(spark: SparkSession, data_dir: str, cut: datetime = MID_PERIOD) -> DataFrame:
+    """Silver after the feed gained the app's build and the terminal at ``cut``, filled in for all rows."""
+    warehouse = Warehouse.scratch(spark)
+    for messages in Replay(Inputs(spark, data_dir).read("transaction_messages"), "msg_timestamp", [cut]):
+        finish(ingest.ingest_messages(warehouse, messages))
+        finish(ingest.refine_transactions(warehouse))
+        schema = maintenance.upgrade_schema(warehouse, _WITH_TERMINAL)
+    return warehouse.read(schema.silver).selectExpr(
+        "msg_partition",
+        "msg_offset",
+        "transaction_id",
+        "customer_id",
+        "amount",
+        "transaction_timestamp",
+        "first_schema_version",
+        "app_build",
+        "terminal.kind AS terminal_kind",
+        "terminal.tags AS terminal_tags",
+    )
+
+
+def watchlist_inferred_ingest(spark: SparkSession, data_dir: str, cut: datetime = FIRST_WATCHLIST_RUN) -> DataFrame:
+    """Every value of every watchlist file, stored or rescued under the schema of the files before ``cut``."""
+    warehouse, folder = Warehouse.scratch(spark), Replay(Inputs(spark, data_dir).files, "modified_at", [cut])
+    for files in folder:
+        fields = ingest.freeze_inferred_fields(warehouse, folder.snapshot())
+        finish(ingest.ingest_inferred_watchlist(warehouse, files, fields))
+    return fields.listed(warehouse.read(ingest.inferred_watchlist(fields)))
 
 
 def watchlist_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,10 @@ from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import finish
 
 # The calendar that the plans assume unless they are given other dates.
+FIRST_WATCHLIST_RUN = datetime(2025, 1, 8, tzinfo=UTC)
 CUSTOMER_RELEASE = datetime(2025, 2, 1, tzinfo=UTC)
 MID_PERIOD = datetime(2025, 2, 15, tzinfo=UTC)
+MID_PERIOD_RETENTION = datetime(2025, 2, 15, 12, tzinfo=UTC)
 RETENTION_RUN = datetime(2025, 3, 1, 12, tzinfo=UTC)
 REPORT_DATE = date(2025, 4, 1)
 
@@ -122,6 +124,15 @@ class Inputs(Exports):
         """Messages and watchlist files in the order in which they arrived."""
         return self._replay("msg_timestamp", "modified_at", parts)
 
+    def replay_around(self, cut: datetime) -> Iterator[Feeds]:
+        """The messages and watchlist files that arrived before ``cut``, and then the rest."""
+        replays = together(
+            self.spark,
+            lambda: Replay(self.messages, "msg_timestamp", [cut]),
+            lambda: Replay(self.files, "modified_at", [cut]),
+        )
+        return zip(*replays, strict=True)
+
     def _replay(self, message_time: Column | str, file_time: Column | str, parts: int) -> Iterator[Feeds]:
         replays = together(
             self.spark,

@@ -11,13 +11,21 @@ from fraudlens.jobs import alerting, ingest, notify
 from fraudlens.jobs.monitoring import MonitoringJob, stored_totals
 from fraudlens.operators import alerts, notifications
 from fraudlens.operators.notifications import FRAUD_CARD, HIGH_VALUE, Sender, dry_run_sender
-from fraudlens.plans.inputs import CUSTOMER_RELEASE, REPLAY_RUNS, REPORT_DATE, Feeds, Inputs, stream_to_silver
+from fraudlens.plans.inputs import (
+    CUSTOMER_RELEASE,
+    MID_PERIOD_RETENTION,
+    REPLAY_RUNS,
+    REPORT_DATE,
+    Feeds,
+    Inputs,
+    stream_to_silver,
+)
 from fraudlens.session import together
 from fraudlens.sources.replay import Replay
 from fraudlens.storage import tables
-from fraudlens.storage.kinds import BATCH_ID
+from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, Table
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import finish, record_state
+from fraudlens.streaming.runs import finish, run_recorded
 
 _DRY_MAIL = dry_run_sender("@")
 _GREYLISTED_MAIL = dry_run_sender("@", greylisted=("@slow.example",))
@@ -51,6 +59,33 @@ def card_monitoring_job(
     return stored_totals(warehouse)
 
 
+def monitoring_with_retention(
+    spark: SparkSession, data_dir: str, cut: datetime = MID_PERIOD_RETENTION, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Each day's and customer's reported figures, beside the rows left in silver, after retention at ``cut``."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    job = MonitoringJob(warehouse, _DRY_MAIL, as_of=as_of)
+    runs = _with_customers(inputs, warehouse, lambda: inputs.replay_around(cut))
+    job.run(*next(runs))
+    job.apply_retention(now=cut)
+    job.run(*next(runs))
+
+    def figures(report: str, table: Table, key: str, amount: str, silver_key: str) -> DataFrame:
+        shared = ("max_transaction_amount", "unique_merchants", "fraud_alert_count", "high_value_alert_count")
+        stored = warehouse.read(table).select(key, "total_transactions", F.col(amount).alias("total_amount"), *shared)
+        retained = warehouse.scan(tables.SILVER_TRANSACTIONS).groupBy(F.col(silver_key).alias(key)).count()
+        return stored.dropDuplicates([key]).join(retained, key, "left").select(
+            F.lit(report).alias("report"),
+            F.col(key).cast("string").alias("report_key"),
+            *stored.columns[1:],
+            F.zeroifnull("count").alias("retained_transactions"),
+        )
+
+    days = figures("daily", tables.DAILY_SUMMARY, "transaction_date", "total_volume", DATA_DATE)
+    customers = figures("customer", tables.RISK_PROFILE, "customer_id", "total_transaction_amount", "customer_id")
+    return days.union(customers)
+
+
 def high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each streamed transaction that reaches its customer's limit."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
@@ -72,8 +107,7 @@ def _matched_in_arrival_order(spark: SparkSession, data_dir: str) -> Warehouse:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     for messages, files in _with_customers(inputs, warehouse, lambda: inputs.replay_by_arrival(REPLAY_RUNS)):
         stream_to_silver(warehouse, messages, files)
-        finish(match := alerting.raise_card_alerts(warehouse))
-        record_state(warehouse, match)
+        run_recorded(warehouse, partial(alerting.raise_card_alerts, warehouse))
     return warehouse
 
 
@@ -110,7 +144,7 @@ def alerts_with_changing_customers(
     for _ in zip(messages, changes, strict=True):
         stream_to_silver(warehouse, messages=messages.stream, changes=changes.stream)
         finish(alerting.raise_high_value_alerts(warehouse))
-        batches_after_run.append([p.batch_id for p in warehouse.partitions(tables.HIGH_VALUE_ALERTS)])
+        batches_after_run.append(warehouse.batch_ids(tables.HIGH_VALUE_ALERTS))
     return warehouse.scan(tables.HIGH_VALUE_ALERTS).select(
         F.when(F.col(BATCH_ID).isin(batches_after_run[0]), 1).otherwise(2).alias("run_number"),
         "alert_id",

@@ -7,12 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.jobs import alerting, ingest, maintenance, reporting
+from fraudlens.jobs import alerting, ingest, maintenance, reporting, retention
 from fraudlens.operators import reports
 from fraudlens.operators.notifications import FRAUD_CARD
 from fraudlens.plans.inputs import MID_PERIOD, REPORT_DATE, RETENTION_RUN, Inputs, stream_to_silver
 from fraudlens.session import checkpoint, together
-from fraudlens.sources.replay import Replay
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import DATA_DATE
 from fraudlens.storage.warehouse import Warehouse
@@ -27,13 +26,12 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _two_runs(inputs: Inputs, warehouse: Warehouse, cut: datetime) -> Iterator[None]:
     """Bring silver and the alerts up to ``cut``, yield, take the rest without loss, and yield."""
-    messages, files, _ = together(
+    runs, _ = together(
         inputs.spark,
-        lambda: Replay(inputs.messages, "msg_timestamp", [cut]),
-        lambda: Replay(inputs.files, "modified_at", [cut]),
+        lambda: inputs.replay_around(cut),
         lambda: stream_to_silver(warehouse, changes=inputs.stream("customer_versions")),
     )
-    for feeds in zip(messages, files, strict=True):
+    for feeds in runs:
         stream_to_silver(warehouse, *feeds)
         finish(
             alerting.raise_high_value_alerts(warehouse),
@@ -101,7 +99,7 @@ def risk_tier_changes(
     """The customers whose risk tier rose with the data that arrived from ``cut`` on."""
     warehouse = Warehouse.scratch(spark)
     for _ in _two_runs(Inputs(spark, data_dir), warehouse, cut):
-        finish(reporting.update_risk_profile(warehouse, as_of))
+        reporting.update_risk_profile(warehouse, as_of)
     return warehouse.read(tables.TIER_CHANGES)
 
 
@@ -120,7 +118,7 @@ def transaction_retention(spark: SparkSession, data_dir: str, now: datetime = RE
         return reduce(DataFrame.union, days).groupBy("dataset", DATA_DATE).agg(F.count("*").alias(name))
 
     before = checkpoint(rows_per_day("rows_before"))
-    maintenance.apply_retention(warehouse, now=now)
+    retention.apply_retention(warehouse, now=now)
     return (
         before.join(rows_per_day("rows_kept"), ["dataset", DATA_DATE], "left")
         .fillna(0, "rows_kept")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from fraudlens.session import materialize
 from fraudlens.sources.replay import Replay
 from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import finish, record_state
+from fraudlens.streaming.runs import finish, run_recorded
 
 
 def _replay(rows: DataFrame, clock: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
@@ -112,6 +113,5 @@ def stream_card_alerts_in_validity(spark: SparkSession, data_dir: str) -> DataFr
     """Uses of a card within seven days of its listing, matched in bounded memory."""
     warehouse = Warehouse.scratch(spark)
     for messages, files in Inputs(spark, data_dir).replay_by_event_time(REPLAY_RUNS):
-        finish(match := alerting.raise_alerts_in_validity(warehouse, messages, files))
-        record_state(warehouse, match)
+        run_recorded(warehouse, partial(alerting.raise_alerts_in_validity, warehouse, messages, files))
     return warehouse.read(tables.ALERTS_IN_VALIDITY)

@@ -5,9 +5,14 @@ from collections.abc import Mapping
 Columns = Mapping[str, str]
 
 
+def quoted(name: str) -> str:
+    """A column name, whatever its characters, as SQL takes it."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for readers and CREATE TABLE."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 def pick(columns: Columns, *names: str) -> Columns:

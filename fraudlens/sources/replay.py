@@ -57,6 +57,11 @@ class Replay:
             self._folder.rename(waiting, f"delivered/{number}")
             yield self.stream
 
+    def snapshot(self) -> DataFrame:
+        """The rows that have been delivered so far."""
+        reader = self.stream.sparkSession.read.schema(self.stream.schema)
+        return reader.parquet(self._folder / "delivered", recursiveFileLookup=True)
+
     def feed(self, running: StreamingQuery) -> None:
         """Deliver every instalment to a query that stays up, let it finish each, then stop it."""
         try:

@@ -1,8 +1,8 @@
-"""The three kinds of table in a warehouse, and how each lays its rows out in files."""
+"""The kinds of table in a warehouse, and how each lays its rows out in files."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.times import utc_day
@@ -10,15 +10,11 @@ from fraudlens.schemas import Columns, pick
 
 BATCH_ID = "batch_id"
 DATA_DATE = "data_date"
-BUCKET = "bucket"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table that is replaced as a whole or by partition, such as a report.
-
-    Every table is also partitioned by the ``batch_id`` of the write that its rows came with.
-    """
+    """A table that is replaced as a whole or by partition, such as a report."""
 
     name: str
     comment: str
@@ -27,47 +23,49 @@ class Table:
     cluster_by: str | None = None
 
     @property
-    def batch_columns(self) -> Columns:
-        """The partition columns that name a write."""
-        return {BATCH_ID: "bigint"}
+    def stored_name(self) -> str:
+        """The catalog's name for the table's files."""
+        return self.name
 
     @property
-    def split_columns(self) -> Columns:
-        """The partition column, if any, that divides the rows of one write."""
-        return pick(self.columns, self.partition_by) if self.partition_by else {}
+    def folder(self) -> str:
+        """Where the table lies under the warehouse's root."""
+        return f"tables/{self.name}"
 
     @property
     def partitions(self) -> Columns:
-        """All partition columns, from the outermost folder inward."""
-        return {**self.batch_columns, **self.split_columns}
+        """The partition columns, from the outermost folder inward."""
+        return pick(self.columns, self.partition_by) if self.partition_by else {}
 
     @property
-    def file_columns(self) -> Columns:
-        """The columns that are stored in the files rather than in the names of folders."""
+    def stored_columns(self) -> Columns:
+        """The columns of the files, followed by the partition columns."""
         partitions = self.partitions
-        return {name: kind for name, kind in self.columns.items() if name not in partitions}
+        return {**{name: kind for name, kind in self.columns.items() if name not in partitions}, **partitions}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``split_columns``, distributed so that they make few, well-sized files."""
-        if self.cluster_by:
-            # The second key lets the ranges divide the rows of a key that has very many.
-            order = [self.cluster_by, F.xxhash64(*self.columns)]
-            return rows.repartitionByRange(*order).sortWithinPartitions(self.cluster_by)
+        """The rows, distributed and ordered so that they make few files, which readers can skip."""
         if self.partition_by:
             # A report has many small partitions, whose cost lies in creating their files.
             cores = rows.sparkSession.sparkContext.defaultParallelism
-            return rows.repartition(cores, F.xxhash64(self.partition_by))
+            rows = rows.repartition(cores, F.xxhash64(self.partition_by))
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*[c for c in self.partitions if c in rows.columns], self.cluster_by)
         return rows
 
 
+@dataclass(frozen=True, eq=False)
+class SinkTable(Table):
+    """A table that one stream fills through Spark's file sink, and that nothing else ever changes."""
+
+
 @dataclass(frozen=True, eq=False)
 class Log(Table):
-    """A table to which streams append, and which other streams can follow.
+    """A table to which micro-batches are appended, each as a partition, and which streams can follow.
 
-    ``batch_id`` is that of the micro-batch. Rows that maintenance writes get a negative one:
-    snapshots see them, and streams, for which they are not news, do not. Where several streams
-    append, the column ``written_by`` tells their batches apart. With ``dated_by`` the table is
-    also partitioned by the UTC day of that column, and ``cluster_by`` orders each of its files.
+    Rows that maintenance writes get a negative ``batch_id``: snapshots see them, and streams, for
+    which they are not news, do not. Where several streams append, the column ``written_by`` tells
+    their batches apart. With ``dated_by`` the table is also partitioned by that column's UTC day.
     """
 
     written_by: str | None = None
@@ -75,34 +73,47 @@ class Log(Table):
 
     @property
     def batch_columns(self) -> Columns:
-        writer = pick(self.columns, self.written_by) if self.written_by else {}
-        return {**writer, **super().batch_columns}
+        """The partition columns that name a micro-batch."""
+        return {**(pick(self.columns, self.written_by) if self.written_by else {}), BATCH_ID: "bigint"}
 
     @property
-    def split_columns(self) -> Columns:
-        return {DATA_DATE: "date"} if self.dated_by else {}
+    def partitions(self) -> Columns:
+        return {**self.batch_columns, **({DATA_DATE: "date"} if self.dated_by else {})}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         if self.dated_by:
             rows = rows.withColumn(DATA_DATE, utc_day(self.dated_by)).hint("rebalance", DATA_DATE)
-        return rows.sortWithinPartitions(*self.split_columns, self.cluster_by) if self.cluster_by else rows
+        return super().arrange(rows)
 
 
 @dataclass(frozen=True, eq=False)
-class KeyedTable(Table):
-    """A table into which changes are merged. A merge rewrites only the buckets of the changed keys."""
+class State(Log):
+    """What a stream remembers. It is in no catalog, and only its last ``KEPT`` batches are ever read."""
 
-    key: str = ""
-    buckets: int = 16
+    KEPT = 32
 
     @property
-    def split_columns(self) -> Columns:
-        return {BUCKET: "int"}
+    def folder(self) -> str:
+        return f"state/{self.name}"
+
+
+@dataclass(frozen=True, eq=False)
+class KeyedTable(Log):
+    """A table into which changes are merged, at a cost that follows the number of changed keys.
+
+    A merge appends all rows of the keys that it changes. The table is a view of each key's newest.
+    """
+
+    key: str = ""
 
     @property
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+    def stored_name(self) -> str:
+        return f"{self.name}_changes"
+
+    def newest(self, stored: str) -> str:
+        """A query for the current rows among those of the relation ``stored``."""
+        latest = f"SELECT {self.key}, max({BATCH_ID}) AS {BATCH_ID} FROM {stored} GROUP BY {self.key}"
+        return f"SELECT {', '.join(self.columns)} FROM {stored} SEMI JOIN ({latest}) USING ({self.key}, {BATCH_ID})"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        bucketed = rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
-        return bucketed.sortWithinPartitions(BUCKET, self.key)
+        return rows.hint("rebalance", self.key).sortWithinPartitions(self.key)

@@ -1,9 +1,9 @@
 """Every table that the jobs publish: its name, purpose, columns and layout."""
 
-from fraudlens.operators.reports import CUSTOMER_METRICS
+from fraudlens.operators.reports import CUSTOMER_FACETS, CUSTOMER_METRICS, DAY_FACETS, MEASURES
 from fraudlens.operators.versions import TRACKED_ATTRIBUTES
 from fraudlens.schemas import CUSTOMER, TRANSACTION, WATCHLIST_FIELDS, Columns, pick
-from fraudlens.storage.kinds import KeyedTable, Log, Table
+from fraudlens.storage.kinds import KeyedTable, Log, SinkTable, Table
 
 
 def _all(kind: str, *names: str) -> Columns:
@@ -29,7 +29,7 @@ BRONZE_TRANSACTIONS = Log(
     },
     dated_by="timestamp",
 )
-BRONZE_WATCHLIST = Log(
+BRONZE_WATCHLIST = SinkTable(
     "bronze_watchlist",
     "Every watchlist file under the frozen schema, with whatever fell outside it",
     {
@@ -44,6 +44,11 @@ FROZEN_WATCHLIST_SCHEMA = Table(
     "The fields that watchlist ingestion fixed on its first run",
     {"field_name": "string"},
 )
+INFERRED_WATCHLIST_FIELDS = Table(
+    "bronze_inferred_watchlist_fields",
+    "The fields and types that ingestion without a declared schema found on its first run",
+    _all("string", "field_name", "field_type"),
+)
 INFERRED_WATCHLIST_SCHEMA = Table(
     "bronze_watchlist_inferred_schema",
     "The fields and types found in the watchlist files",
@@ -67,7 +72,27 @@ SILVER_TRANSACTIONS = Log(
 REJECTED_MESSAGES = Log(
     "silver_rejected_messages",
     "Messages that gave no valid transaction, kept for repair and replay",
-    {**_POSITION, "raw_value": "string", "readable": "boolean", "failed_rules": "array<string>"},
+    {
+        **_POSITION,
+        "raw_value": "string",
+        "readable": "boolean",
+        "failed_rules": "array<string>",
+        "kafka_key": "string",
+        "ingestion_timestamp": "timestamp",
+    },
+)
+REPAIRED_MESSAGES = Log(
+    "silver_repaired_messages",
+    "Quarantined messages as they were replayed, with the repairs that they needed",
+    {
+        **pick(BRONZE_TRANSACTIONS.columns, "key", "value", "partition", "offset", "timestamp", "ingestion_timestamp"),
+        "repairs": "array<string>",
+    },
+)
+TRANSACTION_SCHEMAS = Table(
+    "silver_transaction_schemas",
+    "The fields of each numbered version of the transaction message",
+    {**_all("int", "version", "position"), **_all("string", "field_name", "field_type")},
 )
 SILVER_WATCHLIST = Log(
     "silver_watchlist",
@@ -141,7 +166,7 @@ HIGH_VALUE_ALERTS = Log(
 LIVE_HIGH_VALUE_ALERTS = Log(
     "gold_live_high_value_alerts",
     "High-value alerts raised straight from the topic, ahead of the triggered runs",
-    HIGH_VALUE_ALERTS.columns,
+    {**HIGH_VALUE_ALERTS.columns, **_all("double", "seconds_since_arrival", "seconds_in_stream")},
 )
 CARD_ALERTS = Log(
     "gold_fraud_card_alerts",
@@ -162,7 +187,7 @@ CARD_ALERTS = Log(
         "alert_timestamp": "timestamp",
     },
 )
-ALERTS_IN_VALIDITY = Log(
+ALERTS_IN_VALIDITY = SinkTable(
     "gold_card_alerts_in_validity",
     "Transactions on a listed card soon after the listing took effect",
     {
@@ -183,7 +208,7 @@ DEDUPLICATED_ALERTS = Log(
         **pick(_POSITION, "msg_partition", "msg_offset"),
     },
 )
-RISK_PROFILE = Table(
+RISK_PROFILE = KeyedTable(
     "gold_customer_risk_profile",
     "Each customer's attributes, spending, alert history and risk tier",
     {
@@ -194,8 +219,26 @@ RISK_PROFILE = Table(
         **CUSTOMER_METRICS,
         "risk_tier": "string",
     },
+    key="customer_id",
+)
+PROFILE_DATE = Table("gold_customer_risk_profile_date", "The day to which account ages are counted", {"as_of": "date"})
+CUSTOMER_TOTALS = Log(
+    "gold_customer_totals",
+    "Partial aggregates of all transactions and alerts ever seen, from which the risk profile is updated",
+    {**CUSTOMER_FACETS, **MEASURES},
     cluster_by="customer_id",
 )
+EXPIRED_CUSTOMER_TOTALS = Log(
+    "gold_expired_customer_totals",
+    "The share in the risk profile of the transactions that each run of retention removed",
+    CUSTOMER_TOTALS.columns,
+)
+EXPIRED_DAY_TOTALS = Log(
+    "gold_expired_day_totals",
+    "The share in the daily summary of the transactions that each run of retention removed",
+    {**DAY_FACETS, **MEASURES},
+    cluster_by="transaction_date",
+)
 TIER_CHANGES = Log(
     "gold_risk_tier_changes",
     "Customers whose risk tier moved in an update of the profile",
@@ -309,7 +352,7 @@ BURSTS = Log(
         "total_amount": "double",
     },
 )
-CARD_TESTING_WINDOWS = Log(
+CARD_TESTING_WINDOWS = SinkTable(
     "gold_merchant_card_testing",
     "Time windows in which a merchant saw tiny charges on several cards",
     {
@@ -366,6 +409,11 @@ RULE_OUTCOMES = Log(
     },
     written_by="dataset",
 )
+RETENTION_RUNS = Log(
+    "ops_retention_runs",
+    "Each run of retention: its cutoff, and the version and last batch of silver that it covered",
+    {"cutoff": "timestamp", "silver_location": "string", "silver_batch": "bigint"},
+)
 STREAM_STATE = Log(
     "ops_stream_state",
     "Rows that a stateful stream held and dropped as late, after each micro-batch",

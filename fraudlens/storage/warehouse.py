@@ -1,9 +1,14 @@
-"""Named Parquet tables, stream checkpoints and models under one root folder."""
+"""Named Parquet tables, stream checkpoints and models under one root folder.
+
+A table is a plain, partitioned Parquet folder that any reader can open. No file of it is ever
+changed or deleted. To replace or expire rows, Spark writes the next *version* to a new folder, and
+once its ``_SUCCESS`` marker is there the table is pointed at it.
+"""
 
 import re
 import threading
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,63 +18,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fraudlens.schemas import ddl
-from fraudlens.session import cached, scratch_folder, together, unset_settings
-from fraudlens.storage.batches import Partition, TableFiles, last_load
+from fraudlens.operators.joins import Keys
+from fraudlens.schemas import ddl, quoted
+from fraudlens.session import scratch_folder, together
+from fraudlens.storage.catalog import Database
 from fraudlens.storage.folders import Folder, hidden_name
-from fraudlens.storage.kinds import BATCH_ID, BUCKET, DATA_DATE, KeyedTable, Log, Table
-
-# How Spark spells a null in the name of a partition's folder.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# A mounted file system lists a thousand folders in less time than it takes to start a job for it.
-_MOUNTED_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, KeyedTable, Log, SinkTable, State, Table
 
-def _clause(partition: Partition) -> str:
-    values = [
-        f"{name} = {'null' if value == _NULL_PARTITION else _quoted(value)}"
-        for name, value in partition.values.items()
-    ]
-    return f"PARTITION ({', '.join(values)})"
+_FIRST_VERSION = "v00000000"
+# Ends the name of a version that holds only some partitions; the others stay where they were.
+_PARTIAL = "-partial"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Warehouse:
     """The tables of one installation, registered in the catalog as ``database.table``.
 
-    Tables are created when first used. They are external and their files outlive the catalog: a
-    session without a metastore finds them again under the same ``root``. Each stream, and each
-    replacement of a table's rows, must run in one process at a time.
-
-    No file is ever deleted here. Rows that are replaced or expire leave their table at once, and
-    ``retired_folders`` tells the operator which folders then hold nothing of use.
+    Tables are created when first used, and a session without a metastore finds them again under
+    the same ``root``. Each stream, and each replacement of rows, must run in one process at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "fraudlens") -> None:
-        if not re.fullmatch(r"\w+", database, re.ASCII):
-            raise ValueError(f"not a database name: {database!r}")
         if re.search(r"[*?\[\]{}\\]", root):
             raise ValueError(f"Spark would take this root for a pattern: {root}")
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = database
-        self._files: dict[str, TableFiles] = {}
-        self._in_catalog: dict[str, set[Partition]] = {}
+        self._catalog = Database(spark, database, self.root.path)
+        # By table: the versions, columns and batches that the catalog has been told of.
+        self._registered: dict[str, tuple[list[str], set[str], set[str]]] = {}
         self._catalog_lock = threading.Lock()
-        if self.root.is_mounted:
-            for key, value in unset_settings(spark, _MOUNTED_DEFAULTS).items():
-                spark.conf.set(key, value)
-        comment = f"Card monitoring tables under {self.root.path}"
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{database}` COMMENT {_quoted(comment)} "
-            f"LOCATION {_quoted(self.root / 'catalog')}"
-        )
-        if spark.catalog.getDatabase(database).description != comment:
-            raise ValueError(f"database {database} exists already and does not belong to {root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -96,36 +74,66 @@ class Warehouse:
             return self.root / max(versions)
         raise LookupError(f"no {name} model has been stored in this warehouse")
 
-    def name_of(self, table: Table) -> str:
-        """The name by which SQL reads the table, after bringing the catalog up to date with its files."""
-        return self._update_catalog(table, lambda _: set(self.partitions(table)))
+    def location(self, table: Table) -> str:
+        """The folder of the table's current version, relative to the root."""
+        return self._versions(table.folder)[-1]
+
+    def is_written(self, table: Table) -> bool:
+        """Whether anything, if only an empty result, has been stored in the table."""
+        return bool(self.root.find(f"{self.location(table)}/*"))
 
-    def partitions(self, table: Table) -> Sequence[Partition]:
-        """The partitions that make up the table now."""
-        return self._files_of(table).partitions()[0]
+    def batch_ids(self, table: Log) -> list[int]:
+        """The ids of the table's batches, in ascending order."""
+        return sorted({int(batch.rpartition("=")[2]) for batch in self._batches(table, self.location(table))})
 
     def retired_folders(self) -> list[str]:
-        """The folders that no longer belong to their table. They can go while no job is running."""
-        tables = [Folder(self.spark, self.root / path) for path in self.root.find("tables/*")]
-        return sorted(table / path for table in tables for path in last_load(table)[1] if table.exists(path))
+        """The folders that nothing reads any more. The operator can remove them while no job is running."""
+        retired = []
+        for table in self.root.find("tables/*"):
+            oldest = self._versions(table)[0]
+            retired += [version for version in self.root.find(f"{table}/v*") if version < oldest]
+        for state in self.root.find("state/*/v*"):
+            batches = sorted(self.root.find(f"{state}/*=*"), key=lambda batch: int(batch.rpartition("=")[2]))
+            retired += batches[: -State.KEPT]
+        return sorted(self.root / folder for folder in retired)
+
+    def name_of(self, table: Table) -> str:
+        """The name by which SQL reads the table's files, after telling the catalog of any new ones."""
+        versions = self._versions(table.folder)
+        name = self._register(table, versions, self._batches(table, versions[-1]) if isinstance(table, Log) else [])
+        if isinstance(table, SinkTable):
+            self.spark.catalog.refreshTable(name)
+        return name
 
     def scan(self, table: Table) -> DataFrame:
         """Everything stored now, with the partition columns."""
+        rows = self.spark.table(self.name_of(table))
         # With a partition filter, even this one, Spark measures the table and may broadcast it.
-        return self.spark.table(self.name_of(table)).where(f"{BATCH_ID} IS NOT NULL")
+        return rows.where(f"{BATCH_ID} IS NOT NULL") if isinstance(table, Log) else rows
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """A snapshot of the declared columns. ``where`` may use the partition columns."""
+        """A snapshot of the declared columns. ``where`` may use a log's partition columns."""
         rows = self.scan(table)
-        return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
-
-    def read_new(self, table: Log, *partition_columns: str) -> DataFrame:
+        if isinstance(table, KeyedTable) and len(self.batch_ids(table)) > 1:
+            rows = self.spark.sql(table.newest("{stored}"), stored=rows)
+        return (rows if where is None else rows.where(where)).selectExpr(*map(quoted, table.columns))
+
+    def read_keys(self, table: KeyedTable, keys: Keys) -> DataFrame:
+        """The current rows of the given keys. The rows of other keys are not shuffled."""
+        return self.spark.sql(table.newest("{stored}"), stored=keys.select(self.scan(table)))
+
+    def read_batches(self, table: Log, batch_ids: Iterable[int]) -> DataFrame:
+        """Those of the batches that exist, with the partition columns, without listing any other."""
+        location, wanted = self.location(table), ",".join(map(str, batch_ids))
+        folders = [self.root / batch for batch in self.root.find(f"{location}/{BATCH_ID}={{{wanted}}}")]
+        reader = self.spark.read.schema(ddl(table.stored_columns))
+        return (reader.option("basePath", self.root / location) if folders else reader).parquet(*folders)
+
+    def read_new(self, table: Log | SinkTable, *partition_columns: str) -> DataFrame:
         """The rows that streams append to the table, as a stream."""
-        rows = self.spark.readStream.table(self.name_of(table)).where(f"{BATCH_ID} >= 0")
-        if retired := self._files_of(table).partitions()[1]:
-            own = F.concat_ws("/", *[F.col(name).cast("string") for name in table.partitions])
-            rows = rows.where(~own.isin(["/".join(partition.values.values()) for partition in retired]))
-        return rows.selectExpr(*table.columns, *partition_columns)
+        rows = self.spark.readStream.table(self.name_of(table))
+        news = rows.where(f"{BATCH_ID} >= 0") if isinstance(table, Log) else rows
+        return news.selectExpr(*map(quoted, table.columns), *partition_columns)
 
     def rows_for(self, table: Table, values: Sequence[Sequence[object]]) -> DataFrame:
         """A handful of rows held in Python, such as a model's parameters, in the table's layout."""
@@ -136,17 +144,15 @@ class Warehouse:
 
     def has_batch(self, table: Log, batch_id: int, writer: str | None = None) -> bool:
         """Whether a micro-batch has already been written, as after a stop before its commit."""
-        return self._files_of(table).has_batch(batch_id, writer)
+        return bool(self.root.find(f"{table.folder}/v*/{_batch_folder(table, batch_id, writer)}"))
 
     def append(self, table: Log, rows: DataFrame, batch_id: int, writer: str | None = None) -> None:
         """Store one micro-batch. If it comes again after a failure, ``rows`` are not even computed.
 
         ``writer`` is the value for the ``written_by`` column of a table that has one.
         """
-        files = self._files_of(table)
-        if not files.has_batch(batch_id, writer):
-            files.write_batch(rows, batch_id, writer)
-        self._update_catalog(table, lambda known: known.union(files.batch_partitions(batch_id, writer)))
+        if not self.has_batch(table, batch_id, writer):
+            self._add_batch(table, rows, _batch_folder(table, batch_id, writer))
 
     def append_all(self, outputs: Mapping[Log, DataFrame], batch_id: int, writer: str | None = None) -> None:
         """Store one micro-batch in several tables at once."""
@@ -155,77 +161,93 @@ class Warehouse:
 
     def insert(self, table: Log, rows: DataFrame) -> None:
         """Add rows from outside a stream, leaving the stored ones untouched."""
-        self._load(table, rows, lambda _: False)
+        self._add_batch(table, rows, _batch_folder(table, min([0, *self.batch_ids(table)]) - 1))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self._load(table, rows, lambda _: True)
-
-    def replace_partitions(self, table: Table, values: Collection[object], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the days or buckets named by ``values``."""
-        (column,), replaced = table.split_columns, set(map(str, values))
-        self._load(table, rows, lambda partition: partition.values[column] in replaced)
-
-    def merge(self, table: KeyedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets in which ``changes`` has keys as ``combine(their stored rows)``."""
-        with cached(changes):
-            if touched := [bucket for (bucket,) in changes.select(table.bucket).distinct().collect()]:
-                stored = self.read(table, F.col(BUCKET).isin(touched))
-                self.replace_partitions(table, touched, combine(stored))
-
-    def expire(self, table: Log, cutoff: datetime) -> None:
-        """Remove the rows from before ``cutoff`` from a dated table, reading only the cutoff's day."""
-        day = cutoff.astimezone(UTC).date()
-        boundary = self.scan(table).where(F.col(DATA_DATE) == day)
-        expired = F.col(table.dated_by) < F.lit(cutoff)
-        mixed = [batch_id for (batch_id,) in boundary.where(expired).select(BATCH_ID).distinct().collect()]
-
-        def has_expired_rows(partition: Partition) -> bool:
-            own_day = partition.values[DATA_DATE]
-            # Years beyond 9999 are written with a plus sign, which sorts before the digits.
-            return "0" <= own_day < str(day) or (own_day == str(day) and partition.batch_id in mixed)
-
-        if any(map(has_expired_rows, self.partitions(table))):
-            kept = boundary.where(F.col(BATCH_ID).isin(mixed) & ~expired)
-            self._load(table, kept if mixed else None, has_expired_rows)
-
-    def forget_batches(self, table: Log, before: int) -> None:
-        """Remove the micro-batches with an id below ``before`` from a table."""
-        if any(partition.batch_id < before for partition in self.partitions(table)):
-            self._load(table, None, lambda partition: partition.batch_id < before)
-
-    def _load(self, table: Table, rows: DataFrame | None, retires: Callable[[Partition], bool]) -> None:
-        self._files_of(table).load(rows, retires)
+        """Make ``rows``, which may be derived from the table itself, its whole content.
+
+        They are no news to the streams that follow a log, so those should have caught up before.
+        """
+        self._add_version(table, table.arrange(rows).withColumn(BATCH_ID, F.lit(-1)), "")
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the partitions in which they fall."""
+        self._add_version(table, table.arrange(rows), _PARTIAL)
+
+    def expire(self, table: Log, cutoff: datetime, followed_to: int | None = None) -> None:
+        """Copy the rows of a dated log that are not from before ``cutoff`` into a compact new version.
+
+        Batches after ``followed_to``, by default those appended while this runs, are still news to
+        a stream. They are carried over as they are, and expire next time.
+        """
+        if followed_to is None:
+            followed_to = max(self.batch_ids(table), default=-1)
+        location, followed = self.location(table), self.scan(table).where(F.col(BATCH_ID) <= followed_to)
+        expired = (F.col(DATA_DATE) <= cutoff.astimezone(UTC).date()) & (F.col(table.dated_by) < F.lit(cutoff))
+        if followed.where(expired).isEmpty():
+            return
+        self.replace(table, followed.where(~expired.eqNullSafe(True)))
+        carried = [int(batch.rpartition("=")[2]) for batch in self._batches(table, location)]
+        for batch in (_batch_folder(table, batch_id) for batch_id in sorted(carried) if batch_id > followed_to):
+            rows = self.spark.read.schema(ddl(table.columns)).parquet(self.root / f"{location}/{batch}")
+            self._add_batch(table, rows, batch)
+
+    def _write(self, table: Table, arranged: DataFrame, folder: str, in_path: Iterable[str] = ()) -> None:
+        columns = {name: kind for name, kind in table.stored_columns.items() if name not in in_path}
+        typed = arranged.selectExpr(*[f"CAST({quoted(name)} AS {kind}) {quoted(name)}" for name, kind in columns.items()])
+        partitions = [name for name in table.partitions if name in columns]
+        typed.write.options(**_MARK_SUCCESS).partitionBy(*partitions).parquet(self.root / folder)
+
+    def _add_batch(self, table: Log, rows: DataFrame, batch: str) -> None:
+        # Repeated only if retention has moved the table to a new version meanwhile.
+        while not self.root.exists(target := f"{self.location(table)}/{batch}"):
+            # An overwrite would have to delete what a failed attempt left, so attempts stay hidden.
+            attempt = f"{table.folder}/{hidden_name()}"
+            self._write(table, table.arrange(rows), attempt, in_path=table.batch_columns)
+            if not self.root.exists(target):
+                self.root.rename(attempt, target)
+        if not isinstance(table, State):
+            self._register(table, [target.removesuffix(f"/{batch}")], [target])
+
+    def _add_version(self, table: Table, arranged: DataFrame, suffix: str) -> None:
+        newest = max(self.root.find(f"{table.folder}/v*"), default=_FIRST_VERSION)
+        number = int(newest.removesuffix(_PARTIAL).rpartition("v")[2]) + 1
+        self._write(table, arranged, f"{table.folder}/v{number:08}{suffix}")
         self.name_of(table)
 
-    def _files_of(self, table: Table) -> TableFiles:
-        if table.name not in self._files:
-            folder = Folder(self.spark, self.root / f"tables/{table.name}")
-            self._files.setdefault(table.name, TableFiles(table, folder))
-        return self._files[table.name]
+    def _versions(self, folder: str) -> list[str]:
+        """The newest complete version that holds a whole table, and the partial ones after it."""
+        versions = [f"{folder}/{_FIRST_VERSION}"]
+        for marker in sorted(self.root.find(f"{folder}/v*/_SUCCESS")):
+            version = marker.removesuffix("/_SUCCESS")
+            versions = [*versions, version] if version.endswith(_PARTIAL) else [version]
+        return versions
 
-    def _update_catalog(self, table: Table, update: Callable[[set[Partition]], set[Partition]]) -> str:
-        """Give the catalog ``update(the partitions it has)``, and return the table's name in it."""
-        name = f"`{self.database}`.`{table.name}`"
-        with self._catalog_lock:
-            known = self._in_catalog[name] if name in self._in_catalog else self._register(name, table)
-            wanted = update(known)
-            if gone := known - wanted:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_clause, gone))}")
-            if new := wanted - known:
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_clause, new))}")
-            self._in_catalog[name] = wanted
-        return name
+    def _batches(self, table: Log, version: str) -> list[str]:
+        return self.root.find(version + "/*=*" * len(table.batch_columns))
 
-    def _register(self, name: str, table: Table) -> set[Partition]:
-        """Create the table if the catalog lacks it, and return the partitions that the catalog has."""
-        if self.spark.catalog.tableExists(name):
-            return {Partition(path) for (path,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        folder = self._files_of(table).folder
-        folder.create()
-        self.spark.sql(
-            f"CREATE TABLE {name} ({ddl({**table.file_columns, **table.partitions})}) USING parquet "
-            f"PARTITIONED BY ({', '.join(table.partitions)}) "
-            f"LOCATION {_quoted(folder.path)} COMMENT {_quoted(table.comment)}"
-        )
-        return set()
+    def _register(self, table: Table, versions: list[str], batches: list[str]) -> str:
+        with self._catalog_lock:
+            known_versions, columns, known_batches = self._registered.get(table.name, ([], set(), set()))
+            if versions != known_versions or not columns.issuperset(table.columns):
+                self.root.create(versions[-1])
+                self._catalog.define(table, self.root / versions[-1])
+                columns, known_batches, new, depth = set(table.columns), set(), versions, len(table.partitions)
+            else:
+                new, depth = set(batches) - known_batches, int(DATA_DATE in table.partitions)
+            if table.partitions:
+                # Of the versions that hold a partition, the last counts.
+                folders = (folder for parent in new for folder in self.root.find(parent + "/*=*" * depth))
+                newest = {tuple(folder.split("/")[-len(table.partitions) :]): folder for folder in folders}
+                self._catalog.add_partitions(table, [self.root / folder for folder in newest.values()])
+            known_batches.update(batches)
+            self._registered[table.name] = versions, columns, known_batches
+        return self._catalog.qualified(table.stored_name)
+
+
+def _batch_folder(table: Log, batch_id: int, writer: str | None = None) -> str:
+    if not table.written_by:
+        return f"{BATCH_ID}={batch_id}"
+    if not re.fullmatch(r"[\w-]+", writer or "", re.ASCII):
+        raise ValueError(f"{table.name} needs a plain name for {table.written_by}, not {writer!r}")
+    return f"{table.written_by}={writer}/{BATCH_ID}={batch_id}"

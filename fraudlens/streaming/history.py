@@ -3,10 +3,10 @@
 Each function takes the new rows and the earlier state, and none of them reads or writes a table.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from fraudlens.functions.text import alert_id
 from fraudlens.functions.times import micros
 from fraudlens.operators.alerts import amount_over_limit, reaches_limit
-from fraudlens.operators.joins import lookup
+from fraudlens.operators.joins import Keys, lookup
 from fraudlens.operators.scoring import ARRIVAL_ORDER, CUSTOMER_KEY, EVENT_ORDER, Pace, ScoringRules
 from fraudlens.operators.sequences import Sequences
 from fraudlens.schemas import LOGGED_TRANSACTION, Columns, ddl, pick
-from fraudlens.session import materialize
+from fraudlens.session import gathered, materialize
 
 ARRIVAL_HISTORY_DEPTH = 50
 
@@ -106,12 +106,15 @@ def _wait_starts(alerts: DataFrame, length: int, chunk_size: int) -> DataFrame:
     if most <= chunk_size:
         return walk(instants)
     sequences = Sequences.plan(instants, CUSTOMER_KEY, ["moment"])
-    numbered = materialize(sequences.running(instants, sums={"nth": F.lit(1)}))
+    numbered = sequences.running(instants, sums={"nth": F.lit(1)})
+    chunks = materialize(numbered.withColumn("chunk", F.expr(f"(nth - 1) DIV {chunk_size}")), partition_by="chunk")
     walked: list[DataFrame] = []
-    for first in range(1, most + 1, chunk_size):
-        chunk = numbered.where(F.col("nth").between(first, first + chunk_size - 1))
-        walked.append(materialize(walk(chunk.unionByName(walked[-1], True) if walked else chunk)))
-    return reduce(DataFrame.union, walked).distinct()
+    for number in range(math.ceil(most / chunk_size)):
+        chunk = chunks.where(F.col("chunk") == number)
+        if walked:
+            chunk = chunk.unionByName(walked[-1].join(chunk, list(CUSTOMER_KEY), "left_semi"), True)
+        walked.append(materialize(walk(chunk)))
+    return gathered(walked).distinct()
 
 
 def cooldown_decisions(
@@ -166,7 +169,8 @@ def next_cooldown_state(decisions: DataFrame) -> DataFrame:
 def new_devices(transactions: DataFrame, known: DataFrame, customers: DataFrame) -> DataFrame:
     """The first arrival of each customer and device that is not yet ``known``, numbered on."""
     pair = ["customer_id", "device_id"]
-    arrivals = (
+    known = materialize(Keys.of(transactions, "customer_id").select(known.select(*pair, "device_number")))
+    arrivals = materialize(
         transactions.dropna(subset="device_id")
         .groupBy(pair)
         .agg(F.min(F.struct(*ARRIVAL_ORDER, "transaction_timestamp")).alias("first"))

@@ -1,6 +1,6 @@
 """Joining the transaction stream with the watchlist stream."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.times import interval, micros
-from fraudlens.operators.alerts import entries_to_match, transactions_to_match
+from fraudlens.operators.alerts import entries_to_match
 from fraudlens.operators.feed_audits import LATENESS
+from fraudlens.storage.folders import Folder, hidden_name
+from fraudlens.storage.warehouse import Warehouse
+from fraudlens.streaming.runs import state_partitions
 
 _POSITION = ("msg_partition", "msg_offset")
+# All that the unbounded join holds of a transaction: enough to find it in silver again.
+TRANSACTION_REFERENCE = ("card_number", "transaction_timestamp", *_POSITION)
+
+_SALTS_FILE = "salts"
 
 
 @dataclass(frozen=True)
@@ -20,19 +27,34 @@ class Matching:
 
     A row more than ``lateness`` behind both streams may be dropped from the join. The state of a
     streaming join cannot be split at run time, so each card's transactions are spread over
-    ``salts`` keys, and each entry is held under all of them. ``salts`` must not change while the
-    checkpoint lives.
+    ``salts`` keys, and each entry is held under all of them. By default there are as many as the
+    stream has state partitions, so that a single card can fill the whole cluster.
     """
 
     lateness: timedelta = LATENESS
-    salts: int = 16
+    salts: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.salts is not None and self.salts < 1:
+            raise ValueError("a join needs at least one salt")
+
+    def for_stream(self, warehouse: Warehouse, stream_name: str) -> "Matching":
+        """This matching with the salts of the stream's first run, under which all its state is filed."""
+        checkpoint = Folder(warehouse.spark, warehouse.checkpoint_of(stream_name))
+        if not checkpoint.exists(_SALTS_FILE):
+            checkpoint.write_text(pending := hidden_name(), str(self.salts or state_partitions(warehouse)))
+            checkpoint.rename(pending, _SALTS_FILE)
+        salts = int(checkpoint.read_text(_SALTS_FILE))
+        if self.salts not in (None, salts):
+            raise ValueError(f"{stream_name} began with {salts} salts, and would lose matches with {self.salts}")
+        return replace(self, salts=salts)
 
     def match_any_time(self, transactions: DataFrame, entries: DataFrame) -> DataFrame:
-        """Pair transactions and entries of a card however far apart, whichever arrives first.
+        """Pair references to transactions with the entries of their card, whichever arrives first.
 
         No row can ever be released, so the state grows with the input.
         """
-        left = transactions_to_match(transactions, *_POSITION)
+        left = transactions.select(*TRANSACTION_REFERENCE)
         return self._join(left, entries_to_match(entries), "watchlist_effective_from", F.lit(True))
 
     def match_within(self, transactions: DataFrame, entries: DataFrame, validity: timedelta) -> DataFrame:

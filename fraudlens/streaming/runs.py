@@ -1,14 +1,20 @@
 """Starting a stream against a warehouse, waiting for it, and reporting on its state."""
 
+import math
+import queue
 import threading
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from fraudlens.session import intermediate_results, is_local, session_settings, unset_settings
-from fraudlens.storage.kinds import Log
+from fraudlens.schemas import quoted
+from fraudlens.session import intermediate_results, is_local, session_settings, shuffle_partitions, unset_settings
+from fraudlens.storage.kinds import Log, SinkTable
 from fraudlens.storage.tables import STREAM_STATE
 from fraudlens.storage.warehouse import Warehouse
 
@@ -20,6 +26,7 @@ TRIGGERED: Trigger = {"availableNow": True}
 # Keep running, and start each micro-batch as soon as there is input.
 LIVE: Trigger = {"processingTime": "0 seconds"}
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -38,14 +45,42 @@ def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     if is_local(warehouse.spark):
-        defaults["spark.sql.shuffle.partitions"] = str(warehouse.spark.sparkContext.defaultParallelism)
+        defaults[_PARTITIONS] = str(warehouse.spark.sparkContext.defaultParallelism)
     if warehouse.root.is_mounted:
         # A mounted file system renames atomically itself; the default manager starts processes for it.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
+        # It also lists a thousand folders in less time than it takes to start a job for that.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     return unset_settings(warehouse.spark, defaults)
 
 
+def state_partitions(warehouse: Warehouse) -> int:
+    """Into how many parts a stream that starts now divides its state."""
+    with _starting:
+        return int(_stream_defaults(warehouse).get(_PARTITIONS) or shuffle_partitions(warehouse.spark))
+
+
+def _start(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    trigger: Trigger,
+    sink: Callable[[DataStreamWriter], StreamingQuery],
+) -> StreamingQuery:
+    writer = stream.writeStream.queryName(f"{warehouse.database}.{name}").trigger(**trigger)
+    with _starting, session_settings(stream.sparkSession, _stream_defaults(warehouse)):
+        return sink(writer.option("checkpointLocation", warehouse.checkpoint_of(name)))
+
+
+def sink_stream(
+    warehouse: Warehouse, table: SinkTable, stream: DataFrame, trigger: Trigger = TRIGGERED
+) -> StreamingQuery:
+    """Start appending a stream to a table exactly once, through Spark's file sink."""
+    name, rows = warehouse.name_of(table), stream.selectExpr(*map(quoted, table.columns))
+    return _start(warehouse, table.name, rows, trigger, lambda writer: writer.toTable(name, format="parquet"))
+
+
 def follow(
     warehouse: Warehouse,
     name: str,
@@ -64,14 +99,7 @@ def follow(
         with adaptive, intermediate_results():
             handle(batch, batch_id)
 
-    writer = (
-        stream.writeStream.queryName(f"{warehouse.database}.{name}")
-        .option("checkpointLocation", warehouse.checkpoint_of(name))
-        .trigger(**trigger)
-        .foreachBatch(adaptively)
-    )
-    with _starting, session_settings(stream.sparkSession, _stream_defaults(warehouse)):
-        return writer.start()
+    return _start(warehouse, name, stream, trigger, lambda writer: writer.foreachBatch(adaptively).start())
 
 
 def append_stream(
@@ -101,27 +129,62 @@ def finish(*queries: StreamingQuery) -> None:
             finish(*queries[1:])
 
 
-def run_for(query: StreamingQuery, duration: timedelta | None) -> None:
-    """Let a stream that stays up run for ``duration``, or until it fails, and then stop it."""
+def run_for(duration: timedelta | None, *queries: StreamingQuery) -> None:
+    """Let streams that stay up run for ``duration``, or until one of them fails, and then stop all."""
+    end = time.monotonic() + (math.inf if duration is None else duration.total_seconds())
     try:
-        query.awaitTermination(duration and duration.total_seconds())
+        while time.monotonic() < end and not any(query.awaitTermination(0.5) for query in queries):
+            pass
     finally:
-        query.stop()
-
-
-def record_state(warehouse: Warehouse, query: StreamingQuery) -> None:
-    """Store how many rows a stateful stream held and dropped as late in its recent batches."""
-    stream = query.name.removeprefix(f"{warehouse.database}.")
-    batches = [progress for progress in query.recentProgress if "addBatch" in progress.durationMs]
-    reports = [
-        (
-            stream,
-            progress.eventTime.get("watermark"),
-            progress.batchId,
-            sum(state.numRowsTotal for state in progress.stateOperators),
-            sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-        )
-        for progress in batches
-    ]
-    if reports:
-        warehouse.append(STREAM_STATE, warehouse.rows_for(STREAM_STATE, reports), batches[-1].batchId, stream)
+        for query in queries:
+            query.stop()
+
+
+class _Progress(StreamingQueryListener):
+    """Passes the progress of streams from Spark's listener thread to a thread that waits for it."""
+
+    # Spark drops events when its listeners fall far behind, so the end of a stream may never be told.
+    _PATIENCE_SECONDS = 30
+
+    def __init__(self) -> None:
+        self._events: queue.SimpleQueue = queue.SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._events.put((str(event.progress.runId), event.progress))
+
+    def onQueryTerminated(self, event) -> None:
+        self._events.put((str(event.runId), None))
+
+    def batches_of(self, query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
+        """Each micro-batch as it completes, until the stream has ended or failed."""
+        run_id = query.runId
+        while True:
+            was_active = query.isActive
+            try:
+                run, progress = self._events.get(timeout=self._PATIENCE_SECONDS)
+            except queue.Empty:
+                run, progress = None if was_active else run_id, None
+            if run == run_id and progress is None:
+                return
+            if run == run_id and "addBatch" in progress.durationMs:
+                yield progress
+
+
+def run_recorded(warehouse: Warehouse, start: Callable[[], StreamingQuery]) -> None:
+    """Run a stateful stream to its end, storing after each micro-batch what it held and dropped as late."""
+    streams, listener = warehouse.spark.streams, _Progress()
+    streams.addListener(listener)
+    with ExitStack() as afterwards:
+        afterwards.callback(streams.removeListener, listener)
+        query = start()
+        afterwards.callback(query.stop)
+        name = query.name.removeprefix(f"{warehouse.database}.")
+        for batch in listener.batches_of(query):
+            held = sum(state.numRowsTotal for state in batch.stateOperators)
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            report = (name, batch.eventTime.get("watermark"), batch.batchId, held, dropped)
+            warehouse.append(STREAM_STATE, warehouse.rows_for(STREAM_STATE, [report]), batch.batchId, name)
+        finish(query)

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.operators.joins import Keys
 from fraudlens.operators.sequences import first_per_key
 from fraudlens.schemas import Columns
-from fraudlens.storage.kinds import BATCH_ID, Log
+from fraudlens.storage.kinds import BATCH_ID, State
 from fraudlens.storage.warehouse import Warehouse
 
 _KEY = "customer_id"
@@ -31,18 +32,20 @@ class CustomerState:
     columns: Columns
     snapshot_every: int = 16
 
+    def __post_init__(self) -> None:
+        if not 0 < self.snapshot_every < State.KEPT:
+            raise ValueError(f"snapshots must be fewer than {State.KEPT} micro-batches apart")
+
     @property
-    def table(self) -> Log:
+    def table(self) -> State:
         comment = f"What stream {self.stream} remembers of each customer"
-        return Log(f"state_{self.stream}", comment, {_KEY: "string", **self.columns})
+        return State(self.stream, comment, {_KEY: "string", **self.columns}, cluster_by=_KEY)
 
     def before(self, batch_id: int, customers: DataFrame | None = None) -> DataFrame:
         """The state that a micro-batch starts from, for all or only for the given customers."""
-        rows = self.warehouse.scan(self.table).where(
-            F.col(BATCH_ID).between(self._last_snapshot(batch_id), batch_id - 1)
-        )
-        if customers is not None:
-            rows = rows.join(customers.select(_KEY).distinct(), _KEY, "left_semi")
+        rows = self.warehouse.read_batches(self.table, range(self._last_snapshot(batch_id), batch_id))
+        if customers is not None and batch_id > 0:
+            rows = Keys.of(customers, _KEY).select(rows)
         return first_per_key(rows, [_KEY], F.desc(BATCH_ID)).drop(BATCH_ID)
 
     def save(self, batch_id: int, changed: DataFrame) -> None:
@@ -54,7 +57,6 @@ class CustomerState:
             return
         unchanged = self.before(batch_id).join(changed, _KEY, "left_anti")
         self.warehouse.append(table, changed.unionByName(unchanged), batch_id)
-        self.warehouse.forget_batches(table, before=self._last_snapshot(batch_id))
 
     def _last_snapshot(self, batch_id: int) -> int:
         return max(batch_id - 1, 0) // self.snapshot_every * self.snapshot_every

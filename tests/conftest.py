@@ -6,10 +6,14 @@ from pathlib import Path
 import pytest
 
 from fraudlens import schemas
+from fraudlens.jobs import ingest
+from fraudlens.jobs.monitoring import MonitoringJob
+from fraudlens.operators.notifications import dry_run_sender
 from fraudlens.operators.sequences import UNCUT_ROWS
 from fraudlens.session import CHECKPOINT_DIR, build_session, session_settings
 from fraudlens.storage.warehouse import Warehouse
-from tests.samples import Feed
+from fraudlens.streaming.runs import finish
+from tests.samples import Feed, customer
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -27,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
             # Far from UTC and off the hour, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -41,6 +46,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the exported tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,3 +81,10 @@ def changes(spark, tmp_path) -> Feed:
 @pytest.fixture
 def log(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "log", schemas.LOGGED_TRANSACTION)
+
+
+@pytest.fixture
+def job(warehouse, changes) -> MonitoringJob:
+    """The monitoring job over a warehouse in which customers C1 and C2 have been published."""
+    finish(ingest.publish_customers(warehouse, changes.add(customer("C1"), customer("C2"))))
+    return MonitoringJob(warehouse, dry_run_sender("@"))

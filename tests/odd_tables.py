@@ -31,6 +31,16 @@ def _messages(draw: random.Random) -> list[dict]:
         payload(card_number=4000123412341234, extra={"nested": [1]}),
         payload(transaction_timestamp="10/01/2025"),
         payload(transaction_timestamp="2025-01-10T23:30:00.250-05:00", amount=500),
+        f'{payload()}],"x":[1',
+        payload(transaction_timestamp="31/01/2025 23:59").replace("amount", "Amount"),
+        payload(transaction_timestamp="30/02/2025 10:00").replace("customer_id", "CUSTOMER_ID"),
+        payload(transaction_timestamp="01/02/2025 24:00"),
+        payload(Customer_Id="C2").replace("customer_id", "CUSTOMER_ID"),
+        payload(Customer_Id="C2", customer_id=None),
+        payload(app_build=2**63 - 1, terminal={"kind": 5, "tags": ["a", None, "a", 1.5, ['"']]}),
+        payload(app_build=2**63, terminal={"kind": '"quoted"', "tags": '["a"]'}),
+        payload(app_build="7", terminal='{"kind": "text"}'),
+        payload(app_build=7.0, terminal={"Kind": "pos", "tags": []}),
     ]
     every = sent + [raw_message(text) for text in broken]
     return [row | {"msg_partition": draw.choice([0, 0, 1, 2])} for row in every]
@@ -74,6 +84,9 @@ def _files(draw: random.Random) -> list[dict]:
         )
         for _ in range(70)
     ]
+    typed = {"n": 1, "ratio": 0.5, "flag": True, "tags": ["a"], "a `b`.c": {"d": 1}, "": "blank", "void": None}
+    misfits = {"n": 2**63, "ratio": "1", "flag": "true", "tags": {}, "a `b`.c": "{}", "": [1], "void": False}
+    entries += [entry_file(-9 * 86_400, **typed, FLAG=0, source_file_path="x"), entry_file(**misfits, later=None)]
     return [*entries, entry_file(Status="x", score=1.5), raw_file(""), raw_file('{"watchlist_id": "WL99"')]
 
 

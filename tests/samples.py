@@ -183,3 +183,16 @@ def lose_last_commit(warehouse: Warehouse, stream_name: str) -> None:
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def files_of(warehouse: Warehouse, pattern: str = "**/*.parquet") -> set[Path]:
+    return set(Path(warehouse.root.path.removeprefix("file:")).glob(pattern))
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same root as a process with an empty catalog finds it."""
+    return Warehouse(warehouse.spark, warehouse.root.path, f"again_{uuid.uuid4().hex}")

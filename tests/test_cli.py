@@ -42,10 +42,15 @@ def test_from_raw_files_to_reports(spark, run, log, changes, tmp_path):
     assert values(spark.table("commanded.notification_outbox"), "alert_kind") == ["fraud_card", "high_value"]
     assert "WL1" in run(f"show silver_watchlist_current {warehouse}")
     assert run(f"backfill {warehouse} --no-delivery") == "0 alerts added\n"
+    assert run(f"replay {warehouse} --no-delivery --repairs key_case") == "0 of 0 messages replayed\n"
+    assert run(f"upgrade-schema {warehouse} --no-delivery --add app_build=bigint") == "schema version 2\n"
+    assert "app_build" in run(f"show silver_transactions {warehouse}")
+    run(f"ingest-inferred {warehouse} {landing}")
+    assert values(spark.table("commanded.bronze_inferred_watchlist"), "entity_id") == ["0002"]
 
     run(f"retention {warehouse} --no-delivery --days 1")
     assert spark.table("commanded.silver_transactions").isEmpty()
-    assert "silver_transactions/batch_id=0/data_date=2025-01-10" in run(f"retired {warehouse}")
+    assert "silver_transactions/v00000000\n" in run(f"retired {warehouse}")
 
 
 def test_detectors_run_under_rules_from_a_file(spark, run, log, changes, tmp_path):
@@ -74,9 +79,9 @@ def test_trained_models_are_found_by_a_later_run(spark, run, data_root, tmp_path
     assert set(values(grouped, "cluster_id")) == set(range(6))
 
 
-@pytest.mark.parametrize("command", ["ingest", "live-alerts"])
+@pytest.mark.parametrize("command", ["ingest", "live-alerts --no-delivery"])
 def test_streams_that_stay_up_stop_after_their_duration(spark, run, messages, tmp_path, command):
-    warehouse = f"--warehouse {tmp_path}/warehouse --database {command.replace('-', '_')}"
+    warehouse = f"--warehouse {tmp_path}/warehouse --database {command[:4]}"
     run(f"{command} {warehouse} --topic-folder {messages.folder} --duration 1.5")
     assert list((tmp_path / "warehouse" / "checkpoints").iterdir())
     assert not spark.streams.active

@@ -1,16 +1,21 @@
 """The streaming join of transactions and watchlist: lateness, state and backfill."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fraudlens.jobs import alerting, maintenance
 from fraudlens.operators.alerts import missing_alerts
 from fraudlens.plans import expected
 from fraudlens.plans.inputs import stream_to_silver
 from fraudlens.plans.monitoring import card_alerts_under_late_data
+from fraudlens.session import session_settings
+from fraudlens.sources.files import stream_parquet
 from fraudlens.storage import tables
-from fraudlens.streaming.runs import finish, record_state
+from fraudlens.streaming.matching import Matching
+from fraudlens.streaming.runs import follow, run_recorded
 from tests.comparing import as_tuples, connect
 from tests.samples import entry_file, lose_last_commit, message, values
 
@@ -20,8 +25,7 @@ DAY = 86_400
 def test_a_late_row_is_reported_kept_in_silver_and_backfilled_once(warehouse, messages, files):
     def run():
         stream_to_silver(warehouse, messages.stream, files.stream)
-        finish(join := alerting.raise_card_alerts(warehouse))
-        record_state(warehouse, join)
+        run_recorded(warehouse, lambda: alerting.raise_card_alerts(warehouse))
         return values(warehouse.read(tables.CARD_ALERTS), "amount")
 
     punctual = message(0, amount=1)
@@ -36,12 +40,43 @@ def test_a_late_row_is_reported_kept_in_silver_and_backfilled_once(warehouse, me
     assert run() == [1]
 
     assert sum(values(warehouse.read(tables.STREAM_STATE), "rows_dropped_late")) == 1
+    # Two transactions, and two entries under each of the session's eight salts.
+    assert max(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == 2 + 2 * 8
     assert [maintenance.backfill_card_alerts(warehouse).count() for _ in range(2)] == [1, 0]
     assert values(warehouse.read(tables.CARD_ALERTS), "amount") == [1, 1]
     with pytest.raises(ValueError, match="the other way"):
         alerting.raise_card_alerts_without_state(warehouse)
 
 
+def test_every_batch_is_reported_in_a_long_run_and_before_a_failure(spark, warehouse, messages):
+    def run(failing_batch: int | None):
+        def handle(batch, batch_id: int) -> None:
+            batch.count()
+            assert batch_id != failing_batch
+
+        distinct = stream_parquet(spark, str(messages.folder), messages.layout, batch_limit=1).dropDuplicates()
+        settings = {"spark.sql.streaming.numRecentProgressUpdates": "3", "spark.sql.shuffle.partitions": "1"}
+        with session_settings(spark, settings):
+            run_recorded(warehouse, lambda: follow(warehouse, "distinct", distinct, handle))
+
+    for second in range(7):
+        messages.add(message(second))
+    with pytest.raises(StreamingQueryException):
+        run(failing_batch=2)
+    assert values(warehouse.read(tables.STREAM_STATE), "micro_batch") == [0, 1]
+    run(failing_batch=None)
+    assert values(warehouse.read(tables.STREAM_STATE), "micro_batch", "rows_held") == [(n, n + 1) for n in range(7)]
+
+
+def test_salts_follow_the_cluster_of_the_first_run_and_cannot_change(spark, warehouse):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert Matching().for_stream(warehouse, "match").salts == 300
+    assert Matching().for_stream(warehouse, "match").salts == 300
+    assert Matching(salts=5).for_stream(warehouse, "other").salts == 5
+    with pytest.raises(ValueError, match="began with 300 salts"):
+        Matching(salts=5).for_stream(warehouse, "match")
+
+
 def test_missing_alerts_are_counted_copy_by_copy(spark):
     def alerts(count: int, name: str):
         return spark.range(count).selectExpr(f"{name} AS transaction_id", "now() AS alert_timestamp")
@@ -57,8 +92,7 @@ def test_matching_within_a_validity_includes_its_ends_and_releases_rows(warehous
     latest = ([message(100 * DAY, card_number="other")], entry_file(100 * DAY, entity_id="unused"))
     for new_messages, new_file in [(uses, entry_file(0)), much_later, latest]:
         streams = messages.add(*new_messages), files.add(new_file)
-        finish(join := alerting.raise_alerts_in_validity(warehouse, *streams))
-        record_state(warehouse, join)
+        run_recorded(warehouse, partial(alerting.raise_alerts_in_validity, warehouse, *streams))
     assert values(warehouse.read(tables.ALERTS_IN_VALIDITY), "amount") == [1, 2]
     held = [rows for _, rows in values(warehouse.read(tables.STREAM_STATE), "micro_batch", "rows_held")]
     assert held[-1] < held[0]

@@ -1,11 +1,12 @@
 """The ingestion streams and the monitoring job across runs, crashes and repairs."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from fraudlens import schemas
-from fraudlens.jobs import alerting, dimensions, ingest, reporting
+from fraudlens.jobs import alerting, dimensions, ingest, notify, reporting
 from fraudlens.jobs.monitoring import MonitoringJob, stored_totals
 from fraudlens.operators.notifications import dry_run_sender
 from fraudlens.operators.quality import DROP, Rule
@@ -13,17 +14,11 @@ from fraudlens.sources.broker import TopicFolder
 from fraudlens.storage import tables
 from fraudlens.streaming.runs import TRIGGERED, finish
 from tests.comparing import assert_same_rows
-from tests.samples import Feed, at, customer, entry_file, lose_last_commit, message, raw_message, values
+from tests.samples import Feed, at, customer, entry_file, files_of, lose_last_commit, message, raw_message, values
 
 DAY = 86_400
 
 
-@pytest.fixture
-def job(warehouse, changes):
-    finish(ingest.publish_customers(warehouse, changes.add(customer("C1"), customer("C2"))))
-    return MonitoringJob(warehouse, dry_run_sender("@"))
-
-
 def test_the_job_refuses_to_judge_without_customers(warehouse, messages, files):
     with pytest.raises(RuntimeError, match="publish the customers"):
         MonitoringJob(warehouse, dry_run_sender()).run(messages.stream, files.stream)
@@ -32,14 +27,14 @@ def test_the_job_refuses_to_judge_without_customers(warehouse, messages, files):
 def test_runs_build_on_each_other_and_a_crash_repeats_nothing(job, warehouse, messages, files, changes):
     first = [message(0, amount=100), message(DAY, card_number="0002"), message(2 * DAY, card_number="0003")]
     job.run(messages.add(*first, raw_message(None)), files.add(entry_file()))
-    untouched = set(warehouse.partitions(tables.DAILY_SUMMARY))
+    untouched = set(warehouse.read(tables.DAILY_SUMMARY).inputFiles())
 
     # A new customer, and a listing that concerns only the transaction of the second day.
     finish(ingest.publish_customers(warehouse, changes.add(customer("C3", transaction_limit=1.0))))
     newcomer = message(3 * DAY, customer_id="C3", card_number="0009")
     job.run(messages.add(newcomer), files.add(entry_file(-9 * DAY, watchlist_id="WL2", entity_id="0002")))
-    untouched &= set(warehouse.partitions(tables.DAILY_SUMMARY))
-    assert {partition.values["transaction_date"] for partition in untouched} == {"2025-01-10", "2025-01-12"}
+    untouched &= set(warehouse.read(tables.DAILY_SUMMARY).inputFiles())
+    assert {file.partition("transaction_date=")[2][:10] for file in untouched} == {"2025-01-10", "2025-01-12"}
     assert values(warehouse.read(tables.HIGH_VALUE_ALERTS), "customer_id") == ["C1", "C3"]
     assert values(warehouse.read(tables.CARD_ALERTS), "watchlist_id") == ["WL1", "WL2"]
     assert values(warehouse.read(tables.DAILY_SUMMARY), "fraud_alert_count") == [None, None, 1, 1]
@@ -58,9 +53,9 @@ def test_after_a_rebuild_and_retention_the_next_run_takes_only_news(job, warehou
     faulty = MonitoringJob(warehouse, job.sender, transaction_rules=[Rule("bug", "currency = 'INR'", DROP)])
     faulty.run(messages.add(message(0, amount=101), message(DAY, amount=102, currency="EUR")), files.stream)
     assert values(warehouse.read(tables.HIGH_VALUE_ALERTS), "amount") == [101]
-    bronze = warehouse.partitions(tables.BRONZE_TRANSACTIONS)
+    bronze = set(warehouse.read(tables.BRONZE_TRANSACTIONS).inputFiles())
     job.rebuild()
-    assert warehouse.partitions(tables.BRONZE_TRANSACTIONS) == bronze
+    assert set(warehouse.read(tables.BRONZE_TRANSACTIONS).inputFiles()) == bronze
 
     job.apply_retention(keep=timedelta(days=1), now=at(2 * DAY))
     job.run(messages.add(message(2 * DAY, amount=103)), files.add(entry_file()))
@@ -77,7 +72,7 @@ def test_the_updated_profile_equals_a_full_refresh(warehouse, messages, changes)
             ingest.refine_transactions(warehouse),
             ingest.publish_customers(warehouse, changes.add(*new_customers)),
         )
-        finish(reporting.update_risk_profile(warehouse))
+        reporting.update_risk_profile(warehouse)
 
     run([message(customer_id=name) for name in ("C1", "C2", "C3")], [customer("C1"), customer("C2")])
     run([message(customer_id="C1")], [customer("C3"), customer("C1", risk_score=50.0)])
@@ -95,6 +90,34 @@ def test_live_alerts_use_the_customers_as_last_published(warehouse, messages, ch
     assert values(warehouse.read(tables.LIVE_HIGH_VALUE_ALERTS), "customer_id") == ["C1", "C1", "C2"]
 
 
+def test_a_live_alert_carries_its_latency_and_is_notified_by_one_path_only(job, warehouse, messages, files):
+    def live_run():
+        finish(alerting.raise_live_alerts(warehouse, messages.stream, TRIGGERED))
+        finish(notify.send_letters(warehouse, notify.LIVE_HIGH_VALUE, job.sender, connections=1))
+
+    sent_at = datetime.now(UTC)
+    messages.add(message(amount=101, transaction_id="first") | {"msg_timestamp": sent_at})
+    live_run()
+    (alert,) = warehouse.read(tables.LIVE_HIGH_VALUE_ALERTS).collect()
+    assert 0 < alert.seconds_in_stream < alert.seconds_since_arrival < (datetime.now(UTC) - sent_at).total_seconds()
+    job.run(messages.add(message(amount=102, transaction_id="second")), files.stream)
+    live_run()
+    letters = values(warehouse.read(tables.OUTBOX), "transaction_id", "alert_kind")
+    assert letters == [("first", "live_high_value"), ("second", "high_value")]
+
+
+def test_a_hundred_changed_customers_cause_about_a_hundred_written_rows(warehouse, changes):
+    for count in (3000, 100):
+        before = files_of(warehouse)
+        changes.add(*[customer(f"C{n}", transaction_limit=float(count)) for n in range(count)])
+        finish(
+            dimensions.upsert_customers(warehouse, changes.stream),
+            dimensions.track_customer_history(warehouse, changes.stream),
+        )
+    assert sum(pq.read_metadata(file).num_rows for file in files_of(warehouse) - before) == 100 + 2 * 100
+    assert values(warehouse.read(tables.CURRENT_CUSTOMERS), "transaction_limit") == [100] * 100 + [3000] * 2900
+
+
 def test_the_batch_limit_divides_a_triggered_run(spark, warehouse, tmp_path):
     topic = Feed(spark, tmp_path / "topic", schemas.MESSAGE)
     for second in range(3):

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fraudlens.operators.joins import join_periods, lookup, narrowed_to
+from fraudlens.operators.joins import Keys, join_periods, lookup
 from fraudlens.operators.sequences import Sequences, trailing_sums
 from fraudlens.session import session_settings
 from tests.comparing import assert_same_frames
-from tests.samples import at, frame, values
+from tests.samples import at, frame, plan_of, values
 
 LAYOUT = {"key": "string", "time": "timestamp", "id": "bigint", "value": "bigint"}
 
@@ -92,14 +92,18 @@ def test_join_periods_equals_brute_force(spark):
     )
 
 
-def test_a_table_is_narrowed_only_by_few_keys(spark):
+def test_few_keys_become_a_filter_and_many_a_join_without_shuffling_the_table(spark):
     def keyed(*keys):
         return frame(spark, {"key": "string"}, [{"key": key} for key in keys])
 
     table = keyed("", "it's \\ é", "other")
-    assert values(narrowed_to(table, keyed("", None, "it's \\ é"), "key"), "key") == ["", "it's \\ é"]
-    assert narrowed_to(table, keyed(), "key").isEmpty()
-    assert narrowed_to(table, keyed(*map(str, range(600)), "other"), "key") is table
+    few = Keys.of(keyed(*[""] * 600, None, "it's \\ é"), "key")
+    assert values(few.narrow(table), "key") == values(few.select(table), "key") == ["", "it's \\ é"]
+    assert Keys.of(keyed(), "key").narrow(table).isEmpty()
+    many = Keys.of(keyed(*map(str, range(600)), "other"), "key")
+    assert many.narrow(table) is table
+    assert values(many.select(table), "key") == ["other"]
+    assert "hashpartitioning" not in plan_of(many.select(table))
 
 
 def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark):

@@ -1,7 +1,6 @@
 """Tables keep exactly their rows through repeats, failures and new sessions, and no file is deleted."""
 
 import shutil
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -10,12 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fraudlens import session
-from fraudlens.storage.folders import Folder
-from fraudlens.storage.kinds import KeyedTable, Log, Table
+from fraudlens.operators.joins import Keys
+from fraudlens.storage.kinds import KeyedTable, Log, State, Table
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import append_stream, finish
 from fraudlens.streaming.state import CustomerState
-from tests.samples import at, frame, values
+from tests.samples import at, files_of, frame, reopened, values
 
 DAY = 86_400
 EVENTS = Log("events", "It's a log", {"n": "int", "time": "timestamp"}, dated_by="time")
@@ -31,15 +30,6 @@ def report(spark, counts):
     return frame(spark, REPORT.columns, [{"day": date(2025, 1, day), "n": n} for day, n in counts.items()])
 
 
-def reopened(warehouse):
-    """The same root as a process with an empty catalog finds it."""
-    return Warehouse(warehouse.spark, warehouse.root.path, f"again_{uuid.uuid4().hex}")
-
-
-def data_files(warehouse):
-    return set(Path(warehouse.root.path.removeprefix("file:")).rglob("*.parquet"))
-
-
 def test_tables_are_named_and_commented_and_a_repeated_batch_adds_nothing(spark, warehouse):
     for batch_id, rows in [(0, events(spark, 1, DAY)), (0, events(spark, 1, DAY)), (1, events(spark, 1))]:
         warehouse.append(EVENTS, rows, batch_id)
@@ -63,26 +53,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert values(reopened(warehouse).read(REPORT), "n") == [10]
 
 
-def test_a_load_that_dies_after_writing_its_rows_never_counts(spark, warehouse, monkeypatch):
-    def die(*_):
-        raise OSError("lost the connection")
-
-    warehouse.replace(REPORT, report(spark, {1: 10}))
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Folder, "write_text", die)
-        warehouse.replace(REPORT, report(spark, {1: 11}))
-    assert values(reopened(warehouse).read(REPORT), "n") == [10]
-    warehouse.replace_partitions(REPORT, [date(2025, 1, 2)], report(spark, {2: 20}))
-    assert values(reopened(warehouse).read(REPORT), "n") == [10, 20]
+def test_a_version_whose_job_never_committed_does_not_count(spark, warehouse):
+    warehouse.replace(REPORT, report(spark, {1: 10, 2: 5}))
+    warehouse.replace(REPORT, report(spark, {1: 11}))
+    max(files_of(warehouse, "tables/report/*/_SUCCESS")).unlink()
+    assert values(reopened(warehouse).read(REPORT), "n") == [5, 10]
+    warehouse.replace_partitions(REPORT, report(spark, {2: 20, 3: 30}))
+    assert values(spark.table(f"{warehouse.database}.report"), "n") == [10, 20, 30]
+    assert values(reopened(warehouse).read(REPORT), "n") == [10, 20, 30]
 
 
 def test_replacing_retires_folders_but_deletes_none(spark, warehouse):
     warehouse.replace(REPORT, report(spark, {1: 10, 2: 20}))
-    before = data_files(warehouse)
+    before = files_of(warehouse)
     warehouse.replace(REPORT, warehouse.read(REPORT).where("n > 10"))
     assert values(warehouse.read(REPORT), "n") == [20]
-    assert before < data_files(warehouse)
-    assert {f"file:{file.parent}" for file in before} == set(warehouse.retired_folders())
+    assert before < files_of(warehouse)
+    assert {f"file:{file.parents[1]}" for file in before} == set(warehouse.retired_folders())
 
 
 def test_another_process_is_seen_without_a_shared_catalog(spark, warehouse):
@@ -98,17 +85,38 @@ def test_expiry_keeps_rows_at_the_cutoff_and_can_move_on_within_a_day(spark, war
     warehouse.append(EVENTS, events(spark, 7), 1)
     warehouse.expire(EVENTS, at(0))
     assert values(warehouse.read(EVENTS), "n") == [0, 5, 7, DAY]
-    files = data_files(warehouse)
+    files = files_of(warehouse)
     warehouse.expire(EVENTS, at(0))
-    assert data_files(warehouse) == files
+    assert files_of(warehouse) == files
     warehouse.expire(EVENTS, at(6))
     assert values(reopened(warehouse).read(EVENTS), "n") == [7, DAY]
 
 
+def test_sparks_batch_and_stream_readers_agree_after_expiry(spark, warehouse):
+    warehouse.append(EVENTS, events(spark, -2 * DAY, -2, -1, 1), 0)
+    warehouse.expire(EVENTS, at(0))
+    warehouse.append(EVENTS, events(spark, -2 * DAY, -2, -1, 1), 0)
+    name = f"{warehouse.database}.events"
+    finish(append_stream(warehouse, COPY, spark.readStream.table(name)))
+    assert values(spark.table(name), "n") == values(warehouse.read(COPY), "n") == [1]
+
+
+def test_a_batch_that_lands_during_expiry_is_carried_over(spark, warehouse, monkeypatch):
+    def replace_after_a_batch_landed(table, rows):
+        reopened(warehouse).append(EVENTS, events(spark, 2), 1)
+        Warehouse.replace(warehouse, table, rows)
+
+    warehouse.append(EVENTS, events(spark, -1, 1), 0)
+    monkeypatch.setattr(warehouse, "replace", replace_after_a_batch_landed)
+    warehouse.expire(EVENTS, at(0))
+    assert values(warehouse.scan(EVENTS), "n", "batch_id") == [(1, -1), (2, 1)]
+
+
 def test_streams_see_neither_maintenance_rows_nor_expired_ones(spark, warehouse):
-    warehouse.append(EVENTS, events(spark, -2 * DAY, 1), 0)
+    warehouse.append(EVENTS, events(spark, -2 * DAY), 0)
+    warehouse.append(EVENTS, events(spark, 1), 1)
     warehouse.insert(EVENTS, events(spark, 2))
-    warehouse.expire(EVENTS, at(-DAY))
+    warehouse.expire(EVENTS, at(-DAY), followed_to=0)
     finish(append_stream(warehouse, COPY, warehouse.read_new(EVENTS)))
     assert values(warehouse.read(COPY), "n") == [1]
 
@@ -129,14 +137,19 @@ def test_tables_and_streams_go_on_after_the_operator_removed_the_retired_folders
     assert values(later.read(COPY), "n") == [-2 * DAY, -1, 1, 2]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    table = KeyedTable("keyed", "By number", EVENTS.columns, key="n")
-    first, second = events(spark, *range(100)), events(spark, 100)
-    warehouse.merge(table, first, first.union)
-    before = set(warehouse.partitions(table))
-    warehouse.merge(table, second, second.union)
-    assert len(before - set(warehouse.partitions(table))) == 1
-    assert values(warehouse.read(table), "n") == list(range(101))
+def test_a_keyed_table_shows_all_rows_of_each_keys_newest_batch(spark, warehouse):
+    table = KeyedTable("keyed", "By name", {"name": "string", "n": "int"}, key="name")
+    for batch_id, rows in enumerate([[("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("c", 5), ("c", 5)]]):
+        warehouse.append(table, warehouse.rows_for(table, rows), batch_id)
+    assert values(warehouse.read(table), "n") == values(spark.table(f"{warehouse.database}.keyed"), "n") == [3, 4, 5, 5]
+    assert values(warehouse.read_keys(table, Keys.of(warehouse.rows_for(table, [("a", 0)]), "name")), "n") == [4]
+
+
+def test_old_state_is_listed_as_retired(warehouse):
+    state = State("counter", "A state", {"n": "int"})
+    for batch_id in range(State.KEPT + 2):
+        warehouse.root.create(f"{warehouse.location(state)}/batch_id={batch_id}")
+    assert [Path(folder).name for folder in warehouse.retired_folders()] == ["batch_id=0", "batch_id=1"]
 
 
 def test_customer_state_survives_its_snapshots(spark, warehouse):
@@ -145,7 +158,7 @@ def test_customer_state_survives_its_snapshots(spark, warehouse):
         state.save(batch_id, frame(spark, state.table.columns, [{"customer_id": changed, "n": batch_id}]))
     assert values(state.before(5), "customer_id", "n") == [("A", 0), ("B", 3), ("C", 4)]
     assert values(state.before(4), "customer_id", "n") == [("A", 0), ("B", 3)]
-    assert min(partition.batch_id for partition in warehouse.partitions(state.table)) == 2
+    assert {Path(file).parent.name for file in state.before(5).inputFiles()} == {"batch_id=4"}
 
 
 def test_a_root_may_hold_spaces_and_commas(spark, tmp_path):
