@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.corpus import BLANKS, text_of
 from fraudlens.llm.execution import stored
-from fraudlens.session import checkpoint
+from fraudlens.session import checkpoint, intermediate_results
 
 # Strings that mark a text's topic, for corpora without topic labels. The first topic found counts.
 TOPIC_MARKERS = {
@@ -29,7 +29,7 @@ TOPIC_MARKERS = {
 GENERAL_TOPIC = "general"
 
 CELLS_PER_TASK = 200_000
-_SWEEPS_PER_JOB = 5
+_SWEEPS_PER_CHECK = 5
 # Keeps the rate of a cell finite while an unreachable target keeps raising it.
 _GREATEST_RATE = 1e9
 
@@ -128,36 +128,57 @@ def calibrate(
     tokens = word_count() if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
     cells = stored(docs.groupBy(_cell(margins)).agg(F.sum(tokens).alias("tokens")))
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-    # Windows over a single partition need no shuffle, which is most of the cost of a small table.
-    placed = (lambda rows: rows.coalesce(1)) if count <= cells_per_task else (lambda rows: rows)
-    cells = checkpoint(_with_targets(placed(cells), list(margins.values()), token_share * (total or 0)))
+    summing = _Summing(in_one_task=count <= cells_per_task)
+    cells = _with_targets(cells, summing, list(margins.values()), token_share * (total or 0))
     cells = cells.withColumn("rate", F.lit(float(token_share)))
-    probability = F.least("rate", F.lit(1.0))
-    for done in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        cells = placed(cells)
-        for _ in range(min(_SWEEPS_PER_JOB, max_sweeps - done)):
-            cells = reduce(_rake, range(len(margins)), cells.withColumn("earlier", probability))
-        cells = checkpoint(cells)
-        if cells.where(F.abs(probability - F.col("earlier")) > tolerance).isEmpty():
+    for done in range(0, max_sweeps, _SWEEPS_PER_CHECK):
+        with intermediate_results():
+            for _ in range(min(_SWEEPS_PER_CHECK, max_sweeps - done)):
+                cells = cells.withColumn("earlier", _probability())
+                for margin in range(len(margins)):
+                    cells = _rake(cells, summing, margin)
+            cells = checkpoint(cells)
+        if cells.where(F.abs(_probability() - F.col("earlier")) > tolerance).isEmpty():
             break
-    return Mixture(margins, tokens, stored(cells.select("cell", "tokens", probability.alias("probability"))))
+    return Mixture(margins, tokens, stored(cells.select("cell", "tokens", _probability().alias("probability"))))
 
 
-def _with_targets(cells: DataFrame, margins: Sequence[Margin], budget: float) -> DataFrame:
-    """Add each margin's ``value_<n>``, and as ``target_<n>`` the tokens that this value should get."""
-    numbers = range(len(margins))
-    cells = cells.withColumns({f"value_{at}": F.col("cell")[at] for at in numbers})
+def _probability() -> Column:
+    return F.least("rate", F.lit(1.0))
+
+
+@dataclass(frozen=True)
+class _Summing:
+    """Gives each cell the ``total`` of some amount over all cells with the same value on a margin.
+
+    Few cells are summed where they lie, which spares every step its shuffles. Many are aggregated
+    and joined, so that a language with most of the cells still falls to no single task.
+    """
+
+    in_one_task: bool
+
+    def with_total(self, cells: DataFrame, margin: int, amount: Column) -> DataFrame:
+        # As an array of one, a null value is equal to itself.
+        cells = cells.drop("total").withColumn("part", F.slice("cell", margin + 1, 1))
+        if self.in_one_task:
+            return cells.coalesce(1).withColumn("total", F.sum(amount).over(Window.partitionBy("part")))
+        cells = stored(cells)
+        return cells.join(stored(cells.groupBy("part").agg(F.sum(amount).alias("total"))), "part")
+
+
+def _with_targets(cells: DataFrame, summing: _Summing, margins: Sequence[Margin], budget: float) -> DataFrame:
+    """Add, as ``target_<n>``, the tokens that the cell's value on each margin should get."""
     for at, margin in enumerate(margins):
-        part = Window.partitionBy(f"value_{at}")
-        weight = margin.weight(F.col(f"value_{at}"), F.sum("tokens").over(part))
-        cells = cells.withColumns({f"target_{at}": weight, f"cells_{at}": F.count("*").over(part)})
-    totals = cells.agg(*(F.sum(F.col(f"target_{at}") / F.col(f"cells_{at}")) for at in numbers)).first()
-    targets = {f"target_{at}": F.col(f"target_{at}") * (budget / totals[at] if totals[at] else 0.0) for at in numbers}
-    return cells.withColumns(targets).drop(*(f"cells_{at}" for at in numbers))
+        weight = margin.weight(F.col("cell")[at], F.col("total"))
+        own = {f"target_{at}": weight, f"portion_{at}": weight * F.try_divide("tokens", "total")}
+        cells = summing.with_total(cells, at, F.col("tokens")).withColumns(own)
+    sums = cells.agg(*(F.sum(f"portion_{at}") for at in range(len(margins)))).first()
+    scales = {f"target_{at}": budget / weights if weights else 0.0 for at, weights in enumerate(sums)}
+    return cells.select("cell", "tokens", *((F.col(name) * scale).alias(name) for name, scale in scales.items()))
 
 
-def _rake(cells: DataFrame, margin: int) -> DataFrame:
+def _rake(cells: DataFrame, summing: _Summing, margin: int) -> DataFrame:
     """Scale the rates of each value's cells by what they should yield over what they do."""
-    expected = F.sum(F.col("tokens") * F.least("rate", F.lit(1.0))).over(Window.partitionBy(f"value_{margin}"))
-    factor = F.coalesce(F.try_divide(f"target_{margin}", expected), F.lit(1.0))
-    return cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_GREATEST_RATE)))
+    expected = summing.with_total(cells, margin, F.col("tokens") * _probability())
+    factor = F.coalesce(F.try_divide(f"target_{margin}", "total"), F.lit(1.0))
+    return expected.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_GREATEST_RATE)))
