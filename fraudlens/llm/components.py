@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import scramble
-from fraudlens.llm.execution import map_batches, stored
-from fraudlens.session import session_settings
+from fraudlens.llm.execution import map_partitions, stored
 
 LINKS_PER_TASK = 250_000
 
@@ -33,7 +32,7 @@ def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _propose_leaders(step: int, links: pa.RecordBatch) -> dict:
+def _propose_leaders(step: int, links: pa.Table) -> dict:
     """Offer each node the node of least rank among those that these links connect it with."""
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     ranks, first, ranked_ends = np.unique(scramble(scramble(ends) + step), True, True)
@@ -55,16 +54,15 @@ def leaders_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     drawn anew each time, so even a chain shrinks by a constant factor per step.
     """
     steps, links = [], stored(links.select("a", "b").where("a != b").distinct())
-    with session_settings(links.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_task}):
-        while remaining := links.count():
-            tasks = math.ceil(2 * remaining / links_per_task)
-            both_ways = links.select("a", "b").union(links.select("b", "a"))
-            dealt = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else both_ways.coalesce(1)
-            offers = map_batches(dealt, partial(_propose_leaders, len(steps)), "node long, leader long, rank long")
-            steps.append(stored(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))))
-            if tasks == 1:
-                break
-            links = stored(_renamed(_renamed(links, "a", steps[-1]), "b", steps[-1]).where("a != b").distinct())
+    while remaining := links.count():
+        tasks = math.ceil(2 * remaining / links_per_task)
+        both_ways = links.select("a", "b").union(links.select("b", "a"))
+        dealt = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else both_ways.coalesce(1)
+        offers = map_partitions(dealt, partial(_propose_leaders, len(steps)), "node long, leader long, rank long")
+        steps.append(stored(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))))
+        if tasks == 1:
+            break
+        links = stored(_renamed(_renamed(links, "a", steps[-1]), "b", steps[-1]).where("a != b").distinct())
     leaders = steps.pop() if steps else links.toDF("node", "leader")
     while steps:
         leaders = stored(_renamed(steps.pop(), "leader", leaders))

@@ -43,9 +43,10 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out a table of fewer files than half the cores, ahead of heavy work on each row."""
+    """Share out a table of a few small files among all cores, ahead of heavy work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores / 2 else rows
+    small = 0 < len(rows.inputFiles()) < cores / 2 and rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores, key) if small else rows
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -84,6 +84,17 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_partitions(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Apply ``work`` to all rows of each partition. The caller sees to it that partitions are bounded."""
+    layout = _layout(rows, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield pa.RecordBatch.from_pydict(work(pa.Table.from_batches(held)), layout)
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each key. The caller chooses keys whose groups are bounded."""
     layout = _layout(rows, schema)
