@@ -41,7 +41,10 @@ class TransactionSchema:
             return cls()
         stored = sorted(warehouse.read(tables.TRANSACTION_SCHEMAS).collect())
         version = stored[-1].version
-        return cls(version, {row.field_name: row.field_type for row in stored if row.version == version})
+        schema = cls(version, {row.field_name: row.field_type for row in stored if row.version == version})
+        # A session without a metastore learns of the added columns here.
+        warehouse.name_of(schema.silver)
+        return schema
 
     @property
     def added(self) -> Columns:

@@ -38,13 +38,17 @@ class Database:
         return f"`{self._name}`.`{name}`"
 
     def define(self, table: Table, location: str) -> None:
-        """Point the table at a folder. It has no partitions until they are added."""
+        """Point the table at a folder, without partitions, unless it is there with its columns already."""
         name, comment = self.qualified(table.stored_name), f"COMMENT {_quoted(table.comment)}"
+        if self._spark.catalog.tableExists(name):
+            folder = self._spark.sql(f"SHOW TBLPROPERTIES {name} ('folder')").first().value
+            if folder == location and table.columns.keys() <= set(self._spark.table(name).columns):
+                return
+            self._spark.sql(f"DROP TABLE {name}")
         partitioned = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
-        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
         self._spark.sql(
             f"CREATE TABLE {name} ({ddl(table.stored_columns)}) USING parquet {partitioned} "
-            f"LOCATION {_quoted(location)} {comment}"
+            f"LOCATION {_quoted(location)} {comment} TBLPROPERTIES (folder = {_quoted(location)})"
         )
         if isinstance(table, KeyedTable):
             self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table.name)} {comment} AS {table.newest(name)}")

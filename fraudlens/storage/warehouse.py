@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,14 @@ _PARTIAL = "-partial"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class _Registered(NamedTuple):
+    """What the catalog has been told of a table."""
+
+    versions: list[str]
+    columns: set[str]
+    batches: set[str]
+
+
 class Warehouse:
     """The tables of one installation, registered in the catalog as ``database.table``.
 
@@ -45,8 +54,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.database = database
         self._catalog = Database(spark, database, self.root.path)
-        # By table: the versions, columns and batches that the catalog has been told of.
-        self._registered: dict[str, tuple[list[str], set[str], set[str]]] = {}
+        self._registered: dict[str, _Registered] = {}
         self._catalog_lock = threading.Lock()
 
     @classmethod
@@ -84,7 +92,7 @@ class Warehouse:
 
     def batch_ids(self, table: Log) -> list[int]:
         """The ids of the table's batches, in ascending order."""
-        return sorted({int(batch.rpartition("=")[2]) for batch in self._batches(table, self.location(table))})
+        return sorted(set(map(_batch_id, self._batches(table, self.location(table)))))
 
     def retired_folders(self) -> list[str]:
         """The folders that nothing reads any more. The operator can remove them while no job is running."""
@@ -93,8 +101,7 @@ class Warehouse:
             oldest = self._versions(table)[0]
             retired += [version for version in self.root.find(f"{table}/v*") if version < oldest]
         for state in self.root.find("state/*/v*"):
-            batches = sorted(self.root.find(f"{state}/*=*"), key=lambda batch: int(batch.rpartition("=")[2]))
-            retired += batches[: -State.KEPT]
+            retired += sorted(self.root.find(f"{state}/*=*"), key=_batch_id)[: -State.KEPT]
         return sorted(self.root / folder for folder in retired)
 
     def name_of(self, table: Table) -> str:
@@ -187,16 +194,16 @@ class Warehouse:
         if followed.where(expired).isEmpty():
             return
         self.replace(table, followed.where(~expired.eqNullSafe(True)))
-        carried = [int(batch.rpartition("=")[2]) for batch in self._batches(table, location)]
-        for batch in (_batch_folder(table, batch_id) for batch_id in sorted(carried) if batch_id > followed_to):
-            rows = self.spark.read.schema(ddl(table.columns)).parquet(self.root / f"{location}/{batch}")
-            self._add_batch(table, rows, batch)
+        for batch in sorted(self._batches(table, location), key=_batch_id):
+            if _batch_id(batch) > followed_to:
+                rows = self.spark.read.schema(ddl(table.columns)).parquet(self.root / batch)
+                self._add_batch(table, rows, batch.removeprefix(f"{location}/"))
 
     def _write(self, table: Table, arranged: DataFrame, folder: str, in_path: Iterable[str] = ()) -> None:
         columns = {name: kind for name, kind in table.stored_columns.items() if name not in in_path}
-        typed = arranged.selectExpr(*[f"CAST({quoted(name)} AS {kind}) {quoted(name)}" for name, kind in columns.items()])
+        typed = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
         partitions = [name for name in table.partitions if name in columns]
-        typed.write.options(**_MARK_SUCCESS).partitionBy(*partitions).parquet(self.root / folder)
+        arranged.selectExpr(typed).write.options(**_MARK_SUCCESS).partitionBy(*partitions).parquet(self.root / folder)
 
     def _add_batch(self, table: Log, rows: DataFrame, batch: str) -> None:
         # Repeated only if retention has moved the table to a new version meanwhile.
@@ -227,23 +234,34 @@ class Warehouse:
         return self.root.find(version + "/*=*" * len(table.batch_columns))
 
     def _register(self, table: Table, versions: list[str], batches: list[str]) -> str:
+        """Tell the catalog of these versions and batches, as far as they are new to it."""
         with self._catalog_lock:
-            known_versions, columns, known_batches = self._registered.get(table.name, ([], set(), set()))
-            if versions != known_versions or not columns.issuperset(table.columns):
+            known = self._registered.get(table.name)
+            if known is None or known.versions != versions or not known.columns.issuperset(table.columns):
                 self.root.create(versions[-1])
                 self._catalog.define(table, self.root / versions[-1])
-                columns, known_batches, new, depth = set(table.columns), set(), versions, len(table.partitions)
+                known, new = _Registered(versions, set(table.columns), set()), self._partitions(table, versions)
             else:
-                new, depth = set(batches) - known_batches, int(DATA_DATE in table.partitions)
-            if table.partitions:
-                # Of the versions that hold a partition, the last counts.
-                folders = (folder for parent in new for folder in self.root.find(parent + "/*=*" * depth))
-                newest = {tuple(folder.split("/")[-len(table.partitions) :]): folder for folder in folders}
-                self._catalog.add_partitions(table, [self.root / folder for folder in newest.values()])
-            known_batches.update(batches)
-            self._registered[table.name] = versions, columns, known_batches
+                new = set(batches) - known.batches
+                if DATA_DATE in table.partitions:
+                    new = [day for batch in new for day in self.root.find(f"{batch}/*=*")]
+            self._catalog.add_partitions(table, [self.root / folder for folder in new])
+            known.batches.update(batches)
+            self._registered[table.name] = known
         return self._catalog.qualified(table.stored_name)
 
+    def _partitions(self, table: Table, versions: list[str]) -> list[str]:
+        """The folder of each partition, in the last of the versions that holds it."""
+        if not table.partitions:
+            return []
+        numbers = ",".join(version.rpartition("/")[2] for version in versions)
+        folders = sorted(self.root.find(f"{table.folder}/{{{numbers}}}" + "/*=*" * len(table.partitions)))
+        return list({tuple(folder.split("/")[-len(table.partitions) :]): folder for folder in folders}.values())
+
+
+def _batch_id(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
 
 def _batch_folder(table: Log, batch_id: int, writer: str | None = None) -> str:
     if not table.written_by:
