@@ -1,14 +1,14 @@
 """Turning whole texts into token ids with a vocabulary file of the ``tokenizers`` library.
 
 The library spends most of its time on bookkeeping per word, and words repeat. Where the tokenizer
-is known to treat words independently, each worker therefore has every distinct word encoded once
-and copies its ids from then on. The result is the same as encoding the whole texts.
+is known to treat words independently, each worker therefore remembers the ids of the words that it
+has had encoded, and copies them. The result is the same as encoding the whole texts.
 """
 
 import json
 import os
-from functools import lru_cache
-from itertools import chain, repeat
+from array import array
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fraudlens.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from fraudlens.llm.arrays import from_binary, offsets_of, ranges, scramble, to_binary
 from fraudlens.llm.corpus import identified_texts, spread
 from fraudlens.llm.execution import map_batches
 from fraudlens.llm.words import is_blank
@@ -24,7 +24,9 @@ from fraudlens.llm.words import is_blank
 # How ids are held in binary columns.
 ID = np.dtype("<u4")
 
-REMEMBERED_IDS = 8_000_000
+# A word of up to 23 bytes with up to 9 ids. The default number of slots takes 64 MB in each worker.
+_SLOT = np.dtype([("word", np.uint64, 3), ("ids", ID, 10)])
+REMEMBERED_WORDS = 1 << 20
 TEXT_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 
@@ -75,64 +77,61 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _padded(items: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """One row per value: its items, zeros, and last their number. A value too long for that is all zeros."""
+    sizes = np.diff(offsets)
+    sizes[sizes >= width] = 0
+    rows = np.zeros((len(sizes), width), items.dtype)
+    rows[np.arange(width) < sizes[:, None]] = items[ranges(offsets[:-1], sizes)]
+    rows[:, -1] = sizes
+    return rows
+
+
 class Encoder:
-    """A tokenizer with a bounded memory of the words that it has encoded."""
+    """A tokenizer with a memory of fixed size, in which each short word has one slot to compete for."""
 
-    def __init__(self, definition: str, remembered_ids: int = REMEMBERED_IDS) -> None:
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
+        self._wordwise = _is_wordwise(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._wordwise = _is_wordwise(json.loads(definition))
-        self._remembered_ids = remembered_ids
-        self._forget()
+        self._memory = np.zeros(remembered_words, _SLOT)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets for a binary column of UTF-8 texts, with ``end_id`` after each."""
-        if max(len(self._ids), self._word_bytes // 4) > self._remembered_ids:
-            self._forget()
         data, text_offsets = from_binary(texts)
         cuts = _word_offsets(data, text_offsets) if self._wordwise else np.unique(text_offsets)
         words = to_binary(data, cuts).dictionary_encode()
-        entries = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        known = pa.LargeListArray.from_arrays(self._offsets, self._ids)
-        encoded = known.take(entries).take(words.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        return np.insert(encoded.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._offsets, self._word_bytes = np.zeros(0, ID), np.zeros(1, np.int64), 0
-
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        """The entry of each distinct word, after adding those that are new."""
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        unknown = entries < 0
-        new, first = words[unknown], len(self._entries)
-        texts = [word.decode(errors="replace") for word in new]
-        calls = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
-        ids = [
-            encoding.ids
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
-        ends = len(self._ids) + offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))[1:]
-        self._ids = _extended(self._ids, np.fromiter(chain.from_iterable(ids), ID))
-        self._offsets = _extended(self._offsets, ends)
-        self._entries.update(zip(new, range(first, first + len(new))))
-        self._word_bytes += sum(map(len, new))
-        entries[unknown] = np.arange(first, first + len(new))
-        return entries
-
-
-def _extended(items: np.ndarray, more: np.ndarray) -> np.ndarray:
-    """The items followed by more, in the spare room behind them if there is enough."""
-    room, size = items.base, len(items) + len(more)
-    if room is None or len(room) < size:
-        room = np.empty(2 * size, items.dtype)
-        room[: len(items)] = items
-    room[len(items) : size] = more
-    return room[:size]
+        ids, word_offsets = from_binary(self._ids_of(words.dictionary).take(words.indices), ID)
+        offsets = word_offsets[np.searchsorted(cuts, text_offsets)]
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word, from the memory or else from the tokenizer."""
+        spellings = _padded(*from_binary(words), _SLOT["word"].itemsize).view(np.uint64)
+        slots = reduce(lambda mixed, part: scramble(mixed ^ part), spellings.T, 0) % len(self._memory)
+        found = self._memory.take(slots.view(np.int64))
+        known = (found["word"] == spellings).all(axis=1) & (found["ids"][:, -1] > 0)
+        rows, new = found["ids"][known], np.flatnonzero(~known)
+        recalled = to_binary(rows[np.arange(rows.shape[1]) < rows[:, -1:]], offsets_of(rows[:, -1]))
+
+        encoded, learned = self._tokenized(words.take(new)), np.empty(len(new), _SLOT)
+        learned["word"], learned["ids"] = spellings[new], _padded(*encoded, rows.shape[1])
+        fits = learned["word"].any(axis=1)
+        self._memory[slots[new[fits]]] = learned[fits]
+        places = np.where(known, np.cumsum(known), len(rows) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([recalled, to_binary(*encoded)]).take(places)
+
+    def _tokenized(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = array("I"), [0]
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            texts = [word.decode(errors="replace") for word in some]
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                offsets.append(len(ids))
+        return np.array(ids, ID), np.array(offsets)
 
 
 @lru_cache(maxsize=1)

@@ -34,7 +34,7 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_encoding_by_word_equals_encoding_whole_texts(name):
-    encoder, draw = Encoder(Path(tokenizer_file(name)).read_text(), remembered_ids=20_000), random.Random(0)
+    encoder, draw = Encoder(Path(tokenizer_file(name)).read_text(), remembered_words=500), random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(6000)]
     found = [ids for at in range(0, len(texts), 200) for ids in encoded(encoder, texts[at : at + 200])]
     assert found == list(plain_ids(name, dict(enumerate(texts)), 2).values())
