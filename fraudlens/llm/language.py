@@ -110,12 +110,11 @@ def _fit_machine(rows: pa.Table) -> dict:
 
 
 def _sample(examples: DataFrame, available: Mapping[str, int], per_language: int) -> DataFrame:
-    """The distinct texts of least ``draw`` in each language. A filter first leaves about twice as many."""
+    """About twice ``per_language`` distinct texts of each language, each with its ``place`` by ``draw``."""
     shares = [(2.0 * per_language + 20) / max(count, 1) for count in available.values()]
     share = F.map_from_arrays(F.lit(list(available)), F.lit(shares))[F.col("lang")]
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = examples.where(F.col("draw") < share).distinct().withColumn("place", place)
-    return ranked.where(F.col("place") <= per_language).drop("place")
+    return examples.where(F.col("draw") < share).distinct().withColumn("place", place)
 
 
 def fit_language_model(
@@ -126,7 +125,8 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``, on at most ``examples_per_language`` distinct texts of each.
 
     The sample is drawn by a hash of the text, so copies count once and row order does not matter.
-    Rows without a label or without a letter teach nothing. Each machine is fitted in its own task.
+    Rows without a label or without a letter teach nothing. Each machine is fitted in its own task,
+    where the languages of a family share that number, so no task grows with the size of a family.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
     examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_ANY_LETTER)).select(
@@ -148,13 +148,13 @@ def fit_language_model(
     if weights.size:
         duels = [duel for candidates in fields for duel in combinations(candidates, 2)]
         roles = [
-            {"lang": language, "machine": machine, "sign": sign}
+            {"lang": language, "machine": machine, "sign": sign, "quota": math.ceil(examples_per_language / len(side))}
             for machine, sides in enumerate(duels)
             for sign, side in zip((1, -1), sides)
             for language in side
         ]
         sides = F.broadcast(labelled.sparkSession.createDataFrame(pa.Table.from_pylist(roles)))
-        lessons = _sample(examples, available, examples_per_language).join(sides, "lang")
+        lessons = _sample(examples, available, examples_per_language).join(sides, "lang").where("place <= quota")
         for machine, fitted in map_groups(lessons, ["machine"], _fit_machine, "machine long, weights binary").collect():
             weights[:, machine] = np.frombuffer(fitted, np.float32)
     parts = np.split(weights, np.cumsum(machines)[:-1], axis=1)
