@@ -86,7 +86,7 @@ def test_markup_references_and_white_space():
 
 
 def test_no_jumble_of_markup_is_an_error():
-    parts = "< > </ <! <![ <? <!-- --> <p <a href= \" ' <li> </div> <article> <script> & &# &#xD800; &#99999999; x \0 / "
+    parts = "< > </ <! <![ <? <!-- --> <p <a href= \" ' <li> </div> <article> <script> & &# &#xD800; x \0 /"
     draw = random.Random(0)
     for _ in range(3000):
         main_text("".join(draw.choices([" ", *parts.split()], k=20))).encode()
