@@ -24,7 +24,7 @@ def _merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            stored = warehouse.read_keys(table, Keys.of(batch, table.key))
+            stored = warehouse.read_keys(table, Keys.of(batch, table.key), before=batch_id)
             warehouse.append(table, combine(batch.unionByName(stored.select(batch.columns))), batch_id)
 
     return follow(warehouse, table.name, changes, merge)

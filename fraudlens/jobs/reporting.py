@@ -12,7 +12,7 @@ from fraudlens.functions.times import utc_day
 from fraudlens.jobs.retention import History
 from fraudlens.operators import reports
 from fraudlens.operators.joins import Keys
-from fraudlens.session import materialize, together
+from fraudlens.session import together
 from fraudlens.storage import tables
 from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, Log, Table
 from fraudlens.storage.warehouse import Warehouse
@@ -90,31 +90,38 @@ def _profile_date(warehouse: Warehouse) -> date | None:
 
 
 def _replace_profile(warehouse: Warehouse, totals: DataFrame, as_of: date) -> None:
-    profile = reports.risk_profile(warehouse.read(tables.SILVER_CUSTOMERS), reports.customer_metrics(totals), as_of)
-    warehouse.replace(tables.RISK_PROFILE, profile)
+    warehouse.replace(tables.RISK_PROFILE, reports.risk_profile(warehouse.read(tables.SILVER_CUSTOMERS), totals, as_of))
     warehouse.replace(tables.PROFILE_DATE, warehouse.rows_for(tables.PROFILE_DATE, [(as_of,)]))
 
 
 def _follow_profile(warehouse: Warehouse, as_of: date) -> StreamingQuery:
+    table = tables.RISK_PROFILE
+
+    def begin(totals: DataFrame) -> None:
+        totals = totals.unionByName(_customer_totals(warehouse, only_unstreamed=True))
+        together(
+            warehouse.spark,
+            lambda: warehouse.append(tables.CUSTOMER_TOTALS, reports.fewest_customer_totals(totals), 0),
+            lambda: _replace_profile(warehouse, totals, as_of),
+        )
+
     def update(news: DataFrame, batch_id: int) -> None:
         totals = news.where(F.col("origin").isNotNull())
         if batch_id == 0:
-            totals = totals.unionByName(_customer_totals(warehouse, only_unstreamed=True))
-        warehouse.append(tables.CUSTOMER_TOTALS, reports.fewest_customer_totals(totals), batch_id)
-        totals, customers = map(warehouse.read, (tables.CUSTOMER_TOTALS, tables.SILVER_CUSTOMERS))
-        if batch_id == 0:
-            _replace_profile(warehouse, totals, as_of)
-            return
-        touched = Keys.of(news, _KEY)
-        metrics = reports.customer_metrics(touched.select(totals))
-        profile = materialize(reports.risk_profile(touched.select(customers), metrics, as_of))
-        changes = reports.tier_changes(warehouse.read_keys(tables.RISK_PROFILE, touched), profile)
-        warehouse.append(tables.TIER_CHANGES, changes, batch_id)
-        warehouse.append(tables.RISK_PROFILE, profile, batch_id)
+            return begin(totals)
+        touched, _ = together(
+            warehouse.spark,
+            lambda: Keys.of(news, _KEY),
+            lambda: warehouse.append(tables.CUSTOMER_TOTALS, reports.fewest_customer_totals(totals), batch_id),
+        )
+        own = [touched.select(warehouse.read(source)) for source in (tables.SILVER_CUSTOMERS, tables.CUSTOMER_TOTALS)]
+        warehouse.append(table, reports.risk_profile(*own, as_of), batch_id)
+        old, new = warehouse.read_keys(table, touched, before=batch_id), warehouse.read_batches(table, [batch_id])
+        warehouse.append(tables.TIER_CHANGES, reports.tier_changes(old, new), batch_id)
 
     activity = reports.customer_totals(*map(warehouse.read_new, _SOURCES))
     news = activity.unionByName(warehouse.read_new(tables.SILVER_CUSTOMERS).select(_KEY), True)
-    return follow(warehouse, tables.RISK_PROFILE.name, news, update)
+    return follow(warehouse, table.name, news, update)
 
 
 def update_risk_profile(warehouse: Warehouse, as_of: date | None = None) -> None:

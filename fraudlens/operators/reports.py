@@ -109,33 +109,40 @@ def fewest_customer_totals(totals: DataFrame) -> DataFrame:
     return _added_up(totals.groupBy(*CUSTOMER_FACETS))
 
 
-def customer_metrics(totals: DataFrame) -> DataFrame:
-    """Spending and alert history of each customer id among the ``customer_totals``, in one aggregate."""
-
-    def of(origin: str, measure: str) -> Column:
-        return F.when(F.col("origin") == origin, F.col(measure))
-
-    paid, listed = F.sum(of(_SPENDING, "row_count")), F.sum(of(_LISTED, "row_count"))
-    spent = F.sum(of(_SPENDING, "amount_sum"))
-    return totals.groupBy("customer_id").agg(
-        paid.alias("total_transactions"),
-        spent.alias("total_transaction_amount"),
-        F.try_divide(spent, F.sum(of(_SPENDING, "amount_count"))).alias("avg_transaction_amount"),
-        F.max(of(_SPENDING, "amount_max")).alias("max_transaction_amount"),
-        F.when(paid > 0, F.count_distinct("merchant_name")).alias("unique_merchants"),
-        F.when(paid > 0, F.count_distinct("country")).alias("unique_countries"),
-        F.when(paid > 0, _count_where(F.col("is_international"))).alias("international_transaction_count"),
-        F.sum(of(_OVER_LIMIT, "row_count")).alias("high_value_alert_count"),
-        F.sum(of(_OVER_LIMIT, "amount_sum")).alias("high_value_total_amount"),
-        F.max(of(_OVER_LIMIT, "amount_max")).alias("high_value_max_amount"),
-        listed.alias("fraud_alert_count"),
-        F.sum(of(_LISTED, "amount_sum")).alias("total_fraud_amount"),
-        F.when(listed > 0, F.count_distinct("watchlist_id")).alias("unique_watchlist_hits"),
+def _customer_metrics(totals: DataFrame) -> list[DataFrame]:
+    """Each customer's spending, high-value alerts and card alerts, from the ``customer_totals``."""
+
+    def of(origin: str) -> GroupedData:
+        return totals.where(F.col("origin") == origin).groupBy("customer_id")
+
+    count, amount, greatest = F.sum("row_count"), F.sum("amount_sum"), F.max("amount_max")
+    spending = of(_SPENDING).agg(
+        count.alias("total_transactions"),
+        amount.alias("total_transaction_amount"),
+        F.try_divide(amount, F.sum("amount_count")).alias("avg_transaction_amount"),
+        greatest.alias("max_transaction_amount"),
+        F.count_distinct("merchant_name").alias("unique_merchants"),
+        F.count_distinct("country").alias("unique_countries"),
+        _count_where(F.col("is_international")).alias("international_transaction_count"),
+    )
+    over_limit = of(_OVER_LIMIT).agg(
+        count.alias("high_value_alert_count"),
+        amount.alias("high_value_total_amount"),
+        greatest.alias("high_value_max_amount"),
+    )
+    listed = of(_LISTED).agg(
+        count.alias("fraud_alert_count"),
+        amount.alias("total_fraud_amount"),
+        F.count_distinct("watchlist_id").alias("unique_watchlist_hits"),
     )
+    return [spending, over_limit, listed]
 
 
-def risk_profile(customers: DataFrame, metrics: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Each customer row with its ``customer_metrics`` and risk tier, idle customers included."""
+def risk_profile(customers: DataFrame, totals: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each customer row with the metrics of its ``customer_totals`` and its tier, idle customers included."""
+    metrics = customers.select("customer_id").distinct()
+    for part in _customer_metrics(totals):
+        metrics = metrics.join(part, "customer_id", "left")
     today = utc_day(F.current_timestamp()) if as_of is None else F.lit(as_of)
     score = F.col("risk_score")
     high = (score >= HIGH_RISK_SCORE) | (F.col("fraud_alert_count") > 0)

@@ -125,9 +125,10 @@ class Warehouse:
             rows = self.spark.sql(table.newest("{stored}"), stored=rows)
         return (rows if where is None else rows.where(where)).selectExpr(*map(quoted, table.columns))
 
-    def read_keys(self, table: KeyedTable, keys: Keys) -> DataFrame:
-        """The current rows of the given keys. The rows of other keys are not shuffled."""
-        return self.spark.sql(table.newest("{stored}"), stored=keys.select(self.scan(table)))
+    def read_keys(self, table: KeyedTable, keys: Keys, before: int) -> DataFrame:
+        """The rows that the keys had before a batch. The rows of other keys are not shuffled."""
+        earlier = self.scan(table).where(F.col(BATCH_ID) < before)
+        return self.spark.sql(table.newest("{stored}"), stored=keys.select(earlier))
 
     def read_batches(self, table: Log, batch_ids: Iterable[int]) -> DataFrame:
         """Those of the batches that exist, with the partition columns, without listing any other."""

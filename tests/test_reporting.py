@@ -33,11 +33,10 @@ def test_a_run_costs_what_is_new(job, warehouse, messages, files):
     assert profile == [(2, 1, 1), (2, 2, 2)]
 
 
-def test_the_profile_needs_one_join(warehouse):
+def test_the_profile_needs_only_left_joins(warehouse):
     sources = map(warehouse.read, (tables.SILVER_TRANSACTIONS, tables.HIGH_VALUE_ALERTS, tables.CARD_ALERTS))
-    metrics = reports.customer_metrics(reports.customer_totals(*sources))
-    plan = plan_of(reports.risk_profile(warehouse.read(tables.SILVER_CUSTOMERS), metrics))
-    assert plan.count("Join ") == 1 and "FullOuter" not in plan
+    plan = plan_of(reports.risk_profile(warehouse.read(tables.SILVER_CUSTOMERS), reports.customer_totals(*sources)))
+    assert "LeftOuter" in plan and "FullOuter" not in plan
 
 
 def test_the_summary_and_the_trends_come_in_order(spark, data_root):

@@ -142,7 +142,8 @@ def test_a_keyed_table_shows_all_rows_of_each_keys_newest_batch(spark, warehouse
     for batch_id, rows in enumerate([[("a", 1), ("a", 2), ("b", 3)], [("a", 4), ("c", 5), ("c", 5)]]):
         warehouse.append(table, warehouse.rows_for(table, rows), batch_id)
     assert values(warehouse.read(table), "n") == values(spark.table(f"{warehouse.database}.keyed"), "n") == [3, 4, 5, 5]
-    assert values(warehouse.read_keys(table, Keys.of(warehouse.rows_for(table, [("a", 0)]), "name")), "n") == [4]
+    keys = Keys.of(warehouse.rows_for(table, [("a", 0)]), "name")
+    assert [values(warehouse.read_keys(table, keys, before), "n") for before in (1, 2)] == [[1, 2], [4]]
 
 
 def test_old_state_is_listed_as_retired(warehouse):
