@@ -28,7 +28,12 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # Thousands of tiny queries never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g "
+                "-Djdk.lang.Process.launchMechanism=VFORK"
+            ),
+            # Hadoop starts a process for every local file that it writes, checksum files included.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

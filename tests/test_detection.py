@@ -153,3 +153,16 @@ def test_card_testing_windows_are_stored_once_when_closed(warehouse, log):
     )
     counts = values(windows, "window_start", "card_count", "transaction_count", "declined_count")
     assert counts == [(at(0), 3, 4, 1)]
+
+
+def test_the_cooldown_reads_only_the_state_of_its_batchs_customers(spark, warehouse, log, monkeypatch):
+    def watched(alerts, state, wait):
+        read.append(values(state, "customer_id"))
+        return decide(alerts, state, wait)
+
+    read, decide = [], history.cooldown_decisions
+    monkeypatch.setattr(history, "cooldown_decisions", watched)
+    listed = frame(spark, {"entity_id": "string"}, [{"entity_id": "0001"}])
+    for names in ("ABC", "BD"):
+        finish(detection.cool_down_alerts(warehouse, log.add(*[record(customer_id=name) for name in names]), listed))
+    assert read == [[], ["B"]]

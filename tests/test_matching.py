@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from fraudlens.jobs import alerting, maintenance
 from fraudlens.operators.alerts import missing_alerts
 from fraudlens.plans import expected
-from fraudlens.plans.inputs import stream_to_silver
-from fraudlens.plans.monitoring import card_alerts_under_late_data
+from fraudlens.plans.inputs import Inputs, stream_to_silver
+from fraudlens.plans.monitoring import card_alerts_under_late_data, card_match_state_report
 from fraudlens.session import session_settings
 from fraudlens.sources.files import stream_parquet
 from fraudlens.storage import tables
@@ -108,3 +108,12 @@ def test_in_arrival_order_only_alerts_of_late_rows_go_missing(spark, data_root):
         return Counter(as_tuples(rows.select(result.column_names)))
 
     assert stated("punctual_card_alerts") <= Counter(as_tuples(result)) <= stated("fraud_card_alerts")
+
+
+def test_every_row_offered_to_the_join_is_reported_as_held_or_as_late(spark, data_root):
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+    report = card_match_state_report(spark, inputs.folder)
+    batches, held, late = zip(*values(report, "micro_batch", "rows_held", "rows_dropped_late"))
+    offered = inputs.streamed.dropna(subset="card_number").count() + 8 * inputs.entries.count()
+    assert batches == tuple(range(len(batches))) and list(held) == sorted(held)
+    assert held[-1] + sum(late) == offered
