@@ -125,6 +125,12 @@ def _validate(
     return follow(warehouse, table.name, cleaned, store)
 
 
+def without_valid_texts(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Parsed messages of which only the rejects keep their raw text, which halves their size."""
+    rejected = ~F.coalesce(quality.is_valid(rules), F.lit(False))
+    return parsed.withColumn("raw_value", F.when(rejected, F.col("raw_value")))
+
+
 def refine_transactions(
     warehouse: Warehouse, extra_rules: Sequence[Rule] = (), bronze: DataFrame | None = None
 ) -> StreamingQuery:
@@ -148,9 +154,7 @@ def refine_transactions(
             outputs[_REFINED_BATCHES] = reached.agg(*[F.max(mark).alias(mark) for mark in marks])
         return outputs
 
-    # Only rejects need their text, and leaving it out halves what is cached per batch.
-    rejected = ~F.coalesce(quality.is_valid(rules), F.lit(False))
-    parsed = schema.parse(bronze, *marks).withColumn("raw_value", F.when(rejected, F.col("raw_value")))
+    parsed = without_valid_texts(schema.parse(bronze, *marks), rules)
     return _validate(warehouse, parsed, schema.silver, TRANSACTIONS, rules, also)
 
 

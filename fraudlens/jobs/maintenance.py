@@ -70,6 +70,7 @@ def rebuild_from_bronze(warehouse: Warehouse, extra_rules: Sequence[Rule] = ())
 
     Only the messages that the silver stream has taken are read; later ones are left to its next
     run. What lies before the cutoff of an earlier retention cannot be derived again, and stays.
+    The rebuilt rows count as first stored under the newest schema version.
     """
     schema, history = TransactionSchema.newest(warehouse), History.of(warehouse)
     rules, cutoff = (*quality.TRANSACTION_RULES, *extra_rules), history.cutoff
@@ -78,7 +79,8 @@ def rebuild_from_bronze(warehouse: Warehouse, extra_rules: Sequence[Rule] = ())
         for instant in ("transaction_timestamp", "msg_timestamp")
     )
     with intermediate_results():
-        parsed = materialize(schema.parse(ingest.refined_messages(warehouse)).where(~came_early))
+        parsed = schema.parse(ingest.refined_messages(warehouse)).where(~came_early)
+        parsed = materialize(ingest.without_valid_texts(parsed, rules))
         rebuilt = quality.keep_valid(parsed, rules).where(~made_early).select(*schema.silver.columns)
         rejected = quality.rejects(parsed, rules).select(*tables.REJECTED_MESSAGES.columns)
         judged = rebuilt.select(_POSITION).union(rejected.select(_POSITION))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.times import interval, micros
 from fraudlens.operators.alerts import entries_to_match
 from fraudlens.operators.feed_audits import LATENESS
+from fraudlens.session import shuffle_partitions
 from fraudlens.storage.folders import Folder, hidden_name
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import state_partitions
@@ -78,8 +79,9 @@ class Matching:
         return self._join(left, right, "effective_from", in_validity)
 
     def _join(self, left: DataFrame, right: DataFrame, entry_time: str, when: Column) -> DataFrame:
-        salt = F.pmod(F.xxhash64(*_POSITION), F.lit(self.salts)).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+        salts = self.salts or shuffle_partitions(left.sparkSession)
+        salt = F.pmod(F.xxhash64(*_POSITION), F.lit(salts)).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
         used = self._clocked(left, "transaction_timestamp", "used_at").withColumn("salt", salt)
         listed = (
             self._clocked(right, entry_time, "listed_at")
