@@ -18,7 +18,7 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudlens.functions.times import micros
@@ -38,6 +38,11 @@ _OWN_SLICE = f"((_passed + 1) DIV {_MARKS_PER_CUT})"
 Aggregates = Mapping[str, Column]
 
 
+def uncut_rows(spark: SparkSession) -> int:
+    """How many rows of one key the session lets a single task take."""
+    return int(spark.conf.get(UNCUT_ROWS, str(_DEFAULT_UNCUT_ROWS)))
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
@@ -71,12 +76,12 @@ class Sequences:
         cannot be parted. ``reach`` is how many rows away the windows given to ``nearby`` may look.
         """
         most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        uncut_rows = int(rows.sparkSession.conf.get(UNCUT_ROWS, str(_DEFAULT_UNCUT_ROWS)))
+        uncut = uncut_rows(rows.sparkSession)
         row_count = rows.count()
-        if row_count <= uncut_rows:
+        if row_count <= uncut:
             return cls(key, order)
 
-        slice_rows = max(uncut_rows // 4, math.ceil(row_count / most_slices))
+        slice_rows = max(uncut // 4, math.ceil(row_count / most_slices))
         # Lent rows span `reach` samples, so more samples per slice keep their share small.
         stride = max(min(_SAMPLES_PER_SLICE * max(reach // 2, 1), slice_rows), 2 * reach + 1)
         sample = (
