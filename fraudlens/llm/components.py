@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import scramble
 from fraudlens.llm.execution import map_partitions, stored
+from fraudlens.llm.skew import join_back
 
 LINKS_PER_TASK = 250_000
 
@@ -72,5 +73,5 @@ def leaders_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
 def least_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each linked ``node``, the least ``id`` of the nodes in its component, as ``component_id``."""
     members = stored(leaders_of(links).join(nodes.select("node", "id"), "node"))
-    least = stored(members.groupBy("leader").agg(F.min("id").alias("component_id")))
-    return members.join(least, "leader").select("node", "component_id")
+    least = stored(members.groupBy("leader").agg(F.min("id").alias("component_id"), F.count("*").alias("size")))
+    return join_back(members, least, ["leader"], size="size", salt_by=["node"]).select("node", "component_id")

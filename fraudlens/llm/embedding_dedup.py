@@ -22,6 +22,7 @@ from fraudlens.llm.components import least_ids, spanning_links
 from fraudlens.llm.corpus import identified
 from fraudlens.llm.cover_tree import SLACK, CoverTree, distance_at, linked_nodes
 from fraudlens.llm.execution import map_batches, map_groups, stored
+from fraudlens.llm.skew import join_back
 from fraudlens.session import session_settings
 
 LEAF_SIZE = 2048
@@ -44,12 +45,13 @@ def _split(points: DataFrame, nodes: DataFrame, leaf_size: int, depth: int) -> t
     children = F.when(size > leaf_size, F.least(F.ceil(2 * size / leaf_size), F.lit(_MOST_CHILDREN))).otherwise(1)
     points = points.withColumn("unit", F.transform("vector", lambda x: x / F.col("norm")))
     draw = F.xxhash64("id", F.lit(depth))
+    first_drawn = F.min_by(F.struct(F.col("id").cast("string").alias("name"), "unit"), draw)
     pivots = stored(
-        points.join(nodes.select("node", children.alias("children")), "node")
-        .groupBy("node", F.pmod(draw, "children"))
-        .agg(F.min_by(F.struct(F.col("id").cast("string").alias("name"), "unit"), draw).alias("pivot"))
+        join_back(points, nodes.select("node", "size"), ["node"], size="size", salt_by=["id"])
+        .groupBy("node", F.pmod(draw, children))
+        .agg(first_drawn.alias("pivot"), F.count("*").alias("size"))
         .groupBy("node")
-        .agg(F.collect_list("pivot").alias("pivots"))
+        .agg(F.collect_list("pivot").alias("pivots"), F.sum("size").alias("size"))
     )
 
     def choice(pivot: Column) -> Column:
@@ -57,7 +59,8 @@ def _split(points: DataFrame, nodes: DataFrame, leaf_size: int, depth: int) -> t
         gap = F.round(_distance(F.col("unit"), pivot["unit"]), 9)
         return F.struct(gap.alias("gap"), F.xxhash64("id", pivot["name"]), pivot["name"].alias("name"))
 
-    nearest = points.join(pivots, "node").withColumn("nearest", F.array_min(F.transform("pivots", choice)))
+    offered = join_back(points, pivots, ["node"], size="size", salt_by=["id"])
+    nearest = offered.withColumn("nearest", F.array_min(F.transform("pivots", choice)))
     moved = stored(nearest.select("id", "copies", "vector", "norm", F.col("nearest.name").alias("node"), "nearest.gap"))
     centres = pivots.select(F.col("node").alias("parent"), F.inline("pivots")).toDF("parent", "node", "centre")
     extents = moved.groupBy("node").agg(F.count("*").alias("size"), F.max("gap").alias("radius"))
@@ -163,7 +166,7 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, leaf_si
     components = least_ids(points.select(F.col("id").alias("node"), "id"), found).withColumnRenamed("node", "id")
     results = stored(points.join(reached, "id").join(components, "id", "left"))
     component_id = F.coalesce("component_id", "id", "vec_id")
-    return rows.join(results, ["label", "vector"], "left").select(
+    return join_back(rows, results, ["label", "vector"], "left", size="copies", salt_by=["vec_id"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

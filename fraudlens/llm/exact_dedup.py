@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm.arrays import from_binary, run_offsets, to_binary
 from fraudlens.llm.corpus import BLANKS, identified, text_of, without
 from fraudlens.llm.execution import group_count, map_batches, map_groups, stored
+from fraudlens.llm.skew import join_back
 
 DIGESTS_PER_RANGE = 1_000_000
 
@@ -112,7 +113,8 @@ def find_exact_copies(docs: DataFrame, ranks: int = 16, digests_per_range: int =
         runs = map_groups(handed_over, ["digest_range", "rank"], _merged_run, _RUNS)
     groups = stored(map_groups(runs, ["digest_range"], _groups_of_copies, _GROUPS))
     keep_id = F.coalesce("keep_id", "doc_id")
-    return digests.join(groups, ["digest", "size", "checksum"], "left").select(
+    grouped = join_back(digests, groups, ["digest", "size", "checksum"], "left", size="group_size", salt_by=["doc_id"])
+    return grouped.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

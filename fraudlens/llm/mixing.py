@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.corpus import BLANKS, text_of
 from fraudlens.llm.execution import stored
+from fraudlens.llm.skew import join_back
 from fraudlens.session import checkpoint, intermediate_results
 
 # Strings that mark a text's topic, for corpora without topic labels. The first topic found counts.
@@ -79,7 +80,7 @@ def _cell(margins: Mapping[str, Margin]) -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated ``cells``: each ``cell`` (its margins' values), its ``tokens`` and its ``probability``."""
+    """Calibrated ``cells``: each ``cell`` (its margins' values), its ``tokens``, ``probability`` and ``rows``."""
 
     margins: Mapping[str, Margin]
     tokens: Column
@@ -99,7 +100,7 @@ class Mixture:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixture {seed}"), "doc_id"), 11) / float(1 << 53)
         rows = docs.select("doc_id", _cell(self.margins), carried)
         probability = F.coalesce("probability", F.lit(0.0))
-        rated = rows.join(self.cells.select("cell", "probability"), "cell", "left")
+        rated = join_back(rows, self.cells.drop("tokens"), ["cell"], "left", size="rows", salt_by=["doc_id"])
         return rated.withColumns({"probability": probability, "kept": draw < probability})
 
 
@@ -126,7 +127,7 @@ def calibrate(
     if not margins or not 0 < token_share <= 1:
         raise ValueError("mixing needs a margin, and a token share above 0 and at most 1")
     tokens = word_count() if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
-    cells = stored(docs.groupBy(_cell(margins)).agg(F.sum(tokens).alias("tokens")))
+    cells = stored(docs.groupBy(_cell(margins)).agg(F.sum(tokens).alias("tokens"), F.count("*").alias("rows")))
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     summing = _Summing(in_one_task=count <= cells_per_task)
     cells = _with_targets(cells, summing, list(margins.values()), token_share * (total or 0))
@@ -140,7 +141,7 @@ def calibrate(
             cells = checkpoint(cells)
         if cells.where(F.abs(_probability() - F.col("earlier")) > tolerance).isEmpty():
             break
-    return Mixture(margins, tokens, stored(cells.select("cell", "tokens", _probability().alias("probability"))))
+    return Mixture(margins, tokens, stored(cells.select("cell", "tokens", _probability().alias("probability"), "rows")))
 
 
 def _probability() -> Column:
@@ -174,7 +175,8 @@ def _with_targets(cells: DataFrame, summing: _Summing, margins: Sequence[Margin]
         cells = summing.with_total(cells, at, F.col("tokens")).withColumns(own)
     sums = cells.agg(*(F.sum(f"portion_{at}") for at in range(len(margins)))).first()
     scales = {f"target_{at}": budget / weights if weights else 0.0 for at, weights in enumerate(sums)}
-    return cells.select("cell", "tokens", *((F.col(name) * scale).alias(name) for name, scale in scales.items()))
+    targets = [(F.col(name) * scale).alias(name) for name, scale in scales.items()]
+    return cells.select("cell", "tokens", "rows", *targets)
 
 
 def _rake(cells: DataFrame, summing: _Summing, margin: int) -> DataFrame:

@@ -20,6 +20,7 @@ from fraudlens.llm.bit_planes import LANES, close_pairs, to_planes
 from fraudlens.llm.components import least_ids, spanning_links
 from fraudlens.llm.corpus import identified, identified_texts, spread, without
 from fraudlens.llm.execution import group_count, map_batches, map_groups, stored
+from fraudlens.llm.skew import join_back
 from fraudlens.llm.words import Words
 
 SHINGLE_SEED = 42
@@ -95,7 +96,7 @@ def link_fingerprints(nodes: DataFrame, radius: int = 3, tile_size: int = TILE_S
     shared = stored(sizes.withColumn("tiles", F.ceil(F.col("count") / tile_size)))
     total = shared.agg(F.sum(F.col("count") * F.col("tiles"))).first()[0] or 0
     meetings = (
-        bucketed.join(shared, ["mask", "bucket"])
+        join_back(bucketed, shared, ["mask", "bucket"], size="count", salt_by=["node"])
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"first_tile": F.least("tile", "partner"), "second_tile": F.greatest("tile", "partner")})
@@ -118,12 +119,13 @@ def find_near_copies(
     ``corpus.identified``). Other columns are ignored, and an empty table gives an empty result.
     """
     prints = stored(fingerprints_of(docs, shingle_words).withColumnRenamed("fingerprint", "node"))
-    nodes = stored(prints.groupBy("node").agg(F.min("doc_id").alias("id")))
+    nodes = stored(prints.groupBy("node").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     linked = least_ids(nodes, link_fingerprints(nodes, radius, tile_size))
     component_id = F.coalesce("component_id", "id").alias("component_id")
-    components = stored(nodes.join(linked, "node", "left").select("node", component_id))
+    components = stored(nodes.join(linked, "node", "left").select("node", "copies", component_id))
     fingerprint = F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint")
-    return prints.join(components, "node").select("doc_id", fingerprint, "component_id")
+    members = join_back(prints, components, ["node"], size="copies", salt_by=["doc_id"])
+    return members.select("doc_id", fingerprint, "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

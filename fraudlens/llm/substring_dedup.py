@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm.arrays import bounded_slices, from_binary, offsets_of, ranges, run_offsets, scramble, to_binary
 from fraudlens.llm.corpus import identified_texts
 from fraudlens.llm.execution import SLICE_BYTES, group_count, join_groups, map_batches, map_groups, stored
+from fraudlens.llm.skew import join_back
 from fraudlens.llm.words import Words
 
 BLOCK_BYTES = 8 << 20
@@ -139,8 +140,9 @@ def _repeated_paths(texts: DataFrame, window: int, block_bytes: int) -> DataFram
     schema = "name_high long, name_low long, doc_id long, start int, end int"
     paths = stored(join_groups(dealt, junctions, "block", partial(_compact, window, bucket_bits), schema))
     name = ["name_high", "name_low"]
-    repeated = stored(paths.groupBy(name).count().where("count > 1").select(name))
-    return paths.join(repeated, name, "left_semi").select("doc_id", "start", "end")
+    repeated = stored(paths.groupBy(name).count().where("count > 1"))
+    verified = join_back(paths, repeated, name, "left_semi", size="count", salt_by=["doc_id", "start"])
+    return verified.select("doc_id", "start", "end")
 
 
 def _cut_out(batch: pa.RecordBatch) -> dict:
