@@ -24,6 +24,9 @@ SLICE_BYTES = 1 << 20
 # Without this, shuffle files stay on the executors' disks until a garbage collection finds them.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# By its number of rows alone, a batch of texts takes tens of megabytes in the JVM and again in the worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 _shipped_to: set[str] = set()
 
 
@@ -46,7 +49,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Fix the rows in the shared folder, safe from lost executors, and free the shuffles behind them."""
-    with session_settings(rows.sparkSession, FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, FREE_SHUFFLES | _SMALL_BATCHES):
         return materialize(rows)
 
 
