@@ -171,12 +171,14 @@ class Warehouse:
         """Add rows from outside a stream, leaving the stored ones untouched."""
         self._add_batch(table, rows, _batch_folder(table, min([0, *self.batch_ids(table)]) - 1))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, carried: DataFrame | None = None) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content.
 
         They are no news to the streams that follow a log, so those should have caught up before.
+        ``carried`` are whole batches of its ``scan`` that stay as they are, in the same commit.
         """
-        self._add_version(table, table.arrange(rows).withColumn(BATCH_ID, F.lit(-1)), "")
+        content = table.arrange(rows).withColumn(BATCH_ID, F.lit(-1))
+        self._add_version(table, content if carried is None else content.unionByName(carried), "")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the partitions in which they fall."""
@@ -188,13 +190,16 @@ class Warehouse:
         Batches after ``followed_to``, by default those appended while this runs, are still news to
         a stream. They are carried over as they are, and expire next time.
         """
+        newest = max(self.batch_ids(table), default=-1)
         if followed_to is None:
-            followed_to = max(self.batch_ids(table), default=-1)
-        location, followed = self.location(table), self.scan(table).where(F.col(BATCH_ID) <= followed_to)
+            followed_to = newest
+        location, stored = self.location(table), self.scan(table)
+        followed = stored.where(F.col(BATCH_ID) <= followed_to)
         expired = (F.col(DATA_DATE) <= cutoff.astimezone(UTC).date()) & (F.col(table.dated_by) < F.lit(cutoff))
         if followed.where(expired).isEmpty():
             return
-        self.replace(table, followed.where(~expired.eqNullSafe(True)))
+        waiting = stored.where(F.col(BATCH_ID).between(followed_to + 1, newest))
+        self.replace(table, followed.where(~expired.eqNullSafe(True)), waiting)
         for batch in sorted(self._batches(table, location), key=_batch_id):
             if _batch_id(batch) > followed_to:
                 rows = self.spark.read.schema(ddl(table.columns)).parquet(self.root / batch)

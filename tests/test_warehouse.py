@@ -102,9 +102,9 @@ def test_sparks_batch_and_stream_readers_agree_after_expiry(spark, warehouse):
 
 
 def test_a_batch_that_lands_during_expiry_is_carried_over(spark, warehouse, monkeypatch):
-    def replace_after_a_batch_landed(table, rows):
+    def replace_after_a_batch_landed(table, *rows):
         reopened(warehouse).append(EVENTS, events(spark, 2), 1)
-        Warehouse.replace(warehouse, table, rows)
+        Warehouse.replace(warehouse, table, *rows)
 
     warehouse.append(EVENTS, events(spark, -1, 1), 0)
     monkeypatch.setattr(warehouse, "replace", replace_after_a_batch_landed)
@@ -112,6 +112,22 @@ def test_a_batch_that_lands_during_expiry_is_carried_over(spark, warehouse, monk
     assert values(warehouse.scan(EVENTS), "n", "batch_id") == [(1, -1), (2, 1)]
 
 
+def test_unread_batches_survive_a_crash_right_after_expiry_switched_versions(spark, warehouse, monkeypatch):
+    def replace_and_die(table, *rows):
+        Warehouse.replace(warehouse, table, *rows)
+        raise OSError("lost the connection")
+
+    warehouse.append(EVENTS, events(spark, -1, 1), 0)
+    warehouse.append(EVENTS, events(spark, -2 * DAY, 2), 1)
+    monkeypatch.setattr(warehouse, "replace", replace_and_die)
+    with pytest.raises(OSError):
+        warehouse.expire(EVENTS, at(0), followed_to=0)
+    later = reopened(warehouse)
+    finish(append_stream(later, COPY, later.read_new(EVENTS)))
+    assert values(later.read(COPY), "n") == [-2 * DAY, 2]
+    assert values(later.read(EVENTS), "n") == [-2 * DAY, 1, 2]
+
+
 def test_streams_see_neither_maintenance_rows_nor_expired_ones(spark, warehouse):
     warehouse.append(EVENTS, events(spark, -2 * DAY), 0)
     warehouse.append(EVENTS, events(spark, 1), 1)
