@@ -41,9 +41,14 @@ def _propose_leaders(step: int, links: pa.Table) -> dict:
     return {"node": nodes, "leader": nodes[leaders], "rank": (ranks[leaders] >> 1).view(np.int64)}
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    names = leaders.select(F.col("node").alias(column), F.col("leader").alias("new_name"))
-    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("new_name", column))
+def _renamed(rows: DataFrame, columns: list[str], leaders: DataFrame) -> DataFrame:
+    """Put leaders in the place of the nodes in these columns of stored rows; the rows of a hub are salted."""
+    uses = rows.select(F.explode(F.array(*columns)).alias("node")).groupBy("node").count()
+    names = stored(uses.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
+    renamed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+    for column in columns:
+        named = join_back(renamed, names.toDF(column, "uses", "new"), [column], size="uses", salt_by=["row_hash"])
+        renamed = named.withColumn(column, F.col("new")).drop("uses", "new")
     return renamed.select(rows.columns)
 
 
@@ -63,10 +68,10 @@ def leaders_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         steps.append(stored(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))))
         if tasks == 1:
             break
-        links = stored(_renamed(_renamed(links, "a", steps[-1]), "b", steps[-1]).where("a != b").distinct())
+        links = stored(_renamed(links, ["a", "b"], steps[-1]).where("a != b").distinct())
     leaders = steps.pop() if steps else links.toDF("node", "leader")
     while steps:
-        leaders = stored(_renamed(steps.pop(), "leader", leaders))
+        leaders = stored(_renamed(steps.pop(), ["leader"], leaders))
     return leaders
 
 

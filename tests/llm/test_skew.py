@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fraudlens.llm import components
 from fraudlens.llm.embedding_dedup import find_similar_vectors
 from fraudlens.llm.exact_dedup import find_exact_copies
 from fraudlens.llm.execution import stored
@@ -60,6 +61,21 @@ def test_no_task_gets_a_whole_hot_group(spark, half_copies, operator):
         assert largest_task(found) < ROWS / 4
 
 
+def test_no_task_renames_all_links_of_a_hub(spark, monkeypatch):
+    def watched(*sides, **options):
+        joined = join_back(*sides, **options)
+        largest.append(largest_task(joined))
+        return joined
+
+    largest = []
+    monkeypatch.setattr(components, "join_back", watched)
+    star = spark.range(1, ROWS).selectExpr("id AS a", "0L AS b")
+    with session_settings(spark, SHUFFLED):
+        leaders = dict(components.leaders_of(star, links_per_task=ROWS).collect())
+    assert len(leaders) == ROWS and len(set(leaders.values())) == 1
+    assert max(largest) < ROWS / 4
+
+
 def test_a_hot_passage(half_copies, tiny_slices):
     removed = by_id(remove_repeated_passages(half_copies).select("doc_id", "n_removed"))
     assert removed == {at: (0 if at % 2 else 40,) for at in range(ROWS)}
