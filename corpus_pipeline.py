@@ -4,11 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return rows of their input unchanged, extra columns included, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.llm.corpus import read_table, spread
 from fraudlens.llm.exact_dedup import drop_exact_copies
-from fraudlens.llm.execution import stored
+from fraudlens.llm.execution import chained
 from fraudlens.llm.language import fit_language_model, keep_identified
 from fraudlens.llm.plans import balanced_mixture, packing_report
 from fraudlens.llm.simhash import drop_near_copies
@@ -67,7 +69,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return chained(read_table(spark, sf_dir, "documents"), steps)

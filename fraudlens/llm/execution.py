@@ -4,7 +4,7 @@ import io
 import math
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fraudlens.llm.arrays import bounded_slices
-from fraudlens.session import materialize, scratch_folder, session_settings, shuffle_partitions
+from fraudlens.session import intermediate_results, materialize, scratch_folder, session_settings, shuffle_partitions
 
 Columns = Mapping[str, object]
 
@@ -53,6 +53,24 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def chained(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before it. Only the last result stays on disk.
+
+    What a step stored for itself, and the result before its own, are freed once its own is complete.
+    """
+    spark, earlier = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "stage")
+        with intermediate_results():
+            rows = step(rows)
+            with session_settings(spark, FREE_SHUFFLES | _SMALL_BATCHES):
+                rows.write.parquet(folder.path)
+        if earlier is not None:
+            earlier.remove()
+        rows, earlier = spark.read.schema(rows.schema).parquet(folder.path), folder
+    return rows
+
+
 def group_count(spark: SparkSession, total: int, per_group: int, least_per_group: int = 1) -> int:
     """Enough groups to hold about ``per_group`` each at most, and smaller ones if tasks would be idle."""
     return max(1, math.ceil(total / per_group), min(shuffle_partitions(spark), total // least_per_group))

@@ -1,10 +1,13 @@
 """The stages in order, each on what the one before it kept."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from fraudlens.llm.corpus import read_table
 from fraudlens.llm.execution import stored
+from fraudlens.session import shared_folder
 from tests.llm.samples import DOCUMENT, documents, with_clashing_columns
 
 
@@ -41,6 +44,11 @@ def test_empty_table(spark):
 
 
 def test_run(spark, corpus_dir, corpus_texts):
+    def stored_tables() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("*/_SUCCESS"))
+
+    before = stored_tables()
     pieces = corpus_pipeline.run(spark, corpus_dir)
+    assert len(stored_tables() ^ before) == 1
     assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert pieces.select("doc_id").distinct().count() == pytest.approx(len(corpus_texts) / 2, rel=0.3)
