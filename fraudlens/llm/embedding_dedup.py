@@ -3,6 +3,7 @@
 The top of each label's tree is a table. Nodes are split around pivots until they fit a task, while
 joins descend through the pairs of nodes and drop those whose covering radii keep them apart. Each
 leaf then becomes a ``cover_tree.CoverTree``, and tasks finish the descent for the pairs that remain.
+Leaves meet in bundles, so a tree travels once to each bundle that it is near, not once per partner.
 Identical vectors are one point with a weight, and tight clusters are counted whole, so neither is
 ever expanded into pairs.
 
@@ -10,6 +11,7 @@ How much is pruned depends on how clustered the vectors are. Directions that are
 dimensions defeat every exact index: the work is then quadratic within a label, though evenly shared.
 """
 
+import math
 from functools import partial
 from itertools import count
 
@@ -21,12 +23,15 @@ from pyspark.sql import functions as F
 from fraudlens.llm.components import least_ids, spanning_links
 from fraudlens.llm.corpus import identified
 from fraudlens.llm.cover_tree import SLACK, CoverTree, distance_at, linked_nodes
-from fraudlens.llm.execution import map_batches, map_groups, stored
+from fraudlens.llm.execution import join_groups, map_groups, stored
 from fraudlens.llm.skew import join_back
-from fraudlens.session import session_settings
+from fraudlens.session import session_settings, shuffle_partitions
 
 LEAF_SIZE = 2048
+BUNDLE_BYTES = 16 << 20
 _MOST_CHILDREN = 16
+# What a leaf holds for each point beside its vector.
+_POINT_BYTES = 132
 # A row that holds a whole tree is a megabyte or more.
 _WIDE_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "8", "spark.sql.parquet.columnarReaderBatchSize": "8"}
 
@@ -73,7 +78,8 @@ def _descend(pairs: DataFrame, children: DataFrame, reach: float) -> DataFrame:
     one, other = F.col("a_child"), F.col("b_child")
     once = (F.col("a") != F.col("b")) | (one["node"] <= other["node"])
     near = _distance(one["centre"], other["centre"]) - one["radius"] - other["radius"] <= reach + SLACK
-    return pairs.join(left, "a").join(right, "b").where(once & near).select(one["node"], other["node"]).toDF("a", "b")
+    kept = pairs.join(left, "a").join(right, "b").where(once & near)
+    return kept.select("root", "bundles", one["node"].alias("a"), other["node"].alias("b"))
 
 
 def _plant(leaf: pa.Table) -> dict:
@@ -104,28 +110,45 @@ class _Leaf:
         return self.ids[gained > 0], self.ids[owners[gained > 0]]
 
 
-def _traverse(threshold: float, pairs: pa.RecordBatch) -> dict:
-    """For each pair of leaves: the vectors that each point reaches, and enough links to connect them."""
-    rows = []
-    for one, other in zip(pairs["a_leaf"], pairs["b_leaf"]):
-        left = _Leaf(one)
-        right, links = left if one["node"] == other["node"] else _Leaf(other), []
+def _traverse(threshold: float, pairs: pa.Table, guests: pa.Table) -> dict:
+    """For one meeting's pairs of leaves: the vectors that each point reaches, and links to connect them."""
+    leaves = {row["node"].as_py(): _Leaf(row) for row in guests["leaf"]}
+    points = partners = np.zeros(0, np.int64)
+    for one, other in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        left, right, links = leaves[one], leaves[other], [(points, partners)]
         for level, a, b in linked_nodes(left.tree, right.tree, threshold):
             links += [(left.ids[a], right.ids[b]), left.link(level, a, right, b)]
             if right is not left:
                 links.append(right.link(level, b, left, a))
         points, partners = spanning_links(*map(np.concatenate, zip(*links)))
-        rows.append((points, partners, np.zeros_like(points)))
-        for leaf in {left, right}:
-            found = leaf.reached > 0
-            rows.append((leaf.ids[found], leaf.ids[found], leaf.reached[found]))
+    rows = [(points, partners, np.zeros_like(points))]
+    for leaf in leaves.values():
+        found = leaf.reached > 0
+        rows.append((leaf.ids[found], leaf.ids[found], leaf.reached[found]))
     return dict(zip(("a", "b", "reached"), map(np.concatenate, zip(*rows))))
 
 
-def _link_points(points: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
+def _roots(points: DataFrame, bundle_bytes: int) -> DataFrame:
+    """The top ``node`` of each tree, its ``size``, and into how many ``bundles`` its leaves are dealt."""
+    weight = F.sum(8.0 * F.size("vector") + _POINT_BYTES).alias("bytes")
+    roots = stored(points.groupBy("node").agg(F.count("*").alias("size"), weight))
+    work = roots.agg(F.sum(F.col("bytes") ** 2 / 2)).first()[0] or 1
+    # Smaller bundles where there would be fewer meetings than tasks.
+    bundle_bytes = min(bundle_bytes, math.sqrt(work / shuffle_partitions(points.sparkSession)))
+    return roots.withColumn("bundles", F.ceil(F.col("bytes") / bundle_bytes))
+
+
+def _meetings(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each pair of leaves with the ``meeting`` of their two bundles, and each meeting's ``node`` values."""
+    bundles = (F.pmod(F.xxhash64(side), "bundles") for side in "ab")
+    pairs = pairs.select(F.xxhash64("root", F.sort_array(F.array(*bundles))).alias("meeting"), "a", "b")
+    return pairs, stored(pairs.select("meeting", F.explode(F.array("a", "b")).alias("node")).distinct())
+
+
+def _link_points(points: DataFrame, threshold: float, leaf_size: int, bundle_bytes: int) -> DataFrame:
     """Rows that each link point ``a`` with ``b``, and add to the vectors that ``a`` has ``reached``."""
-    nodes = stored(points.groupBy("node").agg(F.count("*").alias("size")))
-    pairs = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    nodes = _roots(points, bundle_bytes)
+    pairs = nodes.select("bundles", *(F.col("node").alias(name) for name in ("root", "a", "b")))
     for depth in count():
         if nodes.where(F.col("size") > leaf_size).isEmpty():
             break
@@ -133,13 +156,16 @@ def _link_points(points: DataFrame, threshold: float, leaf_size: int) -> DataFra
         pairs = stored(_descend(pairs, nodes, distance_at(threshold)))
     schema = "node string, ids array<long>, copies array<long>, tree binary"
     leaves = stored(map_groups(points.select("node", "id", "copies", "vector"), ["node"], _plant, schema))
-    left, right = (leaves.select(F.col("node").alias(side), F.struct("*").alias(f"{side}_leaf")) for side in "ab")
-    met = pairs.join(left, "a").join(right, "b").select("a_leaf", "b_leaf")
+    pairs, invited = _meetings(pairs)
+    guests = invited.join(leaves.select("node", F.struct("*").alias("leaf")), "node").select("meeting", "leaf")
+    found = join_groups(pairs, guests, "meeting", partial(_traverse, threshold), "a long, b long, reached long")
     with session_settings(points.sparkSession, _WIDE_ROWS):
-        return stored(map_batches(met, partial(_traverse, threshold), "a long, b long, reached long"))
+        return stored(found)
 
 
-def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def find_similar_vectors(
+    embeddings: DataFrame, threshold: float = 0.98, leaf_size: int = LEAF_SIZE, bundle_bytes: int = BUNDLE_BYTES
+) -> DataFrame:
     """Link the rows of one ``label`` whose ``embedding`` vectors have a cosine of ``threshold`` or more.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the least id
@@ -148,10 +174,10 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, leaf_si
     null, or its vector is null, empty or zero or has a null or non-finite component or length.
     Vectors of different dimensions never link. Rows without an id are left out and rows that share
     one count once (see ``corpus.identified``). Other columns are ignored, and an empty table gives
-    an empty result.
+    an empty result. A task holds two bundles of leaves, of about ``bundle_bytes`` each.
     """
-    if not -1 <= threshold <= 1 or leaf_size < 1:
-        raise ValueError("the threshold must be a cosine, and a leaf must hold a point")
+    if not -1 <= threshold <= 1 or leaf_size < 1 or bundle_bytes < 1:
+        raise ValueError("the threshold must be a cosine, and leaves and bundles must hold something")
     vector = F.col("embedding").cast("array<double>").alias("vector")
     rows = identified(embeddings.select(F.col("vec_id").cast("long"), "label", vector), "vec_id", "vector")
     measured = rows.withColumn("norm", _length(F.col("vector")))
@@ -160,11 +186,11 @@ def find_similar_vectors(embeddings: DataFrame, threshold: float = 0.98, leaf_si
         usable.groupBy("label", "vector", "norm").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
     root = F.concat_ws(":", F.size("vector"), F.col("label").cast("string"))
-    found = _link_points(points.withColumn("node", root), threshold, leaf_size)
+    found = _link_points(points.withColumn("node", root), threshold, leaf_size, bundle_bytes)
 
     reached = found.groupBy(F.col("a").alias("id")).agg((F.sum("reached") - 1).alias("n_links"))
     components = least_ids(points.select(F.col("id").alias("node"), "id"), found).withColumnRenamed("node", "id")
-    results = stored(points.join(reached, "id").join(components, "id", "left"))
+    results = stored(points.join(stored(reached.where("n_links > 0")), "id").join(components, "id", "left"))
     component_id = F.coalesce("component_id", "id", "vec_id")
     return join_back(rows, results, ["label", "vector"], "left", size="copies", salt_by=["vec_id"]).select(
         "vec_id",

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fraudlens.llm import plans
+from fraudlens.llm import embedding_dedup, plans
 from fraudlens.llm.cover_tree import CoverTree, linked_nodes
 from fraudlens.llm.embedding_dedup import find_similar_vectors
 from tests.llm.samples import by_id, least_reachable, with_clashing_columns
@@ -67,6 +67,22 @@ def test_links_across_leaves_with_copies_and_a_hot_label(spark, dimensions, leaf
     assert by_id(find_similar_vectors(table(spark, rows), leaf_size=leaf_size)) == brute_force(rows)
 
 
+def test_bundles_spare_copies_of_the_trees_and_lose_no_link(spark, monkeypatch):
+    def watched(pairs, guests, *rest):
+        sent.append(guests.count())
+        return join_groups(pairs, guests, *rest)
+
+    sent, join_groups = [], embedding_dedup.join_groups
+    monkeypatch.setattr(embedding_dedup, "join_groups", watched)
+    draw = np.random.default_rng(4)
+    vectors = np.tile(draw.normal(size=(200, 32)), (2, 1)) + 0.13 * draw.normal(size=(400, 32))
+    rows = [(at, vector.tolist(), 1) for at, vector in enumerate(vectors.astype(np.float32))]
+    for bundle_bytes in (1, embedding_dedup.BUNDLE_BYTES):
+        found = find_similar_vectors(table(spark, rows), leaf_size=60, bundle_bytes=bundle_bytes)
+        assert by_id(found) == brute_force(rows)
+    assert sent[1] < sent[0] / 3
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(100 + at, vector, 1) for at, vector in enumerate(unusable * 2)]
