@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -54,13 +55,16 @@ class Mark(IntEnum):
 
 
 class Block(NamedTuple):
-    """Text with single spaces, the share of it that lies in links, and where it stands."""
+    """Text with single spaces, the share of it that lies in links, and where it stands.
+
+    ``furniture`` numbers the innermost menu, sidebar or the like around it, and is 0 without one.
+    """
 
     text: str
     link_density: float
     tag: str
     mark: Mark
-    in_furniture: bool
+    furniture: int
 
     @property
     def is_heading(self) -> bool:
@@ -75,8 +79,8 @@ class _Element(NamedTuple):
     unseen: bool = False
     link: bool = False
     mark: Mark = Mark.NONE
-    furniture: bool = False
-    article_header: bool = False
+    furniture: int = 0
+    article_header: int = 0
 
 
 def _naming_words(attributes: dict[str, str | None]) -> set[str]:
@@ -89,6 +93,11 @@ def _naming_words(attributes: dict[str, str | None]) -> set[str]:
     return words
 
 
+def _is_anchor(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether this is a heading whose id, such as "social-history", just spells out its text."""
+    return tag in _HEADINGS and not _naming_words({"id": attributes.get("id")}) <= _FURNITURE_WORDS | {"title"}
+
+
 def _own_mark(tag: str, attributes: dict[str, str | None], words: set[str]) -> Mark:
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return Mark.ARTICLE
@@ -101,7 +110,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [_Element()], Counter()
+        self._open, self._open_tags, self._numbers = [_Element()], Counter(), count(1)
         self._parts: list[str] = []
         self._linked_chars, self._after_break = 0, False
 
@@ -129,7 +138,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
         # Furniture within a line, such as a share button, goes without taking the line along.
-        if inner.unseen or inner.furniture and not self._block.furniture:
+        if inner.unseen or inner.furniture not in (0, self._block.furniture):
             return
         self._parts.append(data)
         self._after_break &= data.isspace()
@@ -143,7 +152,7 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             block = self._block
-            furniture = block.furniture or block.article_header and block.tag not in _HEADINGS
+            furniture = max(block.furniture, 0 if block.tag in _HEADINGS else block.article_header)
             self.blocks.append(Block(text, self._linked_chars / len(text), block.tag, block.mark, furniture))
         self._parts, self._linked_chars, self._after_break = [], 0, False
 
@@ -153,16 +162,18 @@ class _BlockReader(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         _, block_depth, unseen, link, mark, furniture, article_header = self._open[-1]
+        if "id" in attributes and _is_anchor(tag, attributes):
+            del attributes["id"]
         words = _naming_words(attributes) if attributes and tag not in ("html", "body") else set()
         own_mark, signs = _own_mark(tag, attributes, words), words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
         if own_mark is Mark.MAIN:
             # Some sites wrap the whole page in a form.
-            furniture = False
+            furniture = 0
         elif signs == {"header"} and (mark >= Mark.MAIN or own_mark):
             # An article's own header holds its title.
-            article_header = True
+            article_header = next(self._numbers)
         elif signs:
-            furniture = True
+            furniture = next(self._numbers)
         hidden = attributes and ("hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""))
         return _Element(
             tag,

@@ -7,6 +7,7 @@ count as good neighbours, so that its title, lists and one-line paragraphs stay.
 """
 
 import string
+from collections import Counter
 from collections.abc import Iterable, Sequence, Set
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -58,7 +59,7 @@ class BlockRules:
 
     def label(self, block: Block) -> Label:
         """Judge one block without its neighbours."""
-        if block.in_furniture:
+        if block.furniture:
             return Label.BAD
         if block.link_density > (self.max_article_link_density if block.mark else self.max_link_density):
             return Label.BAD
@@ -99,6 +100,22 @@ def inherit(labels: Sequence[Label], edge: Label = Label.BAD) -> list[bool]:
     ]
 
 
+def _unwrapped(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Clear the element that only looks like furniture, such as a "sidebar-right" layout or an unclosed menu.
+
+    It gives itself away by holding the marked title, and more prose than lies outside all furniture.
+    """
+    around_titles = [block.furniture for block in blocks if block.tag == "h1" and block.mark]
+    if not around_titles or 0 in around_titles:
+        return blocks
+    prose = Counter()
+    for block in blocks:
+        if rules.label(block._replace(furniture=0)) in _PROSE:
+            prose[block.furniture] += len(block.text)
+    wrapper = max([0, *around_titles], key=prose.__getitem__)
+    return [block._replace(furniture=0) if block.furniture == wrapper else block for block in blocks]
+
+
 def _marked_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[int]:
     """The places of the blocks under the plainest mark that holds more than a teaser; none without one."""
     for mark in (Mark.ARTICLE, Mark.MAIN, Mark.NAMED_AS_CONTENT):
@@ -116,7 +133,7 @@ def _marked_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[in
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that stay, in order, one per line."""
-    blocks = blocks_of(html)
+    blocks = _unwrapped(blocks_of(html), rules)
     labels, edge = [rules.label(block) for block in blocks], Label.BAD
     if article := _marked_article(blocks, labels):
         blocks, labels, edge = [blocks[at] for at in article], [labels[at] for at in article], Label.GOOD

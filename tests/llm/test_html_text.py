@@ -75,6 +75,32 @@ def test_the_plainest_mark_bounds_the_article():
     assert main_text(f'<h1 class="post-title">The storm</h1><p>{SENTENCE}</p>') == f"The storm\n{SENTENCE}"
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="layout sidebar-right"><article>',
+        '<div class="content-sidebar-wrap"><div class="entry">',
+        '<form><div id="content">',
+        '<article class="post comments-open">',
+        f"<nav>{MENU}<article>",
+    ],
+)
+def test_a_wrapper_that_looks_like_furniture_does_not_take_the_article_along(opening):
+    page = f"""{opening}<h1>The storm</h1><p>{LONG}<span class="share">Share</span><p>It held.</p>
+        <div class="comments"><p>{LONG}<p>{LONG}</div>"""
+    assert main_text(page).split("\n") == ["The storm", LONG, "It held."]
+
+
+def test_furniture_with_a_title_of_its_own_stays_out():
+    assert main_text(f"<header><h1>Site</h1><p>{LONG}</header><article></article><footer>{LONG}") == ""
+    assert main_text(f"<p>{LONG}</p><aside><article><h1>Read next</h1><p>{SENTENCE}") == LONG
+
+
+def test_a_heading_is_not_judged_by_its_anchor():
+    page = f'<article><h2 id="social-history">Social history</h2><p>{LONG}<h2 id="comments-title">Comments</h2>'
+    assert main_text(page).split("\n") == ["Social history", LONG]
+
+
 def test_a_teaser_does_not_displace_the_text():
     assert main_text(f"<div>{LONG}</div>{MENU}<article>Read next</article>") == LONG
 
