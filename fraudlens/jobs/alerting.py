@@ -68,8 +68,8 @@ def raise_card_alerts(warehouse: Warehouse, matching: Matching = Matching()) ->
         pairs = alerts.transactions_to_match(fetched, "msg_partition", "msg_offset").join(matches, reference)
         return alerts.describe_card_matches(pairs, warehouse.read(tables.SILVER_CUSTOMERS))
 
-    streams = map(warehouse.read_new, (tables.SILVER_TRANSACTIONS, tables.SILVER_WATCHLIST))
-    matched = matching.for_stream(warehouse, table.name).match_any_time(*streams)
+    transactions, entries = map(warehouse.read_new, (tables.SILVER_TRANSACTIONS, tables.SILVER_WATCHLIST))
+    matched = matching.for_stream(warehouse, table.name, transactions).match_any_time(transactions, entries)
     return append_stream(warehouse, table, matched, describe)
 
 
@@ -120,8 +120,10 @@ def raise_alerts_in_validity(
     matching: Matching = Matching(),
 ) -> StreamingQuery:
     """Match the raw streams only within ``validity`` of an entry, so that state stays bounded."""
-    table, streams = tables.ALERTS_IN_VALIDITY, (conform.valid_transactions(messages), conform.valid_entries(files))
-    return sink_stream(warehouse, table, matching.for_stream(warehouse, table.name).match_within(*streams, validity))
+    table = tables.ALERTS_IN_VALIDITY
+    transactions, entries = conform.valid_transactions(messages), conform.valid_entries(files)
+    matched = matching.for_stream(warehouse, table.name, transactions).match_within(transactions, entries, validity)
+    return sink_stream(warehouse, table, matched)
 
 
 def raise_deduplicated_alerts(

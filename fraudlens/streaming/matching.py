@@ -1,5 +1,6 @@
 """Joining the transaction stream with the watchlist stream."""
 
+import json
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from decimal import Decimal
@@ -10,16 +11,32 @@ from pyspark.sql import functions as F
 from fraudlens.functions.times import interval, micros
 from fraudlens.operators.alerts import entries_to_match
 from fraudlens.operators.feed_audits import LATENESS
-from fraudlens.session import shuffle_partitions
+from fraudlens.operators.sequences import uncut_rows
+from fraudlens.session import materialize, shuffle_partitions
 from fraudlens.storage.folders import Folder, hidden_name
 from fraudlens.storage.warehouse import Warehouse
-from fraudlens.streaming.runs import state_partitions
+from fraudlens.streaming.runs import finish, follow, state_partitions
 
 _POSITION = ("msg_partition", "msg_offset")
 # All that the unbounded join holds of a transaction: enough to find it in silver again.
 TRANSACTION_REFERENCE = ("card_number", "transaction_timestamp", *_POSITION)
 
 _SALTS_FILE = "salts"
+# Each entry is held once per salt of its card, so this must not grow with the data, as partitions do.
+_ORDINARY_SALTS = 8
+
+
+def _busy_cards(warehouse: Warehouse, stream_name: str, transactions: DataFrame, partitions: int) -> list[int]:
+    """The hashes of the cards whose waiting transactions would overfill the partitions of ordinary salts."""
+    busy, least = set(), uncut_rows(warehouse.spark)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        cards = materialize(batch.dropna().groupBy(F.xxhash64("card_number").alias("card")).count())
+        room = cards.agg(F.sum("count") * _ORDINARY_SALTS / partitions).scalar()
+        busy.update(row.card for row in cards.where(F.col("count") > F.greatest(room, F.lit(least))).collect())
+
+    finish(follow(warehouse, f"{stream_name}/{hidden_name()}", transactions.select("card_number"), count))
+    return sorted(busy)
 
 
 @dataclass(frozen=True)
@@ -28,27 +45,38 @@ class Matching:
 
     A row more than ``lateness`` behind both streams may be dropped from the join. The state of a
     streaming join cannot be split at run time, so each card's transactions are spread over
-    ``salts`` keys, and each entry is held under all of them. By default there are as many as the
-    stream has state partitions, so that a single card can fill the whole cluster.
+    several keys, and each entry is held under all those of its card. ``busy_cards``, given by their
+    hashes, get ``salts`` keys and the others at most eight; ``salts`` alone applies to every card.
+    By default the busy cards are those of the stream's first run, with as many keys as it has state
+    partitions. One of them can then fill the whole cluster, and the state still follows the input.
     """
 
     lateness: timedelta = LATENESS
     salts: int | None = None
+    busy_cards: tuple[int, ...] | None = None
 
     def __post_init__(self) -> None:
         if self.salts is not None and self.salts < 1:
             raise ValueError("a join needs at least one salt")
 
-    def for_stream(self, warehouse: Warehouse, stream_name: str) -> "Matching":
-        """This matching with the salts of the stream's first run, under which all its state is filed."""
+    def for_stream(self, warehouse: Warehouse, stream_name: str, transactions: DataFrame | None = None) -> "Matching":
+        """This matching with the salts of the stream's first run, under which all its state is filed.
+
+        That run looks for busy cards among the rows that are waiting in the stream ``transactions``.
+        """
         checkpoint = Folder(warehouse.spark, warehouse.checkpoint_of(stream_name))
         if not checkpoint.exists(_SALTS_FILE):
-            checkpoint.write_text(pending := hidden_name(), str(self.salts or state_partitions(warehouse)))
+            salts, busy = self.salts or state_partitions(warehouse), self.busy_cards
+            if self.salts is None and busy is None and salts > _ORDINARY_SALTS:
+                busy = [] if transactions is None else _busy_cards(warehouse, stream_name, transactions, salts)
+            text = str(salts) if busy is None else f"{salts}\n{json.dumps(busy)}"
+            checkpoint.write_text(pending := hidden_name(), text)
             checkpoint.rename(pending, _SALTS_FILE)
-        salts = int(checkpoint.read_text(_SALTS_FILE))
+        number, _, cards = checkpoint.read_text(_SALTS_FILE).partition("\n")
+        salts = int(number)
         if self.salts not in (None, salts):
             raise ValueError(f"{stream_name} began with {salts} salts, and would lose matches with {self.salts}")
-        return replace(self, salts=salts)
+        return replace(self, salts=salts, busy_cards=tuple(json.loads(cards)) if cards else None)
 
     def match_any_time(self, transactions: DataFrame, entries: DataFrame) -> DataFrame:
         """Pair references to transactions with the entries of their card, whichever arrives first.
@@ -79,19 +107,26 @@ class Matching:
         return self._join(left, right, "effective_from", in_validity)
 
     def _join(self, left: DataFrame, right: DataFrame, entry_time: str, when: Column) -> DataFrame:
-        salts = self.salts or shuffle_partitions(left.sparkSession)
-        salt = F.pmod(F.xxhash64(*_POSITION), F.lit(salts)).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+        salts = self._salts_of_card(shuffle_partitions(left.sparkSession))
+        salt = F.pmod(F.xxhash64(*_POSITION), salts).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         used = self._clocked(left, "transaction_timestamp", "used_at").withColumn("salt", salt)
         listed = (
             self._clocked(right, entry_time, "listed_at")
-            .withColumnRenamed("card_number", "listed_card")
             .withColumn("listed_salt", every_salt)
+            .withColumnRenamed("card_number", "listed_card")
         )
         same_key = F.expr("card_number = listed_card AND salt = listed_salt")
         # The clocks stay in the output. Otherwise Spark prunes them, and the allowance with them.
         return used.join(listed, same_key & when).drop("salt", "listed_card", "listed_salt")
 
+    def _salts_of_card(self, partitions: int) -> Column:
+        """Over how many keys the card of a row is spread."""
+        if self.salts is not None and self.busy_cards is None:
+            return F.lit(self.salts)
+        most, is_busy = self.salts or partitions, F.xxhash64("card_number").isin(list(self.busy_cards or ()))
+        return F.when(is_busy, most).otherwise(min(most, _ORDINARY_SALTS))
+
     def _clocked(self, rows: DataFrame, event_time: str, clock: str) -> DataFrame:
         """Add the column on which lateness is judged.
 

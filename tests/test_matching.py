@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from fraudlens.jobs import alerting, maintenance
 from fraudlens.operators.alerts import missing_alerts
+from fraudlens.operators.sequences import UNCUT_ROWS
 from fraudlens.plans import expected
 from fraudlens.plans.inputs import Inputs, stream_to_silver
 from fraudlens.plans.monitoring import card_alerts_under_late_data, card_match_state_report
@@ -77,6 +78,29 @@ def test_salts_follow_the_cluster_of_the_first_run_and_cannot_change(spark, ware
         Matching(salts=5).for_stream(warehouse, "match")
 
 
+def test_only_the_entries_of_a_busy_card_are_held_in_every_partition(spark, warehouse, messages, files):
+    def run():
+        run_recorded(warehouse, partial(alerting.raise_alerts_in_validity, warehouse, messages.stream, files.stream))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12", UNCUT_ROWS: "40"}):
+        messages.add(*[message(1, amount=n) for n in range(60)], message(1, amount=60, card_number="calm"))
+        run()
+    # The card that turns busy now has to keep its salts, and so has the one that calms down.
+    messages.add(*[message(2, amount=n, card_number="calm") for n in range(61, 400)])
+    files.add(entry_file(0), entry_file(0, entity_id="calm"), entry_file(0, entity_id="unused"))
+    run()
+    assert values(warehouse.read(tables.ALERTS_IN_VALIDITY), "amount") == list(range(400))
+    assert max(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == 400 + 12 + 2 * 8
+
+
+def test_a_checkpoint_that_names_no_busy_cards_keeps_its_salts_for_every_card(warehouse, messages, files):
+    warehouse.root.write_text(f"checkpoints/{tables.ALERTS_IN_VALIDITY.name}/salts", "20")
+    streams = messages.add(*[message(1, amount=n) for n in range(60)]), files.add(entry_file(0))
+    run_recorded(warehouse, partial(alerting.raise_alerts_in_validity, warehouse, *streams))
+    assert values(warehouse.read(tables.ALERTS_IN_VALIDITY), "amount") == list(range(60))
+    assert max(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == 60 + 20
+
+
 def test_missing_alerts_are_counted_copy_by_copy(spark):
     def alerts(count: int, name: str):
         return spark.range(count).selectExpr(f"{name} AS transaction_id", "now() AS alert_timestamp")
