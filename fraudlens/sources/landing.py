@@ -1,23 +1,32 @@
-"""The watchlist's landing folder, with one JSON entry per file, and the CSV sheet that feeds it."""
+"""The watchlist's landing folder of JSON entries, and the CSV sheet that feeds it."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.publishing import SHEET_DIALECT, SHEET_LAYOUT, without_headers
 from fraudlens.schemas import WATCHLIST_FIELDS, ddl
+from fraudlens.session import shuffle_partitions
 from fraudlens.sources.files import file_stream
 from fraudlens.storage.folders import Folder
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
+# The subfolder whose files hold an entry per line. Each is read whole, so it is kept to a few megabytes.
+_BUNDLES = "entry-bundles"
+_ENTRIES_PER_BUNDLE = 10_000
+
 
 def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("file_text"),
+    path, text = F.col("file_path"), F.col("value")
+    files = texts.select("_metadata.file_path", F.col("_metadata.file_modification_time").alias("modified_at"), text)
+    entries = F.when(F.col("bundled"), F.array_remove(F.split(text, "\n"), "")).otherwise(F.array(text))
+    line_path = F.format_string("%s#%09d", path, F.col("line") + 1)
+    return (
+        files.withColumn("bundled", path.rlike(f"/{_BUNDLES}/part-[^/]+$"))
+        .select(path, "modified_at", "bundled", F.posexplode(entries).alias("line", "file_text"))
+        .select(F.when(F.col("bundled"), line_path).otherwise(path).alias("file_path"), "modified_at", "file_text")
     )
 
 
@@ -25,6 +34,7 @@ def _as_files(texts: DataFrame) -> DataFrame:
 class LandingFolder:
     """Reads give ``file_path``, ``modified_at`` and the whole ``file_text`` of each file.
 
+    Entries that ``write`` has bundled are read as if each were a file, at ``<bundle>#<line>``.
     Spark does not list files of zero length, so those give no row.
     """
 
@@ -41,20 +51,18 @@ class LandingFolder:
         return _as_files(spark.read.text(self.path, **_WHOLE_FILES))
 
     def write(self, records: DataFrame) -> None:
-        """Add each entry as a new file of one JSON line, leaving the earlier files untouched.
+        """Add each entry as one JSON line of a new file, leaving the earlier files untouched.
 
-        Readers order an id's files by time and then by path. Both follow ``line_id`` here: one task
-        writes all files of an id, in that order, and each amendment goes to a later subfolder.
+        Entries share files, because every file has to be created, listed and remembered on its own.
+        Readers order an id's entries by time and then by path. Both follow ``line_id`` here: one task
+        writes all entries of an id, in that order.
         """
-        entry, cores = F.trim("watchlist_id"), records.sparkSession.sparkContext.defaultParallelism
+        entry, tasks = F.trim("watchlist_id"), shuffle_partitions(records.sparkSession)
         # Records without an id amend nothing, and need not meet in one task.
         keyed = records.withColumn("entry", F.struct(entry, F.when(entry.isNull(), F.col("line_id"))))
-        revision = F.row_number().over(Window.partitionBy("entry").orderBy("line_id"))
-        files = keyed.repartition(cores, "entry").select(
-            *WATCHLIST_FIELDS, F.format_string("%09d", revision).alias("revision")
-        )
-        writer = files.write.mode("append").partitionBy("revision")
-        writer.options(ignoreNullFields="false", maxRecordsPerFile="1").json(self.path)
+        lines = keyed.repartition(tasks, "entry").sortWithinPartitions("line_id").select(*WATCHLIST_FIELDS)
+        writer = lines.write.mode("append").options(ignoreNullFields="false", maxRecordsPerFile=_ENTRIES_PER_BUNDLE)
+        writer.json(Folder(records.sparkSession, self.path) / _BUNDLES)
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:

@@ -62,6 +62,16 @@ def test_the_later_line_of_the_sheet_is_each_entrys_latest_state(spark, warehous
     assert len(paths) == len(set(paths)) == 80
 
 
+def test_published_entries_share_files_and_keep_their_order_across_them(spark, tmp_path):
+    amendments = 10_050
+    (sheet := tmp_path / "sheet.csv").write_text("".join(f"WL1,{n}\n" for n in range(amendments)))
+    (landing := LandingFolder(str(tmp_path / "landing"))).write(read_sheet(spark, str(sheet)))
+    assert len([file for file in (tmp_path / "landing").rglob("*.json") if file.stat().st_size]) == 2
+    entries = landing.snapshot(spark).orderBy("modified_at", "file_path").collect()
+    assert [json.loads(entry.file_text)["entity_id"] for entry in entries] == [str(n) for n in range(amendments)]
+    assert len({entry.file_path for entry in entries}) == amendments
+
+
 def test_a_file_of_several_lines_is_one_row(spark, warehouse, tmp_path):
     two_objects = '{"watchlist_id": "WL2"}\n{"watchlist_id": "WL3"}\n'
     (tmp_path / "indented.json").write_text(json.dumps({"watchlist_id": "WL1", "entity_id": "1"}, indent=2))
