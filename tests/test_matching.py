@@ -18,6 +18,7 @@ from fraudlens.storage import tables
 from fraudlens.streaming.matching import Matching
 from fraudlens.streaming.runs import follow, run_recorded
 from tests.comparing import as_tuples, connect
+from tests.odd_tables import write_odd_tables
 from tests.samples import entry_file, lose_last_commit, message, values
 
 DAY = 86_400
@@ -141,3 +142,15 @@ def test_every_row_offered_to_the_join_is_reported_as_held_or_as_late(spark, dat
     offered = inputs.streamed.dropna(subset="card_number").count() + 8 * inputs.entries.count()
     assert batches == tuple(range(len(batches))) and list(held) == sorted(held)
     assert held[-1] + sum(late) == offered
+
+
+def test_the_rows_held_do_not_grow_with_the_number_of_partitions(spark, tmp_path):
+    write_odd_tables(tmp_path)
+
+    def report(partitions: str) -> list:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            batches = card_match_state_report(spark, str(tmp_path))
+        return values(batches, "micro_batch", "rows_held", "rows_dropped_late")
+
+    few = report("8")
+    assert few[-1][1] > 0 and report("16") == few
