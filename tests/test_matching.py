@@ -154,3 +154,23 @@ def test_the_rows_held_do_not_grow_with_the_number_of_partitions(spark, tmp_path
 
     few = report("8")
     assert few[-1][1] > 0 and report("16") == few
+
+
+def test_lateness_and_recovery_hold_with_fewer_salts_than_partitions(spark, warehouse, messages, files):
+    def run():
+        stream_to_silver(warehouse, messages.stream, files.stream)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+            run_recorded(warehouse, partial(alerting.raise_card_alerts, warehouse))
+
+    messages.add(message(0, amount=1), message(DAY, amount=2))
+    files.add(entry_file(DAY, entity_id="unused"))
+    run()
+    files.add(entry_file(2 * DAY))
+    run()
+    messages.add(message(1, amount=3), message(2 * DAY, amount=4))
+    run()
+    lose_last_commit(warehouse, tables.CARD_ALERTS.name)
+    run()
+    assert values(warehouse.read(tables.CARD_ALERTS), "amount") == [1, 2, 4]
+    assert sum(values(warehouse.read(tables.STREAM_STATE), "rows_dropped_late")) == 1
+    assert max(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == 3 + 2 * 8
