@@ -174,3 +174,17 @@ def test_lateness_and_recovery_hold_with_fewer_salts_than_partitions(spark, ware
     assert values(warehouse.read(tables.CARD_ALERTS), "amount") == [1, 2, 4]
     assert sum(values(warehouse.read(tables.STREAM_STATE), "rows_dropped_late")) == 1
     assert max(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == 3 + 2 * 8
+
+
+def test_later_entries_find_all_earlier_uses_of_busy_and_calm_cards(spark, warehouse, messages, files):
+    def run():
+        stream_to_silver(warehouse, messages.stream, files.stream)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "12", UNCUT_ROWS: "40"}):
+            run_recorded(warehouse, partial(alerting.raise_card_alerts, warehouse))
+
+    messages.add(*[message(n, amount=n, card_number="busy" if n < 80 else "calm") for n in range(100)])
+    run()
+    files.add(entry_file(DAY, entity_id="busy"), entry_file(DAY, entity_id="calm"))
+    run()
+    assert values(warehouse.read(tables.CARD_ALERTS), "amount") == list(range(100))
+    assert max(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == 100 + 12 + 8
