@@ -39,6 +39,8 @@ def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
     defaults = {
         f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
         f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Each store would reserve megabytes of disk however little it holds, and a join has four per partition.
+        f"{_STREAMING}.stateStore.rocksdb.allowFAllocate": "false",
         # An isolated stream compiles all its code and starts its Python workers anew on every run.
         "spark.sql.artifact.isolation.enabled": "false",
         # Parquet keeps no statistics for the default type, so filters on time could skip nothing.

@@ -16,7 +16,7 @@ from fraudlens.session import session_settings
 from fraudlens.sources.files import stream_parquet
 from fraudlens.storage import tables
 from fraudlens.streaming.matching import Matching
-from fraudlens.streaming.runs import follow, run_recorded
+from fraudlens.streaming.runs import finish, follow, run_recorded
 from tests.comparing import as_tuples, connect
 from tests.odd_tables import write_odd_tables
 from tests.samples import entry_file, lose_last_commit, message, values
@@ -188,3 +188,13 @@ def test_later_entries_find_all_earlier_uses_of_busy_and_calm_cards(spark, wareh
     run()
     assert values(warehouse.read(tables.CARD_ALERTS), "amount") == list(range(100))
     assert max(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == 100 + 12 + 8
+
+
+def test_state_stores_reserve_no_disk_ahead_of_their_rows(warehouse, messages):
+    reserving = []
+
+    def note(batch, batch_id: int) -> None:
+        reserving.append(batch.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true"))
+
+    finish(follow(warehouse, "settings", messages.add(message()), note))
+    assert reserving == ["false"]
