@@ -16,7 +16,7 @@ from fraudlens.storage.kinds import BATCH_ID, DATA_DATE, Log, State
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming import history
 from fraudlens.streaming.matching import TRANSACTION_REFERENCE, Matching
-from fraudlens.streaming.runs import LIVE, Trigger, append_stream, follow, sink_stream
+from fraudlens.streaming.runs import LIVE, TRIGGERED_JOIN, Trigger, append_stream, follow, sink_stream
 
 _SEEN_TRANSACTIONS = Log(
     "state_seen_transactions",
@@ -70,7 +70,7 @@ def raise_card_alerts(warehouse: Warehouse, matching: Matching = Matching()) ->
 
     transactions, entries = map(warehouse.read_new, (tables.SILVER_TRANSACTIONS, tables.SILVER_WATCHLIST))
     matched = matching.for_stream(warehouse, table.name, transactions).match_any_time(transactions, entries)
-    return append_stream(warehouse, table, matched, describe)
+    return append_stream(warehouse, table, matched, describe, settings=TRIGGERED_JOIN)
 
 
 def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
@@ -123,7 +123,7 @@ def raise_alerts_in_validity(
     table = tables.ALERTS_IN_VALIDITY
     transactions, entries = conform.valid_transactions(messages), conform.valid_entries(files)
     matched = matching.for_stream(warehouse, table.name, transactions).match_within(transactions, entries, validity)
-    return sink_stream(warehouse, table, matched)
+    return sink_stream(warehouse, table, matched, settings=TRIGGERED_JOIN)
 
 
 def raise_deduplicated_alerts(

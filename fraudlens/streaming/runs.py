@@ -19,6 +19,7 @@ from fraudlens.storage.tables import STREAM_STATE
 from fraudlens.storage.warehouse import Warehouse
 
 Trigger = Mapping[str, object]
+Settings = Mapping[str, str]
 BatchHandler = Callable[[DataFrame, int], None]
 
 # Process what is new and stop.
@@ -29,22 +30,32 @@ LIVE: Trigger = {"processingTime": "0 seconds"}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
+_CHANGELOG = f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+# For a join in triggered runs, each of which opens a large state anew.
+TRIGGERED_JOIN: Settings = {
+    # With a changelog in the place of the stores' files, a run begins by inserting earlier runs' rows again.
+    _CHANGELOG: "false",
+    # Only the stores of running tasks are open, so memory follows the cores rather than the state.
+    f"{_STREAMING}.stateStore.unloadOnCommit": "true",
+}
 
 # A stream copies the session's settings when it starts, so only one may be starting at a time.
 _starting = threading.Lock()
 
 
-def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
-    """Settings for large state and short runs, except where the session has chosen for itself."""
+def _stream_defaults(warehouse: Warehouse, settings: Settings | None = None) -> dict[str, str]:
+    """Defaults for large state and short runs, and a stream's own ``settings``, unless the session has chosen."""
     defaults = {
         f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
-        f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        _CHANGELOG: "true",
         # Each store would reserve megabytes of disk however little it holds, and a join has four per partition.
         f"{_STREAMING}.stateStore.rocksdb.allowFAllocate": "false",
         # An isolated stream compiles all its code and starts its Python workers anew on every run.
         "spark.sql.artifact.isolation.enabled": "false",
         # Parquet keeps no statistics for the default type, so filters on time could skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        **(settings or {}),
     }
     if is_local(warehouse.spark):
         defaults[_PARTITIONS] = str(warehouse.spark.sparkContext.defaultParallelism)
@@ -54,6 +65,10 @@ def _stream_defaults(warehouse: Warehouse) -> dict[str, str]:
         defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
         # It also lists a thousand folders in less time than it takes to start a job for that.
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+    local_files = warehouse.spark._jsc.hadoopConfiguration().get("fs.file.impl", "")
+    if defaults[_CHANGELOG] == "false" and local_files.endswith(".RawLocalFileSystem"):
+        # Hadoop can upload a store's files only from its ordinary local file system.
+        defaults |= {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem", "fs.file.impl.disable.cache": "true"}
     return unset_settings(warehouse.spark, defaults)
 
 
@@ -69,18 +84,23 @@ def _start(
     stream: DataFrame,
     trigger: Trigger,
     sink: Callable[[DataStreamWriter], StreamingQuery],
+    settings: Settings | None,
 ) -> StreamingQuery:
     writer = stream.writeStream.queryName(f"{warehouse.database}.{name}").trigger(**trigger)
-    with _starting, session_settings(stream.sparkSession, _stream_defaults(warehouse)):
+    with _starting, session_settings(stream.sparkSession, _stream_defaults(warehouse, settings)):
         return sink(writer.option("checkpointLocation", warehouse.checkpoint_of(name)))
 
 
 def sink_stream(
-    warehouse: Warehouse, table: SinkTable, stream: DataFrame, trigger: Trigger = TRIGGERED
+    warehouse: Warehouse,
+    table: SinkTable,
+    stream: DataFrame,
+    trigger: Trigger = TRIGGERED,
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Start appending a stream to a table exactly once, through Spark's file sink."""
     name, rows = warehouse.name_of(table), stream.selectExpr(*map(quoted, table.columns))
-    return _start(warehouse, table.name, rows, trigger, lambda writer: writer.toTable(name, format="parquet"))
+    return _start(warehouse, table.name, rows, trigger, lambda writer: writer.toTable(name, format="parquet"), settings)
 
 
 def follow(
@@ -89,6 +109,7 @@ def follow(
     stream: DataFrame,
     handle: BatchHandler,
     trigger: Trigger = TRIGGERED,
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Start calling ``handle`` for each micro-batch, resuming where stream ``name`` stopped.
 
@@ -101,7 +122,7 @@ def follow(
         with adaptive, intermediate_results():
             handle(batch, batch_id)
 
-    return _start(warehouse, name, stream, trigger, lambda writer: writer.foreachBatch(adaptively).start())
+    return _start(warehouse, name, stream, trigger, lambda writer: writer.foreachBatch(adaptively).start(), settings)
 
 
 def append_stream(
@@ -110,6 +131,7 @@ def append_stream(
     stream: DataFrame,
     transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     trigger: Trigger = TRIGGERED,
+    settings: Settings | None = None,
 ) -> StreamingQuery:
     """Start appending a stream to a table exactly once, passing each batch through ``transform``."""
 
@@ -119,7 +141,7 @@ def append_stream(
             batch.write.format("noop").mode("overwrite").save()
         warehouse.append(table, transform(batch), batch_id)
 
-    return follow(warehouse, table.name, stream, store, trigger)
+    return follow(warehouse, table.name, stream, store, trigger, settings)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -198,3 +198,28 @@ def test_state_stores_reserve_no_disk_ahead_of_their_rows(warehouse, messages):
 
     finish(follow(warehouse, "settings", messages.add(message()), note))
     assert reserving == ["false"]
+
+
+@pytest.fixture(params=["at any time", "within a validity"])
+def start_join(request, warehouse, messages, files):
+    """Starts a triggered run of either streaming join over what has been added to the feeds."""
+
+    def start():
+        if request.param == "within a validity":
+            return alerting.raise_alerts_in_validity(warehouse, messages.stream, files.stream)
+        stream_to_silver(warehouse, messages.stream, files.stream)
+        return alerting.raise_card_alerts(warehouse)
+
+    messages.add(message(1, amount=1))
+    files.add(entry_file(0))
+    return start
+
+
+def test_a_resumed_join_does_not_insert_its_earlier_rows_again(start_join, warehouse, messages):
+    finish(start_join())
+    messages.add(message(2, amount=2))
+    finish(resumed := start_join())
+    (state,) = resumed.recentProgress[0].stateOperators
+    assert state.customMetrics["rocksdbNumReplayChangelogFiles"] == 0
+    table = tables.CARD_ALERTS if warehouse.has_stream(tables.CARD_ALERTS.name) else tables.ALERTS_IN_VALIDITY
+    assert values(warehouse.read(table), "amount") == [1, 2]
