@@ -31,6 +31,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 _CHANGELOG = f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"
+_JOIN_LAYOUT = f"{_STREAMING}.join.stateFormatVersion"
+_PROVIDER = f"{_STREAMING}.stateStore.providerClass"
+_ROCKSDB = f"{_CLASSES}.state.RocksDBStateStoreProvider"
 
 # For a join in triggered runs, each of which opens a large state anew.
 TRIGGERED_JOIN: Settings = {
@@ -38,6 +41,8 @@ TRIGGERED_JOIN: Settings = {
     _CHANGELOG: "false",
     # Only the stores of running tasks are open, so memory follows the cores rather than the state.
     f"{_STREAMING}.stateStore.unloadOnCommit": "true",
+    # One store per partition to open and save, not four. An existing checkpoint keeps its own layout.
+    _JOIN_LAYOUT: "3",
 }
 
 # A stream copies the session's settings when it starts, so only one may be starting at a time.
@@ -47,9 +52,9 @@ _starting = threading.Lock()
 def _stream_defaults(warehouse: Warehouse, settings: Settings | None = None) -> dict[str, str]:
     """Defaults for large state and short runs, and a stream's own ``settings``, unless the session has chosen."""
     defaults = {
-        f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+        _PROVIDER: _ROCKSDB,
         _CHANGELOG: "true",
-        # Each store would reserve megabytes of disk however little it holds, and a join has four per partition.
+        # Each store would reserve megabytes of disk however little it holds.
         f"{_STREAMING}.stateStore.rocksdb.allowFAllocate": "false",
         # An isolated stream compiles all its code and starts its Python workers anew on every run.
         "spark.sql.artifact.isolation.enabled": "false",
@@ -65,6 +70,9 @@ def _stream_defaults(warehouse: Warehouse, settings: Settings | None = None) ->
         defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
         # It also lists a thousand folders in less time than it takes to start a job for that.
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+    if warehouse.spark.conf.get(_PROVIDER, _ROCKSDB) != _ROCKSDB:
+        # Other providers cannot keep all of a join's state in one store.
+        defaults.pop(_JOIN_LAYOUT, None)
     local_files = warehouse.spark._jsc.hadoopConfiguration().get("fs.file.impl", "")
     if defaults[_CHANGELOG] == "false" and local_files.endswith(".RawLocalFileSystem"):
         # Hadoop can upload a store's files only from its ordinary local file system.

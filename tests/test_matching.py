@@ -223,3 +223,38 @@ def test_a_resumed_join_does_not_insert_its_earlier_rows_again(start_join, wareh
     assert state.customMetrics["rocksdbNumReplayChangelogFiles"] == 0
     table = tables.CARD_ALERTS if warehouse.has_stream(tables.CARD_ALERTS.name) else tables.ALERTS_IN_VALIDITY
     assert values(warehouse.read(table), "amount") == [1, 2]
+
+
+def test_a_join_has_one_state_store_per_partition(start_join):
+    finish(query := start_join())
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numStateStoreInstances == state.numShufflePartitions == 8
+
+
+def test_a_join_resumes_from_changelogs_of_four_stores_per_partition(spark, warehouse, messages, files):
+    def run():
+        stream_to_silver(warehouse, messages.stream, files.stream)
+        run_recorded(warehouse, partial(alerting.raise_card_alerts, warehouse))
+
+    layout = {
+        "spark.sql.streaming.join.stateFormatVersion": "2",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.unloadOnCommit": "false",
+    }
+    messages.add(message(1, amount=1), message(1, amount=2, card_number="other"))
+    files.add(entry_file(0))
+    with session_settings(spark, layout):
+        run()
+    messages.add(message(2, amount=3))
+    files.add(entry_file(2, entity_id="other"))
+    run()
+    assert values(warehouse.read(tables.CARD_ALERTS), "amount") == [1, 2, 3]
+    assert values(warehouse.read(tables.STREAM_STATE), "rows_held") == [2 + 8, 3 + 2 * 8]
+
+
+def test_a_join_runs_on_the_state_store_that_the_session_has_chosen(spark, warehouse, messages, files):
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    streams = messages.add(message(1, amount=1)), files.add(entry_file(0))
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": in_memory}):
+        finish(alerting.raise_alerts_in_validity(warehouse, *streams))
+    assert values(warehouse.read(tables.ALERTS_IN_VALIDITY), "amount") == [1]
