@@ -6,6 +6,7 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
+from contextvars import ContextVar
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ LIVE: Trigger = {"processingTime": "0 seconds"}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
+_COUNT_ROWS = f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows"
 _CHANGELOG = f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"
 _JOIN_LAYOUT = f"{_STREAMING}.join.stateFormatVersion"
 _PROVIDER = f"{_STREAMING}.stateStore.providerClass"
@@ -43,8 +45,13 @@ TRIGGERED_JOIN: Settings = {
     f"{_STREAMING}.stateStore.unloadOnCommit": "true",
     # One store per partition to open and save, not four. An existing checkpoint keeps its own layout.
     _JOIN_LAYOUT: "3",
+    # Counting the rows held takes a lookup before every write, so it is left to runs that record the count.
+    _COUNT_ROWS: "false",
 }
 
+# Whether `run_recorded` is waiting for the stream that starts now.
+_recorded: ContextVar[bool] = ContextVar("recorded", default=False)
+
 # A stream copies the session's settings when it starts, so only one may be starting at a time.
 _starting = threading.Lock()
 
@@ -77,6 +84,8 @@ def _stream_defaults(warehouse: Warehouse, settings: Settings | None = None) ->
     if defaults[_CHANGELOG] == "false" and local_files.endswith(".RawLocalFileSystem"):
         # Hadoop can upload a store's files only from its ordinary local file system.
         defaults |= {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    if _recorded.get():
+        defaults[_COUNT_ROWS] = "true"
     return unset_settings(warehouse.spark, defaults)
 
 
@@ -211,6 +220,7 @@ def run_recorded(warehouse: Warehouse, start: Callable[[], StreamingQuery]) -> N
     streams.addListener(listener)
     with ExitStack() as afterwards:
         afterwards.callback(streams.removeListener, listener)
+        afterwards.callback(_recorded.reset, _recorded.set(True))
         query = start()
         afterwards.callback(query.stop)
         name = query.name.removeprefix(f"{warehouse.database}.")

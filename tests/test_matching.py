@@ -258,3 +258,12 @@ def test_a_join_runs_on_the_state_store_that_the_session_has_chosen(spark, wareh
     with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": in_memory}):
         finish(alerting.raise_alerts_in_validity(warehouse, *streams))
     assert values(warehouse.read(tables.ALERTS_IN_VALIDITY), "amount") == [1]
+
+
+def test_only_a_recorded_run_counts_the_rows_held_and_it_counts_all(start_join, warehouse, messages):
+    finish(unrecorded := start_join())
+    (state,) = unrecorded.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1 + 8, 0)
+    messages.add(message(2))
+    run_recorded(warehouse, start_join)
+    assert set(values(warehouse.read(tables.STREAM_STATE), "rows_held")) == {2 + 8}
