@@ -72,8 +72,8 @@ def _as_totals(rows: DataFrame, *facets: Column | str) -> DataFrame:
     return rows.select(*facets, *[measures[name].cast(kind).alias(name) for name, kind in MEASURES.items()])
 
 
-def _added_up(groups: GroupedData) -> DataFrame:
-    return groups.agg(*[(F.max if name == "amount_max" else F.sum)(name).alias(name) for name in MEASURES])
+def _added_up(groups: GroupedData, *others: Column) -> DataFrame:
+    return groups.agg(*[(F.max if name == "amount_max" else F.sum)(name).alias(name) for name in MEASURES], *others)
 
 
 def _count_where(applies: Column) -> Column:
@@ -109,47 +109,57 @@ def fewest_customer_totals(totals: DataFrame) -> DataFrame:
     return _added_up(totals.groupBy(*CUSTOMER_FACETS))
 
 
-def _customer_metrics(totals: DataFrame) -> list[DataFrame]:
-    """Each customer's spending, high-value alerts and card alerts, from the ``customer_totals``."""
+def _customer_metrics(totals: DataFrame) -> DataFrame:
+    """Each customer's spending, high-value alerts and card alerts, in one pass over the ``customer_totals``.
 
-    def of(origin: str) -> GroupedData:
-        return totals.where(F.col("origin") == origin).groupBy("customer_id")
+    Totals are first added up by the names that are counted: card alerts by watchlist entry, and two
+    empty copies of the spending by merchant and by country. ``count_distinct`` would copy alerts too.
+    """
+    spending, merchants, countries, over_limit, listed = range(5)
+    origin, part = F.col("origin"), F.col("part")
 
-    count, amount, greatest = F.sum("row_count"), F.sum("amount_sum"), F.max("amount_max")
-    spending = of(_SPENDING).agg(
-        count.alias("total_transactions"),
-        amount.alias("total_transaction_amount"),
-        F.try_divide(amount, F.sum("amount_count")).alias("avg_transaction_amount"),
-        greatest.alias("max_transaction_amount"),
-        F.count_distinct("merchant_name").alias("unique_merchants"),
-        F.count_distinct("country").alias("unique_countries"),
-        _count_where(F.col("is_international")).alias("international_transaction_count"),
-    )
-    over_limit = of(_OVER_LIMIT).agg(
-        count.alias("high_value_alert_count"),
-        amount.alias("high_value_total_amount"),
-        greatest.alias("high_value_max_amount"),
+    def of(wanted: int, column: str) -> Column:
+        return F.when(part == wanted, F.col(column))
+
+    parts = (
+        F.when(origin == _SPENDING, F.lit([spending, merchants, countries]))
+        .when(origin == _OVER_LIMIT, F.lit([over_limit]))
+        .when(origin == _LISTED, F.lit([listed]))
     )
-    listed = of(_LISTED).agg(
-        count.alias("fraud_alert_count"),
-        amount.alias("total_fraud_amount"),
-        F.count_distinct("watchlist_id").alias("unique_watchlist_hits"),
+    measures = {measure: F.when(~part.isin(merchants, countries), F.col(measure)) for measure in MEASURES}
+    name = F.coalesce(of(merchants, "merchant_name"), of(countries, "country"), of(listed, "watchlist_id"))
+    rows = totals.withColumn("part", F.explode(parts)).withColumns({**measures, "name": name})
+    abroad = _count_where(F.col("is_international")).alias("abroad")
+    by_name = _added_up(rows.groupBy("customer_id", "part", "name"), abroad)
+    by_name = by_name.withColumn("named", F.col("name").isNotNull().cast("bigint"))
+
+    spent = F.sum(of(spending, "amount_sum"))
+    return by_name.groupBy("customer_id").agg(
+        F.sum(of(spending, "row_count")).alias("total_transactions"),
+        spent.alias("total_transaction_amount"),
+        F.try_divide(spent, F.sum(of(spending, "amount_count"))).alias("avg_transaction_amount"),
+        F.max(of(spending, "amount_max")).alias("max_transaction_amount"),
+        F.sum(of(merchants, "named")).alias("unique_merchants"),
+        F.sum(of(countries, "named")).alias("unique_countries"),
+        F.sum(of(spending, "abroad")).alias("international_transaction_count"),
+        F.sum(of(over_limit, "row_count")).alias("high_value_alert_count"),
+        F.sum(of(over_limit, "amount_sum")).alias("high_value_total_amount"),
+        F.max(of(over_limit, "amount_max")).alias("high_value_max_amount"),
+        F.sum(of(listed, "row_count")).alias("fraud_alert_count"),
+        F.sum(of(listed, "amount_sum")).alias("total_fraud_amount"),
+        F.sum(of(listed, "named")).alias("unique_watchlist_hits"),
     )
-    return [spending, over_limit, listed]
 
 
 def risk_profile(customers: DataFrame, totals: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each customer row with the metrics of its ``customer_totals`` and its tier, idle customers included."""
-    metrics = customers.select("customer_id").distinct()
-    for part in _customer_metrics(totals):
-        metrics = metrics.join(part, "customer_id", "left")
     today = utc_day(F.current_timestamp()) if as_of is None else F.lit(as_of)
     score = F.col("risk_score")
     high = (score >= HIGH_RISK_SCORE) | (F.col("fraud_alert_count") > 0)
     medium = (score >= MEDIUM_RISK_SCORE) | (
         F.col("high_value_alert_count") > TOLERATED_HIGH_VALUE_ALERTS
     )
-    return lookup(customers, metrics, "customer_id", "left").select(
+    return lookup(customers, _customer_metrics(totals), "customer_id", "left").select(
         "customer_id",
         full_name("first_name", "last_name").alias("customer_full_name"),
         F.col("email").alias("customer_email"),

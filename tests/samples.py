@@ -189,6 +189,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def record_writes(monkeypatch) -> list[tuple[str, str]]:
+    """A list that gains the table's name and the plan of every write from now on."""
+    writes, write = [], Warehouse._write
+
+    def recorded(warehouse, table, rows, *args, **options):
+        writes.append((table.name, plan_of(rows)))
+        write(warehouse, table, rows, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "_write", recorded)
+    return writes
+
+
 def files_of(warehouse: Warehouse, pattern: str = "**/*.parquet") -> set[Path]:
     return set(Path(warehouse.root.path.removeprefix("file:")).glob(pattern))
 

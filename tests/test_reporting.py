@@ -8,7 +8,7 @@ from fraudlens.operators import reports
 from fraudlens.plans import reports as report_plans
 from fraudlens.storage import tables
 from fraudlens.streaming.runs import finish
-from tests.samples import customer, entry_file, files_of, message, plan_of, values
+from tests.samples import customer, entry_file, files_of, frame, message, plan_of, record_writes, values
 
 DAY = 86_400
 
@@ -39,6 +39,40 @@ def test_the_profile_needs_only_left_joins(warehouse):
     assert "LeftOuter" in plan and "FullOuter" not in plan
 
 
+def test_each_write_of_the_profile_scans_its_two_sources_once(job, warehouse, messages, files, monkeypatch):
+    writes = record_writes(monkeypatch)
+    job.run(messages.add(message()), files.stream)
+    job.run(messages.add(message(amount=100)), files.add(entry_file()))
+    assert [plan.count("Scan ") for name, plan in writes if name == tables.RISK_PROFILE.name] == [2, 2]
+    assert values(warehouse.read(tables.TIER_CHANGES), *tables.TIER_CHANGES.columns) == [("C1", "LOW", "HIGH", 2, 1)]
+
+
+def test_the_profile_keeps_its_sources_apart_among_nulls_and_repeats(spark):
+    def rows(table, *columns):
+        return lambda *given: frame(spark, table.columns, [dict(zip(columns, row, strict=True)) for row in given])
+
+    customers = rows(tables.SILVER_CUSTOMERS, "customer_id")([None], ["C1"], ["C1"], ["C2"], ["C3"], ["idle"])
+    spent = rows(tables.SILVER_TRANSACTIONS, "customer_id", "amount", "merchant_name", "country", "is_international")
+    over_limit = rows(tables.HIGH_VALUE_ALERTS, "customer_id", "amount")
+    listed = rows(tables.CARD_ALERTS, "customer_id", "amount", "watchlist_id")
+    strangers = [(name, 9.0, "Shop", "UK", True) for name in (None, "unknown")]
+    totals = reports.customer_totals(
+        spent(*[("C1", 4.0, "WL1", "UK", True)] * 2, ("C1", None, "", None, None), ("C2", *[None] * 4), *strangers),
+        over_limit(("C1", 4.0), ("C1", 4.0), (None, 9.0)),
+        listed(("C1", 4.0, "WL1"), ("C1", 1.0, "WL1"), ("C3", None, None), (None, 9.0, "WL2")),
+    )
+    for given in (totals, reports.fewest_customer_totals(totals)):
+        assert values(reports.risk_profile(customers, given), "customer_id", *reports.CUSTOMER_METRICS) == [
+            (None, *[None] * 13),
+            *[("C1", 3, 8, 4, 4, 2, 1, 2, 2, 8, 4, 2, 5, 1)] * 2,
+            ("C2", 1, None, None, None, 0, 0, 0, *[None] * 6),
+            ("C3", *[None] * 10, 1, None, 0),
+            ("idle", *[None] * 13),
+        ]
+    nothing = reports.customer_totals(spent(), over_limit(), listed())
+    assert values(reports.risk_profile(customers, nothing), "total_transactions", "risk_tier") == [(None, "LOW")] * 6
+
+
 def test_the_summary_and_the_trends_come_in_order(spark, data_root):
     days = [row[0] for row in report_plans.daily_transaction_summary(spark, f"{data_root}/sf0.001").collect()]
     assert len(days) > 10 and days == sorted(days)
