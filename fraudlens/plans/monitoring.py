@@ -70,20 +70,27 @@ def monitoring_with_retention(
     job.apply_retention(now=cut)
     job.run(*next(runs))
 
-    def figures(report: str, table: Table, key: str, amount: str, silver_key: str) -> DataFrame:
+    def figures(report: str, table: Table, key: str, amount: str) -> DataFrame:
         shared = ("max_transaction_amount", "unique_merchants", "fraud_alert_count", "high_value_alert_count")
-        stored = warehouse.read(table).select(key, "total_transactions", F.col(amount).alias("total_amount"), *shared)
-        retained = warehouse.scan(tables.SILVER_TRANSACTIONS).groupBy(F.col(silver_key).alias(key)).count()
-        return stored.dropDuplicates([key]).join(retained, key, "left").select(
+        return warehouse.read(table).select(
             F.lit(report).alias("report"),
             F.col(key).cast("string").alias("report_key"),
-            *stored.columns[1:],
-            F.zeroifnull("count").alias("retained_transactions"),
+            "total_transactions",
+            F.col(amount).alias("total_amount"),
+            *shared,
         )
 
-    days = figures("daily", tables.DAILY_SUMMARY, "transaction_date", "total_volume", DATA_DATE)
-    customers = figures("customer", tables.RISK_PROFILE, "customer_id", "total_transaction_amount", "customer_id")
-    return days.union(customers)
+    days = figures("daily", tables.DAILY_SUMMARY, "transaction_date", "total_volume")
+    customers = figures("customer", tables.RISK_PROFILE, "customer_id", "total_transaction_amount")
+    keys, silver = ["report", "report_key"], warehouse.scan(tables.SILVER_TRANSACTIONS)
+    silver_keys = silver.select(F.col(DATA_DATE).cast("string").alias("daily"), F.col("customer_id").alias("customer"))
+    retained = silver_keys.unpivot([], silver_keys.columns, *keys).groupBy(keys).count()
+    return (
+        days.union(customers)
+        .dropDuplicates(keys)
+        .join(retained, keys, "left")
+        .select(*days.columns, F.zeroifnull("count").alias("retained_transactions"))
+    )
 
 
 def high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,26 @@ from fraudlens.jobs import ingest, maintenance, reporting, retention
 from fraudlens.jobs.schema_versions import TransactionSchema
 from fraudlens.operators.quality import DROP, Rule
 from fraudlens.operators.repairs import STANDARD_REPAIRS
+from fraudlens.plans.monitoring import monitoring_with_retention
 from fraudlens.schemas import TRANSACTION
+from fraudlens.sources.exports import LAYOUTS
 from fraudlens.storage import tables
 from fraudlens.storage.warehouse import Warehouse
 from fraudlens.streaming.runs import finish
 from tests.comparing import assert_same_rows
-from tests.samples import at, entry_file, files_of, message, payload, raw_message, reopened, values
+from tests.samples import (
+    Feed,
+    at,
+    customer,
+    entry_file,
+    files_of,
+    message,
+    payload,
+    plan_of,
+    raw_message,
+    reopened,
+    values,
+)
 
 DAY = 86_400
 
@@ -59,6 +73,27 @@ def test_reports_keep_the_share_of_removed_transactions(job, warehouse, messages
         assert profile == [(1, None, None, 1, 0, None, None), (5, 230, 600, 2, 1, 3, 1)]
 
 
+def test_retained_rows_are_counted_by_day_and_customer_in_one_scan(spark, tmp_path):
+    before_cut = [message(0), *[message(20 * DAY)] * 2, message(20 * DAY, customer_id=None), raw_message(None)]
+    exported = {
+        "transaction_messages": [*before_cut, message(41 * DAY, customer_id="unknown", amount=None)],
+        "watchlist_files": [],
+        # The last id is made up to read like a day.
+        "customer_versions": [customer("C1"), customer("C1"), customer(None), customer("2025-01-30")],
+    }
+    for name, rows in exported.items():
+        Feed(spark, tmp_path / f"{name}.parquet", LAYOUTS[name]).add(*rows)
+    figures = monitoring_with_retention(spark, str(tmp_path), cut=at(40 * DAY))
+    assert plan_of(figures).count(f".{tables.SILVER_TRANSACTIONS.name}[") == 1
+    assert values(figures, "report", "report_key", "total_transactions", "retained_transactions") == [
+        ("customer", "2025-01-30", None, 0),
+        ("customer", "C1", 3, 2),
+        ("daily", "2025-01-10", 1, 0),
+        ("daily", "2025-01-30", 2, 2),
+        ("daily", "2025-02-20", 1, 1),
+    ]
+
+
 def test_a_retention_that_fails_halfway_counts_nothing_twice(warehouse, messages, monkeypatch):
     to_silver(warehouse, messages.add(message(0), message(40 * DAY)))
     with monkeypatch.context() as patched, pytest.raises(OSError):
