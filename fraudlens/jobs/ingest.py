Parse each micro-batch once on its way to silver

Symptom: On a cluster, card_monitoring_job read and parsed many messages, watchlist files and customer rows more than once, although each micro-batch is cached.
Evidence: Up to four writes began together on the empty cache, so several executors computed the same partition; on 60,000 messages the silver steps read 133,004 rows to write 75,446.
Fix: The tally of quality rules, which needs every row anyway, is written first and fills the cache; the other writes follow together.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2347 -> 1800 s, shuffle 3.68 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 8.18 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7130 -> 5448 s, shuffle 32.65 -> 31.27 GB, spill 0.00 -> 0.00 GB, read 55.53 -> 48.17 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 872 -> 1065 MB; with hot keys, at 1 GB of input CPU 1937 -> 1590 s, shuffle 3.68 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 8.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -115,11 +115,9 @@ def _validate(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            outputs = {
-                table: quality.keep_valid(batch, rules),
-                tables.RULE_OUTCOMES: quality.tally_rules(batch, dataset, rules),
-                **also(batch, batch_id),
-            }
+            # The tally fills the cache alone. Writes that begin together would each parse the rows not cached yet.
+            warehouse.append(tables.RULE_OUTCOMES, quality.tally_rules(batch, dataset, rules), batch_id, dataset)
+            outputs = {table: quality.keep_valid(batch, rules), **also(batch, batch_id)}
             warehouse.append_all(outputs, batch_id, dataset)
 
     return follow(warehouse, table.name, cleaned, store)

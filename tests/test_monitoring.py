@@ -49,6 +49,23 @@ def test_runs_build_on_each_other_and_a_crash_repeats_nothing(job, warehouse, me
     assert warehouse.read(tables.REJECTED_MESSAGES).count() == 1
 
 
+def test_only_one_write_of_a_micro_batch_parses_it(warehouse, messages, monkeypatch):
+    began_after_tally, write = {}, warehouse._write
+
+    def recorded(table, *args, **options):
+        began_after_tally[table] = warehouse.has_batch(tables.RULE_OUTCOMES, 0, ingest.TRANSACTIONS)
+        write(table, *args, **options)
+
+    sent = [*[message(amount=1)] * 2, message(customer_id=None), raw_message(None), raw_message("")]
+    finish(ingest.ingest_messages(warehouse, messages.add(*sent)))
+    monkeypatch.setattr(warehouse, "_write", recorded)
+    finish(ingest.refine_transactions(warehouse))
+    assert [table for table, after in began_after_tally.items() if not after] == [tables.RULE_OUTCOMES]
+    assert values(warehouse.read(tables.SILVER_TRANSACTIONS), "amount") == [1, 1]
+    assert warehouse.read(tables.REJECTED_MESSAGES).count() == 3
+    assert values(warehouse.read(tables.RULE_OUTCOMES), "failed_rows") == [2, 2, 2, 2, 3]
+
+
 def test_after_a_rebuild_and_retention_the_next_run_takes_only_news(job, warehouse, messages, files):
     faulty = MonitoringJob(warehouse, job.sender, transaction_rules=[Rule("bug", "currency = 'INR'", DROP)])
     faulty.run(messages.add(message(0, amount=101), message(DAY, amount=102, currency="EUR")), files.stream)
