Let the card match find new silver batches without scanning them

Symptom: card_monitoring_job scanned every new transaction and watchlist entry just to learn the newest batch number, then read them again to match cards.
Evidence: On 60,000 messages the card match read 184,716 rows in 21 stages, and each run began with an aggregate over all new silver rows that returned two numbers.
Fix: The numbers come from the tables' lists of batches. They are stored before the alerts, so a repeat after a crash covers the same batches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2347 -> 1800 s, shuffle 3.68 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 8.18 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7130 -> 5448 s, shuffle 32.65 -> 31.27 GB, spill 0.00 -> 0.00 GB, read 55.53 -> 48.17 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 872 -> 1065 MB; with hot keys, at 1 GB of input CPU 1937 -> 1590 s, shuffle 3.68 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 8.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -83,12 +83,17 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
     _refuse_other_matching(warehouse, tables.CARD_ALERTS.name)
     transactions, entries = tables.SILVER_TRANSACTIONS, tables.SILVER_WATCHLIST
 
-    def newest(batches: DataFrame) -> dict[str, int]:
-        return dict(batches.groupBy("source").agg(F.max("source_batch")).collect())
-
-    def match(news: DataFrame, batch_id: int) -> None:
-        before = newest(warehouse.read_batches(_MATCHED_BATCHES, [batch_id - 1]))
-        now = before | {name: n for name, n in newest(news).items() if n > before.get(name, -1)}
+    def taken_by(batch_id: int) -> dict[str, int]:
+        return dict(warehouse.read_batches(_MATCHED_BATCHES, [batch_id]).select(*_MATCHED_BATCHES.columns).collect())
+
+    def match(_: DataFrame, batch_id: int) -> None:
+        # The stream only says that there is news. How far it reaches is in the names of silver's batches.
+        before = taken_by(batch_id - 1)
+        newest = {table.name: max(warehouse.batch_ids(table), default=-1) for table in (transactions, entries)}
+        reached = before | {name: n for name, n in newest.items() if n > before.get(name, -1)}
+        # Stored ahead of the alerts, so that a repeat takes the same batches even if silver has grown since.
+        warehouse.append(_MATCHED_BATCHES, warehouse.rows_for(_MATCHED_BATCHES, list(reached.items())), batch_id)
+        now = taken_by(batch_id)
 
         def upto(table: Log, progress: dict[str, int]) -> Column:
             return F.col(BATCH_ID) <= progress.get(table.name, -1)
@@ -102,13 +107,9 @@ def raise_card_alerts_without_state(warehouse: Warehouse) -> StreamingQuery:
             earlier = Keys.of(alerts.entries_to_match(fresh(entries)), "card_number").narrow(earlier)
             matches = matches.union(alerts.match_cards(earlier, fresh(entries)))
         raised = alerts.describe_card_matches(matches, warehouse.read(tables.SILVER_CUSTOMERS))
-        progress = warehouse.rows_for(_MATCHED_BATCHES, list(now.items()))
-        warehouse.append_all({tables.CARD_ALERTS: raised, _MATCHED_BATCHES: progress}, batch_id)
+        warehouse.append(tables.CARD_ALERTS, raised, batch_id)
 
-    news = [
-        warehouse.read_new(table, BATCH_ID).selectExpr(f"'{table.name}' source", f"{BATCH_ID} source_batch")
-        for table in (transactions, entries)
-    ]
+    news = [warehouse.read_new(table, BATCH_ID).select(BATCH_ID) for table in (transactions, entries)]
     return follow(warehouse, _MATCHED_BATCHES.name, news[0].union(news[1]), match)
 
 

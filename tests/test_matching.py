@@ -50,6 +50,33 @@ def test_a_late_row_is_reported_kept_in_silver_and_backfilled_once(warehouse, me
         alerting.raise_card_alerts_without_state(warehouse)
 
 
+def test_the_match_without_state_reads_no_row_to_learn_what_is_new(warehouse, messages, files):
+    def run(new_messages, new_files):
+        stream_to_silver(warehouse, messages.add(*new_messages), files.add(*new_files))
+        finish(query := alerting.raise_card_alerts_without_state(warehouse))
+        assert sum(batch.numInputRows for batch in query.recentProgress) == 0
+        return values(warehouse.read(tables.CARD_ALERTS), "amount", "watchlist_id")
+
+    assert run([*[message(amount=1)] * 2, message(card_number=None)], [entry_file(entity_id=None)]) == []
+    assert run([message(customer_id=None)], [entry_file()]) == [(1, "WL1")] * 2
+
+
+@pytest.mark.parametrize("alerts_stored", [False, True])
+def test_a_match_that_is_repeated_after_silver_grew_alerts_once(warehouse, messages, files, monkeypatch, alerts_stored):
+    stream_to_silver(warehouse, messages.add(message(amount=1)), files.add(entry_file()))
+    if alerts_stored:
+        finish(alerting.raise_card_alerts_without_state(warehouse))
+        lose_last_commit(warehouse, "matched_batches")
+    else:
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.delattr(alerting.alerts, "describe_card_matches")
+            finish(alerting.raise_card_alerts_without_state(warehouse))
+    stream_to_silver(warehouse, messages.add(message(amount=2)), files.add(entry_file(watchlist_id="WL2")))
+    finish(alerting.raise_card_alerts_without_state(warehouse))
+    raised = values(warehouse.read(tables.CARD_ALERTS), "amount", "watchlist_id")
+    assert raised == [(1, "WL1"), (1, "WL2"), (2, "WL1"), (2, "WL2")]
+
+
 def test_every_batch_is_reported_in_a_long_run_and_before_a_failure(spark, warehouse, messages):
     def run(failing_batch: int | None):
         def handle(batch, batch_id: int) -> None:
