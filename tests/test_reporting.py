@@ -1,5 +1,6 @@
 """What keeping the reports up to date reads and writes, and their order and clocks."""
 
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -39,11 +40,13 @@ def test_the_profile_needs_only_left_joins(warehouse):
     assert "LeftOuter" in plan and "FullOuter" not in plan
 
 
-def test_each_write_of_the_profile_scans_its_two_sources_once(job, warehouse, messages, files, monkeypatch):
+def test_each_write_of_the_profile_scans_each_source_once(job, warehouse, messages, files, monkeypatch):
     writes = record_writes(monkeypatch)
     job.run(messages.add(message()), files.stream)
     job.run(messages.add(message(amount=100)), files.add(entry_file()))
-    assert [plan.count("Scan ") for name, plan in writes if name == tables.RISK_PROFILE.name] == [2, 2]
+    scans = [re.findall(r"Scan ([\w .]+)\[", plan) for name, plan in writes if name == tables.RISK_PROFILE.name]
+    # Beside the customers: first the micro-batch and three tables' unstreamed rows, later the stored totals.
+    assert [len(sources) for sources in scans] == [len(set(sources)) for sources in scans] == [5, 2]
     assert values(warehouse.read(tables.TIER_CHANGES), *tables.TIER_CHANGES.columns) == [("C1", "LOW", "HIGH", 2, 1)]
 
 
